@@ -1,0 +1,160 @@
+"""Regression models on top of the additive one, fitted with Spark ML."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, PolynomialExpansion, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from halfstar.functions.aggregates import row_count
+from halfstar.functions.catalogue import genre_labels, release_year
+from halfstar.functions.stars import clamp
+from halfstar.models import additive, genres
+from halfstar.models.additive import USER, AdditiveModel
+from halfstar.operators.elapsed import item_age, user_tenure
+from halfstar.operators.grids import single_row
+from halfstar.operators.joins import lookup, union_all
+from halfstar.sources.bundles import Bundle
+from halfstar.sources.scratch import materialize
+
+_FEATURE_PENALTY = 1e-3
+
+
+@dataclass(frozen=True)
+class NewItemModel:
+    """Predicts the effect of a film nobody has rated from its genres and its decade."""
+
+    base: AdditiveModel
+    regression: PipelineModel
+
+    @classmethod
+    def fit(cls, ratings: DataFrame, films: DataFrame) -> "NewItemModel":
+        """Regress each rated film's mean deviation, net of its raters' effects, on its traits.
+
+        A film's weight levels off as its ratings grow, so blockbusters don't decide the fit.
+        """
+        base = additive.fit(ratings)
+        deviations = (
+            lookup(ratings, base.users, "user_id")
+            .groupBy("item_id")
+            .agg(
+                F.avg(F.col("rating") - base.prediction([USER])).alias("target"),
+                (row_count() / (row_count() + base.lam)).alias("weight"),
+            )
+        )
+        # One average film without any facts keeps the fit defined when no rated film is listed.
+        average_film = single_row(ratings.sparkSession, target=0.0, weight=1.0)
+        examples = union_all([deviations.join(films, "item_id"), average_film])
+        examples = materialize(examples.select(_traits().alias("traits"), "target", "weight"))
+
+        names = genres.vocabulary(examples.select(F.explode("traits").alias("genre")))
+        ridge = LinearRegression(
+            labelCol="target",
+            weightCol="weight",
+            predictionCol="item_effect",
+            regParam=base.lam / examples.agg(F.sum("weight")).first()[0],
+            standardization=False,
+        )
+        encoder = CountVectorizerModel.from_vocabulary(names, "traits", "features")
+        return cls(base, Pipeline(stages=[encoder, ridge]).fit(examples))
+
+    def predict(self, rows: DataFrame, films: DataFrame) -> DataFrame:
+        """The rows of listed but unrated films, with ``base_pred``, ``item_effect`` and ``pred``."""
+        unrated = films.join(self.base.items, "item_id", "left_anti").withColumn("traits", _traits())
+        effects = self.regression.transform(unrated).select("item_id", "item_effect")
+        rows = lookup(lookup(rows, effects, "item_id", "inner"), self.base.users, "user_id")
+        without_item = self.base.prediction([USER], fallback=True)
+        return rows.withColumns(
+            {"base_pred": clamp(without_item), "pred": clamp(without_item + F.col("item_effect"))}
+        )
+
+    def save(self, path: str) -> None:
+        bundle = replace(self.base.to_bundle(), learned=self.regression)
+        bundle.save(self.base.items.sparkSession, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NewItemModel":
+        bundle = Bundle.load(spark, path)
+        return cls(AdditiveModel.from_bundle(bundle), bundle.learned)
+
+
+@dataclass(frozen=True)
+class FeatureModel:
+    """Ridge regression on user, film, genre and time features and all their pairwise products."""
+
+    base: AdditiveModel
+    tastes: DataFrame
+    regression: PipelineModel
+
+    @classmethod
+    def fit(cls, ratings: DataFrame, films: DataFrame) -> "FeatureModel":
+        base = genres.fit_with_labels(ratings, films)
+        tastes = materialize(genres.user_tastes(base, ratings))
+        features = _features(base, leave_out_own_rating=True)
+        columns = {**features, "target": F.col("rating") - base.prediction(terms=())}
+        rows = lookup(base.residuals(ratings), tastes, "user_id")
+        examples = rows.select(*[value.cast("double").alias(name) for name, value in columns.items()])
+        # One neutral example keeps the fit defined when there are no ratings.
+        neutral = single_row(ratings.sparkSession, **dict.fromkeys(columns, 0.0))
+        stages = [
+            VectorAssembler(inputCols=list(features), outputCol="plain_features"),
+            PolynomialExpansion(degree=2, inputCol="plain_features", outputCol="features"),
+            LinearRegression(labelCol="target", regParam=_FEATURE_PENALTY, solver="normal"),
+        ]
+        return cls(base, tastes, Pipeline(stages=stages).fit(materialize(examples.union(neutral))))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """The warm rows with the additive ``base_pred`` and the learned ``pred``."""
+        attached = lookup(self.base.attach_warm(rows), self.tastes, "user_id")
+        features = attached.withColumns(_features(self.base, leave_out_own_rating=False))
+        learned = clamp(self.base.prediction(terms=()) + F.col("prediction"))
+        return self.regression.transform(features).select(
+            *rows.columns, self.base.stars().alias("base_pred"), learned.alias("pred")
+        )
+
+    def save(self, path: str) -> None:
+        base = self.base.to_bundle()
+        bundle = Bundle(base.parameters, {**base.tables, "tastes": self.tastes}, self.regression)
+        bundle.save(self.tastes.sparkSession, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeatureModel":
+        bundle = Bundle.load(spark, path)
+        return cls(AdditiveModel.from_bundle(bundle), bundle.tables["tastes"], bundle.learned)
+
+
+def _traits() -> Column:
+    """A film's genres and its decade. The bar keeps a decade from being mistaken for a genre."""
+    decade = F.floor(release_year(F.col("title")) / 10) * 10
+    return F.array_append(genre_labels(F.col("genres")), F.concat_ws("", F.lit("decade|"), decade))
+
+
+def _features(base: AdditiveModel, leave_out_own_rating: bool) -> dict[str, Column]:
+    """The features of an attached row.
+
+    A training row's own rating is taken out of every sum it went into. Otherwise the regression
+    would learn to trust thin effects, which mostly repeat the rating that is to be predicted.
+    """
+    lam = base.lam
+    own = int(leave_out_own_rating)
+    own_residual = F.col("residual") if leave_out_own_rating else F.lit(0.0)
+    b_i, b_u = F.col("b_i"), F.col("b_u")
+    item_weight, user_weight = F.col("item_n") - own + lam, F.col("user_n") - own + lam
+    user_change = own_residual / user_weight
+
+    def taste(n: Column, total: Column) -> Column:
+        return (total - own_residual + (n - own) * user_change) / (n - own + lam)
+
+    return {
+        "item_effect": b_i - own * (own_residual + b_u) / item_weight,
+        "user_effect": b_u - user_change,
+        "item_doubt": lam / item_weight,
+        "user_doubt": lam / user_weight,
+        "taste": genres.mean_over_genres(taste),
+        "taste_doubt": genres.mean_over_genres(lambda n, _: lam / (n - own + lam)),
+        "log_genres": F.log1p(F.size("labels")),
+        "log_item_age": F.log1p(item_age()),
+        "user_tenure": user_tenure(),
+    }
