@@ -103,9 +103,11 @@ def _summary(outputs: Outputs) -> DataFrame:
     sizes = profiles.row_counts({name: outputs.read(name) for name in names})
     regularized = outputs.read("comparison").filter(F.col("method") == ladder.REGULARIZED.name)
     methods = outputs.read("ladder").unionByName(regularized, allowMissingColumns=True)
+    best_lam = F.max(F.when(F.col("is_best"), F.col("lam"))).alias("lam")
+    winners = outputs.read("tuning_curves").groupBy("grid").agg(best_lam)
     sections = {
         "rows": section(sizes, "split", "n_rows"),
-        "lambda": section(outputs.read("tuning_curves").filter("is_best"), "grid", "lam"),
+        "lambda": section(winners, "grid", "lam"),
         "test_rmse": section(methods, "method", "rmse"),
         "holdout_rmse": section(outputs.read("holdout_error"), F.lit(ladder.FINAL.name), "rmse"),
     }

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.sources import files
+from halfstar.sources.scratch import LoopState
 from halfstar.sources.tables import Table
 
 # State is never dropped, because an event counts however late it is. RocksDB keeps it on disk
@@ -38,10 +39,13 @@ class StreamJob:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream, for example with ``processingTime="1 minute"``."""
+        # Spark commits a batch's state only when all of the batch is computed. Storing it does
+        # that exactly once, whether ``write`` then reads it several times or, on a replay, never.
+        latest = LoopState()
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", files.join(self.table.path, "_checkpoint"))
-            .foreachBatch(self._write_batch)
+            .foreachBatch(lambda rows, batch: self.write(latest.store(rows), batch))
         )
         with _defaults(self.rows.sparkSession, _STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -53,15 +57,6 @@ class StreamJob:
             self.write(self.rows.sparkSession.createDataFrame([], self.rows.schema), None)
         return self.table.read()
 
-    def _write_batch(self, rows: DataFrame, batch: int) -> None:
-        # Spark commits a batch's state only when all of it is computed, so that must happen even
-        # if the tables already have the batch.
-        rows.persist().count()
-        try:
-            self.write(rows, batch)
-        finally:
-            rows.unpersist()
-
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
