@@ -3,6 +3,7 @@
 Functions that take a ``model`` expect one from :func:`fit_with_labels`.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 import pyarrow as pa
@@ -65,17 +66,22 @@ def user_tastes(model: AdditiveModel, ratings: DataFrame) -> DataFrame:
     return per_genre.groupBy("user_id").agg(F.map_from_entries(entries).alias("tastes"))
 
 
-def mean_over_genres(figure) -> Column:
-    """The mean of ``figure(n, total)`` over a row's ``labels``, from its user's ``tastes``.
+def with_tastes(rows: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Add ``tastes``: for each of a row's ``labels``, its user's entry in :func:`user_tastes`."""
+    relevant = F.transform("labels", lambda genre: F.try_element_at(F.col("tastes"), genre))
+    return lookup(rows, tastes, "user_id").withColumn("tastes", relevant)
 
-    A genre that the user has not rated has ``n`` and ``total`` 0. Without labels the mean is 0.
+
+def mean_over_genres(figure: Callable[[Column, Column], Column]) -> Column:
+    """The mean of ``figure(n, total)`` over a row's ``tastes``, or 0 if its item has no genre.
+
+    For a genre that the user has not rated, both are 0.
     """
 
-    def of_genre(genre: Column) -> Column:
-        taste = F.try_element_at(F.col("tastes"), genre)
+    def of_genre(taste: Column) -> Column:
         return figure(F.coalesce(taste["n"], F.lit(0)), F.coalesce(taste["total"], F.lit(0.0)))
 
-    return array_sum(F.transform("labels", of_genre)) / F.greatest(F.size("labels"), F.lit(1))
+    return array_sum(F.transform("tastes", of_genre)) / F.greatest(F.size("tastes"), F.lit(1))
 
 
 def genre_weights(ratings: DataFrame, films: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:

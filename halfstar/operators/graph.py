@@ -7,7 +7,7 @@ executor costs at most that step.
 
 from itertools import count, cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
@@ -69,22 +69,14 @@ def components(ratings: DataFrame) -> DataFrame:
 def _merge_linked(links: DataFrame) -> DataFrame:
     """``(node, label)``, with one label for all nodes that a chain of ``(node, other)`` joins.
 
-    This is randomised contraction: each node takes the name of whichever of its neighbors or
-    itself hashes lowest. A constant share of the nodes goes with every step, so even a long chain
-    needs only a logarithmic number of them.
+    This is randomised contraction. A constant share of the nodes goes with every step, so even a
+    long chain needs only a logarithmic number of them.
     """
     state = LoopState()
     links = state.store(_simple(links))
     renamings = []
     for step in count():
-        ends = F.array("node", "other")
-        lower_hash = F.xxhash64(F.lit(step), "node") < F.xxhash64(F.lit(step), "other")
-        winner = F.when(lower_hash, F.col("node")).otherwise(F.col("other"))
-        renaming = materialize(
-            links.select(F.explode(ends).alias("node"), winner.alias("label"))
-            .groupBy("node")
-            .agg(F.min_by("label", F.xxhash64(F.lit(step), "label")).alias("label"))
-        )
+        renaming = materialize(_contraction(links, step))
         renamings.append(renaming)
         links = state.store(_simple(_relabel(_relabel(links, "node", renaming), "other", renaming)))
         if links.isEmpty():
@@ -96,6 +88,21 @@ def _merge_linked(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _contraction(links: DataFrame, seed: int) -> DataFrame:
+    """``(node, label)``: where a node ends up after twice moving to its lowest-hashing neighbor."""
+
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    winner = F.when(priority("node") < priority("other"), F.col("node")).otherwise(F.col("other"))
+    moves = (
+        links.select(F.explode(F.array("node", "other")).alias("node"), winner.alias("label"))
+        .groupBy("node")
+        .agg(F.min_by("label", priority("label")).alias("label"))
+    )
+    return _relabel(moves, "label", moves)
+
+
 def _simple(links: DataFrame) -> DataFrame:
     """Each link once, whatever its direction, and none from a node to itself."""
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")

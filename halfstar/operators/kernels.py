@@ -5,6 +5,7 @@ task, so executors need NumPy and Arrow but not this package.
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,34 +29,52 @@ def solve_ridge(batch: pa.RecordBatch, penalty: float) -> pa.RecordBatch:
     return pa.record_batch([batch.column(0), vectors], names=[batch.schema.names[0], "vector"])
 
 
-def overlap_sums(lists: pa.Table, min_common: int) -> pa.Table:
+def quadratic_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's sums of products of the terms: 1, each feature, each two features and the target.
+
+    The target is the last column. The sums come flattened, as ``(position, total)``.
+    """
+    gram = None
+    for batch in batches:
+        *features, target = (column.to_numpy() for column in batch.columns)
+        linear = np.array([np.ones(len(batch)), *features])
+        first, second = np.triu_indices(len(linear))
+        terms = np.vstack([linear[first] * linear[second], target])
+        gram = terms @ terms.T + (0 if gram is None else gram)
+    if gram is not None:
+        yield pa.record_batch({"position": np.arange(gram.size), "total": gram.ravel()})
+
+
+def overlap_sums(own: pa.Table, lists: pa.Table, min_common: int) -> pa.Table:
     """Some rows of the sparse product of the user-item matrix with itself.
 
-    A row of ``lists`` holds one user's entries for this task's items (``own``) and for any items
-    (``other``). Neighbors with under ``min_common`` users are left out, unless the item is
-    ``shared`` with other tasks and its counts here are only partial.
+    ``own`` holds the entries of this task's items, and ``lists`` the other entries of the same
+    users. Neighbors with under ``min_common`` users are left out, unless the item is ``shared``
+    with other tasks and its counts here are only partial.
     """
-    own, other = lists["own"].combine_chunks(), lists["other"].combine_chunks()
-    items, own_values, shared = (np.asarray(field) for field in own.flatten().flatten())
-    own_list = pc.list_parent_indices(own).to_numpy()
-    encoded = other.values.field("item_id").dictionary_encode()
+    key = ["user_id", "chunk"]
+    sizes = pc.list_value_length(lists["items"]).to_numpy()
+    extents = lists.select(key).append_column("end", [sizes.cumsum()]).append_column("size", [sizes])
+    own = own.join(extents, key, use_threads=False).sort_by("item_id")
+    # No entry may have hashed to a chunk, which then has no list.
+    ends, sizes = (own[name].fill_null(0).to_numpy() for name in ("end", "size"))
+    items, values, shared = (own[name].to_numpy() for name in ("item_id", "value", "shared"))
+    encoded = pc.list_flatten(lists["items"]).combine_chunks().dictionary_encode()
     neighbor_ids, neighbors = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    other_values, offsets = other.values.field("value").to_numpy(), other.offsets.to_numpy()
+    neighbor_values = pc.list_flatten(lists["values"]).to_numpy()
 
     slot = np.empty(len(neighbor_ids), np.int64)
-    by_item = np.argsort(items)
     found = []
-    for entries in np.split(by_item, np.flatnonzero(np.diff(items[by_item])) + 1):
-        item, starts = items[entries[0]], offsets[own_list[entries]]
-        lengths = offsets[own_list[entries] + 1] - starts
+    for rows in np.split(np.arange(len(own)), np.flatnonzero(items[1:] != items[:-1]) + 1):
+        item, lengths = items[rows[0]], sizes[rows]
         counter = np.arange(lengths.sum())
-        positions = counter + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-        met, x, y = neighbors[positions], np.repeat(own_values[entries], lengths), other_values[positions]
+        positions = counter + np.repeat(ends[rows] - lengths.cumsum(), lengths)
+        met, x, y = neighbors[positions], values[rows].repeat(lengths), neighbor_values[positions]
         # One occurrence of each neighbor stands for all of them, which groups without a sort.
         slot[met] = counter
         group = slot[met]
         common = np.bincount(group)
-        kept = np.flatnonzero(common >= (1 if shared[entries[0]] else min_common))
+        kept = np.flatnonzero(common >= (1 if shared[rows[0]] else min_common))
         kept = kept[neighbor_ids[met[kept]] != item]
         sums = [np.bincount(group, terms)[kept] for terms in (x * y, x * x, y * y)]
         found.append([np.full(len(kept), item), neighbor_ids[met[kept]], common[kept], *sums])

@@ -6,7 +6,7 @@ last ticket drawn is found by counting, so no rating is sorted or shuffled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import MAX_STARS, MIN_STARS
-from halfstar.operators.selection import Target, find_ranks
+from halfstar.operators.selection import OrderStatistics
+from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
 
 SEED = 1
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
 _DIGEST_DIGITS = 32
-_TICKET_DIGITS = 15
+_TICKET_DIGITS = 11
 _TICKETS = 16**_TICKET_DIGITS
 
 
@@ -40,13 +41,13 @@ class Strata:
 
 def quartile_strata(rows: DataFrame) -> Strata:
     """Cut at the distinct, linearly interpolated rating quartiles that lie above the minimum."""
-    total = rows.count()
+    ratings = OrderStatistics(rows, F.lit(0), F.col("rating"), {0: (MIN_STARS, MAX_STARS)})
+    total = ratings.size(0)
     if total == 0:
         return Strata([], [])
     positions = [1 + quartile * (total - 1) for quartile in QUARTILES]
-    ranks = sorted({1, *map(math.floor, positions), *map(math.ceil, positions)})
-    targets = [Target(0, rank, (MIN_STARS, MAX_STARS)) for rank in ranks]
-    runs = dict(zip(ranks, find_ranks(rows, F.lit(0), F.col("rating"), targets)))
+    ranks = {1, *map(math.floor, positions), *map(math.ceil, positions)}
+    runs = {rank: run for (_, rank), run in ratings.find((0, rank) for rank in ranks).items()}
 
     rows_up_to = {}
     for position in positions:
@@ -79,18 +80,19 @@ def stratified_draw(
     ]
     # Storing the rows fixes the serial numbers that tell exact copies apart.
     numbering = {"_ticket": ticket, "_serial": F.monotonically_increasing_id()}
-    ticketed = materialize(rows.withColumns(numbering))
-    strata = quartile_strata(ticketed)
+    ticketed, strata = concurrently(
+        rows.sparkSession,
+        lambda: materialize(rows.withColumns(numbering)),
+        lambda: quartile_strata(rows),
+    )
     ticketed = ticketed.withColumn("stratum", strata.number())
 
+    sizes = {number: size for number, size in enumerate(strata.sizes) if size}
     # Quotas are exact fractions: in floating point, ceil(100 * 0.07) is 8.
-    quotas = [
-        Target(number, math.ceil(Fraction(str(share)) * size), _likely_last_ticket(share, size))
-        for number, size in enumerate(strata.sizes)
-        if size
-    ]
+    quotas = {number: math.ceil(Fraction(str(share)) * size) for number, size in sizes.items()}
+    likely = {number: _likely_last_ticket(share, size) for number, size in sizes.items()}
     order = [F.col("_ticket"), *later_digits, F.col("rating"), F.col("_serial")]
-    sampled = _within_quota(ticketed, order, quotas)
+    sampled = _within_quota(ticketed, order, quotas, likely)
     return ticketed.select(*rows.columns, "stratum", sampled.alias("sampled"))
 
 
@@ -100,21 +102,27 @@ def _likely_last_ticket(share: float, size: int) -> tuple[int, int]:
     return int((share - margin) * _TICKETS), int((share + margin) * _TICKETS)
 
 
-def _within_quota(rows: DataFrame, order: Sequence[Column], quotas: Sequence[Target]) -> Column:
+def _within_quota(
+    rows: DataFrame,
+    order: Sequence[Column],
+    quotas: Mapping[int, int],
+    likely: Mapping[int, tuple[int, int]],
+) -> Column:
     """A condition that holds for each stratum's first rows in ``order``, as many as its quota.
 
     A later sort key is only looked at where a quota ends among rows tied on the earlier ones.
     """
+    if not quotas:
+        return F.lit(False)
     stratum, value = F.col("stratum"), order[0]
-    inside, tied, open_quotas = F.lit(False), F.lit(False), []
-    for quota, run in zip(quotas, find_ranks(rows, stratum, value, quotas)):
-        here = stratum == quota.group
-        if quota.rank == run.last:
-            inside |= here & (value <= run.high)
+    inside, tied, left_over = F.lit(False), F.lit(False), {}
+    runs = OrderStatistics(rows, stratum, value, likely).find(quotas.items())
+    for (number, quota), run in runs.items():
+        if quota == run.last:
+            inside |= (stratum == number) & (value <= run.high)
         else:
-            inside |= here & (value < run.high)
-            tied |= here & (value == run.high)
-            open_quotas.append(Target(quota.group, quota.rank - run.first + 1, (0, _TICKETS)))
-    if open_quotas:
-        inside |= tied & _within_quota(rows.filter(tied), order[1:], open_quotas)
-    return inside
+            inside |= (stratum == number) & (value < run.high)
+            tied |= (stratum == number) & (value == run.high)
+            left_over[number] = quota - run.first + 1
+    anywhere = dict.fromkeys(left_over, (0, _TICKETS))
+    return inside | (tied & _within_quota(rows.filter(tied), order[1:], left_over, anywhere))

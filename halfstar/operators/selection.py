@@ -5,8 +5,8 @@ that holds it. Each pass is a pre-aggregated count whose size depends on the num
 on the data, and repeated values cost nothing extra.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +16,15 @@ from halfstar.functions.aggregates import row_count
 BINS = 1 << 15
 
 
-@dataclass(frozen=True)
-class Target:
-    """The ``rank``-th smallest value of a group, counted from 1.
-
-    ``likely`` is the range in which to look first, the same for all targets of one group. A wrong
-    guess only costs a pass.
-    """
+class Span(NamedTuple):
+    """A range of values within one group."""
 
     group: int
-    rank: int
-    likely: tuple[float, float]
+    low: float
+    high: float
 
 
-@dataclass(frozen=True)
-class Run:
+class Run(NamedTuple):
     """A group's rows with values ``low`` to ``high``. They hold ranks ``first`` to ``last``."""
 
     low: float
@@ -39,53 +33,72 @@ class Run:
     last: int
 
 
-def find_ranks(
-    rows: DataFrame, group: Column, value: Column, targets: Sequence[Target], bins: int = BINS
-) -> list[Run]:
-    """For each target, a run whose ``high`` is the wanted value.
+class OrderStatistics:
+    """The order of a numeric ``value`` within each of a few numbered groups.
 
-    ``last`` is then the number of rows up to and including that value. If it exceeds the wanted
-    rank, the run consists of exactly the rows tied at the value.
+    ``likely`` gives each group the range in which to look first. A wrong guess only costs a pass.
     """
-    runs: dict[Target, Run] = {}
-    ranges = {target: (target.group, *target.likely) for target in targets}
-    while ranges:
-        counts = _histograms(rows, group, value, sorted(set(ranges.values())), bins, bool(runs))
-        for target, searched in ranges.items():
-            first = runs[target].first if target in runs else 1
-            runs[target] = _run_holding(target.rank, counts[searched], first)
-        ranges = {
-            target: (target.group, run.low, run.high)
-            for target, run in runs.items()
-            if run.low < run.high and target.rank < run.last
-        }
-    return [runs[target] for target in targets]
-
-
-def _histograms(
-    rows: DataFrame, group: Column, value: Column, ranges: list[tuple], bins: int, only_inside: bool
-) -> dict[tuple, list[tuple]]:
-    """Per ``(group, low, high)``, the sorted ``(least, greatest, count)`` of each occupied bin."""
-    places = []
-    for index, (number, low, high) in enumerate(ranges):
-        member = (group == number) & value.between(low, high) if only_inside else group == number
-        bin_number = F.width_bucket(value - low, F.lit(0), F.lit(high - low), bins)
-        # Bins 0 and bins + 1 take the values outside the range.
-        places.append(F.when(member, index * (bins + 2) + bin_number))
-    occupied = (
-        rows.groupBy(F.coalesce(*places).alias("place"))
-        .agg(F.min(value), F.max(value), row_count())
-        .dropna(subset="place")
-    )
-    histograms = {searched: [] for searched in ranges}
-    for place, *summary in sorted(occupied.collect()):
-        histograms[ranges[place // (bins + 2)]].append(tuple(summary))
-    return histograms
-
-
-def _run_holding(rank: int, histogram: list[tuple], first: int) -> Run:
-    for low, high, size in histogram:
-        if first <= rank < first + size:
-            return Run(low, high, first, first + size - 1)
-        first += size
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        group: Column,
+        value: Column,
+        likely: Mapping[int, tuple[float, float]],
+        bins: int = BINS,
+    ):
+        self._rows = rows.select(group.alias("group"), value.alias("value"))
+        self._bins = bins
+        spans = [Span(number, *bounds) for number, bounds in likely.items()]
+        histograms = self._count(spans, whole_groups=True)
+        self._overview = {span.group: histograms[span] for span in spans}
+
+    def size(self, group: int) -> int:
+        return sum(count for _, _, count in self._overview[group])
+
+    def find(self, wanted: Iterable[tuple[int, int]]) -> dict[tuple[int, int], Run]:
+        """For each ``(group, rank)``, ranks counting from 1, a run whose ``high`` is that value.
+
+        ``last`` is then the number of rows up to and including the value. If that exceeds the
+        rank, the run consists of exactly the rows tied at the value.
+        """
+        runs = {(group, rank): _run_at(rank, self._overview[group], 1) for group, rank in wanted}
+        while undecided := {
+            (group, rank): Span(group, run.low, run.high)
+            for (group, rank), run in runs.items()
+            if run.low < run.high and rank < run.last
+        }:
+            histograms = self._count(sorted(set(undecided.values())), whole_groups=False)
+            for (group, rank), span in undecided.items():
+                runs[group, rank] = _run_at(rank, histograms[span], runs[group, rank].first)
+        return runs
+
+    def _count(self, spans: list[Span], whole_groups: bool) -> dict[Span, list[tuple]]:
+        """Per span, the sorted ``(least, greatest, count)`` of each occupied bin."""
+        value = F.col("value")
+        # Two more bins take the values below and above a span.
+        width = self._bins + 2
+        places = []
+        for index, (group, low, high) in enumerate(spans):
+            member = F.col("group") == group
+            if not whole_groups:
+                member &= value.between(low, high)
+            number = F.width_bucket(value - low, F.lit(0), F.lit(high - low), self._bins)
+            places.append(F.when(member, index * width + number))
+        occupied = (
+            self._rows.groupBy(F.coalesce(*places).alias("place"))
+            .agg(F.min(value), F.max(value), row_count())
+            .dropna(subset="place")
+        )
+        histograms = {span: [] for span in spans}
+        for place, *summary in sorted(occupied.collect()):
+            histograms[spans[place // width]].append(tuple(summary))
+        return histograms
+
+
+def _run_at(rank: int, histogram: list[tuple], first: int) -> Run:
+    for low, high, count in histogram:
+        if first <= rank < first + count:
+            return Run(low, high, first, first + count - 1)
+        first += count
     raise ValueError(f"the group has no row of rank {rank}")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.stars import clamp
 from halfstar.models import genres
-from halfstar.operators.joins import lookup
 from halfstar.plans.predictions import PREDICTED_ROW
 from halfstar.sources.dataset import Dataset
 
@@ -22,7 +21,8 @@ def model_user_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict withheld ratings, adding ``b_ug``: the user's mean taste for the film's genres."""
     data = Dataset(spark, data_dir)
     model = genres.fit_with_labels(data.ratings, data.films)
-    rows = lookup(model.attach_warm(data.probe), genres.user_tastes(model, data.ratings), "user_id")
+    tastes = genres.user_tastes(model, data.ratings)
+    rows = genres.with_tastes(model.attach_warm(data.probe), tastes)
     taste = genres.mean_over_genres(lambda n, total: total / (n + model.lam))
     prediction = clamp(model.prediction() + F.col("b_ug")).alias("pred")
     return rows.withColumn("b_ug", taste).select(*PREDICTED_ROW, "b_ug", prediction)

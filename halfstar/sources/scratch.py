@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.sources.files import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _roots: dict[tuple[str, str], NewFolder] = {}
 _roots_lock = threading.Lock()
@@ -60,5 +61,5 @@ class LoopState:
 
 
 def _write(rows: DataFrame, folder: NewFolder) -> DataFrame:
-    rows.write.parquet(folder.path)
+    rows.write.option(_SUCCESS_MARKER, False).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

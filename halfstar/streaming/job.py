@@ -4,6 +4,7 @@ Spark's checkpoint replays an unfinished batch with the same rows and number, an
 a batch number it already has. Together they neither lose nor double a row, wherever a run stops.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -61,11 +63,12 @@ class StreamJob:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query keeps those it starts with."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        open_settings = [name for name in settings if spark.conf.get(name, None) is None]
         for name in open_settings:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in open_settings:
+                spark.conf.unset(name)
