@@ -25,7 +25,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self.path = path
         self._folder = files.join(path, "_versions")
 
     def exist(self) -> bool:
@@ -34,7 +34,7 @@ class Versions:
     def latest(self) -> dict:
         numbers = self._numbers()
         if not numbers:
-            raise FileNotFoundError(f"nothing has been written to {self._path}")
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
         file = files.join(self._folder, f"{max(numbers)}.json")
         return json.loads(files.read_text(self._spark, file))
 

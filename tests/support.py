@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -8,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 LAMBDA = 4.8
 
@@ -29,9 +30,8 @@ def data_dir(scale: str) -> str:
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write a dataset with the given rows. Tables that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, fields in ARROW_SCHEMAS.items():
-        rows = [dict(zip(fields, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), folder / f"{name}.parquet")
+    for name in ARROW_SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -95,3 +95,29 @@ def shrunk(residuals: pd.Series, keys, lam: float = LAMBDA) -> pd.Series:
 
 def rmse(predictions: pd.Series, ratings: pd.Series) -> float:
     return float(np.sqrt(np.mean((predictions - ratings) ** 2)))
+
+
+def ratings_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """``(row_key, user_id, item_id, rating, ts)`` tuples as a DataFrame."""
+    return spark.createDataFrame(arrow_table("ratings", rows))
+
+
+def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
+    fields = ARROW_SCHEMAS[name]
+    return pa.Table.from_pylist([dict(zip(fields, row, strict=True)) for row in rows], pa.schema(fields))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
