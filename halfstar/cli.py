@@ -57,6 +57,6 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             default = parameter.default
             if isinstance(default, int | float | str):
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+                flag, hint = "--" + parameter.name.replace("_", "-"), f"default: {default}"
+                command.add_argument(flag, type=type(default), default=default, help=hint)
     return parser

@@ -172,9 +172,8 @@ class AdditiveModel:
         values, tables = bundle.parameters, bundle.tables
         effects = map(Effect.from_dict, values["context"])
         context = {effect: tables[effect.name] for effect in effects}
-        return cls(
-            values["mu"], values["n_ratings"], values["lam"], tables["items"], tables["users"], context
-        )
+        mu, n_ratings, lam = values["mu"], values["n_ratings"], values["lam"]
+        return cls(mu, n_ratings, lam, tables["items"], tables["users"], context)
 
     def save(self, path: str) -> None:
         self.to_bundle().save(self.items.sparkSession, path)
@@ -297,7 +296,7 @@ def _fit_context(
         .agg(grouped_by.alias("family"), row_count().alias("n"), F.sum("residual").alias("total"))
     )
     return {
-        effect: effect_from_cells(cells.filter(F.col("family") == ",".join(own)), effect, float(lam))
+        effect: effect_from_cells(cells.filter(F.col("family") == ",".join(own)), effect, lam)
         for effect, own in family.items()
     }
 

@@ -115,7 +115,8 @@ def calibration(model: AdditiveModel, attached: DataFrame) -> DataFrame:
 def ranking_gain(rows: DataFrame, score: str, k: int = 10) -> DataFrame:
     """``(user_id, n_rows, dcg, ndcg)``: discounted gain of each user's top ``k`` rows by score."""
     orders = [comparable(score).alias("predicted"), F.col("rating").alias("ideal")]
-    ordered = rows.unpivot(["user_id", "row_key", F.col("rating").alias("gain")], orders, "by", "key")
+    kept = ["user_id", "row_key", F.col("rating").alias("gain")]
+    ordered = rows.unpivot(kept, orders, "by", "key")
     top = top_k(ordered, ["user_id", "by"], [F.desc("key"), "row_key"], k)
 
     def dcg(order: str) -> Column:
@@ -172,7 +173,7 @@ def blend_weights(model: AdditiveModel, attached: DataFrame) -> DataFrame:
         _with_all_effects(model, attached).agg(
             row_count().alias("n_rows"),
             array_of(f"avg({name})" for name in columns).alias("means"),
-            array_of(f"covar_pop({a}, {b})" for a, b in product(names, columns)).alias("covariances"),
+            array_of(f"covar_pop({a}, {b})" for a, b in product(names, columns)).alias("covars"),
         )
     )
     n_rows, means, covariances = moments.first()

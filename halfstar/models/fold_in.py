@@ -12,6 +12,8 @@ from halfstar.operators.joins import lookup
 from halfstar.sources.outputs import Outputs
 from halfstar.sources.tables import Table
 
+_COLUMNS = ("user_id", "n_stored", "n_new", "b_u")
+
 
 @dataclass(frozen=True)
 class UserEffects:
@@ -30,8 +32,8 @@ class UserEffects:
         """The stored effects, which start as those of ``model``."""
         table = outputs.table("user_effects", key=["user_id"])
         if not table.exists():
-            no_events = F.lit(0).cast("long").alias("n_new")
-            table.replace(model.users.select("user_id", F.col("user_n").alias("n_stored"), no_events, "b_u"))
+            users = model.users.select("user_id", "user_n", F.lit(0).cast("long"), "b_u")
+            table.replace(users.toDF(*_COLUMNS))
         return cls(model, table, outputs.table("applied_events", key=["event_id"]))
 
     def apply(self, events: DataFrame) -> None:
@@ -41,9 +43,13 @@ class UserEffects:
         scored = lookup(events, self.model.items, "item_id").withColumn("residual", residual)
         self.applied.upsert(scored.select("event_id", "user_id", "residual"))
 
-        changed = lookup(self.applied.read(), events.select("user_id").distinct(), "user_id", "left_semi")
-        totals = changed.groupBy("user_id").agg(row_count().alias("n_new"), F.sum("residual").alias("total"))
+        changed = events.select("user_id").distinct()
+        totals = (
+            lookup(self.applied.read(), changed, "user_id", "left_semi")
+            .groupBy("user_id")
+            .agg(row_count().alias("n_new"), F.sum("residual").alias("total"))
+        )
         users = totals.join(self.model.users, "user_id", "left").fillna(0, ["user_n", "b_u"])
         weight = F.col("user_n") + self.model.lam
         effect = (F.col("b_u") * weight + F.col("total")) / (weight + F.col("n_new"))
-        self.table.upsert(users.select("user_id", F.col("user_n").alias("n_stored"), "n_new", effect.alias("b_u")))
+        self.table.upsert(users.select("user_id", "user_n", "n_new", effect).toDF(*_COLUMNS))

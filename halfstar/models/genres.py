@@ -27,7 +27,9 @@ from halfstar.sources.scratch import materialize
 MAX_GENRES = 1 << 22
 
 
-def fit_with_labels(ratings: DataFrame, films: DataFrame, lam: float = DEFAULT_LAMBDA) -> AdditiveModel:
+def fit_with_labels(
+    ratings: DataFrame, films: DataFrame, lam: float = DEFAULT_LAMBDA
+) -> AdditiveModel:
     """The item and user model, attaching each item's single genres as the array ``labels``."""
     model = additive.fit(ratings, lam=lam, films=films)
     labelled = model.items.withColumn("labels", genre_labels(F.col("genres"))).drop("genres")
@@ -122,13 +124,15 @@ def taste_segments(
     ``distance`` is to the mean of the segment's members.
     """
     taste = (F.col("total") / (F.col("n") + model.lam)).alias("taste")
-    tastes = materialize(genre_residuals(model, ratings, "user_id").select("user_id", "genre", taste))
+    residuals = genre_residuals(model, ratings, "user_id")
+    tastes = materialize(residuals.select("user_id", "genre", taste))
     names = vocabulary(tastes)
     users = model.users.select("user_id", F.col("user_n").alias("n_ratings"))
     if not names:
         return users.withColumns({"segment": F.lit(0).cast("long"), "distance": F.lit(0.0)})
 
-    axes = ratings.sparkSession.createDataFrame(pa.table({"genre": names, "axis": range(len(names))}))
+    spark = ratings.sparkSession
+    axes = spark.createDataFrame(pa.table({"genre": names, "axis": range(len(names))}))
     entries = F.sort_array(F.collect_list(F.struct("axis", "taste"))).alias("entries")
     vectors = materialize(
         users.join(lookup(tastes, axes, "genre").groupBy("user_id").agg(entries), "user_id", "left")
@@ -151,8 +155,12 @@ def vocabulary(rows: DataFrame) -> list[str]:
 
 def _sparse_vector(size: int, entries: Column) -> Column:
     """A sparse ML vector. Its JSON form is the only way to build one without leaving the JVM."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": entries["axis"], "values": entries["taste"]}
-    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["axis"].alias("indices"),
+        entries["taste"].alias("values"),
+    ).alias("vector")
     schema = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
 

@@ -43,7 +43,7 @@ def fit_jointly(
         return rows.groupBy(key).agg(row_count().alias("n"), effect.alias("b"))
 
     items = totals.effects(lam).withColumnRenamed("b_i", "b")
-    user_state, item_state = LoopState(), LoopState()
+    user_state, item_state = LoopState(ratings.sparkSession), LoopState(ratings.sparkSession)
     stepped = F.col("b") + _OVERSHOOT * (F.col("best") - F.col("b"))
     for iteration in range(1, max_iterations + 1):
         users = user_state.store(best_given(items, "item_id", "user_id"))

@@ -62,16 +62,18 @@ FINAL = Method("final", (ITEM, USER, ITEM_AGE, TENURE), strict=False, clamped=Tr
 MAIN_RUNGS = (BY_MEAN, BY_ITEM, BY_USER, BY_ITEM_AGE, BY_TENURE)
 
 
-def fit_unshrunk(
-    ratings: DataFrame, methods: Sequence[Method], films: DataFrame | None = None
+def fit_methods(
+    ratings: DataFrame, methods: Sequence[Method], films: DataFrame | None = None, lam: float = 0
 ) -> AdditiveModel:
-    """One model with every effect that any of the methods adds."""
+    """One model with every effect that any of the methods adds, unshrunk by default."""
     terms = dict.fromkeys(term for method in methods for term in method.terms)
     context = [term for term in terms if term not in (ITEM, USER)]
-    return additive.fit(ratings, context, lam=0, films=films if GENRE in context else None)
+    return additive.fit(ratings, context, lam, films if GENRE in context else None)
 
 
-def method_errors(model: AdditiveModel, attached: DataFrame, methods: Sequence[Method]) -> DataFrame:
+def method_errors(
+    model: AdditiveModel, attached: DataFrame, methods: Sequence[Method]
+) -> DataFrame:
     """``(method, n_rows, n_scored, rmse)`` for each method, from one pass over attached rows."""
     figures = [
         {
@@ -92,7 +94,7 @@ def ladder_errors(
     methods: Sequence[Method] = LADDER,
 ) -> DataFrame:
     """:func:`method_errors` of unshrunk methods that share one fit on ``train``."""
-    model = fit_unshrunk(train, methods, films)
+    model = fit_methods(train, methods, films)
     return method_errors(model, model.anchored_on(test).attach(test), methods)
 
 

@@ -58,8 +58,9 @@ class NewItemModel:
         return cls(base, Pipeline(stages=[encoder, ridge]).fit(examples))
 
     def predict(self, rows: DataFrame, films: DataFrame) -> DataFrame:
-        """The rows of listed but unrated films, with ``base_pred``, ``item_effect`` and ``pred``."""
-        unrated = films.join(self.base.items, "item_id", "left_anti").withColumn("traits", _traits())
+        """The rows of listed but unrated films, with ``base_pred``, ``item_effect``, ``pred``."""
+        unrated = films.join(self.base.items, "item_id", "left_anti")
+        unrated = unrated.withColumn("traits", _traits())
         effects = self.regression.transform(unrated).select("item_id", "item_effect")
         rows = lookup(lookup(rows, effects, "item_id", "inner"), self.base.users, "user_id")
         without_item = self.base.prediction([USER], fallback=True)

@@ -11,7 +11,7 @@ from itertools import product
 
 import numpy as np
 from numpy.polynomial import Chebyshev
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import array_of, rmse, row_count, sql_double
@@ -104,8 +104,8 @@ def tuning_curves(
         for name, grid in grids.items()
         for position, lam in enumerate(grid)
     ]
-    error = F.sqrt(F.col("squared_errors")[F.col("slot")] / F.col("n_scored"))
-    curves = for_each(sums, points).select("grid", "grid_pos", "lam", "n_scored", error.alias("rmse"))
+    error = F.sqrt(F.col("squared_errors")[F.col("slot")] / F.col("n_scored")).alias("rmse")
+    curves = for_each(sums, points).select("grid", "grid_pos", "lam", "n_scored", error)
     return mark_best(curves, ["grid_pos"], within=["grid"])
 
 
@@ -182,9 +182,9 @@ def bin_width_errors(
     buckets |= {f"tenure_{width}": user_tenure(width * DAY) for width in days}
 
     def per_pair(rows: DataFrame) -> DataFrame:
-        def bucket(kind: str):
-            cases = (F.when(F.col(f"{kind}_days") == width, F.col(f"{kind}_{width}")) for width in days)
-            return F.coalesce(*cases)
+        def bucket(kind: str) -> Column:
+            width = F.col(f"{kind}_days")
+            return F.coalesce(*[F.when(width == n, F.col(f"{kind}_{n}")) for n in days])
 
         return for_each(rows, pairs).withColumns(
             {"item_age": bucket("age"), "user_tenure": bucket("tenure")}

@@ -31,8 +31,5 @@ def _precedence() -> Column:
 
 def _winners(rows: DataFrame, source: str, id_column: str) -> DataFrame:
     winner = F.max(F.struct("ts", F.col(id_column).alias("source_id"), "rating")).alias("winner")
-    return (
-        rows.groupBy(*PAIR)
-        .agg(winner)
-        .select(*PAIR, "winner.rating", "winner.ts", F.lit(source).alias("source"), "winner.source_id")
-    )
+    winners = rows.groupBy(*PAIR).agg(winner).withColumn("source", F.lit(source))
+    return winners.select(*PAIR, "winner.rating", "winner.ts", "source", "winner.source_id")

@@ -61,7 +61,7 @@ def popular_items(ratings: DataFrame, min_share: float = 0.005) -> DataFrame:
     candidate = F.when(F.col("item_id").isin(candidates), F.col("item_id"))
     counts = ratings.groupBy(candidate.alias("item_id")).agg(row_count().alias("n_ratings"))
     counts = counts.withColumn("n_total", F.sum("n_ratings").over(Window.partitionBy()))
-    return counts.filter(F.isnotnull("item_id") & (F.col("n_ratings") / F.col("n_total") >= min_share))
+    return counts.dropna().filter(F.col("n_ratings") / F.col("n_total") >= min_share)
 
 
 def bootstrap_interval(
@@ -97,8 +97,9 @@ def bootstrap_interval(
     rmse = F.sqrt(F.sum("squared_error") / F.sum("n")).alias("rmse")
     tail = (1 - confidence) / 2
     bounds = shares.groupBy("resample").agg(rmse).agg(F.percentile("rmse", [tail, 1 - tail]))
+    n_rows = F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows")
     return (
-        users.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), row_count().alias("n_users"), rmse)
+        users.agg(n_rows, row_count().alias("n_users"), rmse)
         .withColumn("bounds", bounds.scalar())
         .withColumns({"rmse_low": F.col("bounds")[0], "rmse_high": F.col("bounds")[1]})
         .drop("bounds")

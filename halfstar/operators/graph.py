@@ -24,7 +24,7 @@ def core_ratings(ratings: DataFrame, min_links: int = 5) -> DataFrame:
     subtracts those of the nodes just removed from the degrees on the other side.
     """
     links = materialize(ratings.select(*_SIDES).distinct())
-    states = {side: LoopState() for side in _SIDES}
+    states = {side: LoopState(ratings.sparkSession) for side in _SIDES}
     degrees = {
         side: state.store(links.groupBy(side).agg(row_count().alias("degree")))
         for side, state in states.items()
@@ -72,7 +72,7 @@ def _merge_linked(links: DataFrame) -> DataFrame:
     This is randomised contraction. A constant share of the nodes goes with every step, so even a
     long chain needs only a logarithmic number of them.
     """
-    state = LoopState()
+    state = LoopState(links.sparkSession)
     links = state.store(_simple(links))
     renamings = []
     for step in count():

@@ -1,4 +1,4 @@
-"""The little linear algebra that runs inside tasks, on Arrow batches of bounded size.
+"""The few NumPy steps that run inside tasks, on Arrow batches of bounded size.
 
 Spark decides what each task gets; these functions only do the arithmetic. They travel with the
 task, so executors need NumPy and Arrow but not this package.
@@ -17,6 +17,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MATRIX_CELLS = 1 << 20
 
 
+def first_per_key(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
+    _, positions = np.unique(batch[key], return_index=True)
+    return batch.take(positions)
+
+
 def solve_ridge(batch: pa.RecordBatch, penalty: float) -> pa.RecordBatch:
     """Solve each row's normal equations: its key, upper ``gram`` triangle and ``moments``."""
     moments = _matrix(batch["moments"])
@@ -54,7 +59,7 @@ def overlap_sums(own: pa.Table, lists: pa.Table, min_common: int) -> pa.Table:
     """
     key = ["user_id", "chunk"]
     sizes = pc.list_value_length(lists["items"]).to_numpy()
-    extents = lists.select(key).append_column("end", [sizes.cumsum()]).append_column("size", [sizes])
+    extents = pa.table({"end": sizes.cumsum(), "size": sizes} | {name: lists[name] for name in key})
     own = own.join(extents, key, use_threads=False).sort_by("item_id")
     # No entry may have hashed to a chunk, which then has no list.
     ends, sizes = (own[name].fill_null(0).to_numpy() for name in ("end", "size"))
@@ -144,13 +149,18 @@ def resample_block(
     draws = np.full(n_resamples, n_users)
     while end - first > 1:
         middle = (first + end) // 2
-        share = (middle - first) * block_size / (min(end * block_size, n_users) - first * block_size)
+        users_below = min(end * block_size, n_users) - first * block_size
+        share = (middle - first) * block_size / users_below
         left = np.random.default_rng([seed, first, end]).binomial(draws, share)
-        first, end, draws = (first, middle, left) if number < middle else (middle, end, draws - left)
+        if number < middle:
+            end, draws = middle, left
+        else:
+            first, draws = middle, draws - left
 
     random = np.random.default_rng([seed, first, end])
     figures = np.array([block["n"].to_numpy(), block["squared_error"].to_numpy()])
-    times_drawn = (np.bincount(random.integers(len(block), size=n), minlength=len(block)) for n in draws)
+    size = len(block)
+    times_drawn = (np.bincount(random.integers(size, size=n), minlength=size) for n in draws)
     n, squared_error = np.transpose([figures @ times for times in times_drawn])
     return pa.table({"resample": np.arange(n_resamples), "n": n, "squared_error": squared_error})
 

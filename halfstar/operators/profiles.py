@@ -50,7 +50,7 @@ def user_summary(ratings: DataFrame) -> DataFrame:
 
 
 def item_summary(ratings: DataFrame, films: DataFrame) -> DataFrame:
-    """``(item_id, listed, title, n_ratings, n_users, mean_rating, first_ts)``, unrated films too."""
+    """``(item_id, listed, title, n_ratings, n_users, mean_rating, first_ts)``, rated or not."""
     rated = ratings.groupBy("item_id").agg(
         row_count().alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
@@ -147,7 +147,8 @@ def audit(ratings: DataFrame, films: DataFrame) -> DataFrame:
     listed = films.select("item_id", F.lit(True).alias("listed"))
     unlisted = F.isnotnull("item_id") & F.isnull("listed")
     items = _sum_by(pairs, "item_id").join(listed, "item_id", "left")
-    totals = _sum_by(items.withColumn("unlisted_item", F.when(unlisted, n)).drop("item_id", "listed"))
+    items = items.withColumn("unlisted_item", F.when(unlisted, n)).drop("item_id", "listed")
+    totals = _sum_by(items)
     return totals.unpivot([], totals.columns, "check_name", "n_rows")
 
 

@@ -20,7 +20,8 @@ def fit_quadratic(
     features. Spark adds those up, and the weights follow from the total.
     """
     columns = [value.cast("double").alias(f"_{n}") for n, value in enumerate([*features, target])]
-    partial_sums = rows.select(columns).mapInArrow(kernels.quadratic_gram, "position long, total double")
+    schema = "position long, total double"
+    partial_sums = rows.select(columns).mapInArrow(kernels.quadratic_gram, schema)
     n_terms = (len(features) + 1) * (len(features) + 2) // 2
     gram = np.zeros((n_terms + 1, n_terms + 1))
     for position, total in partial_sums.groupBy("position").sum("total").collect():

@@ -104,7 +104,8 @@ def draw(name: str, rows: str, stage: str, tenths: int, key: str) -> str:
         row_number() OVER (
             PARTITION BY stratum ORDER BY md5(concat_ws(':', '1:{stage}', {key})), rating
         ) <= (count(*) OVER (PARTITION BY stratum) * {tenths} + 9) // 10 AS sampled
-    FROM (SELECT *, (SELECT count(*) FROM {name}_cuts WHERE cut < rating) AS stratum FROM {rows}))"""
+    FROM (
+        SELECT *, (SELECT count(*) FROM {name}_cuts WHERE cut < rating) AS stratum FROM {rows}))"""
 
 
 def nested_splits(rows: str, key: str) -> str:
@@ -172,7 +173,8 @@ UNSHRUNK_KEYS = {
 def unshrunk_scored(fitting: str, judged: str, catalogue: str = "films") -> str:
     """``rungs``: the ``judged`` rows with a prediction ``by_<method>`` for each unshrunk method."""
     lookups = "\n    ".join(
-        f"""LEFT JOIN (SELECT {key} AS {name}_key, any_value({name}) AS {name} FROM plain GROUP BY 1)
+        f"""LEFT JOIN (
+        SELECT {key} AS {name}_key, any_value({name}) AS {name} FROM plain GROUP BY 1)
         ON {key} IS NOT DISTINCT FROM {name}_key"""
         for name, key in UNSHRUNK_KEYS.items()
     )

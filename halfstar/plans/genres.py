@@ -12,7 +12,8 @@ from halfstar.sources.dataset import Dataset
 def model_single_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict withheld ratings, adding ``b_g``: the mean effect of the film's single genres."""
     data = Dataset(spark, data_dir)
-    model = genres.with_genre_effects(genres.fit_with_labels(data.ratings, data.films), data.ratings)
+    model = genres.fit_with_labels(data.ratings, data.films)
+    model = genres.with_genre_effects(model, data.ratings)
     prediction = clamp(model.prediction() + F.col("b_g")).alias("pred")
     return model.attach_warm(data.probe).select(*PREDICTED_ROW, "n_genres", "b_g", prediction)
 

@@ -1,7 +1,8 @@
-"""Jobs that predict withheld ratings with one unshrunk method each.
+"""Jobs that predict withheld ratings with one of the study's methods each.
 
-Each fits on the stored ratings and returns the warm withheld rows with ``pred``, which is not
-clamped. The rows are written to ``predictions`` and the error is reported in ``errors``.
+Each fits on the stored ratings and returns the warm withheld rows with ``pred``. Only the
+regularized method shrinks and clamps. The rows are written to ``predictions``, and the error is
+reported in ``errors`` beside that of the mean.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models import ladder
+from halfstar.models.additive import DEFAULT_LAMBDA
 from halfstar.models.ladder import Method
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.outputs import Outputs
@@ -17,6 +19,11 @@ from halfstar.sources.outputs import Outputs
 PREDICTED_ROW = ("row_key", "user_id", "item_id", "rating")
 
 
+def model_mean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict the mean rating for everyone: the baseline that every other method must beat."""
+    return _predict(spark, data_dir, output_dir, ladder.BY_MEAN, [])
+
+
 def model_item(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each film's mean rating, beside the constant baseline ``mu``."""
     return _predict(spark, data_dir, output_dir, ladder.BY_ITEM, ["mu"])
@@ -54,11 +61,23 @@ def model_user_tenure(
     return _predict(spark, data_dir, output_dir, ladder.BY_TENURE, ["item_age", "user_tenure"])
 
 
+def model_regularized(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAMBDA
+) -> DataFrame:
+    """Predict from shrunk film, user and tenure effects: the sum on which ``lam`` is tuned."""
+    return _predict(spark, data_dir, output_dir, ladder.REGULARIZED, ["user_tenure"], lam)
+
+
 def _predict(
-    spark: SparkSession, data_dir: str, output_dir: str | None, method: Method, shown: Sequence[str]
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    method: Method,
+    shown: Sequence[str],
+    lam: float = 0,
 ) -> DataFrame:
     data, outputs = Dataset(spark, data_dir), Outputs(spark, output_dir)
-    model = ladder.fit_unshrunk(data.ratings, [method], data.films)
+    model = ladder.fit_methods(data.ratings, [method], data.films, lam)
     columns = dict.fromkeys([*PREDICTED_ROW, *shown, *(term.name for term in method.terms), "pred"])
     predictions = outputs.write(
         "predictions",
@@ -66,5 +85,6 @@ def _predict(
         .withColumns({"mu": model.prediction(terms=()), "pred": method.prediction(model)})
         .select(*columns),
     )
-    outputs.report("errors", ladder.method_errors(model, predictions, [ladder.BY_MEAN, method]))
+    compared = list(dict.fromkeys([ladder.BY_MEAN, method]))
+    outputs.report("errors", ladder.method_errors(model, predictions, compared))
     return predictions.select(*PREDICTED_ROW, *shown, "pred")

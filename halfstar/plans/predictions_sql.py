@@ -1,11 +1,13 @@
-"""DuckDB statements of the unshrunk methods' predictions."""
+"""DuckDB statements of the single methods' predictions."""
 
-from halfstar.plans.common_sql import WARM, unshrunk_scored
+from halfstar.plans.common_sql import FINAL_SCORED, WARM, clamp, unshrunk_scored
 
 _ROWS = f"""
 WITH {WARM}, {unshrunk_scored("stored", "warm")}
 SELECT row_key, user_id, item_id, rating"""
 
+MODEL_MEAN = f"{_ROWS}, by_mean AS pred FROM rungs"
+
 MODEL_ITEM = f"{_ROWS}, mu, by_item AS pred FROM rungs"
 
 MODEL_USER = f"{_ROWS}, by_user AS pred FROM rungs"
@@ -19,3 +21,9 @@ MODEL_HOUR = f"{_ROWS}, rating_hour, b_h, by_hour AS pred FROM rungs"
 MODEL_ITEM_AGE = f"{_ROWS}, item_age, b_f, by_item_age AS pred FROM rungs"
 
 MODEL_USER_TENURE = f"{_ROWS}, item_age, user_tenure, by_user_tenure AS pred FROM rungs"
+
+MODEL_REGULARIZED = f"""
+WITH {FINAL_SCORED}
+SELECT row_key, user_id, item_id, rating, user_tenure, {clamp("mu + b_i + b_u + b_d")} AS pred
+FROM scored
+"""

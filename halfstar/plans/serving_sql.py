@@ -18,7 +18,9 @@ SELECT * EXCLUDE (total), {clamp("total")} AS pred FROM found
 UPSERT_RATINGS = f"""
 WITH {STORED}, {FEED}
 SELECT user_id, item_id, rating, ts, source
-FROM (SELECT *, 'stored' AS source FROM stored UNION ALL BY NAME SELECT *, 'feed' AS source FROM feed)
+FROM (
+    SELECT *, 'stored' AS source FROM stored
+    UNION ALL BY NAME SELECT *, 'feed' AS source FROM feed)
 QUALIFY row_number() OVER (
     PARTITION BY user_id, item_id ORDER BY ts DESC, event_id DESC NULLS LAST, row_key DESC) = 1
 """

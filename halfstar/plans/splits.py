@@ -59,6 +59,6 @@ def append_cold_rows(
 ) -> DataFrame:
     """Write ``training_set``: the stored ratings plus the withheld ones that cannot be scored."""
     data = Dataset(spark, data_dir)
-    enlarged = stack("source", ratings=data.ratings, probe=joins.cold_rows(data.probe, data.ratings))
-    enlarged = enlarged.select("source", *data.ratings.columns)
+    cold = joins.cold_rows(data.probe, data.ratings).drop("reason")
+    enlarged = stack("source", ratings=data.ratings, probe=cold).select("source", *cold.columns)
     return Outputs(spark, output_dir).write("training_set", enlarged)

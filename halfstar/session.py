@@ -6,10 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Joins rely on adaptive execution to split the partitions of hot keys.
 SETTINGS = {
+    # Joins rely on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2000 partitions Spark averages shuffle block sizes, which would hide the hot ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

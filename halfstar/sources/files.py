@@ -53,16 +53,16 @@ class NewFolder:
     """A folder under a fresh random name: the only kind of path this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self._spark = spark
+        self.spark = spark
         self.name = f"{prefix}-{unique_name()}"
         self.path = join(parent, self.name)
 
     def remove(self) -> None:
-        system, path = _resolve(self._spark, self.path)
+        system, path = _resolve(self.spark, self.path)
         system.delete(path, True)
 
     def remove_at_exit(self) -> None:
-        system, path = _resolve(self._spark, self.path)
+        system, path = _resolve(self.spark, self.path)
         system.mkdirs(path)
         system.deleteOnExit(path)
 

@@ -48,12 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 class LoopState:
     """The stored state of an iteration, of which only the latest version stays on disk."""
 
-    def __init__(self):
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder: NewFolder | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`. DataFrames built on the previous state stop working."""
-        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, "loop")
+        previous, self._folder = self._folder, scratch_folder(self._spark, "loop")
         stored = _write(rows, self._folder)
         if previous:
             previous.remove()
@@ -62,4 +63,4 @@ class LoopState:
 
 def _write(rows: DataFrame, folder: NewFolder) -> DataFrame:
     rows.write.option(_SUCCESS_MARKER, False).parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -127,4 +127,5 @@ def _apply_upserts(base: DataFrame, changes: Sequence[DataFrame], key: list[str]
     numbered = [rows.withColumn("_change", F.lit(number)) for number, rows in enumerate(changes)]
     pending = reduce(DataFrame.unionByName, numbered)
     newest = pending.groupBy(*key).agg(F.max_by(F.struct(*base.columns), "_change").alias("row"))
-    return base.join(pending, key, "left_anti").unionByName(newest.select("row.*")).select(base.columns)
+    untouched = base.join(pending, key, "left_anti")
+    return newest.select("row.*").unionByName(untouched)

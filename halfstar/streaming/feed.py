@@ -11,6 +11,7 @@ from halfstar.functions.aggregates import row_count
 from halfstar.functions.stars import is_usable
 from halfstar.functions.time import DAY, epoch_day, tenure_bucket
 from halfstar.models.additive import DEFAULT_LAMBDA
+from halfstar.operators import kernels
 from halfstar.operators.current import PAIR
 from halfstar.sources import text
 from halfstar.sources.outputs import Outputs
@@ -18,8 +19,15 @@ from halfstar.streaming.job import StreamJob
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """Each usable event once, however often and however late it is delivered."""
-    return feed.filter(is_usable()).dropDuplicates(["event_id"])
+    """Each usable event once, however often and however late it is delivered.
+
+    A stream shuffles before it drops duplicates, so a storm of redeliveries would all reach one
+    task. Copies that are read together are therefore dropped where they are read.
+    """
+    thinned = feed.filter(is_usable()).mapInArrow(
+        lambda batches: (kernels.first_per_key(batch, "event_id") for batch in batches), feed.schema
+    )
+    return thinned.dropDuplicates(["event_id"])
 
 
 def ingest_lines(lines: DataFrame, outputs: Outputs) -> StreamJob:
@@ -110,7 +118,8 @@ def item_effects(
         n, stars = F.col("n_stored") + F.col("n_new"), F.col("stars_stored") + F.col("stars_new")
         mu = F.lit(items.agg(F.sum(stars) / F.sum(n)).first()[0]).cast("double")
         effect = (stars - n * mu) / (n + float(lam))
-        effects = items.select("item_id", n.alias("n"), "n_new", mu.alias("mu"), effect.alias("b_i"))
+        effects = items.select("item_id", n, "n_new", mu, effect)
+        effects = effects.toDF("item_id", "n", "n_new", "mu", "b_i")
         table.replace(effects, batch)
 
     return StreamJob(totals(distinct_events(feed), "new"), table, write, "update")

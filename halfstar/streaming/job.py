@@ -43,7 +43,9 @@ class StreamJob:
         """Start or resume the stream, for example with ``processingTime="1 minute"``."""
         # Spark commits a batch's state only when all of the batch is computed. Storing it does
         # that exactly once, whether ``write`` then reads it several times or, on a replay, never.
-        latest = LoopState()
+        # It is read back in the caller's session, as a stateful stream's own has adaptive
+        # execution switched off and would not split hot keys.
+        latest = LoopState(self.rows.sparkSession)
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", files.join(self.table.path, "_checkpoint"))

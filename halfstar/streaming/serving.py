@@ -52,11 +52,11 @@ def request_outcomes(
     the whole history of its pair, and spreads a busy pair over partitions.
     """
     day = epoch_day(F.col("ts"))
-    waiting = requests.dropna().select(
-        "request_id", *PAIR, F.col("ts").alias("asked_at"), F.explode(F.array(day, day + 1)).alias("day")
-    )
+    days = F.explode(F.array(day, day + 1)).alias("day")
+    waiting = requests.dropna().select("request_id", *PAIR, F.col("ts").alias("asked_at"), days)
+    events = distinct_events(feed).drop("received_at").withColumn("day", day)
     matches = (
-        waiting.join(distinct_events(feed).drop("received_at").withColumn("day", day), [*PAIR, "day"])
+        waiting.join(events, [*PAIR, "day"])
         .withColumn("wait_seconds", F.col("ts") - F.col("asked_at"))
         .filter(F.col("wait_seconds").between(0, DAY))
     )

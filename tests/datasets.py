@@ -60,14 +60,16 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ts = START + rng.randrange(days * 48) * 1800
         return rng.choice(user_ids), rng.choice(item_ids), stars, ts
 
-    stored = [rating() for _ in range(1400)] + [rating(range(50, 90), range(15, 60)) for _ in range(90)]
+    stored = [rating() for _ in range(1400)]
+    stored += [rating(range(50, 90), range(15, 60)) for _ in range(90)]
     stored += [(3, 3, 2.0, -40 * DAY - 1), (4, 5, 1.0, START * 1000), (700, 700, 0.0, START)]
     stored += [(701, 701, 5.0, START), (702, 701, 5.0, START), *_UNUSABLE]
     stored += [(5, 5, 4.0, START + 9 * DAY)] * 750
     rng.shuffle(stored)
 
     probe = [rating(range(-2, 95), range(-1, 70), days=2500) for _ in range(250)] + _UNUSABLE
-    probe += [rating([6]) for _ in range(15)] + [(700, 700, 0.0, START), (7, 7, 2.0, -DAY * 900)] * 2
+    probe += [rating([6]) for _ in range(15)]
+    probe += [(700, 700, 0.0, START), (7, 7, 2.0, -DAY * 900)] * 2
 
     events = [rating(range(40, 48), range(18, 24), days=4) for _ in range(150)] + _UNUSABLE
     events += [(5, 5, stars, START + 9 * DAY) for stars in (1.0, 2.0)]
@@ -88,7 +90,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {
         "ratings": [(number * 3 - 100, *row) for number, row in enumerate(stored)],
         "probe_ratings": [(number, *row) for number, row in enumerate(probe)],
-        "films": [(item, titles[item % 5], _GENRES[item % 12]) for item in range(1, 68) if item % 9],
+        "films": [(n, titles[n % 5], _GENRES[n % 12]) for n in range(1, 68) if n % 9],
         "rating_feed": feed,
         "score_requests": [(number, *row) for number, row in enumerate(requests)],
     }

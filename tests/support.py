@@ -82,7 +82,9 @@ def basic_effects(ratings: pd.DataFrame, lam: float = LAMBDA) -> tuple[float, pd
     return mu, b_i, shrunk(ratings.rating - mu - ratings.item_id.map(b_i), ratings.user_id, lam)
 
 
-def basic_predictions(ratings: pd.DataFrame, rows: pd.DataFrame, lam: float = LAMBDA) -> pd.DataFrame:
+def basic_predictions(
+    ratings: pd.DataFrame, rows: pd.DataFrame, lam: float = LAMBDA
+) -> pd.DataFrame:
     """The warm ``rows`` with their unclamped ``raw`` prediction, computed in pandas."""
     mu, b_i, b_u = basic_effects(ratings, lam)
     return rows.assign(raw=mu + rows.item_id.map(b_i) + rows.user_id.map(b_u)).dropna(subset="raw")
@@ -104,7 +106,8 @@ def ratings_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     fields = ARROW_SCHEMAS[name]
-    return pa.Table.from_pylist([dict(zip(fields, row, strict=True)) for row in rows], pa.schema(fields))
+    records = [dict(zip(fields, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(fields))
 
 
 @contextmanager

@@ -15,7 +15,7 @@ def near(values):
 
 def effects_of(model):
     rows = rows_of(model.effect_table("long"), "effect", "level", "b")
-    return {effect.name: [b for name, _, b in rows if name == effect.name] for effect in model.effects}
+    return {name: [b for effect, _, b in rows if effect == name] for name, _, _ in rows}
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def model(train):
 
 
 def test_unshrunk_tenure_effect_ignores_the_age_effect(train):
-    assert effects_of(ladder.fit_unshrunk(train, [ladder.BY_TENURE])) == {
+    assert effects_of(ladder.fit_methods(train, [ladder.BY_TENURE])) == {
         "b_i": near([1.0, -0.833333, -0.25]),
         "b_u": near([0.916667, -0.305556, -0.125, -0.666667]),
         "b_f": near([0.138889, -0.226852, 0.125]),

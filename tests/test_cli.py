@@ -12,7 +12,8 @@ from tests.support import write_tables
 
 
 def test_job_runs_with_its_options_and_stores_its_result(spark, tmp_path, capsys):
-    data, outputs = write_tables(tmp_path, ratings=WORKED_TRAIN), Outputs(spark, str(tmp_path / "out"))
+    data = write_tables(tmp_path, ratings=WORKED_TRAIN)
+    outputs = Outputs(spark, str(tmp_path / "out"))
     cli.main(["regularized_effects", data, "--output", outputs.folder, "--lam", "2"])
     assert "b_u" in capsys.readouterr().out
     assert AdditiveModel.load(spark, outputs.path("model")).lam == 2

@@ -74,7 +74,8 @@ def test_bootstrap_interval(spark, folder, scored):
 
 def test_bootstrap_repeats_exactly_however_rows_are_partitioned(spark):
     rows = spark.range(300).selectExpr("id % 100 AS user_id", "id % 7 / 2 AS rating")
-    runs = [bootstrap_interval(rows.repartition(n), F.lit(2.0), block_size=16).first() for n in (1, 5)]
+    layouts = rows.repartition(1), rows.repartition(5)
+    runs = [bootstrap_interval(layout, F.lit(2.0), block_size=16).first() for layout in layouts]
     assert runs[0] == runs[1]
     assert runs[0].rmse_low < runs[0].rmse < runs[0].rmse_high
 

@@ -42,7 +42,8 @@ def genre_flags(folder, ratings):
 
 
 def test_joint_effects_are_each_the_best_given_the_others(spark, folder, tmp_path):
-    fitted = effects.joint_effects(spark, folder, str(tmp_path)).toPandas().set_index(["kind", "id"])
+    result = effects.joint_effects(spark, folder, str(tmp_path))
+    fitted = result.toPandas().set_index(["kind", "id"])
     ratings = usable(folder)
     for kind, other in [("item", "user"), ("user", "item")]:
         rest = ratings.rating - ratings.rating.mean() - ratings[f"{other}_id"].map(fitted.b[other])
@@ -112,7 +113,8 @@ def test_catalogue_facts_help_with_unrated_films(spark, tmp_path):
     assert len(rows) >= 300
     assert rmse(rows.pred, rows.rating) < rmse(rows.base_pred, rows.rating)
     data = Dataset(spark, folder)
-    again = NewItemModel.load(spark, str(tmp_path / "new_item_model")).predict(data.probe, data.films)
+    loaded = NewItemModel.load(spark, str(tmp_path / "new_item_model"))
+    again = loaded.predict(data.probe, data.films)
     assert_same_rows(again.select(predictions.columns).toArrow(), predictions.toArrow())
 
 
@@ -124,7 +126,8 @@ def test_new_item_predictions_cover_exactly_the_listed_unrated_films(spark, awkw
     assert sorted(rows.row_key) == sorted(wanted.row_key)
     without_item = mu + rows.user_id.map(b_u).fillna(0)
     np.testing.assert_allclose(rows.base_pred, without_item.clip(0, 5))
-    np.testing.assert_allclose(rows.pred, (without_item + rows.item_effect).clip(0, 5), equal_nan=False)
+    assert np.isfinite(rows.item_effect).all()
+    np.testing.assert_allclose(rows.pred, (without_item + rows.item_effect).clip(0, 5))
 
 
 def test_interacting_features_beat_the_additive_model(spark, tmp_path):

@@ -38,7 +38,8 @@ def results(request, spark, folders):
     def run(name, dataset):
         return TABLE_JOBS[name](spark, folders[dataset]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
@@ -54,6 +55,7 @@ def test_job_matches_its_sql(results, folders, name, dataset):
 @pytest.mark.parametrize("name", [name for name in TABLE_JOBS if not statement(name)])
 def test_job_without_sql_reports_nothing_for_no_input(results, name, dataset):
     result = results[name, dataset].result()
-    assert len(result) == {"refine_lambda": 1, "bootstrap_rmse": 1, "blend_effect_weights": 5}.get(name, 0)
+    fixed_sizes = {"refine_lambda": 1, "bootstrap_rmse": 1, "blend_effect_weights": 5}
+    assert len(result) == fixed_sizes.get(name, 0)
     for row in result.to_pylist():
         assert all(value in (0, None) or isinstance(value, str) for value in row.values())

@@ -87,7 +87,8 @@ def test_quota_can_end_inside_a_group_of_copies(spark):
     key = ["user_id", "item_id", "ts"]
     drawn = stratified_draw(ratings_frame(spark, rows), 0.5, "tune", key).filter("sampled")
     expected = draw_by_sorting(rows, "0.5", lambda row: f"1:tune:{row[1]}:{row[2]}:{row[4]}")
-    assert rows_of(drawn, "user_id", "item_id", "rating", "ts") == sorted(row[1:] for row in expected)
+    contents = rows_of(drawn, "user_id", "item_id", "rating", "ts")
+    assert contents == sorted(row[1:] for row in expected)
 
 
 def test_share_must_be_a_share(spark):

@@ -51,9 +51,10 @@ def test_top_products_are_exact(spark, sizes):
     excluded[1], excluded[2], excluded[3] = scores[1] > -1, np.arange(700) < 697, True
 
     def vectors(name, matrix):
-        return spark.createDataFrame(enumerate(matrix.tolist()), f"{name} long, vector array<double>")
+        schema = f"{name} long, vector array<double>"
+        return spark.createDataFrame(enumerate(matrix.tolist()), schema)
 
-    pairs = spark.createDataFrame(pd.DataFrame(np.argwhere(excluded), columns=["query_id", "item_id"]))
+    pairs = spark.createDataFrame(np.argwhere(excluded).tolist(), "query_id long, item_id long")
     found = top_products(vectors("query_id", queries), vectors("item_id", items), pairs, 5, sizes)
     found = found.toPandas().sort_values(["query_id", "rank"])
 

@@ -30,7 +30,7 @@ def test_failed_write_leaves_the_table_as_it_was(spark, pairs, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(pairs((0, 2), "old"))
     with pytest.raises(Exception, match="interrupted"):
-        table.replace(pairs((0, 9), "new").withColumn("value", F.raise_error("interrupted").cast("string")))
+        table.replace(pairs((0, 9), F.raise_error("interrupted").cast("string")))
     assert rows_of(Table(spark, str(tmp_path)).read()) == [(0, "old"), (1, "old")]
 
 

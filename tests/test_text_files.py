@@ -32,7 +32,7 @@ REJECTED = {
     "1::2::.5::4": "rating",
     "1::2::4.::x": "rating",
     "1::2::3::-4": "ts",
-    "1::2::3::4 ": "ts",
+    "1::2::3::4\u2028": "ts",
 }
 
 
@@ -44,10 +44,8 @@ def write_lines(file, lines, ending="\n"):
 @pytest.fixture(scope="module")
 def collection(tmp_path_factory):
     folder, rng = tmp_path_factory.mktemp("collection"), random.Random(3)
-    lines = [
-        f"{rng.randrange(40)}::{rng.randrange(20)}::{rng.randint(1, 10) / 2}::{rng.randrange(10**8)}"
-        for _ in range(600)
-    ]
+    fields = range(40), range(20), [halves / 2 for halves in range(1, 11)], range(10**8)
+    lines = ["::".join(str(rng.choice(values)) for values in fields) for _ in range(600)]
     write_lines(folder / "ratings" / "a.dat", lines + ["not a rating"])
     write_lines(folder / "ratings" / "b.dat", lines[:30])
     films = [f"{item}::Film {item}::{'AB'[item % 2]}" for item in range(1, 20)]

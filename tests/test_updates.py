@@ -1,4 +1,4 @@
-"""Streams and merges give the result of one run on everything, however input arrives or runs stop."""
+"""Streams and merges equal one run on everything, however input arrives or runs stop."""
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
