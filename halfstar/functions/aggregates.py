@@ -41,6 +41,11 @@ def array_of(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 
+def shrunk_sql(total: str, count: str, lam: float) -> str:
+    """SQL for a shrunk mean, given its total and its count."""
+    return f"{total} / ({count} + {sql_double(lam)})"
+
+
 def sql_double(value: float) -> str:
     """A SQL literal for a double; a bare ``4.8`` would be a decimal."""
     return f"{float(value)!r}D"

@@ -139,7 +139,7 @@ def taste_segments(
         .withColumn("entries", F.coalesce("entries", F.array()))
         .withColumn("features", _sparse_vector(len(names), F.col("entries")))
     )
-    clusters = KMeans(k=n_segments, seed=seed, maxIter=200, tol=1e-3).fit(vectors)
+    clusters = KMeans(k=n_segments, seed=seed, maxIter=200).fit(vectors)
     segment = F.col("prediction").cast("long").alias("segment")
     members = clusters.transform(vectors).select("user_id", "n_ratings", segment, "entries")
     return _with_distance_to_mean(materialize(members))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count, shrunk_mean
@@ -10,13 +10,10 @@ from halfstar.models.additive import DEFAULT_LAMBDA, ItemTotals
 from halfstar.operators.joins import lookup, stack
 from halfstar.sources.scratch import LoopState
 
-# Stepping a little past each item update saves iterations; any value below 2 converges.
-_OVERSHOOT = 1.1
-
 
 @dataclass(frozen=True)
 class JointFit:
-    """``effects`` is ``(kind, id, n, b)``. No ``b`` is further than ``gap`` from its best value."""
+    """``effects`` is ``(kind, id, n, b)``. Refitting any one ``b`` moves it by at most ``gap``."""
 
     effects: DataFrame
     converged: bool
@@ -30,35 +27,44 @@ def fit_jointly(
     tolerance: float = 9e-4,
     max_iterations: int = 200,
 ) -> JointFit:
-    """Refit users and items in turn until neither would move by more than ``tolerance``.
+    """Improve the effects until refitting would move none of them by more than ``tolerance``.
 
-    Raising all item effects and lowering all user effects alike changes no prediction, so plain
-    alternation creeps along that direction. Each iteration also jumps to the best such shift.
+    The best user effects follow from the item effects, which leaves a linear system in the items
+    alone. It is solved by conjugate gradients. An iteration costs as much as refitting both sides
+    in turn, but that would creep wherever a user's effect can stand in for an item's.
     """
     totals = ItemTotals.of(ratings)
+    user_state, item_state = LoopState(ratings.sparkSession), LoopState(ratings.sparkSession)
 
-    def best_given(others: DataFrame, other_key: str, key: str) -> DataFrame:
-        rows = lookup(ratings, others.select(other_key, "b"), other_key)
-        effect = shrunk_mean(totals.deviation() - F.col("b"), lam)
-        return rows.groupBy(key).agg(row_count().alias("n"), effect.alias("b"))
+    def refit(key: str, target: Column, others: DataFrame) -> DataFrame:
+        """``(key, n, b)`` for what the other side's ``(id, effect)`` leave of ``target``."""
+        other_key, other_effect = others.columns
+        effect = shrunk_mean(target - F.col(other_effect), lam).alias("b")
+        return lookup(ratings, others, other_key).groupBy(key).agg(row_count().alias("n"), effect)
 
-    items = totals.effects(lam).withColumnRenamed("b_i", "b")
-    user_state, item_state = LoopState(ratings.sparkSession), LoopState(ratings.sparkSession)
-    stepped = F.col("b") + _OVERSHOOT * (F.col("best") - F.col("b"))
-    for iteration in range(1, max_iterations + 1):
-        users = user_state.store(best_given(items, "item_id", "user_id"))
-        best = best_given(users, "user_id", "item_id").withColumnRenamed("b", "best")
-        items = item_state.store(best.join(items.select("item_id", "b"), "item_id"))
-        effects = stack(
-            "kind",
-            item=items.withColumnRenamed("item_id", "id"),
-            user=users.withColumnRenamed("user_id", "id"),
-        )
-        gap, shift = effects.agg(
-            F.coalesce(F.max(F.abs(F.col("best") - F.col("b"))), F.lit(0.0)),
-            F.avg(F.when(F.col("kind") == "user", F.col("b")).otherwise(-stepped)),
-        ).first()
-        if gap <= tolerance:
+    def with_change(items: DataFrame, column: str, target: Column) -> DataFrame:
+        """Add the ``change`` in a column of item effects from refitting users and then items."""
+        users = user_state.store(refit("user_id", target, items.select("item_id", column)))
+        again = refit("item_id", target, users.drop("n")).selectExpr("item_id", "b AS again")
+        changed = items.join(again, "item_id").withColumn("change", F.col("again") - F.col(column))
+        return item_state.store(changed.drop("again"))
+
+    start = totals.effects(lam).selectExpr("item_id", "item_n AS n", "b_i AS b", "0D AS direction")
+    items = with_change(start, "b", totals.deviation()).withColumnRenamed("change", "gap")
+    b, gap, direction, change = map(F.col, ("b", "gap", "direction", "change"))
+    weight, previous_size = F.col("n") + float(lam), float("inf")
+    for iteration in range(max_iterations + 1):
+        figures = items.agg(F.max(F.abs(gap)), F.sum(weight * gap * gap)).first()
+        widest, size = (figure or 0.0 for figure in figures)
+        if widest <= tolerance or iteration == max_iterations:
             break
-        items = items.withColumn("b", stepped + shift)
-    return JointFit(effects.select("kind", "id", "n", "b"), gap <= tolerance, iteration, gap)
+        items = items.withColumn("direction", gap + size / previous_size * direction)
+        items = with_change(items, "direction", F.lit(0.0))
+        step = -size / items.agg(F.sum(weight * direction * change)).first()[0]
+        items = items.withColumns({"b": b + step * direction, "gap": gap + step * change})
+        previous_size = size
+
+    users = refit("user_id", totals.deviation(), items.select("item_id", "b"))
+    sides = {"item": items.select("item_id", "n", "b"), "user": users}
+    effects = stack("kind", **{kind: side.toDF("id", "n", "b") for kind, side in sides.items()})
+    return JointFit(effects.select("kind", "id", "n", "b"), widest <= tolerance, iteration, widest)

@@ -14,15 +14,15 @@ from numpy.polynomial import Chebyshev
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.aggregates import array_of, rmse, row_count, sql_double
+from halfstar.functions.aggregates import array_of, rmse, row_count, shrunk_sql
 from halfstar.functions.stars import clamp
 from halfstar.functions.time import DAY
 from halfstar.models import additive
 from halfstar.models.additive import DEFAULT_LAMBDA, ITEM_AGE, TENURE, ItemTotals, effect_from_cells
 from halfstar.models.ladder import FINAL
-from halfstar.operators.elapsed import anchor_table, item_age, user_tenure
+from halfstar.operators.elapsed import first_times, item_age, user_tenure
 from halfstar.operators.grids import complete, for_each
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, stack
 from halfstar.sources.scratch import materialize
 
 # The shrinkage values tried: 0 to 10 by 0.25, then 4 to 6 by 0.05.
@@ -61,7 +61,7 @@ class ShrinkagePath:
                 excess.alias("user_excess"),
             )
         )
-        return cls(totals, item_lams, materialize(users))
+        return cls(totals, item_lams, users)
 
     def attach_warm(self, rows: DataFrame) -> DataFrame:
         """The warm rows with all that :meth:`residual` reads.
@@ -75,7 +75,7 @@ class ShrinkagePath:
     def residual(self, item_lam: float, user_lam: float) -> str:
         """SQL for ``rating - mu - b_i - b_u`` at the given shrinkage."""
         position = self.item_lams.index(item_lam)
-        user_effect = f"user_excess[{position}] / (user_n + {sql_double(user_lam)})"
+        user_effect = shrunk_sql(f"user_excess[{position}]", "user_n", user_lam)
         return f"deviation - {_item_effect(item_lam)} - {user_effect}"
 
 
@@ -88,25 +88,26 @@ def tuning_curves(
     without clamping. A tenure bucket that the fitting set lacks leaves no prediction.
     """
     path = ShrinkagePath.fit(fitting, [lam for grid in grids.values() for lam in grid])
-    tenure_effects = _tenure_effects(path, fitting)
-
-    anchored = replace(path, users=anchor_table(path.users, evaluation, "user_id"))
-    rows = anchored.attach_warm(evaluation).withColumn("user_tenure", user_tenure())
-    squared_errors = array_of(
-        f"sum(pow({path.residual(lam, lam)} - b_d[{position}], 2))"
-        for position, lam in enumerate(path.item_lams)
-    )
-    sums = lookup(rows, tenure_effects, "user_tenure", "inner").agg(
-        row_count().alias("n_scored"), squared_errors.alias("squared_errors")
+    cells = _residual_cells(path, fitting, evaluation)
+    judged = F.col("role") == "judged"
+    effects = effect_from_cells(cells.filter(~judged), TENURE, F.col("lam"), variant=["lam"])
+
+    # b_d is constant within a cell, so sum((r - b_d)^2) = sum(r^2) - 2 b_d sum(r) + n b_d^2.
+    b_d, n, total, is_squares = F.col("b_d"), F.col("n"), F.col("total"), F.col("power") == 2
+    squared_error = F.sum(F.when(is_squares, total).otherwise(b_d * (n * b_d - 2 * total)))
+    n_scored = F.sum(F.when(is_squares, n))
+    errors = (
+        cells.filter(judged)
+        .join(effects.drop("n"), ["lam", "user_tenure"])
+        .groupBy("lam")
+        .agg(n_scored.alias("n_scored"), F.sqrt(F.abs(squared_error) / n_scored).alias("rmse"))
     )
     points = [
-        {"grid": name, "grid_pos": position, "lam": float(lam), "slot": path.item_lams.index(lam)}
+        {"grid": name, "grid_pos": position, "lam": float(lam)}
         for name, grid in grids.items()
         for position, lam in enumerate(grid)
     ]
-    error = F.sqrt(F.col("squared_errors")[F.col("slot")] / F.col("n_scored")).alias("rmse")
-    curves = for_each(sums, points).select("grid", "grid_pos", "lam", "n_scored", error)
-    return mark_best(curves, ["grid_pos"], within=["grid"])
+    return mark_best(complete(errors, points, counts=["n_scored"]), ["grid_pos"], within=["grid"])
 
 
 def mark_best(
@@ -216,19 +217,27 @@ def bin_width_errors(
 
 
 def _item_effect(lam: float) -> str:
-    return f"item_excess / (item_n + {sql_double(lam)})"
+    return shrunk_sql("item_excess", "item_n", lam)
+
 
+def _residual_cells(path: ShrinkagePath, fitting: DataFrame, evaluation: DataFrame) -> DataFrame:
+    """Per ``role``, ``lam`` and elapsed buckets, the ``total`` of the residuals to a ``power``.
 
-def _tenure_effects(path: ShrinkagePath, fitting: DataFrame) -> DataFrame:
-    """``(user_tenure, b_d)``, with one element of ``b_d`` per shrinkage of the path."""
-    totals = array_of(f"sum({path.residual(lam, lam)})" for lam in path.item_lams)
-    cells = (
-        path.attach_warm(fitting)
-        .groupBy(item_age().alias("item_age"), user_tenure().alias("user_tenure"))
+    Fitted rows give plain sums, and judged rows also sums of squares. Both go through one join,
+    because the users' arrays are by far the largest thing to move.
+    """
+    judged = F.col("role") == "judged"
+    judged_anchors = first_times(evaluation, "user_id").toDF("user_id", "judged_first_ts")
+    anchor = F.when(judged, F.col("judged_first_ts")).otherwise(F.col("user_first_ts"))
+    totals = array_of(f"sum(pow({path.residual(lam, lam)}, power))" for lam in path.item_lams)
+    cells = materialize(
+        replace(path, users=path.users.join(judged_anchors, "user_id", "left"))
+        .attach_warm(stack("role", fitted=fitting, judged=evaluation))
+        .withColumn("user_first_ts", anchor)
+        .withColumns({"item_age": F.when(~judged, item_age()), "user_tenure": user_tenure()})
+        .withColumn("power", F.explode(F.when(judged, F.lit([1, 2])).otherwise(F.lit([1]))))
+        .groupBy("role", "power", "item_age", "user_tenure")
         .agg(row_count().alias("n"), totals.alias("totals"))
     )
-    points = [{"slot": slot, "lam": float(lam)} for slot, lam in enumerate(path.item_lams)]
-    cells = for_each(cells, points).withColumn("total", F.col("totals")[F.col("slot")])
-    effects = effect_from_cells(cells, TENURE, F.col("lam"), variant=["lam"])
-    in_order = F.sort_array(F.collect_list(F.struct("lam", "b_d")))
-    return materialize(effects.groupBy("user_tenure").agg(in_order["b_d"].alias("b_d")))
+    slots = [{"slot": slot, "lam": float(lam)} for slot, lam in enumerate(path.item_lams)]
+    return for_each(cells, slots).withColumn("total", F.col("totals")[F.col("slot")])

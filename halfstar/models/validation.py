@@ -2,11 +2,12 @@
 
 import sys
 from collections.abc import Sequence
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.aggregates import array_of, rmse, row_count, shrunk_mean, sql_double
+from halfstar.functions.aggregates import array_of, rmse, row_count, shrunk_mean, shrunk_sql
 from halfstar.functions.stars import clamp
 from halfstar.functions.time import rating_year
 from halfstar.models.additive import DEFAULT_LAMBDA, is_warm
@@ -37,33 +38,32 @@ def cross_validate(
     )
     means = array_of(f"try_divide(sum(item_stars[{fold}]), sum(item_n[{fold}]))" for fold in folds)
     mu = F.lit(items.agg(means).first()[0]).cast("array<double>")
+    excess = array_of(f"item_stars[{fold}] - item_n[{fold}] * mu[{fold}]" for fold in folds)
+    items = items.withColumn("mu", mu).select("item_id", "item_n", excess.alias("item_excess"))
     rows = lookup(rows, items, "item_id").withColumn("mu", mu)
 
-    def after_item_effect(fold: int | str, lam: float) -> str:
-        excess = f"item_stars[{fold}] - item_n[{fold}] * mu[{fold}]"
-        return f"rating - mu[{fold}] - ({excess}) / (item_n[{fold}] + {sql_double(lam)})"
+    def user_excess(fold: int, lam: float) -> str:
+        item_effect = shrunk_sql(f"item_excess[{fold}]", f"item_n[{fold}]", lam)
+        return f"sum(if(fold != {fold}, rating - mu[{fold}] - {item_effect}, 0))"
 
-    user_excess = array_of(
-        f"sum(if(fold != {fold}, {after_item_effect(fold, lam)}, 0))"
-        for fold in folds
-        for lam in lams
-    )
-    users = materialize(
-        rows.groupBy("user_id").agg(
-            counts_without_fold.alias("user_n"), user_excess.alias("user_excess")
-        )
+    users = rows.groupBy("user_id").agg(
+        counts_without_fold.alias("user_n"),
+        array_of(starmap(user_excess, product(folds, lams))).alias("user_excess"),
     )
 
-    def error(slot: int, lam: float) -> str:
-        excess = f"user_excess[fold * {len(lams)} + {slot}]"
-        return f"{after_item_effect('fold', lam)} - {excess} / (user_n[fold] + {sql_double(lam)})"
+    def squared_error(slot: int, lam: float) -> str:
+        user_effect = shrunk_sql(f"user_excess[fold * {len(lams)} + {slot}]", "user_n[fold]", lam)
+        return f"sum(pow(deviation - {shrunk_sql('excess', 'n', lam)} - {user_effect}, 2))"
 
-    squared_errors = array_of(f"sum(pow({error(*point)}, 2))" for point in enumerate(lams))
+    own_fold = "rating - mu[fold] AS deviation", "item_excess[fold] AS excess", "item_n[fold] AS n"
     sums = (
-        lookup(rows, users, "user_id")
-        .filter("item_n[fold] > 0 AND user_n[fold] > 0")
+        lookup(rows.selectExpr("user_id", "fold", *own_fold), users, "user_id")
+        .filter("n > 0 AND user_n[fold] > 0")
         .groupBy("fold")
-        .agg(row_count().alias("n_scored"), squared_errors.alias("squared_errors"))
+        .agg(
+            row_count().alias("n_scored"),
+            array_of(starmap(squared_error, enumerate(lams))).alias("squared_errors"),
+        )
     )
     sums = complete(sums, [{"fold": fold} for fold in folds], counts=["n_scored"])
     total, n_scored = F.col("squared_errors")[F.col("slot")], F.col("n_scored")

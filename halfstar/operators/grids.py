@@ -21,7 +21,9 @@ def for_each(rows: DataFrame, grid: Grid) -> DataFrame:
 def complete(figures: DataFrame, grid: Grid, counts: Sequence[str]) -> DataFrame:
     """One row per point of ``grid``. A point without figures gets 0 for ``counts``, else null."""
     points = _as_rows(figures.sparkSession, grid)
-    return points.join(figures, list(grid[0]), "left").fillna(0, list(counts))
+    keys = [name for name in points.columns if name in figures.columns]
+    rows = points.join(figures, keys, "left").fillna(0, list(counts))
+    return rows.select(*points.columns, *figures.drop(*keys).columns)
 
 
 def single_row(spark: SparkSession, **values: bool | int | float | str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MATRIX_CELLS = 1 << 20
+# Small enough for a matrix of doubles to stay in the processor's cache.
+_MATRIX_CELLS = 1 << 17
 
 
 def first_per_key(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:

@@ -25,6 +25,10 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions together, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -9,10 +9,17 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.session import is_local
 from halfstar.sources.files import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# Most columns are ids and times, which delta encoding stores faster and smaller than a dictionary.
+_WRITE_OPTIONS = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _roots: dict[tuple[str, str], NewFolder] = {}
 _roots_lock = threading.Lock()
@@ -23,7 +30,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
     return spark.sparkContext.getCheckpointDir()
@@ -62,5 +69,5 @@ class LoopState:
 
 
 def _write(rows: DataFrame, folder: NewFolder) -> DataFrame:
-    rows.write.option(_SUCCESS_MARKER, False).parquet(folder.path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

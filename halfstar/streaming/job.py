@@ -5,13 +5,14 @@ a batch number it already has. Together they neither lose nor double a row, wher
 """
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.session import is_local
 from halfstar.sources import files
 from halfstar.sources.scratch import LoopState
 from halfstar.sources.tables import Table
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_CLUSTER_PARTITIONS = 200
 _settings_lock = threading.Lock()
 
 
@@ -51,7 +53,7 @@ class StreamJob:
             .option("checkpointLocation", files.join(self.table.path, "_checkpoint"))
             .foreachBatch(lambda rows, batch: self.write(latest.store(rows), batch))
         )
-        with _defaults(self.rows.sparkSession, _STATE_SETTINGS):
+        with _state_settings(self.rows.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -63,8 +65,11 @@ class StreamJob:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query keeps those it starts with."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves open. A query keeps the settings that it starts with."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     with _settings_lock:
         open_settings = [name for name in settings if spark.conf.get(name, None) is None]
         for name in open_settings:

@@ -5,6 +5,7 @@ from halfstar.session import create_session
 # The tests run thousands of tiny stages, so the session is set up to start each one cheaply.
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "2",
     "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

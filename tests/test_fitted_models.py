@@ -17,6 +17,7 @@ from tests.support import (
     basic_effects,
     basic_predictions,
     data_dir,
+    ratings_frame,
     rmse,
     run_sql,
     shrunk,
@@ -57,6 +58,13 @@ def test_joint_fit_admits_when_it_has_not_converged(spark, awkward):
     assert not fit.converged and fit.gap > 0.001
 
 
+def test_joint_fit_is_not_slowed_by_a_pair_with_a_third_of_the_rows(spark):
+    ratings = Dataset(spark, data_dir("sf0.001")).ratings
+    others = [(0, -1, row.item_id, 5.0, 0) for row in ratings.take(5)]
+    copies = ratings_frame(spark, others + [(0, -1, -1, 1.0, 0)] * 4000)
+    assert fit_jointly(ratings.union(copies), max_iterations=12).converged
+
+
 def test_refined_lambda_beats_a_fine_grid(spark, folder):
     ratings, probe = usable(folder), usable(folder, "probe_ratings")
 
