@@ -17,13 +17,12 @@ def row_count() -> Column:
 
 def mean(value: Column, strict: bool = False) -> Column:
     """The mean of the non-null values or, if ``strict``, null when any value is null."""
-    average = F.avg(value)
-    return F.when(F.count(value) == row_count(), average) if strict else average
+    return _unless_any_null(value, F.avg(value)) if strict else F.avg(value)
 
 
 def shrunk_mean(residual: Column, lam: float) -> Column:
-    """The mean as if ``lam`` further rows were 0, which pulls thin groups towards 0."""
-    return F.sum(residual) / (row_count() + float(lam))
+    """The strict mean as if ``lam`` further rows were 0, which pulls thin groups towards 0."""
+    return _unless_any_null(residual, F.sum(residual) / (row_count() + float(lam)))
 
 
 def rmse(prediction: Column, strict: bool = False, actual: str = "rating") -> Column:
@@ -49,3 +48,7 @@ def shrunk_sql(total: str, count: str, lam: float) -> str:
 def sql_double(value: float) -> str:
     """A SQL literal for a double; a bare ``4.8`` would be a decimal."""
     return f"{float(value)!r}D"
+
+
+def _unless_any_null(value: Column, aggregate: Column) -> Column:
+    return F.when(F.count(value) == row_count(), aggregate)

@@ -24,7 +24,10 @@ from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 
 # Spark ML sends one weight per genre to every task, so their number is checked first.
-MAX_GENRES = 1 << 22
+MAX_GENRES = 1 << 20
+
+# A segment whose center moves less than this has settled.
+_SETTLED_STARS = 1e-3
 
 
 def fit_with_labels(
@@ -139,7 +142,7 @@ def taste_segments(
         .withColumn("entries", F.coalesce("entries", F.array()))
         .withColumn("features", _sparse_vector(len(names), F.col("entries")))
     )
-    clusters = KMeans(k=n_segments, seed=seed, maxIter=200).fit(vectors)
+    clusters = KMeans(k=n_segments, seed=seed, maxIter=200, tol=_SETTLED_STARS).fit(vectors)
     segment = F.col("prediction").cast("long").alias("segment")
     members = clusters.transform(vectors).select("user_id", "n_ratings", segment, "entries")
     return _with_distance_to_mean(materialize(members))

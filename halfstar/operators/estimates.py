@@ -20,7 +20,7 @@ QUANTILE_ACCURACY = 10_000
 def yearly_reach(ratings: DataFrame) -> DataFrame:
     """Each year's row count, with estimates of its distinct users and items and those to date.
 
-    One scan builds a HyperLogLog sketch per year; the running figures merge those sketches.
+    One scan builds a HyperLogLog sketch per year; the running figures merge those few rows.
     """
     years = ratings.groupBy(rating_year(F.col("ts")).alias("rating_year")).agg(
         row_count().alias("n_ratings"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.session import concurrently
 from halfstar.sources import files
-from halfstar.sources.scratch import scratch_folder
+from halfstar.sources.scratch import scratch_folder, scratch_scope
 from halfstar.sources.tables import Table, Versions
 
 log = logging.getLogger(__name__)
@@ -59,8 +59,9 @@ class Outputs:
         """The named tables, calling ``compute`` only if an earlier run has not written them all."""
         missing = [name for name in names if not self.table(name).exists()]
         if missing:
-            tables = compute()
-            self.write_all({name: tables[name] for name in missing})
+            with scratch_scope():
+                tables = compute()
+                self.write_all({name: tables[name] for name in missing})
         else:
             log.info("kept %s", ", ".join(names))
         return [self.read(name) for name in names]

@@ -6,6 +6,9 @@ size, so it broadcasts the table only while that is under the session's broadcas
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +26,7 @@ _WRITE_OPTIONS = {
 
 _roots: dict[tuple[str, str], NewFolder] = {}
 _roots_lock = threading.Lock()
+_scope: ContextVar[list[NewFolder]] = ContextVar("scratch_scope")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -37,14 +41,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, prefix: str) -> NewFolder:
-    """An unused shared folder that lasts until the application exits."""
+    """An unused shared folder that lasts until its scope, or else the application, ends."""
     with _roots_lock:
         parent = checkpoint_dir(spark)
         key = (spark.sparkContext.applicationId, parent)
         if key not in _roots:
             _roots[key] = NewFolder(spark, parent, "halfstar")
             _roots[key].remove_at_exit()
-    return NewFolder(spark, _roots[key].path, prefix)
+    folder = NewFolder(spark, _roots[key].path, prefix)
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken within a block at its end. Write what must outlive it."""
+    folders: list[NewFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -29,15 +29,15 @@ _RATING_FIELDS = (
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """``(source_file, line)`` for each line of a text file or a folder of them.
 
-    A large source may come in pieces, in a subfolder ``source_file=<name>``. Its lines then carry
-    that name instead of their piece's.
+    A large source may come in pieces, as Spark writes them to a subfolder ``source_file=<name>``.
+    Its lines then carry that name instead of their piece's.
     """
     if streaming:
         reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     else:
         reader = spark.read
     if any(name.startswith("source_file=") for name in files.list_names(spark, path)):
-        lines = reader.schema("line string, source_file string").text(path)
+        lines = reader.schema("line string, source_file string").text(path, lineSep="\n")
         source = F.coalesce("source_file", F.lit(""))
     else:
         lines = reader.schema("line string").text(path)

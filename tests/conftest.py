@@ -12,6 +12,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.crossJoin.enabled": "false",
     # No result may depend on the time zone.
     "spark.sql.session.timeZone": "Pacific/Chatham",
 }

@@ -7,9 +7,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.session import concurrently
 from halfstar.sources import files, tables
 from halfstar.sources.outputs import Outputs
-from halfstar.sources.scratch import LoopState, checkpoint_dir, materialize
+from halfstar.sources.scratch import LoopState, checkpoint_dir, materialize, scratch_scope
 from halfstar.sources.tables import Table
 from tests.support import rows_of
 
@@ -94,13 +95,21 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
 
 
 def test_loop_keeps_only_its_latest_state(spark):
-    state = LoopState()
+    state = LoopState(spark)
     first = state.store(spark.range(1, numPartitions=1))
     (file,) = first.inputFiles()
     assert rows_of(state.store(first.withColumn("id", F.col("id") + 1))) == [(1,)]
     assert not Path(urlparse(file).path).exists()
 
 
+def test_scope_frees_what_was_stored_inside_it_by_any_thread(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        (inside,) = concurrently(spark, lambda: materialize(outside).inputFiles())
+    assert inside and not any(Path(urlparse(file).path).exists() for file in inside)
+    assert outside.count() == 1
+
+
 def test_only_a_local_session_may_go_without_a_shared_folder():
     assert checkpoint_dir(session_with("yarn", "hdfs:///shared")) == "hdfs:///shared"
     assert Path(checkpoint_dir(session_with("local[2]"))).is_dir()
