@@ -38,11 +38,15 @@ class Split:
     def apply(
         self, rows: DataFrame, key: Sequence[str] = ROW_KEY, seed: int = SEED
     ) -> dict[str, DataFrame]:
-        """The two sets by name, each with the columns of ``rows``."""
+        """The two sets by name, each with the columns of ``rows``.
+
+        The fitting set is cheap to read. Store the other one if it is read more than once.
+        """
         flagged = stratified_draw(rows, self.share, self.stage, key, seed)
-        drawn = materialize(_drawn_rows(flagged).select(*rows.columns, "cold"))
+        drawn = _drawn_rows(flagged).select(*rows.columns, "cold")
         fitting = flagged.filter(~F.col("sampled")).select(rows.columns)
         if self.keeps_cold:
+            drawn = materialize(drawn)
             fitting = fitting.unionByName(drawn.filter("cold").drop("cold"))
         return {self.fit_name: fitting, self.eval_name: drawn.filter(~F.col("cold")).drop("cold")}
 

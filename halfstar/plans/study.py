@@ -46,7 +46,7 @@ def model_ladder(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Fit the eight unshrunk methods on ``train`` and give each one's error on ``test``."""
     data, outputs = Dataset(spark, data_dir), Outputs(spark, output_dir)
     sets = nested_splits(data.ratings, through=TEST)
-    train, test = sets["train"], sets["test"]
+    train, test = sets["train"], materialize(sets["test"])
     outputs.report("set_sizes", profiles.row_counts({"train": train, "test": test}))
     return outputs.report("ladder", ladder.ladder_errors(train, test, data.films))
 
@@ -58,7 +58,7 @@ def tune_lambda(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     outputs = Outputs(spark, output_dir)
     sets = nested_splits(Dataset(spark, data_dir).ratings)
-    curves = tuning.tuning_curves(sets["tune_fit"], sets["tune_eval"])
+    curves = tuning.tuning_curves(sets["tune_fit"], materialize(sets["tune_eval"]))
     curves = outputs.write("tuning_curves", curves)
     outputs.report("chosen_lambda", curves.filter("is_best").select("grid", "lam", "rmse"))
     return curves
@@ -72,7 +72,7 @@ def model_comparison(
     The regularized method is refitted on ``train`` with the narrow grid's best shrinkage.
     """
     sets = nested_splits(Dataset(spark, data_dir).ratings, through=TEST)
-    train, test = sets["train"], sets["test"]
+    train, test = sets["train"], materialize(sets["test"])
 
     def unshrunk() -> DataFrame:
         return materialize(ladder.ladder_errors(train, test, methods=ladder.MAIN_RUNGS))
@@ -80,7 +80,7 @@ def model_comparison(
     def regularized() -> DataFrame:
         halves = TUNE.apply(train)
         narrow = {"narrow": tuning.GRIDS["narrow"]}
-        curves = tuning.tuning_curves(halves["tune_fit"], halves["tune_eval"], narrow)
+        curves = tuning.tuning_curves(halves["tune_fit"], materialize(halves["tune_eval"]), narrow)
         return ladder.regularized_error(train, test, tuning.chosen_lambda(curves))
 
     ranking = ladder.rank_methods(*concurrently(spark, unshrunk, regularized))

@@ -1,6 +1,15 @@
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+import pyarrow as pa
 import pytest
 
+from halfstar.cli import jobs
 from halfstar.session import create_session
+from halfstar.sources.outputs import Outputs
+from tests.datasets import awkward_tables
+from tests.support import data_dir, write_tables
 
 # The tests run thousands of tiny stages, so the session is set up to start each one cheaply.
 SETTINGS = {
@@ -8,18 +17,67 @@ SETTINGS = {
     "spark.default.parallelism": "2",
     "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-Xms1g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
     "spark.ui.showConsoleProgress": "false",
+    # No job may need a cross join or depend on the time zone.
     "spark.sql.crossJoin.enabled": "false",
-    # No result may depend on the time zone.
     "spark.sql.session.timeZone": "Pacific/Chatham",
 }
 
 
+@dataclass(frozen=True)
+class Run:
+    """A finished job: the folder it read, what it wrote and the rows it returned."""
+
+    folder: str
+    outputs: Outputs
+    result: pa.Table
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = create_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
+
+
+@pytest.fixture(scope="session")
+def folders(tmp_path_factory):
+    return {
+        "sample": data_dir("sf0.001"),
+        "larger": data_dir("sf0.01"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="module")
+def started_runs(request, spark, folders):
+    """The runs that the module's selected tests need, several at a time to save waiting."""
+    by_name = jobs()
+
+    def start(name, dataset):
+        job, outputs = by_name[name], Outputs(spark)
+        writes = "output_dir" in inspect.signature(job).parameters
+        options = {"output_dir": outputs.folder} if writes else {}
+        return Run(folders[dataset], outputs, job(spark, folders[dataset], **options).toArrow())
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["dataset"])
+        for item in request.session.items
+        if item.module is request.module and "run" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {case: pool.submit(start, *case) for case in dict.fromkeys(cases)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(started_runs, name, dataset) -> Run:
+    """The run of the job ``name`` on ``dataset``; see :func:`tests.support.runs`."""
+    return started_runs[name, dataset].result()

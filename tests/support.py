@@ -2,6 +2,7 @@
 
 import os
 from contextlib import contextmanager
+from itertools import product
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 LAMBDA = 4.8
@@ -27,6 +29,12 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def runs(names: str | list[str], *datasets: str):
+    """Give a test the fixture ``run`` for each of the named jobs on each of the datasets."""
+    cases = product([names] if isinstance(names, str) else names, datasets)
+    return pytest.mark.parametrize(("name", "dataset"), list(cases))
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write a dataset with the given rows. Tables that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -69,6 +77,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+def tuples_of(table: pa.Table) -> list[tuple]:
+    return sorted(tuple(row.values()) for row in table.to_pylist())
+
+
 def usable(folder: str, table: str = "ratings") -> pd.DataFrame:
     rows = pd.read_parquet(f"{folder}/{table}.parquet", dtype_backend="numpy_nullable").dropna()
     rows = rows.astype({name: "float64" if name == "rating" else "int64" for name in rows})

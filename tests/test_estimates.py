@@ -7,20 +7,10 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import kernels
 from halfstar.operators.estimates import bootstrap_interval
-from halfstar.plans import estimates
-from tests.datasets import awkward_tables
-from tests.support import basic_predictions, data_dir, usable, write_tables
+from tests.support import basic_predictions, runs, tuples_of, usable
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def folder(request, tmp_path):
-    if request.param == "sample":
-        return data_dir("sf0.01")
-    return write_tables(tmp_path, **awkward_tables())
-
-
-@pytest.fixture
-def scored(folder):
+def errors_of(folder):
     rows = basic_predictions(usable(folder), usable(folder, "probe_ratings"))
     return rows.assign(error=(rows.raw.clip(0, 5) - rows.rating).abs(), year=year_of(rows))
 
@@ -35,26 +25,29 @@ def assert_is_quantile(value, values, percent):
     assert 100 * np.mean(values <= value + 1e-9) >= percent - 0.5
 
 
-def test_yearly_reach(spark, folder):
-    ratings = usable(folder)
+@runs("approx_yearly_reach", "larger", "awkward")
+def test_yearly_reach(run):
+    ratings = usable(run.folder)
     years = year_of(ratings)
-    result = estimates.approx_yearly_reach(spark, folder).collect()
-    assert {row.rating_year: row.n_ratings for row in result} == years.value_counts().to_dict()
+    result = tuples_of(run.result)
+    assert {year: n_ratings for year, n_ratings, *_ in result} == years.value_counts().to_dict()
     for year, _, *estimated in result:
         spans = ratings[years == year], ratings[years <= year]
         exact = [span[key].nunique() for span in spans for key in ("user_id", "item_id")]
         assert estimated == pytest.approx(exact, rel=0.05, abs=3)
 
 
-def test_activity_quantiles(spark, folder):
-    result = estimates.approx_activity_quantiles(spark, folder).collect()
+@runs("approx_activity_quantiles", "larger", "awkward")
+def test_activity_quantiles(run):
+    result, ratings = tuples_of(run.result), usable(run.folder)
     assert len({(kind, percent) for kind, percent, _ in result}) == len(result) == 12
     for kind, percent, value in result:
-        assert_is_quantile(value, usable(folder)[f"{kind}_id"].value_counts(), percent)
+        assert_is_quantile(value, ratings[f"{kind}_id"].value_counts(), percent)
 
 
-def test_error_quantiles(spark, folder, scored):
-    result = estimates.approx_error_quantiles(spark, folder).collect()
+@runs("approx_error_quantiles", "larger", "awkward")
+def test_error_quantiles(run):
+    result, scored = tuples_of(run.result), errors_of(run.folder)
     assert len(result) == 3 * scored.year.nunique()
     for year, percent, n_rows, value in result:
         errors = scored.error[scored.year == year]
@@ -62,8 +55,9 @@ def test_error_quantiles(spark, folder, scored):
         assert_is_quantile(value, errors, percent)
 
 
-def test_bootstrap_interval(spark, folder, scored):
-    result = estimates.bootstrap_rmse(spark, folder).first()
+@runs("bootstrap_rmse", "larger", "awkward")
+def test_bootstrap_interval(run):
+    (result,), scored = tuples_of(run.result), errors_of(run.folder)
     users = (scored.error**2).groupby(scored.user_id).agg(["sum", "size"]).to_numpy()
     assert result[:3] == pytest.approx((len(scored), len(users), np.sqrt(np.mean(scored.error**2))))
     rng = np.random.default_rng(0)

@@ -7,103 +7,94 @@ import pytest
 from halfstar.models.interactions import FeatureModel
 from halfstar.models.joint import fit_jointly
 from halfstar.models.new_items import NewItemModel
-from halfstar.plans import diagnostics, diagnostics_sql, effects, genres, learned, tuning
+from halfstar.plans import diagnostics_sql
 from halfstar.sources.dataset import Dataset
-from halfstar.sources.outputs import Outputs
-from tests.datasets import awkward_tables
 from tests.support import (
     LAMBDA,
     assert_same_rows,
     basic_effects,
     basic_predictions,
-    data_dir,
     ratings_frame,
     rmse,
     run_sql,
+    runs,
     shrunk,
+    tuples_of,
     usable,
-    write_tables,
 )
 
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
-@pytest.fixture(params=["sample", "awkward"])
-def folder(request, awkward):
-    return data_dir("sf0.001") if request.param == "sample" else awkward
-
-
 def genre_flags(folder, ratings):
     """One 0/1 column per genre of a rated film, one row per rating."""
     texts = pd.read_parquet(f"{folder}/films.parquet").set_index("item_id").genres
     return ratings.item_id.map(texts).fillna("").str.get_dummies("|")
 
 
-def test_joint_effects_are_each_the_best_given_the_others(spark, folder, tmp_path):
-    result = effects.joint_effects(spark, folder, str(tmp_path))
-    fitted = result.toPandas().set_index(["kind", "id"])
-    ratings = usable(folder)
+@runs("joint_effects", "sample", "awkward")
+def test_joint_effects_are_each_the_best_given_the_others(run):
+    fitted, ratings = run.result.to_pandas().set_index(["kind", "id"]), usable(run.folder)
     for kind, other in [("item", "user"), ("user", "item")]:
         rest = ratings.rating - ratings.rating.mean() - ratings[f"{other}_id"].map(fitted.b[other])
         assert fitted.n[kind].to_dict() == ratings[f"{kind}_id"].value_counts().to_dict()
         assert (shrunk(rest, ratings[f"{kind}_id"]) - fitted.b[kind]).abs().max() <= 0.001
-    assert Outputs(spark, str(tmp_path)).read("convergence").first().converged
+    assert run.outputs.read("convergence").first().converged
 
 
-def test_joint_fit_admits_when_it_has_not_converged(spark, awkward):
-    fit = fit_jointly(Dataset(spark, awkward).ratings, max_iterations=1)
+def test_joint_fit_admits_when_it_has_not_converged(spark, folders):
+    fit = fit_jointly(Dataset(spark, folders["awkward"]).ratings, max_iterations=1)
     assert not fit.converged and fit.gap > 0.001
 
 
-def test_joint_fit_is_not_slowed_by_a_pair_with_a_third_of_the_rows(spark):
-    ratings = Dataset(spark, data_dir("sf0.001")).ratings
+def test_joint_fit_is_not_slowed_by_a_pair_with_a_third_of_the_rows(spark, folders):
+    ratings = Dataset(spark, folders["sample"]).ratings
     others = [(0, -1, row.item_id, 5.0, 0) for row in ratings.take(5)]
     copies = ratings_frame(spark, others + [(0, -1, -1, 1.0, 0)] * 4000)
     assert fit_jointly(ratings.union(copies), max_iterations=12).converged
 
 
-def test_refined_lambda_beats_a_fine_grid(spark, folder):
-    ratings, probe = usable(folder), usable(folder, "probe_ratings")
+@runs("refine_lambda", "sample", "awkward")
+def test_refined_lambda_beats_a_fine_grid(run):
+    ratings, probe = usable(run.folder), usable(run.folder, "probe_ratings")
 
     def error(lam):
         rows = basic_predictions(ratings, probe, lam)
         return rmse(rows.raw, rows.rating)
 
-    result = tuning.refine_lambda(spark, folder).first()
+    result = run.result.to_pandas().squeeze()
     assert result.n_rows == len(basic_predictions(ratings, probe)) and 0 <= result.lam <= 10
     assert result.rmse == pytest.approx(error(result.lam), abs=1e-12)
     assert result.rmse <= min(map(error, np.linspace(0, 10, 201))) + 1e-12
 
 
-def test_blend_weights_are_the_least_squares_solution(spark, folder):
-    rows = run_sql(diagnostics_sql.EXPLAIN_PREDICTIONS, folder).to_pandas().dropna()
+@runs("blend_effect_weights", "sample", "awkward")
+def test_blend_weights_are_the_least_squares_solution(run):
+    rows = run_sql(diagnostics_sql.EXPLAIN_PREDICTIONS, run.folder).to_pandas().dropna()
     terms = rows.assign(intercept=1)[["intercept", "b_i", "b_u", "b_f", "b_d"]]
     expected = dict(zip(terms, np.linalg.lstsq(terms, rows.rating)[0]))
-    result = diagnostics.blend_effect_weights(spark, folder).collect()
-    assert {row.term: row.weight for row in result} == pytest.approx(expected, abs=1e-8)
-    assert {row.n_rows for row in result} == {len(rows)}
+    result = tuples_of(run.result)
+    assert {term: weight for term, _, weight in result} == pytest.approx(expected, abs=1e-8)
+    assert {n_rows for _, n_rows, _ in result} == {len(rows)}
 
 
-def test_genre_weights_are_the_ridge_solution(spark, folder):
-    ratings = usable(folder)
-    flags = genre_flags(folder, ratings)
+@runs("genre_regression", "sample", "awkward")
+def test_genre_weights_are_the_ridge_solution(run):
+    ratings = usable(run.folder)
+    flags = genre_flags(run.folder, ratings)
     gram = flags.T @ flags + LAMBDA * np.eye(flags.shape[1])
     expected = np.linalg.solve(gram, flags.T @ (ratings.rating - ratings.rating.mean()))
-    result = genres.genre_regression(spark, folder).toPandas().set_index("genre")
+    result = run.result.to_pandas().set_index("genre")
     assert result.n_ratings.to_dict() == flags.sum().to_dict()
     assert result.weight.to_dict() == pytest.approx(dict(zip(flags, expected)), abs=1e-8)
 
 
-def test_taste_segments_are_compact_and_stable(spark, folder):
-    ratings = basic_predictions(usable(folder), usable(folder))
-    flags = genre_flags(folder, ratings)
+@runs("taste_segments", "sample", "awkward")
+def test_taste_segments_are_compact_and_stable(run):
+    ratings = basic_predictions(usable(run.folder), usable(run.folder))
+    flags = genre_flags(run.folder, ratings)
     totals = flags.mul(ratings.rating - ratings.raw, axis=0).groupby(ratings.user_id).sum()
     tastes = totals / (flags.groupby(ratings.user_id).sum() + LAMBDA)
 
-    result = genres.taste_segments(spark, folder).toPandas().set_index("user_id").sort_index()
+    result = run.result.to_pandas().set_index("user_id").sort_index()
 
     assert result.n_ratings.to_dict() == ratings.user_id.value_counts().to_dict()
     assert set(result.segment) == set(range(6))
@@ -114,22 +105,20 @@ def test_taste_segments_are_compact_and_stable(spark, folder):
     assert (result.distance**2).sum() <= 0.9 * ((tastes - tastes.mean()) ** 2).sum().sum()
 
 
-def test_catalogue_facts_help_with_unrated_films(spark, tmp_path):
-    folder = data_dir("sf0.01")
-    predictions = learned.new_item_model(spark, folder, str(tmp_path))
-    rows = predictions.toPandas()
+@runs("new_item_model", "larger")
+def test_catalogue_facts_help_with_unrated_films(spark, run):
+    rows, data = run.result.to_pandas(), Dataset(spark, run.folder)
     assert len(rows) >= 300
     assert rmse(rows.pred, rows.rating) < rmse(rows.base_pred, rows.rating)
-    data = Dataset(spark, folder)
-    loaded = NewItemModel.load(spark, str(tmp_path / "new_item_model"))
-    again = loaded.predict(data.probe, data.films)
-    assert_same_rows(again.select(predictions.columns).toArrow(), predictions.toArrow())
+    loaded = NewItemModel.load(spark, run.outputs.path("new_item_model"))
+    assert_same_rows(loaded.predict(data.probe, data.films).select(*rows).toArrow(), run.result)
 
 
-def test_new_item_predictions_cover_exactly_the_listed_unrated_films(spark, awkward):
-    rows = learned.new_item_model(spark, awkward).toPandas()
-    probe, films = usable(awkward, "probe_ratings"), pd.read_parquet(f"{awkward}/films.parquet")
-    mu, b_i, b_u = basic_effects(usable(awkward))
+@runs("new_item_model", "awkward")
+def test_new_item_predictions_cover_exactly_the_listed_unrated_films(run):
+    rows, probe = run.result.to_pandas(), usable(run.folder, "probe_ratings")
+    films = pd.read_parquet(f"{run.folder}/films.parquet")
+    mu, b_i, b_u = basic_effects(usable(run.folder))
     wanted = probe[probe.item_id.isin(films.item_id) & ~probe.item_id.isin(b_i.index)]
     assert sorted(rows.row_key) == sorted(wanted.row_key)
     without_item = mu + rows.user_id.map(b_u).fillna(0)
@@ -138,17 +127,16 @@ def test_new_item_predictions_cover_exactly_the_listed_unrated_films(spark, awkw
     np.testing.assert_allclose(rows.pred, (without_item + rows.item_effect).clip(0, 5))
 
 
-def test_interacting_features_beat_the_additive_model(spark, tmp_path):
-    folder = data_dir("sf0.01")
-    predictions = learned.feature_model(spark, folder, str(tmp_path))
-    rows = predictions.toPandas()
+@runs("feature_model", "larger")
+def test_interacting_features_beat_the_additive_model(spark, run):
+    rows, data = run.result.to_pandas(), Dataset(spark, run.folder)
     assert rmse(rows.pred, rows.rating) <= 0.99 * rmse(rows.base_pred, rows.rating)
-    loaded = FeatureModel.load(spark, str(tmp_path / "feature_model"))
-    again = loaded.predict(Dataset(spark, folder).probe)
-    assert_same_rows(again.select(predictions.columns).toArrow(), predictions.toArrow())
+    loaded = FeatureModel.load(spark, run.outputs.path("feature_model"))
+    assert_same_rows(loaded.predict(data.probe).select(*rows).toArrow(), run.result)
 
 
-def test_feature_model_predicts_every_warm_row_without_seeing_its_rating(spark, awkward):
+def test_feature_model_predicts_every_warm_row_without_seeing_its_rating(spark, folders):
+    awkward = folders["awkward"]
     data = Dataset(spark, awkward)
     model = FeatureModel.fit(data.ratings, data.films)
     rows = model.predict(data.probe.drop("rating")).toPandas().sort_values("row_key")

@@ -3,12 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
-import pytest
-
 from halfstar.operators import graph
-from halfstar.plans.graph import dense_core, rating_components
-from tests.datasets import awkward_tables
-from tests.support import data_dir, ratings_frame, rows_of, usable, write_tables
+from tests.support import ratings_frame, rows_of, runs, tuples_of, usable
 
 
 def peel(rows, min_links):
@@ -41,21 +37,15 @@ def as_ratings(links):
     return [(key, user, item, 3.0, 0) for key, (user, item) in enumerate(links)]
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def folder(request, tmp_path):
-    if request.param == "sample":
-        return data_dir("sf0.001")
-    return write_tables(tmp_path, **awkward_tables())
-
-
-def test_dense_core(spark, folder):
-    rows = list(usable(folder).itertuples(index=False, name=None))
-    assert rows_of(dense_core(spark, folder)) == peel(rows, 5)
+@runs("dense_core", "sample", "awkward")
+def test_dense_core(run):
+    rows = list(usable(run.folder).itertuples(index=False, name=None))
+    assert tuples_of(run.result) == peel(rows, 5)
 
 
-def test_components(spark, folder):
-    rows = usable(folder).itertuples(index=False, name=None)
-    assert rows_of(rating_components(spark, folder)) == flood(rows)
+@runs("rating_components", "sample", "awkward")
+def test_components(run):
+    assert tuples_of(run.result) == flood(usable(run.folder).itertuples(index=False, name=None))
 
 
 def test_removal_cascades_along_a_tail_and_repeats_do_not_count(spark):

@@ -2,13 +2,9 @@
 
 import importlib.util
 import inspect
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
 
 from halfstar.cli import jobs
-from tests.datasets import awkward_tables
-from tests.support import assert_same_rows, data_dir, run_sql, write_tables
+from tests.support import assert_same_rows, run_sql, runs
 
 TABLE_JOBS = {
     name: job for name, job in jobs().items() if "data_dir" in inspect.signature(job).parameters
@@ -22,40 +18,14 @@ def statement(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.fixture(scope="module")
-def folders(tmp_path_factory):
-    return {
-        "sample": data_dir("sf0.001"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected cases' results. They run several at a time, since each is mostly waiting."""
-
-    def run(name, dataset):
-        return TABLE_JOBS[name](spark, folders[dataset]).toArrow()
-
-    selected = request.session.items
-    cases = [item.callspec.params for item in selected if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", [name for name in TABLE_JOBS if statement(name)])
-def test_job_matches_its_sql(results, folders, name, dataset):
-    assert_same_rows(results[name, dataset].result(), run_sql(statement(name), folders[dataset]))
+@runs([name for name in TABLE_JOBS if statement(name)], "sample", "awkward", "empty")
+def test_job_matches_its_sql(run, name):
+    assert_same_rows(run.result, run_sql(statement(name), run.folder))
 
 
-@pytest.mark.parametrize("dataset", ["empty"])
-@pytest.mark.parametrize("name", [name for name in TABLE_JOBS if not statement(name)])
-def test_job_without_sql_reports_nothing_for_no_input(results, name, dataset):
-    result = results[name, dataset].result()
+@runs([name for name in TABLE_JOBS if not statement(name)], "empty")
+def test_job_without_sql_reports_nothing_for_no_input(run, name):
     fixed_sizes = {"refine_lambda": 1, "bootstrap_rmse": 1, "blend_effect_weights": 5}
-    assert len(result) == fixed_sizes.get(name, 0)
-    for row in result.to_pylist():
+    assert len(run.result) == fixed_sizes.get(name, 0)
+    for row in run.result.to_pylist():
         assert all(value in (0, None) or isinstance(value, str) for value in row.values())
