@@ -1,4 +1,4 @@
-"""The command line: ``python -m halfstar JOB INPUT [--output DIR] [job options]``."""
+"""The command line: ``python -m halfstar JOB INPUT [options]``."""
 
 import argparse
 import importlib
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from halfstar import plans
 from halfstar.session import create_session
-from halfstar.sources.outputs import Outputs
 
 _INPUT_PARAMETERS = ("data_dir", "input_dir")
 
@@ -30,16 +29,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, folder, output, n_shown = (options.pop(key) for key in ("job", "input", "output", "show"))
-    if "output_dir" in inspect.signature(job).parameters:
-        options["output_dir"] = output
+    job, folder, result_dir, n_shown = map(options.pop, ("job", "input", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
 
     spark = create_session()
     result = job(spark, folder, **options)
-    if output:
-        result = Outputs(spark, output).write(f"results/{job.__name__}", result)
+    if result_dir:
+        result.write.parquet(result_dir)
+        result = spark.read.parquet(result_dir)
     result.show(n_shown, truncate=40)
 
 
@@ -52,11 +50,13 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=text)
         command.set_defaults(job=job)
         command.add_argument("input", help="the folder that holds the job's input")
-        command.add_argument("--output", help="the folder for the job's tables, models and result")
+        command.add_argument("--result", help="a new folder for the result, as plain Parquet")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
-        for parameter in inspect.signature(job).parameters.values():
+        for option, parameter in inspect.signature(job).parameters.items():
             default = parameter.default
-            if isinstance(default, int | float | str):
-                flag, hint = "--" + parameter.name.replace("_", "-"), f"default: {default}"
+            if option == "output_dir":
+                command.add_argument("--output", dest=option, help="where to keep what it writes")
+            elif isinstance(default, int | float | str):
+                flag, hint = "--" + option.replace("_", "-"), f"default: {default}"
                 command.add_argument(flag, type=type(default), default=default, help=hint)
     return parser

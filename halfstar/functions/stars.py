@@ -11,7 +11,8 @@ RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 
 def on_scale(rating: Column) -> Column:
     """Whether a rating lies within the scale. NaN does not."""
-    return rating.between(MIN_STARS, MAX_STARS)
+    # Parquet orders -0.0 below 0.0, so a pushed-down bound of 0.0 could skip such ratings.
+    return rating.between(-0.0, MAX_STARS)
 
 
 def is_usable() -> Column:

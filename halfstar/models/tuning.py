@@ -14,7 +14,7 @@ from numpy.polynomial import Chebyshev
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.aggregates import array_of, rmse, row_count, shrunk_sql
+from halfstar.functions.aggregates import array_of, rmse, row_count, shrunk_sql, sql_double
 from halfstar.functions.stars import clamp
 from halfstar.functions.time import DAY
 from halfstar.models import additive
@@ -239,5 +239,5 @@ def _residual_cells(path: ShrinkagePath, fitting: DataFrame, evaluation: DataFra
         .groupBy("role", "power", "item_age", "user_tenure")
         .agg(row_count().alias("n"), totals.alias("totals"))
     )
-    slots = [{"slot": slot, "lam": float(lam)} for slot, lam in enumerate(path.item_lams)]
-    return for_each(cells, slots).withColumn("total", F.col("totals")[F.col("slot")])
+    per_lam = cells.select("*", F.posexplode("totals").alias("slot", "total")).drop("totals")
+    return per_lam.withColumn("lam", array_of(map(sql_double, path.item_lams))[F.col("slot")])

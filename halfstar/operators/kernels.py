@@ -104,13 +104,14 @@ def promising_cells(
     query's direction to the box bounds the cosine, and ``norms`` bounds the length.
     """
     for part in _slices(queries, low.size):
-        vectors = _matrix(part["vector"])
+        vectors, floors = _matrix(part["vector"]), part["floor"].to_numpy()[:, None]
         lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        long_enough = (lengths * norms > floors).any(axis=0)
         directions = (vectors / np.where(lengths > 0, lengths, 1))[:, None, :]
-        gaps = directions - directions.clip(low, high)
+        gaps = directions - directions.clip(low[long_enough], high[long_enough])
         cosines = np.maximum(1 - np.einsum("qcd,qcd->qc", gaps, gaps) / 2, 0)
-        query, cell = np.nonzero(lengths * norms * cosines > part["floor"].to_numpy()[:, None])
-        yield part.take(query).append_column("cell", pa.array(cells[cell]))
+        query, cell = np.nonzero(lengths * norms[long_enough] * cosines > floors)
+        yield part.take(query).append_column("cell", pa.array(cells[long_enough][cell]))
 
 
 def best_products(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:

@@ -6,18 +6,17 @@ import pytest
 
 from halfstar import cli
 from halfstar.models.additive import AdditiveModel
-from halfstar.sources.outputs import Outputs
 from tests.datasets import WORKED_TRAIN
 from tests.support import write_tables
 
 
 def test_job_runs_with_its_options_and_stores_its_result(spark, tmp_path, capsys):
     data = write_tables(tmp_path, ratings=WORKED_TRAIN)
-    outputs = Outputs(spark, str(tmp_path / "out"))
-    cli.main(["regularized_effects", data, "--output", outputs.folder, "--lam", "2"])
+    output, result = str(tmp_path / "out"), str(tmp_path / "result")
+    cli.main(["regularized_effects", data, "--output", output, "--result", result, "--lam", "2"])
     assert "b_u" in capsys.readouterr().out
-    assert AdditiveModel.load(spark, outputs.path("model")).lam == 2
-    assert outputs.read("results/regularized_effects").count() == 14
+    assert AdditiveModel.load(spark, f"{output}/model").lam == 2
+    assert spark.read.parquet(result).count() == 14
 
 
 def test_help_and_readme_name_every_job(capsys):

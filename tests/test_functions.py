@@ -8,7 +8,8 @@ from halfstar.functions.aggregates import mean, rmse, shrunk_mean
 from halfstar.functions.catalogue import genre_labels, release_year
 from halfstar.functions.stars import clamp, is_usable
 from halfstar.functions.vectors import direction
-from tests.support import ratings_frame, rows_of
+from halfstar.sources.dataset import Dataset
+from tests.support import ratings_frame, rows_of, write_tables
 
 
 @pytest.fixture
@@ -68,6 +69,10 @@ def test_usability_is_true_or_false_but_never_null(spark):
     assert [usable for _, usable in flags] == [True, True, False, False, False, False, False]
 
 
+def test_negative_zero_is_on_the_scale_even_for_the_parquet_reader(spark, tmp_path):
+    assert Dataset(spark, write_tables(tmp_path, ratings=[(1, 1, 1, -0.0, 0)])).ratings.count() == 1
+
+
 def test_strict_aggregates_are_null_when_a_value_is_missing(spark):
     rows = spark.createDataFrame([(1.0, 2.0), (None, 2.0)], "pred double, rating double")
     pred = F.col("pred")

@@ -83,4 +83,4 @@ def test_drawn_flag_needs_no_shuffle(ratings):
 
 def test_scan_is_filtered_and_pruned(spark):
     plan = final_plan(rating_distribution(spark, data_dir("sf0.001")))
-    assert "GreaterThanOrEqual(rating,0.0)" in plan and "row_key" not in plan
+    assert "GreaterThanOrEqual(rating,-0.0)" in plan and "row_key" not in plan
