@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.operators import vector_search
 from halfstar.operators.ranking import with_rank
 from halfstar.operators.similarity import TaskSizes, cosine_pairs
 from halfstar.operators.vector_search import SearchSizes, top_products
@@ -64,3 +65,18 @@ def test_top_products_are_exact(spark, sizes):
     for query in range(len(queries)):
         best = np.sort(scores[query, ~excluded[query]])[::-1][:5]
         np.testing.assert_allclose(found.score[found.query_id == query], best, atol=1e-12)
+
+
+def test_copies_of_one_vector_are_not_all_compared_with_each_other(spark, monkeypatch):
+    searched, search = [], vector_search._Index.search
+
+    def counting(index, probes, k):
+        searched.append(probes.count())
+        return search(index, probes, k)
+
+    monkeypatch.setattr(vector_search._Index, "search", counting)
+    items = spark.range(600).selectExpr("id AS item_id", "array(0.6D, 0.8D) AS vector")
+    itself = items.selectExpr("item_id AS query_id", "item_id")
+    found = top_products(items.toDF("query_id", "vector"), items, itself, 3, SearchSizes(8, 30, 50))
+    assert found.count() == 600 * 3
+    assert searched == [600, 0]
