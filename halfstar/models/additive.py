@@ -41,6 +41,11 @@ class Effect:
     net_of: tuple["Effect", ...] = ()
     optional: bool = False
 
+    def __post_init__(self):
+        for position, earlier in enumerate(self.net_of):
+            if earlier.net_of != self.net_of[:position]:
+                raise ValueError(f"{earlier.name} must be net of just the effects listed before it")
+
     @classmethod
     def from_dict(cls, values: Mapping) -> "Effect":
         return cls(**{**values, "net_of": tuple(map(cls.from_dict, values["net_of"]))})
@@ -87,7 +92,8 @@ class AdditiveModel:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add every effect's key and value to ``rows``. An unseen key gives a null value."""
-        rows = lookup(lookup(rows, self.users, "user_id"), self.items, "item_id")
+        for table, key in ((self.users, "user_id"), (self.items, "item_id")):
+            rows = lookup(rows.drop(*set(table.columns) - {key}), table, key)
         rows = _with_keys(rows, self.context)
         for effect, table in self.context.items():
             rows = lookup(rows, table.drop("n"), effect.key)

@@ -157,7 +157,7 @@ def vocabulary(rows: DataFrame) -> list[str]:
 
 
 def _sparse_vector(size: int, entries: Column) -> Column:
-    """A sparse ML vector. Its JSON form is the only way to build one without leaving the JVM."""
+    """A sparse ML vector. Going through its JSON form builds it without leaving the JVM."""
     vector = F.struct(
         F.lit(0).alias("type"),
         F.lit(size).alias("size"),

@@ -68,7 +68,7 @@ def fit_methods(
     """One model with every effect that any of the methods adds, unshrunk by default."""
     terms = dict.fromkeys(term for method in methods for term in method.terms)
     context = [term for term in terms if term not in (ITEM, USER)]
-    return additive.fit(ratings, context, lam, films if GENRE in context else None)
+    return additive.fit(ratings, context, lam, films)
 
 
 def method_errors(

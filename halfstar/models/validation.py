@@ -122,7 +122,7 @@ def backtest(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
 
 
 def _totals_before_each_year(item_years: DataFrame) -> DataFrame:
-    """``(target, n_fit, mu)`` for each year that has ratings before it."""
+    """``(target, n_fit, mu)`` for each later year; the window sees one row per year."""
     years = item_years.groupBy("year").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
     before = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
     n_fit = F.sum("n").over(before)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models import ladder
-from halfstar.models.additive import DEFAULT_LAMBDA
+from halfstar.models.additive import DEFAULT_LAMBDA, GENRE
 from halfstar.models.ladder import Method
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.outputs import Outputs
@@ -77,7 +77,8 @@ def _predict(
     lam: float = 0,
 ) -> DataFrame:
     data, outputs = Dataset(spark, data_dir), Outputs(spark, output_dir)
-    model = ladder.fit_methods(data.ratings, [method], data.films, lam)
+    films = data.films if GENRE in method.terms else None
+    model = ladder.fit_methods(data.ratings, [method], films, lam)
     columns = dict.fromkeys([*PREDICTED_ROW, *shown, *(term.name for term in method.terms), "pred"])
     predictions = outputs.write(
         "predictions",

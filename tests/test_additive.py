@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models import additive, diagnostics, ladder, tuning
-from halfstar.models.additive import FINAL_CONTEXT, AdditiveModel, Effect
+from halfstar.models.additive import FINAL_CONTEXT, GENRE, YEAR, AdditiveModel, Effect
+from halfstar.operators.joins import enrich
 from tests.datasets import WORKED_FILMS, WORKED_TEST, WORKED_TRAIN
 from tests.support import arrow_table, assert_same_rows, ratings_frame, rows_of
 
@@ -14,7 +15,7 @@ def near(values):
 
 
 def effects_of(model):
-    rows = rows_of(model.effect_table("long"), "effect", "level", "b")
+    rows = rows_of(model.effect_table("string"), "effect", "level", "b")
     return {name: [b for effect, _, b in rows if effect == name] for name, _, _ in rows}
 
 
@@ -117,6 +118,19 @@ def test_any_column_can_key_an_effect(train):
     assert dict(left_over) == {"phone": near(0), None: near(0)}
 
 
+def test_rows_may_already_carry_their_genres(spark, train):
+    films = spark.createDataFrame(arrow_table("films", WORKED_FILMS))
+    wide = enrich(train, films)
+    from_catalogue = effects_of(additive.fit(wide, [GENRE], films=films))
+    assert effects_of(additive.fit(wide, [GENRE]))["b_g"] == near(from_catalogue["b_g"])
+
+
+def test_effect_cannot_skip_a_link_of_its_chain():
+    Effect("b_device", "device", net_of=(GENRE, YEAR))
+    with pytest.raises(ValueError, match="b_y"):
+        Effect("b_device", "device", net_of=(YEAR,))
+
+
 def test_negative_shrinkage_is_refused(train):
     with pytest.raises(ValueError, match="negative"):
         additive.fit(train, lam=-1)
