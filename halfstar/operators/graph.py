@@ -55,7 +55,7 @@ def components(ratings: DataFrame) -> DataFrame:
     item_links = lookup(ratings, users, "user_id").select("node", F.col("item_id").alias("other"))
     items = ratings.select(F.col("item_id").alias("id"), F.col("item_id").alias("node")).distinct()
     nodes = stack("kind", user=users.withColumnRenamed("user_id", "id"), item=items)
-    nodes = materialize(_relabel(nodes, "node", _merge_linked(item_links)))
+    nodes = materialize(_relabel(nodes, "node", merge_linked(item_links)))
 
     is_user = F.col("kind") == "user"
     summary = nodes.groupBy("node").agg(
@@ -66,7 +66,7 @@ def components(ratings: DataFrame) -> DataFrame:
     return lookup(nodes, summary, "node").select("kind", "id", "component", "n_users", "n_items")
 
 
-def _merge_linked(links: DataFrame) -> DataFrame:
+def merge_linked(links: DataFrame) -> DataFrame:
     """``(node, label)``, with one label for all nodes that a chain of ``(node, other)`` joins.
 
     This is randomised contraction. A constant share of the nodes goes with every step, so even a
