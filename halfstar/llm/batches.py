@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
-SLICE_ROWS = 1 << 14
+SLICE_ROWS = 1 << 12
 
 
 def spans_of(sizes: np.ndarray, budget: int) -> Iterator[slice]:

@@ -2,22 +2,26 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import (
     decontamination,
+    extraction,
+    near_duplicates,
     packing,
     pseudonyms,
     quality,
     repeats,
     sharding,
     tokens,
+    toxicity,
 )
 from halfstar.llm.corpus import read_table, text_of
 
 SEQUENCE_TOKENS = 2048
 N_SHARDS = 24
+TOXIC_FROM = 0.7
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.halfstar.pseudonyms.secret"
@@ -53,6 +57,33 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a third are held out, to judge the scores by."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels").filter(~_held_out()))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, as plain text."""
+    pages = read_table(spark, sf_dir, "pages")
+    return extraction.extract_text(pages, extraction.fit_extractor(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near copies: five-word shingles, similarity 0.8 or more."""
+    return near_duplicates.with_duplicate_classes(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "class_id", "class_size", "is_representative"
+    )
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of every document's words lie in ten-word phrases of the benchmark."""
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
@@ -112,3 +143,7 @@ def pseudonym_key(spark: SparkSession) -> str:
     if not key:
         logging.getLogger(__name__).warning("%s is unset: pseudonyms are not private", KEY_SETTING)
     return key or PUBLIC_KEY
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
