@@ -203,8 +203,9 @@ class Forest:
         has_headline, has_main = self.total(headline) > 0, self.total(is_main) > 0
         headlines_before = np.cumsum(headline)
 
-        # A box's prose is its own unlinked text. The page's core is the box that has the most.
-        box = self.nearest(node.kind == Kind.BOX)
+        # A table cell with several blocks is used for layout, and so is a box too. A box's prose
+        # is its own unlinked text, and the page's core is the box that has the most.
+        box = self.nearest((node.kind == Kind.BOX) | (node.kind == Kind.CELL) & (blocks > 1))
         prose = np.bincount(box, node.chars - node.link_chars, n)
         prose_share = prose / np.maximum(np.maximum.reduceat(prose, self.roots), 1)[self.page]
         has_core = self.total(prose_share == 1) > 0

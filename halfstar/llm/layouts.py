@@ -30,6 +30,8 @@ class Layout:
         self._named = self._random.choice([0, 0.8, 1, 1])
 
     def html(self) -> str:
+        if not self._named and self._chance(0.2):
+            return self._table_page()
         middle = self._article() + self._some(self._comments, self._links, self._advert, self._form)
         if self._chance(0.5):
             middle = self._box("main", middle, tag="main" if self._semantic else "div")
@@ -45,7 +47,13 @@ class Layout:
         misleading = ' class="has-sidebar"' if self._chance(0.15) else ""
         return f"<body{misleading}>{self._wrapped(page)}</body>"
 
-    def _article(self) -> str:
+    def _table_page(self) -> str:
+        columns = [self._article("td"), f"<td>{self._link_list(3)}</td>"]
+        self._random.shuffle(columns)
+        top, bottom = (self._text("td", self._size(1, 15)) for _ in range(2))
+        return f"<table><tr>{top}</tr><tr>{''.join(columns)}</tr><tr>{bottom}</tr></table>"
+
+    def _article(self, container: str | None = None) -> str:
         # Without telling markup, only its length can show which text is the article.
         shortest = 1 if self._named == 1 else 3
         words = self._size(4 if self._named == 1 else 25, 150)
@@ -68,9 +76,10 @@ class Layout:
         if headline and self._chance(0.2):
             headline = self._box("header", headline)
         closing = self._some(self._menu, self._footer, self._comments, chance=0.12 * self._named)
-        if self._chance(0.1):
+        if not container and self._chance(0.1):
             return f"<div>{headline}{self._box('main', body + closing)}</div>"
-        return self._box("main", headline + self._some(self._menu, chance=0.1) + body + closing)
+        opening = headline + self._some(self._menu, chance=0.1)
+        return self._box("main", opening + body + closing, container)
 
     def _inset(self) -> str:
         def cells(tag: str, longest: int) -> str:
