@@ -47,6 +47,7 @@ def per_row(
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
     text: Column,
+    budget: int = SLICE_BYTES,
     **more: Column,
 ) -> Column:
     """A struct of ``schema`` for every row. No other column passes through Python.
@@ -57,7 +58,8 @@ def per_row(
 
     @F.arrow_udf(schema)
     def results(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in compute(slices(map(pa.RecordBatch.from_struct_array, structs))):
+        batches = map(pa.RecordBatch.from_struct_array, structs)
+        for batch in compute(slices(batches, budget=budget)):
             yield batch.to_struct_array()
 
     inputs = {"text": text, **more}

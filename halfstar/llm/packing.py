@@ -5,10 +5,10 @@ runs of sequences with the same layout, and pieces take its slots by their rank
 """
 
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
-from halfstar.llm.batches import slices
+from halfstar.llm.batches import counting, slices
 from halfstar.llm.corpus import DOC_FIELD, keyed_texts
 from halfstar.llm.ranks import with_rank_within
-from halfstar.llm.tokens import Encoder, read_definition
+from halfstar.llm.tokens import TEXT_AT_ONCE, Encoder, read_definition
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 
-_ID_BYTES = 4
 _PIECE = f"{DOC_FIELD}, piece int, start long, length long, ids_crc32 long"
 
 
@@ -134,22 +133,30 @@ def _pieces(
 def _cut(
     batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int, with_ids: bool
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end, step = Encoder(definition), array("I", [end_id]).tobytes(), capacity * _ID_BYTES
-    for batch in slices(batches):
-        rows, numbers, pieces = [], [], []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            ids = encoder.encode(text) + end
-            for number, at in enumerate(range(0, len(ids), step)):
-                rows.append(row)
-                numbers.append(number)
-                pieces.append(ids[at : at + step])
-        columns = {
-            "doc": batch["doc"].take(rows),
-            "piece": pa.array(numbers, pa.int32()),
-            "start": [number * capacity for number in numbers],
-            "length": [len(piece) // _ID_BYTES for piece in pieces],
-            "ids_crc32": list(map(zlib.crc32, pieces)),
+    encoder = Encoder(definition)
+    for batch in slices(batches, budget=TEXT_AT_ONCE):
+        docs = batch["doc"]
+        for tokens in encoder.encode(batch["text"]):
+            pieces = _cut_documents(docs[: len(tokens)], tokens, capacity, end_id)
+            yield pieces if with_ids else pieces.drop_columns("ids")
+            docs = docs[len(tokens) :]
+
+
+def _cut_documents(
+    docs: pa.Array, tokens: pa.ListArray, capacity: int, end_id: int
+) -> pa.RecordBatch:
+    ids = np.insert(tokens.values.to_numpy(), tokens.offsets[1:], end_id).astype("<i4")
+    sizes = tokens.value_lengths().to_numpy().astype(np.int64) + 1
+    rows, numbers = counting(-(-sizes // capacity))
+    lengths = np.minimum(sizes[rows] - numbers * capacity, capacity)
+    edges = np.concatenate([[0], np.cumsum(lengths)])
+    return pa.record_batch(
+        {
+            "doc": docs.take(rows),
+            "piece": numbers.astype(np.int32),
+            "start": numbers * capacity,
+            "length": lengths,
+            "ids_crc32": [zlib.crc32(ids[start:stop]) for start, stop in pairwise(edges)],
+            "ids": pa.ListArray.from_arrays(edges, ids),
         }
-        if with_ids:
-            columns["ids"] = [np.frombuffer(piece, np.int32) for piece in pieces]
-        yield pa.record_batch(columns)
+    )

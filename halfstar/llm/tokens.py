@@ -1,30 +1,37 @@
 """Token counts by byte-pair merging, for any byte-level BPE file of the ``tokenizers`` library.
 
-A task splits texts into words and merges each distinct word once. Nothing is shuffled.
+A task splits a batch of texts into words and merges each distinct word once. Nothing is shuffled.
 """
 
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from halfstar.llm.batches import per_row
+from halfstar.llm.batches import SLICE_BYTES, per_row, spans_of
 from halfstar.llm.corpus import text_of
+from halfstar.llm.words import Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
+# The more text is split at once, the smaller is the share of distinct words.
+TEXT_AT_ONCE = 40 << 20
+_WORDS_AT_ONCE = 1 << 11
+
 # Byte-level vocabularies spell a visible byte as itself, and the others in order from U+0100.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_SPELLING = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
-_UNSPELLING = {symbol: byte for byte, symbol in _SPELLING.items()}
+_UNSPELLING = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE)), 0x100))
+_SPELLING = np.arange(256, dtype="<u4")
+_SPELLING[list(_UNSPELLING.values())] = list(_UNSPELLING)
 
 # The steps with which lower-casing word tokenizers prepare a text, and their effect on Latin-1.
 _LOWER_CASE_STEPS = {
@@ -58,8 +65,7 @@ _LETTERS, _NUMBERS, _SPACES = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾", r"\t-\r \
 _LATIN_WORD = re.compile(
     f"[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[{_NUMBERS}]|[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
 )
-_BEYOND_LATIN = re.compile(r"[^\x00-\xff]")
-_RUN_BEYOND_LATIN = re.compile(r"(?<![^\t-\r ])([!-\xff\x00-\x08\x0e-\x1f]*+[^\x00-\xff][^\t-\r ]*)")
+_CAPITALS, _PUNCTUATION, _NO_CHARACTER = "A-ZÀ-ÖØ-Þ", "[!-&(-/:-@]", r"[^\s\S]"
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -69,7 +75,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     is counted on its own, so ids, repeats and order do not matter.
     """
     compute = partial(_count, definition=read_definition(tokenizer_file))
-    return docs.withColumn("n_tokens", per_row(compute, "n long", text_of())["n"])
+    return docs.withColumn("n_tokens", per_row(compute, "n long", text_of(), TEXT_AT_ONCE)["n"])
 
 
 def read_definition(tokenizer_file: str | None) -> str:
@@ -89,11 +95,11 @@ def read_definition(tokenizer_file: str | None) -> str:
 
 def _count(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     splitter, merger = Splitter(definition), Merger(json.loads(definition)["model"])
-    counts = WordCache(lambda word: 1 if isinstance(word, int) else merger.count(word))
     for batch in batches:
-        texts = batch["text"].to_pylist()
-        totals = [sum(map(counts.__getitem__, splitter.words(text))) for text in texts]
-        yield pa.record_batch({"n": pa.array(totals, pa.int64())})
+        words, texts = splitter.split(batch["text"])
+        counts = [1 if w in splitter.special else merger.count(w) for w in words.to_numpy(False)]
+        totals = np.concatenate([[0], np.cumsum(np.array(counts, np.int64)[texts.values])])
+        yield pa.record_batch({"n": np.diff(totals[texts.offsets])})
 
 
 class Merger:
@@ -101,7 +107,7 @@ class Merger:
 
     def __init__(self, model: dict):
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        spellings = [chr(_SPELLING.get(byte, byte)) for byte in range(256)]
+        spellings = list(map(chr, _SPELLING))
         self._inner = [vocabulary[symbol] for symbol in spellings]
         self._final = [vocabulary[symbol + suffix] for symbol in spellings]
         self._nothing = max(vocabulary.values()) + 1
@@ -143,74 +149,102 @@ class Merger:
 
 
 class Encoder:
-    """A text's token ids, as the bytes of unsigned 32-bit integers."""
+    """Gives the token ids of texts, for use within one task."""
 
     def __init__(self, definition: str):
         self._splitter = Splitter(definition)
-        self._ids = WordCache(partial(self._word_ids, self._splitter.tokenizer.model))
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._ids.__getitem__, self._splitter.words(text)))
-
-    @staticmethod
-    def _word_ids(model, word: str | int) -> bytes:
-        if isinstance(word, int):
-            return array("I", [word]).tobytes()
-        spelled = word.encode().decode("latin-1").translate(_SPELLING)
-        return array("I", [token.id for token in model.tokenize(spelled)]).tobytes()
+        model = self._splitter.tokenizer.model
+        self._bare, suffix = Tokenizer(model), model.end_of_word_suffix or ""
+        vocabulary = self._bare.get_vocab()
+        self._widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._widths[list(vocabulary.values())] = [len(t.removesuffix(suffix)) for t in vocabulary]
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """A list of ids for each text, in several arrays so that memory stays small."""
+        words, texts = self._splitter.split(texts)
+        firsts = range(0, len(words) + 1, _WORDS_AT_ONCE)
+        ids = pa.concat_arrays([self._encode(words[n : n + _WORDS_AT_ONCE]) for n in firsts])
+        for span in spans_of(texts.value_lengths().to_numpy(), SLICE_BYTES):
+            yield _strung(ids, texts[span])
+
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        # A single symbol holds the place of each special token.
+        special = self._splitter.special
+        is_special = pc.is_in(words, pa.array(list(special), pa.string()))
+        plain = pc.if_else(is_special, "!", words)
+        edges = np.concatenate([[0], np.cumsum(pc.binary_length(plain))])
+        letters = np.frombuffer("".join(plain.to_numpy(False)).encode(), np.uint8)
+        spelled = np.insert(_SPELLING[letters], edges[1:], 0).tobytes().decode("utf-32-le")
+
+        (encoding,) = self._bare.encode_batch_fast([spelled.split("\0")[:-1]], is_pretokenized=True)
+        ids = np.array(encoding.ids, np.int32)
+        offsets = np.searchsorted(np.cumsum(self._widths[ids]), edges, "right")
+        ids[offsets[:-1][is_special]] = [special[w] for w in words.filter(is_special).to_pylist()]
+        return pa.ListArray.from_arrays(offsets, ids)
 
 
 class Splitter:
-    """Cuts a text into the words that a tokenizer merges, and the ids of its special strings.
+    """Cuts texts into the words that a tokenizer merges. Its special strings are words too.
 
-    The tokenizer's own steps are slow. Where they are those of a lower-casing word tokenizer, a
-    regular expression does the same for Latin-1, and they run only on the words beyond it.
+    The tokenizer's own steps are slow. Where they are those of a lower-casing word tokenizer, each
+    distinct run between spaces is cut only once, and they are needed only for runs beyond Latin-1.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         settings = json.loads(definition)
-        self._lower_case = all(settings[step] == value for step, value in _LOWER_CASE_STEPS.items())
-        self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_string = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def words(self, text: str) -> list[str | int]:
-        words = []
-        for n, part in enumerate(self._special_string.split(text)):
-            words += [self._special[part]] if n % 2 else self._plain_words(part)
-        return words
-
-    def _plain_words(self, text: str) -> list[str]:
+        self._lower_case = all(settings[name] == step for name, step in _LOWER_CASE_STEPS.items())
+        self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        longest_first = sorted(map(re.escape, self.special), key=len, reverse=True)
+        self._special_string = re.compile(f"({'|'.join(longest_first) or _NO_CHARACTER})")
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+        """The distinct words, and each text as a list of indices into them."""
         if not self._lower_case:
-            return self._tokenizer_words(text)
-        if not _BEYOND_LATIN.search(text):
+            return _numbered(self._cut(texts))
+        parts, counts = [], []
+        for span in spans_of(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+            runs = Words(texts[span])
+            parts.append(runs.strings())
+            counts.append(runs.counts)
+        coded = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+        words, per_run = _numbered(self._cut_runs(coded.dictionary))
+        offsets = np.cumsum(np.concatenate([[0], *counts]))
+        return words, _strung(per_run, pa.ListArray.from_arrays(offsets, coded.indices))
+
+    def _cut_runs(self, runs: pa.Array) -> pa.ListArray:
+        """Nearly all runs are a word and perhaps its punctuation, which Arrow can part in bulk."""
+        simple = pc.and_not(
+            pc.match_substring_regex(runs, f"^[{_LETTERS}{_CAPITALS}]+{_PUNCTUATION}*$"),
+            pc.match_substring_regex(runs, self._special_string.pattern),
+        ).to_numpy(False)
+        lower = pc.utf8_lower(runs.filter(simple))
+        parted = pc.replace_substring_regex(lower, _PUNCTUATION, r" \0", max_replacements=1)
+        both = pa.concat_arrays([pc.split_pattern(parted, " "), self._cut(runs.filter(~simple))])
+        return both.take(np.where(simple, simple.cumsum(), len(lower) + (~simple).cumsum()) - 1)
+
+    def _cut(self, texts: pa.Array) -> pa.ListArray:
+        lists = [[] for _ in range(len(texts))]
+        for words, text in zip(lists, texts.to_numpy(False), strict=True):
+            for n, part in enumerate(self._special_string.split(text)):
+                words += [part] if n % 2 else self._ordinary_words(part)
+        return pa.array(lists, pa.list_(pa.string()))
+
+    def _ordinary_words(self, text: str) -> list[str]:
+        if self._lower_case and max(text, default="") <= "\xff":
             return _LATIN_WORD.findall(text.lower())
-        words = []
-        for n, part in enumerate(_RUN_BEYOND_LATIN.split(text)):
-            words += self._tokenizer_words(part) if n % 2 else _LATIN_WORD.findall(part.lower())
-        return words
-
-    def _tokenizer_words(self, text: str) -> list[str]:
         if (normalizer := self.tokenizer.normalizer) is not None:
             text = normalizer.normalize_str(text)
         spelled = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
         return [word.translate(_UNSPELLING).encode("latin-1").decode() for word, _ in spelled]
 
 
-class WordCache(dict):
-    """Results per word, computed on first use. It starts afresh when full and skips long words."""
-
-    MAX_WORDS = 400_000
-    MAX_WORD_LENGTH = 48
+def _numbered(lists: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
+    coded = lists.values.dictionary_encode()
+    return coded.dictionary, pa.ListArray.from_arrays(lists.offsets, coded.indices)
 
-    def __init__(self, compute: Callable[[str | int], object]):
-        self._compute = compute
 
-    def __missing__(self, word: str | int):
-        result = self._compute(word)
-        if len(self) >= self.MAX_WORDS:
-            self.clear()
-        if isinstance(word, int) or len(word) <= self.MAX_WORD_LENGTH:
-            self[word] = result
-        return result
+def _strung(parts: pa.ListArray, choices: pa.ListArray) -> pa.ListArray:
+    """For each list of indices, those ``parts`` laid end to end."""
+    taken, offsets = parts.take(choices.flatten()), choices.offsets.to_numpy()
+    return pa.ListArray.from_arrays(taken.offsets.take(offsets - offsets[0]), taken.values)
