@@ -1,24 +1,23 @@
 """Gapless ranks within groups that are too large for one task."""
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
 
-CELLS = 4096
-
 
 def with_rank_within(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Add ``rank``, gapless from 0 within each non-null value of ``group``.
 
-    A group is hashed into cells. Rows are numbered within their cell, and only the cells' sizes
-    meet in one place. The order is arbitrary but depends on nothing except the ``order`` columns.
-    ``rows`` is read twice, so it should be stored or cheap.
+    A group is hashed into as many cells as the square root of all rows. Rows are numbered within
+    their cell and only the cells' sizes meet in one place, so neither step sorts more than that
+    root. The order is arbitrary, but the same on every run. ``rows`` should be a stored table.
     """
-    cell = [group, "cell"]
-    salted = rows.withColumn("cell", F.pmod(F.xxhash64(*order), F.lit(CELLS)))
+    cell, n_cells = [group, "cell"], isqrt(rows.count()) + 1
+    salted = rows.withColumn("cell", F.pmod(F.xxhash64(*order), F.lit(n_cells)))
     so_far = F.sum("n").over(Window.partitionBy(group).orderBy("cell"))
     offsets = (
         salted.groupBy(*cell)
