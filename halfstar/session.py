@@ -1,7 +1,10 @@
 """Starting a Spark session and running independent actions in it."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -17,6 +20,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MIN_CLUSTER_PARTITIONS = 200
+
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,6 +38,32 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number that the session states, or else one that suits its cores."""
+    cores = spark.sparkContext.defaultParallelism
+    suitable = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or suitable)
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as any thread needs them."""
+    with _defaults_lock:
+        own = [n for n in settings if _default_users[spark, n] or spark.conf.get(n, None) is None]
+        for name in own:
+            _default_users[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for name in own:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent actions together, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

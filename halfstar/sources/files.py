@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that they work on any file system Spark can read."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def depth(spark: SparkSession, location: str) -> int:
+    """The number of parts between slashes in a location's full URI."""
+    system, path = _resolve(spark, location)
+    return sum(map(bool, system.makeQualified(path).toString().split("/")))
+
+
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A digest of the name, length and modification time of every file under a location."""
+    listing = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    digest = "xxhash64(substring_index(path, '/', -1), length, modificationTime)"
+    return str(listing.selectExpr(f"sum(cast({digest} AS decimal(38)))").first()[0])
+
+
 def total_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files under a folder."""
     system, path = _resolve(spark, location)
@@ -32,8 +46,11 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a file that appears whole or not at all. An existing file is never replaced."""
+def create_text(spark: SparkSession, folder: str, name: str, text: str) -> Callable[[], object]:
+    """Create a file that appears whole or not at all, and return a function that removes it.
+
+    An existing file is never replaced.
+    """
     system, target = _resolve(spark, join(folder, name))
     _, draft = _resolve(spark, join(folder, f".{unique_name()}"))
     stream = system.create(draft, False)
@@ -43,6 +60,7 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"{join(folder, name)} was created by another writer")
+    return lambda: system.delete(target, False)
 
 
 def unique_name() -> str:
@@ -50,7 +68,7 @@ def unique_name() -> str:
 
 
 class NewFolder:
-    """A folder under a fresh random name: the only kind of path this library ever removes."""
+    """A folder under a fresh random name: the only kind of folder this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.spark = spark

@@ -1,5 +1,6 @@
 """The folder in which a job leaves its tables, reports and models."""
 
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -44,9 +45,10 @@ class Outputs:
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
-    def bind_to_inputs(self, *paths: str) -> None:
-        """Note the size of the inputs, and refuse to resume a run that was started on others."""
-        inputs = {"bytes": [files.total_bytes(self.spark, path) for path in paths]}
+    def bind_to_inputs(self, *paths: str, **settings: object) -> None:
+        """Note the input files and settings, and refuse to resume a run that had others."""
+        inputs = {"files": [files.fingerprint(self.spark, path) for path in paths]}
+        inputs = json.loads(json.dumps(inputs | settings))
         noted = Versions(self.spark, self.path("_inputs"))
         if not noted.exist():
             noted.add(inputs)

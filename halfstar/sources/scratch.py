@@ -1,7 +1,8 @@
 """Intermediate results, kept as Parquet tables in the cluster's shared checkpoint folder.
 
 A written table survives the loss of any executor and ends the lineage. Spark also knows its true
-size, so it broadcasts the table only while that is under the session's broadcast threshold.
+size, so it broadcasts the table only while that is under the session's broadcast threshold. The
+shuffles that led to a table are removed as soon as it is written.
 """
 
 import tempfile
@@ -12,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.session import is_local
+from halfstar.session import defaults, is_local
 from halfstar.sources.files import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,6 +25,9 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+# Otherwise a shuffle's files stay on the executors until a garbage collection happens to run.
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _roots: dict[tuple[str, str], NewFolder] = {}
 _roots_lock = threading.Lock()
 _scope: ContextVar[list[NewFolder]] = ContextVar("scratch_scope")
@@ -88,5 +92,6 @@ class LoopState:
 
 
 def _write(rows: DataFrame, folder: NewFolder) -> DataFrame:
-    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
+    with defaults(rows.sparkSession, {_CLEANUP_SETTING: "true"}):
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -13,6 +13,9 @@ from halfstar.sources.dataset import MAX_BYTES_PER_BATCH
 
 SEPARATOR = "::"
 
+# How Spark names the subfolder for a source's pieces, and what it puts for an empty name.
+_PIECES, _NAMELESS = "source_file=", "__HIVE_DEFAULT_PARTITION__"
+
 # Eighteen digits always fit a bigint.
 _WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
 _UP_TO_FIVE = r"\A0*([0-4](\.[0-9]+)?|5(\.0+)?)\z"
@@ -26,23 +29,37 @@ _RATING_FIELDS = (
 )
 
 
-def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """``(source_file, line)`` for each line of a text file or a folder of them.
+def read_lines(
+    spark: SparkSession, path: str, streaming: bool = False, line_end: str | None = None
+) -> DataFrame:
+    """``(source_file, line)`` for each line of a text file, or of all files under a folder.
 
-    A large source may come in pieces, as Spark writes them to a subfolder ``source_file=<name>``.
-    Its lines then carry that name instead of their piece's.
+    Lines end at LF, CR or CRLF, or else only at the given ``line_end``. ``source_file`` is a file's
+    path within the folder. A large source may come in pieces, as Spark writes them to a subfolder
+    ``source_file=<name>``; its lines then carry that name. As everywhere in Spark, files whose
+    names begin with a dot or an underscore are not data.
     """
     if streaming:
         reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     else:
         reader = spark.read
-    if any(name.startswith("source_file=") for name in files.list_names(spark, path)):
-        lines = reader.schema("line string, source_file string").text(path, lineSep="\n")
-        source = F.coalesce("source_file", F.lit(""))
-    else:
-        lines = reader.schema("line string").text(path)
-        source = F.col("_metadata.file_name")
-    return lines.select(source.alias("source_file"), "line")
+    lines = reader.schema("line string").text(path, lineSep=line_end, recursiveFileLookup=True)
+    return lines.select(_source_name(files.depth(spark, path)).alias("source_file"), "line")
+
+
+def _source_name(folder_depth: int) -> Column:
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    location = F.col("_metadata.file_path")
+    within_folder = F.regexp_extract(location, f"^(?:[^/]++/++){{0,{folder_depth}}}(.+)", 1)
+    parent = F.substring_index(F.substring_index(location, "/", -2), "/", 1)
+    piece_of = unescaped(unescaped(F.substr(parent, F.lit(len(_PIECES) + 1))))
+    return (
+        F.when(parent == _PIECES + _NAMELESS, "")
+        .when(parent.startswith(_PIECES), piece_of)
+        .otherwise(unescaped(within_folder))
+    )
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
