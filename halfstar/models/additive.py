@@ -21,7 +21,8 @@ from halfstar.functions.aggregates import row_count, shrunk_mean
 from halfstar.functions.stars import clamp
 from halfstar.functions.time import rating_hour, rating_year
 from halfstar.operators.elapsed import anchor_table, item_age, user_tenure
-from halfstar.operators.joins import lookup, union_all
+from halfstar.operators.grids import single_row
+from halfstar.operators.joins import keys_of, lookup, union_all
 from halfstar.sources.bundles import Bundle
 from halfstar.sources.scratch import materialize
 
@@ -99,6 +100,12 @@ class AdditiveModel:
             rows = lookup(rows, table.drop("n"), effect.key)
         return rows
 
+    def narrowed_to(self, batch: DataFrame) -> "AdditiveModel":
+        """The model with only the users and items of a batch, which it scores just the same."""
+        items = self.items.join(keys_of(batch, "item_id"), "item_id", "left_semi")
+        users = self.users.join(keys_of(batch, "user_id"), "user_id", "left_semi")
+        return replace(self, items=items, users=users)
+
     def anchored_on(self, rows: DataFrame) -> "AdditiveModel":
         """The model with item age and user tenure counted from the first ratings in ``rows``.
 
@@ -167,6 +174,11 @@ class AdditiveModel:
             for effect, table in tables.items()
         )
 
+    def levels(self) -> DataFrame:
+        """:meth:`effect_table` for numeric keys, with the mean as level 0 of the effect ``mu``."""
+        mean = single_row(self.items.sparkSession, effect="mu", level=0, n=self.n_ratings)
+        return self.effect_table("long").union(mean.withColumn("b", self.prediction(terms=())))
+
     def to_bundle(self) -> Bundle:
         parameters = {"mu": self.mu, "n_ratings": self.n_ratings, "lam": self.lam}
         parameters["context"] = [asdict(effect) for effect in self.context]

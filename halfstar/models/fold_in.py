@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.aggregates import row_count
 from halfstar.functions.stars import is_usable
 from halfstar.models.additive import ITEM, AdditiveModel
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import keys_of, lookup
 from halfstar.sources.outputs import Outputs
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Table
 
 _COLUMNS = ("user_id", "n_stored", "n_new", "b_u")
@@ -38,18 +39,21 @@ class UserEffects:
 
     def apply(self, events: DataFrame) -> None:
         """Update the users who have a usable event. An item that the model lacks has effect 0."""
-        events = events.filter(is_usable()).dropDuplicates(["event_id"])
-        residual = F.col("rating") - self.model.prediction([ITEM], fallback=True)
-        scored = lookup(events, self.model.items, "item_id").withColumn("residual", residual)
+        events = materialize(events.filter(is_usable()).dropDuplicates(["event_id"]))
+        model, user_ids = self.model.narrowed_to(events), keys_of(events, "user_id")
+        if self.applied.exists():
+            events = events.join(self.applied.read(user_ids), "event_id", "left_anti")
+        residual = F.col("rating") - model.prediction([ITEM], fallback=True)
+        scored = lookup(events, model.items, "item_id").withColumn("residual", residual)
         self.applied.upsert(scored.select("event_id", "user_id", "residual"))
 
-        changed = events.select("user_id").distinct()
-        totals = (
-            lookup(self.applied.read(), changed, "user_id", "left_semi")
+        outdated = (
+            self.applied.read(user_ids)
             .groupBy("user_id")
             .agg(row_count().alias("n_new"), F.sum("residual").alias("total"))
+            .join(self.table.read(user_ids), ["user_id", "n_new"], "left_anti")
         )
-        users = totals.join(self.model.users, "user_id", "left").fillna(0, ["user_n", "b_u"])
+        users = outdated.join(model.users, "user_id", "left").fillna(0, ["user_n", "b_u"])
         weight = F.col("user_n") + self.model.lam
         effect = (F.col("b_u") * weight + F.col("total")) / (weight + F.col("n_new"))
         self.table.upsert(users.select("user_id", "user_n", "n_new", effect).toDF(*_COLUMNS))

@@ -7,6 +7,7 @@ wins. That is a total order, so the outcome does not depend on how or how often
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import keys_of
 from halfstar.sources.tables import Table
 
 PAIR = ["user_id", "item_id"]
@@ -19,7 +20,7 @@ def load_ratings(table: Table, ratings: DataFrame) -> None:
 
 def merge_events(table: Table, events: DataFrame) -> None:
     """Write the usable events that are new for their pair or beat its current row."""
-    current = table.read().select(*PAIR, _precedence().alias("current"))
+    current = table.read(keys_of(events, *PAIR)).select(*PAIR, _precedence().alias("current"))
     candidates = _winners(events, "feed", "event_id").join(current, PAIR, "left")
     wins = F.isnull("current") | (_precedence() > F.col("current"))
     table.upsert(candidates.filter(wins).drop("current"))

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.sources.scratch import materialize
+
 
 def lookup(
     rows: DataFrame,
@@ -33,6 +35,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def keys_of(rows: DataFrame, *key: str) -> DataFrame:
+    """The distinct keys of a batch, stored so that Spark knows if they are few enough to broadcast.
+
+    Spark cannot broadcast the left side of a left join, so joining even a tiny batch to a large
+    table shuffles that table. Narrowing the table to the batch's keys first avoids that.
+    """
+    return materialize(rows.select(*key).distinct())
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, repeats kept. A column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

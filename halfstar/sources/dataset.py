@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.stars import is_usable
 from halfstar.sources import files
+from halfstar.sources.tables import Table
 
 _RATING = "user_id bigint, item_id bigint, rating double, ts bigint"
 
@@ -22,7 +23,10 @@ MAX_BYTES_PER_BATCH = 16 * 1024**3
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds each table as ``<name>.parquet``, one file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``.
+
+    That is one file, a folder of files, or a table that a job of this library has written.
+    """
 
     spark: SparkSession
     folder: str
@@ -30,6 +34,9 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         """Every row of a table, as stored."""
         path = files.join(self.folder, f"{name}.parquet")
+        written = Table(self.spark, path)
+        if written.exists():
+            return written.read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def stream(self, name: str) -> DataFrame:
@@ -49,6 +56,11 @@ class Dataset:
         """The usable withheld ratings, on which models are judged."""
         return self.table("probe_ratings").filter(is_usable())
 
+    @property
+    def events(self) -> DataFrame:
+        """The usable events of the feed, each once."""
+        return self.table("rating_feed").filter(is_usable()).dropDuplicates(["event_id"])
+
     @property
     def films(self) -> DataFrame:
         """The catalogue, one row per item."""

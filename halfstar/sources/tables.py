@@ -7,7 +7,8 @@ of adding to them. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +18,21 @@ from pyspark.sql.types import StructType
 from halfstar.sources import files
 from halfstar.sources.files import NewFolder
 
-MAX_PENDING_UPSERTS = 8
+MAX_PENDING_CHANGES = 8
+KEPT_VERSIONS = 3
 
 
 class Versions:
-    """The numbered JSON descriptions of what a folder holds."""
+    """The numbered JSON descriptions of what a folder holds.
+
+    A writer keeps only its last few. Those of earlier runs are never touched.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = path
         self._folder = files.join(path, "_versions")
+        self._removers: deque[Callable[[], object]] = deque()
 
     def exist(self) -> bool:
         return bool(self._numbers())
@@ -39,8 +45,10 @@ class Versions:
         return json.loads(files.read_text(self._spark, file))
 
     def add(self, description: dict) -> None:
-        name = f"{max(self._numbers(), default=0) + 1}.json"
-        files.create_text(self._spark, self._folder, name, json.dumps(description))
+        name, text = f"{max(self._numbers(), default=0) + 1}.json", json.dumps(description)
+        self._removers.append(files.create_text(self._spark, self._folder, name, text))
+        if len(self._removers) > KEPT_VERSIONS:
+            self._removers.popleft()()
 
     def _numbers(self) -> list[int]:
         names = files.list_names(self._spark, self._folder)
@@ -64,15 +72,14 @@ class Table:
     def exists(self) -> bool:
         return self._versions.exist()
 
-    def read(self) -> DataFrame:
-        """The table's present rows."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table's present rows, or only those that agree with a row of ``among``.
+
+        ``among`` is a stored table of columns that no upsert changes. While it is small enough to
+        broadcast, the table is scanned but not shuffled.
+        """
         version = self._versions.latest()
-        reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
-        paths = [files.join(self.path, part) for part in version["parts"]]
-        if not version["key"] or len(paths) == 1:
-            return reader.parquet(*paths)
-        base, *changes = [reader.parquet(path) for path in paths]
-        return _apply_upserts(base, changes, version["key"])
+        return _combine(self._read_parts(version, version["parts"], among), version["key"])
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         self._commit(rows, batch, keep_parts=False)
@@ -83,33 +90,49 @@ class Table:
         self._commit(rows, batch, keep_parts=True)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert or update ``rows``, at most one per key.
-
-        Only the changed rows are written. Now and then the table is rewritten with them folded
-        in, which keeps reading cheap.
-        """
+        """Insert or update ``rows``, at most one per key. Only the changed rows are written."""
         if not self.key:
             raise ValueError("only a table with a key takes upserts")
-        parts = self._current()["parts"]
-        if len(parts) > MAX_PENDING_UPSERTS:
-            self.replace(_apply_upserts(self.read(), [rows], self.key), batch)
-        else:
-            self._commit(rows, batch, keep_parts=True)
+        self._commit(rows, batch, keep_parts=True)
+
+    def _read_parts(
+        self, version: dict, names: Sequence[str], among: DataFrame | None = None
+    ) -> list[DataFrame]:
+        reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
+        parts = [reader.parquet(files.join(self.path, name)) for name in names]
+        if among is None:
+            return parts
+        return [part.join(among, among.columns, "left_semi").select(part.columns) for part in parts]
+
+    def _parts_to_keep(self, parts: list[str]) -> list[str]:
+        """Once there are too many parts, the newest are folded into the next change.
 
-    def _current(self) -> dict:
-        return self._versions.latest() if self.exists() else {"parts": [], "batch": -1}
+        An older part joins them only if it is at most twice their size, so a large table is
+        rewritten when its changes have grown to match it, and never for a few small ones.
+        """
+        kept, folded_bytes = list(parts), 0
+        while kept and len(parts) > MAX_PENDING_CHANGES:
+            size = files.total_bytes(self.spark, files.join(self.path, kept[-1]))
+            if folded_bytes and size > 2 * folded_bytes:
+                break
+            folded_bytes += size
+            kept.pop()
+        return kept
 
     def _commit(self, rows: DataFrame, batch: int | None, keep_parts: bool) -> None:
-        previous = self._current()
+        previous = self._versions.latest() if self.exists() else {"parts": [], "batch": -1}
         if batch is not None and batch <= previous["batch"]:
             return
+        kept = self._parts_to_keep(previous["parts"]) if keep_parts else []
+        if keep_parts and (folded := previous["parts"][len(kept) :]):
+            rows = _combine([*self._read_parts(previous, folded), rows], self.key).hint("rebalance")
         part = NewFolder(self.spark, self.path, "rows")
         rows.write.parquet(part.path)
         self._versions.add(
             {
                 "schema": rows.schema.jsonValue(),
                 "key": self.key,
-                "parts": [*previous["parts"], part.name] if keep_parts else [part.name],
+                "parts": [*kept, part.name],
                 "batch": previous["batch"] if batch is None else batch,
             }
         )
@@ -122,8 +145,11 @@ class Table:
         self._own_parts.append(part)
 
 
-def _apply_upserts(base: DataFrame, changes: Sequence[DataFrame], key: list[str]) -> DataFrame:
-    """``base`` with each key's row taken from the last of ``changes`` that has one."""
+def _combine(parts: Sequence[DataFrame], key: list[str]) -> DataFrame:
+    """All rows of the parts or, with a key, each key's row from the last part that has one."""
+    base, *changes = parts
+    if not key or not changes:
+        return reduce(DataFrame.unionByName, parts)
     numbered = [rows.withColumn("_change", F.lit(number)) for number, rows in enumerate(changes)]
     pending = reduce(DataFrame.unionByName, numbered)
     newest = pending.groupBy(*key).agg(F.max_by(F.struct(*base.columns), "_change").alias("row"))

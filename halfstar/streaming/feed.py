@@ -13,6 +13,7 @@ from halfstar.functions.time import DAY, epoch_day, tenure_bucket
 from halfstar.models.additive import DEFAULT_LAMBDA
 from halfstar.operators import kernels
 from halfstar.operators.current import PAIR
+from halfstar.operators.joins import keys_of
 from halfstar.sources import text
 from halfstar.sources.outputs import Outputs
 from halfstar.streaming.job import StreamJob
@@ -82,7 +83,8 @@ def user_activity(ratings: DataFrame, feed: DataFrame, outputs: Outputs) -> Stre
 
     def write(changed: DataFrame, batch: int | None) -> None:
         first, last = F.least("first_stored", "first_new"), F.greatest("last_stored", "last_new")
-        users = changed.join(stored, "user_id", "left").select(
+        history = stored.join(keys_of(changed, "user_id"), "user_id", "left_semi")
+        users = changed.join(history, "user_id", "left").select(
             "user_id",
             "n_new",
             (F.col("n_new") + F.coalesce("n_stored", F.lit(0))).alias("n_ratings"),
@@ -98,28 +100,34 @@ def user_activity(ratings: DataFrame, feed: DataFrame, outputs: Outputs) -> Stre
 def item_effects(
     ratings: DataFrame, feed: DataFrame, outputs: Outputs, lam: float = DEFAULT_LAMBDA
 ) -> StreamJob:
-    """Publish the mean and every item's shrunk effect to ``item_effects`` after each batch.
+    """Keep the mean and every item's shrunk effect current; ``read()`` gives them at any time.
 
-    A new mean moves every effect, so all are published anew. They follow from each item's count
-    and sum; no rating is read twice.
+    A new mean moves every effect, so ``item_effects`` stores what they follow from: each item's
+    count ``n`` and its sum of ``stars``. A batch then writes only the items that it has.
     """
 
     def totals(rows: DataFrame, source: str) -> DataFrame:
         figures = rows.groupBy("item_id").agg(row_count(), F.sum("rating"))
         return figures.toDF("item_id", f"n_{source}", f"stars_{source}")
 
+    def combined(items: DataFrame) -> DataFrame:
+        return items.fillna(0).selectExpr(
+            "item_id", "n_stored + n_new AS n", "n_new", "stars_stored + stars_new AS stars"
+        )
+
     stored = outputs.write_once("stored_item_totals", lambda: totals(ratings, "stored"))
-    streamed = outputs.table("feed_item_totals", key=["item_id"])
-    table = outputs.table("item_effects")
+    table = outputs.table("item_effects", key=["item_id"])
+    if not table.exists():
+        table.replace(combined(stored.selectExpr("*", "0L AS n_new", "0D AS stars_new")))
 
     def write(changed: DataFrame, batch: int | None) -> None:
-        streamed.upsert(changed, batch)
-        items = stored.join(streamed.read(), "item_id", "full").fillna(0)
-        n, stars = F.col("n_stored") + F.col("n_new"), F.col("stars_stored") + F.col("stars_new")
+        history = stored.join(keys_of(changed, "item_id"), "item_id", "left_semi")
+        table.upsert(combined(changed.join(history, "item_id", "left")), batch)
+
+    def with_effects(items: DataFrame) -> DataFrame:
+        n, stars = F.col("n"), F.col("stars")
         mu = F.lit(items.agg(F.sum(stars) / F.sum(n)).first()[0]).cast("double")
         effect = (stars - n * mu) / (n + float(lam))
-        effects = items.select("item_id", n, "n_new", mu, effect)
-        effects = effects.toDF("item_id", "n", "n_new", "mu", "b_i")
-        table.replace(effects, batch)
+        return items.select("item_id", n, "n_new", mu.alias("mu"), effect.alias("b_i"))
 
-    return StreamJob(totals(distinct_events(feed), "new"), table, write, "update")
+    return StreamJob(totals(distinct_events(feed), "new"), table, write, "update", with_effects)

@@ -4,17 +4,15 @@ Spark's checkpoint replays an unfinished batch with the same rows and number, an
 a batch number it already has. Together they neither lose nor double a row, wherever a run stops.
 """
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.session import is_local
+from halfstar.session import defaults, shuffle_partitions
 from halfstar.sources import files
-from halfstar.sources.scratch import LoopState
+from halfstar.sources.scratch import LoopState, scratch_scope
 from halfstar.sources.tables import Table
 
 # State is never dropped, because an event counts however late it is. RocksDB keeps it on disk
@@ -25,8 +23,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_MIN_CLUSTER_PARTITIONS = 200
-_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -34,26 +30,35 @@ class StreamJob:
     """A stream of ``rows`` and the function that writes each numbered batch to ``table``.
 
     The checkpoint lies in the table's folder, so that the two are kept or given up together.
+    A ``view`` turns the table's rows into those that readers see.
     """
 
     rows: DataFrame
     table: Table
     write: Callable[[DataFrame, int | None], None]
     output_mode: str = "append"
+    view: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream, for example with ``processingTime="1 minute"``."""
+        spark = self.rows.sparkSession
+
         # Spark commits a batch's state only when all of the batch is computed. Storing it does
         # that exactly once, whether ``write`` then reads it several times or, on a replay, never.
         # It is read back in the caller's session, as a stateful stream's own has adaptive
         # execution switched off and would not split hot keys.
-        latest = LoopState(self.rows.sparkSession)
+        def write_stored(rows: DataFrame, batch: int) -> None:
+            with scratch_scope():
+                self.write(LoopState(spark).store(rows), batch)
+
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", files.join(self.table.path, "_checkpoint"))
-            .foreachBatch(lambda rows, batch: self.write(latest.store(rows), batch))
+            .foreachBatch(write_stored)
         )
-        with _state_settings(self.rows.sparkSession):
+        # A query keeps the settings that it starts with.
+        partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+        with defaults(spark, _STATE_SETTINGS | partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -61,21 +66,8 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
         if not self.table.exists():
             self.write(self.rows.sparkSession.createDataFrame([], self.rows.schema), None)
-        return self.table.read()
-
+        return self.read()
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves open. A query keeps the settings that it starts with."""
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
-    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
-    with _settings_lock:
-        open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in open_settings:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in open_settings:
-                spark.conf.unset(name)
+    def read(self) -> DataFrame:
+        """The rows as of the last finished batch."""
+        return self.view(self.table.read()) if self.view else self.table.read()

@@ -4,22 +4,36 @@ Effects are looked up in each batch rather than in the streaming plan, because o
 adaptive execution split the join partition of a hot item or user.
 """
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
+from halfstar.functions.spread import each_piece, piece_of, pieces_for
 from halfstar.functions.time import DAY, epoch_day
 from halfstar.models.additive import AdditiveModel, is_warm
 from halfstar.operators.current import PAIR
+from halfstar.operators.joins import keys_of, lookup, union_all
+from halfstar.session import shuffle_partitions
 from halfstar.sources.outputs import Outputs
+from halfstar.sources.scratch import materialize
 from halfstar.streaming.feed import distinct_events
 from halfstar.streaming.job import StreamJob
 
+MATCHES_PER_TASK = 1_000_000
+
+_PAIR_DAY = [*PAIR, "day"]
+
 
 def score_requests(model: AdditiveModel, requests: DataFrame, outputs: Outputs) -> StreamJob:
     """Append one prediction per request to ``served_predictions``."""
     table = outputs.table("served_predictions")
-    return StreamJob(requests, table, lambda rows, batch: table.append(model.serve(rows), batch))
+
+    def write(rows: DataFrame, batch: int | None) -> None:
+        table.append(model.narrowed_to(rows).serve(rows), batch)
+
+    return StreamJob(requests, table, write)
 
 
 def daily_errors(model: AdditiveModel, feed: DataFrame, outputs: Outputs) -> StreamJob:
@@ -29,7 +43,8 @@ def daily_errors(model: AdditiveModel, feed: DataFrame, outputs: Outputs) -> Str
     def write(events: DataFrame, batch: int | None) -> None:
         error = model.stars(fallback=True) - F.col("rating")
         days = (
-            model.attach(events)
+            model.narrowed_to(events)
+            .attach(events)
             .groupBy(epoch_day(F.col("ts")).alias("epoch_day"))
             .agg(
                 row_count().alias("n_events"),
@@ -48,27 +63,71 @@ def request_outcomes(
 ) -> StreamJob:
     """Append to ``outcomes`` each request with each rating of its pair that follows within a day.
 
-    A request waits under its own day and the next. That keeps an event from being compared with
-    the whole history of its pair, and spreads a busy pair over partitions.
+    Requests and events are kept in ``outcome_log``, a request under its own day and the next. A
+    batch reads from it only the pairs and days that it has itself, so nothing ever has to expire.
     """
     day = epoch_day(F.col("ts"))
     days = F.explode(F.array(day, day + 1)).alias("day")
-    waiting = requests.dropna().select("request_id", *PAIR, F.col("ts").alias("asked_at"), days)
-    events = distinct_events(feed).drop("received_at").withColumn("day", day)
-    matches = (
-        waiting.join(events, [*PAIR, "day"])
-        .withColumn("wait_seconds", F.col("ts") - F.col("asked_at"))
-        .filter(F.col("wait_seconds").between(0, DAY))
+    arrivals = union_all(
+        [
+            requests.dropna().select("request_id", *PAIR, "ts", days),
+            distinct_events(feed).drop("received_at").withColumn("day", day),
+        ]
     )
-    table = outputs.table("outcomes")
+    table, log = outputs.table("outcomes"), outputs.table("outcome_log")
 
     def write(rows: DataFrame, batch: int | None) -> None:
-        as_asked = model.attach(rows.withColumn("ts", F.col("asked_at")))
+        number = F.lit(batch).cast("long")
+        log.append(rows.withColumn("batch", number).sortWithinPartitions("day"), batch)
+        in_reach = F.col("day").between(*rows.agg(F.min("day"), F.max("day")).first())
+        known = materialize(log.read(keys_of(rows, *_PAIR_DAY)).filter(in_reach))
+        old, new = known.filter(F.col("batch") < number), known.filter(F.col("batch") == number)
+        matches = materialize(match_in_tiles(new, known).union(match_in_tiles(old, new)))
         prediction = model.stars(fallback=True).alias("pred")
         columns = "request_id", "event_id", *PAIR, "wait_seconds", "rating"
-        table.append(as_asked.select(*columns, prediction), batch)
+        table.append(model.narrowed_to(matches).attach(matches).select(*columns, prediction), batch)
+
+    return StreamJob(arrivals, table, write)
+
 
-    return StreamJob(matches, table, write)
+def match_in_tiles(asking: DataFrame, rating: DataFrame, size: int = MATCHES_PER_TASK) -> DataFrame:
+    """Each request among ``asking`` with each event among ``rating`` that follows it within a day.
+
+    The requests and the events of a busy pair and day are both cut into pieces, and every two
+    pieces meet as a tile of their own, which holds about ``size`` comparisons at most.
+    """
+    requests = asking.filter("request_id IS NOT NULL").select("request_id", *_PAIR_DAY, "ts")
+    events = rating.filter("event_id IS NOT NULL").select(
+        "event_id", *_PAIR_DAY, "rating", F.col("ts").alias("rated_at")
+    )
+    n_pieces = pieces_for(row_count(), isqrt(size))
+    grids = (
+        requests.groupBy(*_PAIR_DAY)
+        .agg(n_pieces.alias("n_rows"))
+        .join(events.groupBy(*_PAIR_DAY).agg(n_pieces.alias("n_columns")), _PAIR_DAY)
+    )
+    tile = [*_PAIR_DAY, "row", "column"]
+    n_tasks = shuffle_partitions(asking.sparkSession)
+
+    def spread(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        # A stated number of tasks keeps Spark from merging tiles, which are small until joined.
+        return (
+            lookup(side, grids, _PAIR_DAY, "inner")
+            .select(
+                *side.columns,
+                piece_of(F.col(f"n_{own}s"), key).alias(own),
+                each_piece(F.col(f"n_{other}s")).alias(other),
+            )
+            .repartition(n_tasks, *tile)
+        )
+
+    return (
+        spread(requests, "request_id", "row", "column")
+        .join(spread(events, "event_id", "column", "row"), tile)
+        .withColumn("wait_seconds", F.col("rated_at") - F.col("ts"))
+        .filter(F.col("wait_seconds").between(0, DAY))
+        .drop("row", "column")
+    )
 
 
 def _pool(days: DataFrame) -> DataFrame:

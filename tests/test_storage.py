@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.session import concurrently
+from halfstar.session import concurrently, defaults
 from halfstar.sources import files, tables
 from halfstar.sources.outputs import Outputs
 from halfstar.sources.scratch import LoopState, checkpoint_dir, materialize, scratch_scope
@@ -47,7 +47,7 @@ def test_replayed_batch_is_ignored(spark, pairs, tmp_path):
 
 
 def test_latest_upsert_wins_before_and_after_folding(spark, pairs, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
     table, expected = Table(spark, str(tmp_path), key=["id"]), {}
     for step in range(5):
         table.upsert(pairs((step, step + 3), step))
@@ -115,3 +115,40 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
     assert Path(checkpoint_dir(session_with("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_dir(session_with("yarn"))
+
+
+def test_small_upserts_never_rewrite_a_large_table(spark, pairs, tmp_path):
+    table = Table(spark, str(tmp_path), key=["id"])
+    table.replace(pairs((0, 50_000), -1))
+    base = set(table.read().inputFiles())
+    for step in range(20):
+        table.upsert(pairs((step, step + 2), step))
+    assert base < set(table.read().inputFiles())
+    assert len(table.read().inputFiles()) <= tables.MAX_PENDING_CHANGES + 1
+    assert rows_of(table.read(materialize(spark.range(19, 22)))) == [(19, 19), (20, 19), (21, -1)]
+
+
+def test_appends_are_folded_into_few_parts(spark, pairs, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for step in range(20):
+        table.append(pairs((0, 1), step), step)
+    assert rows_of(table.read()) == [(0, step) for step in range(20)]
+    assert len(table.read().inputFiles()) <= tables.MAX_PENDING_CHANGES + 1
+
+
+def test_a_writer_keeps_few_versions_and_leaves_those_of_others(spark, tmp_path):
+    tables.Versions(spark, str(tmp_path)).add({"step": -1})
+    versions = tables.Versions(spark, str(tmp_path))
+    for step in range(1000):
+        versions.add({"step": step})
+    assert versions.latest() == {"step": 999}
+    assert {file.stem for file in tmp_path.glob("_versions/*.json")} == {"1", "999", "1000", "1001"}
+
+
+def test_defaults_last_while_needed_and_yield_to_the_session(spark):
+    name = "spark.sql.shuffle.partitions"
+    with defaults(spark, {"halfstar.test": "on", name: "99"}):
+        with defaults(spark, {"halfstar.test": "on"}):
+            assert spark.conf.get(name) != "99"
+        assert spark.conf.get("halfstar.test") == "on"
+    assert spark.conf.get("halfstar.test", None) is None

@@ -2,6 +2,7 @@
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +12,8 @@ from halfstar.sources.dataset import Dataset
 from halfstar.sources.outputs import Outputs
 from halfstar.sources.tables import Versions
 from halfstar.streaming import feed
-from tests.datasets import awkward_tables
-from tests.support import arrow_table, assert_matches_sql
+from tests.datasets import WORKED_TRAIN, awkward_tables
+from tests.support import arrow_table, assert_matches_sql, rows_of, write_tables
 
 JOBS = {
     streams.stream_latest_ratings: streams_sql.STREAM_LATEST_RATINGS,
@@ -98,3 +99,21 @@ def test_running_stream_follows_its_input(spark, tmp_path):
 def test_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "rating_feed.parquet").mkdir()
     assert streams.stream_latest_ratings(spark, str(tmp_path)).isEmpty()
+
+
+def test_quarantine_keeps_each_event_once_across_batches_and_a_stopped_merge(
+    spark, tmp_path, planned_stops
+):
+    bad = [(number, None, 1, 3.0, 0, datetime.now(UTC)) for number in range(3)]
+    good = (7, 1, 10, 1.0, 2**40, datetime.now(UTC))
+    first = write_tables(tmp_path / "a", ratings=WORKED_TRAIN, rating_feed=[bad[0], bad[0], bad[1]])
+    second = write_tables(tmp_path / "b", rating_feed=[bad[2], good])
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    before = rows_of(serving.upsert_ratings(spark, first, outputs.folder))
+    planned_stops[outputs.path("current_ratings")] = "before"
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        serving.upsert_ratings(spark, second, outputs.folder)
+    assert rows_of(outputs.read("current_ratings").drop("source_id")) == before
+    after = rows_of(serving.upsert_ratings(spark, second, outputs.folder))
+    assert after == [(*good[1:5], "feed"), *before[1:]]
+    assert rows_of(outputs.read("unusable_events"), "event_id") == [(0,), (1,), (2,)]
