@@ -6,25 +6,24 @@ Functions that take a ``model`` expect one from :func:`fit_with_labels`.
 from collections.abc import Callable
 from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from halfstar.functions.aggregates import row_count
+from halfstar.functions.aggregates import array_of, row_count
 from halfstar.functions.catalogue import genre_labels
 from halfstar.functions.vectors import array_sum
 from halfstar.models import additive
 from halfstar.models.additive import DEFAULT_LAMBDA, AdditiveModel, ItemTotals
 from halfstar.operators.joins import lookup
-from halfstar.sources.scratch import materialize
+from halfstar.operators.progress import Progress
+from halfstar.operators.ridge import label_weights
+from halfstar.sources.scratch import LoopState, materialize
 
-# Spark ML sends one weight per genre to every task, so their number is checked first.
-MAX_GENRES = 1 << 20
+HASHED_AXES = 4096
+_MISPLACED_SHARE, _ROUNDING = 0.01, 1e-12
 
 # A segment whose center moves less than this has settled.
 _SETTLED_STARS = 1e-3
@@ -93,30 +92,16 @@ def genre_weights(ratings: DataFrame, films: DataFrame, lam: float = DEFAULT_LAM
     """``(genre, n_ratings, weight)``: ridge regression of ``rating - mu`` on the single genres.
 
     Ratings with the same genres have the same features, so the regression runs on one weighted
-    row per combination. The penalty enters as one more row per genre, with weight ``lam`` and
-    target 0; unlike Spark ML's own penalty, that is not rescaled by the data.
+    row per combination.
     """
     labels = F.array_sort(genre_labels(F.col("genres"))).alias("labels")
-    combinations = materialize(
+    combinations = (
         ItemTotals.of(ratings)
         .table.join(films, "item_id")
         .groupBy(labels)
         .agg(F.sum("item_n").alias("n"), (F.sum("item_excess") / F.sum("item_n")).alias("target"))
     )
-    genres = combinations.withColumn("genre", F.explode("labels"))
-    genres = genres.groupBy("genre").agg(F.sum("n").alias("n_ratings"))
-    names = vocabulary(genres)
-    if not names:
-        return genres.withColumn("weight", F.lit(0.0))
-
-    penalties = genres.select(F.array("genre"), F.lit(float(lam)), F.lit(0.0))
-    encoder = CountVectorizerModel.from_vocabulary(names, "labels", "features")
-    regression = LinearRegression(
-        labelCol="target", weightCol="n", fitIntercept=False, maxIter=10_000, tol=1e-15
-    )
-    weights = regression.fit(encoder.transform(combinations.union(penalties))).coefficients
-    solution = pa.table({"genre": names, "weight": weights.toArray()})
-    return genres.join(ratings.sparkSession.createDataFrame(solution), "genre")
+    return label_weights(combinations, lam).toDF("genre", "n_ratings", "weight")
 
 
 def taste_segments(
@@ -124,36 +109,44 @@ def taste_segments(
 ) -> DataFrame:
     """``(user_id, n_ratings, segment, distance)``: k-means on users' shrunk tastes per genre.
 
-    ``distance`` is to the mean of the segment's members.
+    ``distance`` is to the mean of the segment's members. Spark ML finds first segments on genres
+    hashed to a fixed number of axes. They are then checked, and if need be improved, on the genres
+    themselves, until at most one user in a hundred is nearer to another segment's mean.
     """
     taste = (F.col("total") / (F.col("n") + model.lam)).alias("taste")
     residuals = genre_residuals(model, ratings, "user_id")
     tastes = materialize(residuals.select("user_id", "genre", taste))
-    names = vocabulary(tastes)
     users = model.users.select("user_id", F.col("user_n").alias("n_ratings"))
-    if not names:
+    if tastes.isEmpty():
         return users.withColumns({"segment": F.lit(0).cast("long"), "distance": F.lit(0.0)})
 
-    spark = ratings.sparkSession
-    axes = spark.createDataFrame(pa.table({"genre": names, "axis": range(len(names))}))
-    entries = F.sort_array(F.collect_list(F.struct("axis", "taste"))).alias("entries")
-    vectors = materialize(
-        users.join(lookup(tastes, axes, "genre").groupBy("user_id").agg(entries), "user_id", "left")
-        .withColumn("entries", F.coalesce("entries", F.array()))
-        .withColumn("features", _sparse_vector(len(names), F.col("entries")))
+    state, progress = LoopState(ratings.sparkSession), Progress("the segmentation")
+    members = state.store(_first_segments(users, tastes, n_segments, seed))
+    own, nearest = F.col("squares")[F.col("segment")], F.array_min("squares")
+    while True:
+        members = state.store(_with_squared_distances(members, tastes, n_segments))
+        figures = F.avg((nearest < own - _ROUNDING).cast("int")), F.sum(own)
+        misplaced, spread = members.agg(*figures).first()
+        if misplaced <= _MISPLACED_SHARE:
+            distance = F.sqrt(F.greatest(own, F.lit(0.0))).alias("distance")
+            return members.select(*users.columns, "segment", distance)
+        progress.record(spread)
+        closest = (F.array_position("squares", nearest) - 1).alias("segment")
+        members = members.select(*users.columns, closest)
+
+
+def _first_segments(users: DataFrame, tastes: DataFrame, n_segments: int, seed: int) -> DataFrame:
+    axis = F.pmod(F.xxhash64("genre"), F.lit(HASHED_AXES)).alias("axis")
+    entries = (
+        tastes.groupBy("user_id", axis)
+        .agg(F.sum("taste").alias("taste"))
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "taste"))).alias("entries"))
     )
+    vector = _sparse_vector(HASHED_AXES, F.coalesce("entries", F.array())).alias("features")
+    vectors = materialize(users.join(entries, "user_id", "left").select(*users.columns, vector))
     clusters = KMeans(k=n_segments, seed=seed, maxIter=200, tol=_SETTLED_STARS).fit(vectors)
-    segment = F.col("prediction").cast("long").alias("segment")
-    members = clusters.transform(vectors).select("user_id", "n_ratings", segment, "entries")
-    return _with_distance_to_mean(materialize(members))
-
-
-def vocabulary(rows: DataFrame) -> list[str]:
-    """The sorted distinct values of ``genre``: the axes of a Spark ML model."""
-    names = rows.select("genre").distinct().take(MAX_GENRES + 1)
-    if len(names) > MAX_GENRES:
-        raise ValueError(f"more than {MAX_GENRES} distinct genres; is the column free text?")
-    return sorted(name for (name,) in names)
+    return clusters.transform(vectors).selectExpr(*users.columns, "bigint(prediction) AS segment")
 
 
 def _sparse_vector(size: int, entries: Column) -> Column:
@@ -168,20 +161,17 @@ def _sparse_vector(size: int, entries: Column) -> Column:
     return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
 
 
-def _with_distance_to_mean(members: DataFrame) -> DataFrame:
-    """Each member's distance to its segment's mean, visiting only the axes the member has."""
-    entries = members.select("user_id", "n_ratings", "segment", F.inline_outer("entries"))
-    sizes = members.groupBy("segment").agg(row_count().alias("size"))
-    totals = entries.groupBy("segment", "axis").agg(F.sum("taste").alias("total"))
-    mean = F.col("mean")
-    means = materialize(
-        totals.join(sizes, "segment")
-        .select("segment", "axis", (F.col("total") / F.col("size")).alias("mean"))
-        .withColumn("from_origin", F.sum(mean * mean).over(Window.partitionBy("segment")))
-    )
-    change = F.coalesce(F.sum(F.pow(F.col("taste") - mean, 2) - mean * mean), F.lit(0.0))
-    return (
-        lookup(entries, means, ["segment", "axis"])
-        .groupBy("user_id", "n_ratings", "segment")
-        .agg(F.sqrt(F.greatest(F.max("from_origin") + change, F.lit(0.0))).alias("distance"))
-    )
+def _with_squared_distances(members: DataFrame, tastes: DataFrame, n_segments: int) -> DataFrame:
+    """Add ``squares``: the squared distance to each segment's mean, or null if it has no member.
+
+    The means are a table keyed by genre, and a user meets only the genres that they have.
+    """
+    segments, sizes = range(n_segments), dict(members.groupBy("segment").count().collect())
+    mean = array_of(f"sum(if(segment = {s}, taste, 0)) / {sizes.get(s, 'null')}" for s in segments)
+    means = materialize(lookup(tastes, members, "user_id").groupBy("genre").agg(mean.alias("mean")))
+    from_origin = means.agg(array_of(f"sum(pow(mean[{s}], 2))" for s in segments)).first()[0]
+    change = array_of(f"sum(taste * (taste - 2 * mean[{s}]))" for s in segments)
+    changes = lookup(tastes, means, "genre").groupBy("user_id").agg(change.alias("change"))
+    squares = [F.coalesce(F.col("change")[s], F.lit(0.0)) + from_origin[s] for s in segments]
+    joined = members.join(changes, "user_id", "left")
+    return joined.select(*members.columns, F.array(*squares).alias("squares"))

@@ -1,6 +1,7 @@
 """Item and user effects at the joint minimum of the penalised squared error."""
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.aggregates import row_count, shrunk_mean
 from halfstar.models.additive import DEFAULT_LAMBDA, ItemTotals
 from halfstar.operators.joins import lookup, stack
+from halfstar.operators.progress import Progress
 from halfstar.sources.scratch import LoopState
 
 
@@ -25,13 +27,15 @@ def fit_jointly(
     ratings: DataFrame,
     lam: float = DEFAULT_LAMBDA,
     tolerance: float = 9e-4,
-    max_iterations: int = 200,
+    max_iterations: int | None = None,
 ) -> JointFit:
     """Improve the effects until refitting would move none of them by more than ``tolerance``.
 
     The best user effects follow from the item effects, which leaves a linear system in the items
     alone. It is solved by conjugate gradients. An iteration costs as much as refitting both sides
     in turn, but that would creep wherever a user's effect can stand in for an item's.
+
+    A fit that stalls raises. It ends unconverged only if the caller sets ``max_iterations``.
     """
     totals = ItemTotals.of(ratings)
     user_state, item_state = LoopState(ratings.sparkSession), LoopState(ratings.sparkSession)
@@ -53,11 +57,13 @@ def fit_jointly(
     items = with_change(start, "b", totals.deviation()).withColumnRenamed("change", "gap")
     b, gap, direction, change = map(F.col, ("b", "gap", "direction", "change"))
     weight, previous_size = F.col("n") + float(lam), float("inf")
-    for iteration in range(max_iterations + 1):
+    progress = Progress("the joint fit")
+    for iteration in count():
         figures = items.agg(F.max(F.abs(gap)), F.sum(weight * gap * gap)).first()
         widest, size = (figure or 0.0 for figure in figures)
         if widest <= tolerance or iteration == max_iterations:
             break
+        progress.record(widest)
         items = items.withColumn("direction", gap + size / previous_size * direction)
         items = with_change(items, "direction", F.lit(0.0))
         step = -size / items.agg(F.sum(weight * direction * change)).first()[0]

@@ -2,21 +2,18 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
 from halfstar.functions.catalogue import genre_labels, release_year
 from halfstar.functions.stars import clamp
-from halfstar.models import additive, genres
+from halfstar.functions.vectors import array_sum
+from halfstar.models import additive
 from halfstar.models.additive import USER, AdditiveModel
-from halfstar.operators.grids import single_row
-from halfstar.operators.joins import lookup, union_all
+from halfstar.operators.joins import lookup
+from halfstar.operators.ridge import label_weights
 from halfstar.sources.bundles import Bundle
-from halfstar.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -24,7 +21,7 @@ class NewItemModel:
     """Predicts the effect of a film nobody has rated from its genres and its decade."""
 
     base: AdditiveModel
-    regression: PipelineModel
+    weights: DataFrame
 
     @classmethod
     def fit(cls, ratings: DataFrame, films: DataFrame) -> "NewItemModel":
@@ -38,30 +35,19 @@ class NewItemModel:
             .groupBy("item_id")
             .agg(
                 F.avg(F.col("rating") - base.prediction([USER])).alias("target"),
-                (row_count() / (row_count() + base.lam)).alias("weight"),
+                (row_count() / (row_count() + base.lam)).alias("n"),
             )
         )
-        # One average film without any facts keeps the fit defined when no rated film is listed.
-        average_film = single_row(ratings.sparkSession, target=0.0, weight=1.0)
-        examples = union_all([deviations.join(films, "item_id"), average_film])
-        examples = materialize(examples.select(_traits().alias("traits"), "target", "weight"))
-
-        names = genres.vocabulary(examples.select(F.explode("traits").alias("genre")))
-        ridge = LinearRegression(
-            labelCol="target",
-            weightCol="weight",
-            predictionCol="item_effect",
-            regParam=base.lam / examples.agg(F.sum("weight")).first()[0],
-            standardization=False,
-        )
-        encoder = CountVectorizerModel.from_vocabulary(names, "traits", "features")
-        return cls(base, Pipeline(stages=[encoder, ridge]).fit(examples))
+        examples = deviations.join(films, "item_id").withColumn("labels", _traits())
+        return cls(base, label_weights(examples, base.lam))
 
     def predict(self, rows: DataFrame, films: DataFrame) -> DataFrame:
         """The rows of listed but unrated films, with ``base_pred``, ``item_effect``, ``pred``."""
         unrated = films.join(self.base.items, "item_id", "left_anti")
-        unrated = unrated.withColumn("traits", _traits())
-        effects = self.regression.transform(unrated).select("item_id", "item_effect")
+        traits = unrated.select("item_id", F.explode(_traits()).alias("label"))
+        # Summed in a fixed order, equal traits give exactly equal effects.
+        effect = array_sum(F.sort_array(F.collect_list("weight"))).alias("item_effect")
+        effects = lookup(traits, self.weights, "label").groupBy("item_id").agg(effect)
         rows = lookup(lookup(rows, effects, "item_id", "inner"), self.base.users, "user_id")
         without_item = self.base.prediction([USER], fallback=True)
         return rows.withColumns(
@@ -69,16 +55,18 @@ class NewItemModel:
         )
 
     def save(self, path: str) -> None:
-        bundle = replace(self.base.to_bundle(), learned=self.regression)
-        bundle.save(self.base.items.sparkSession, path)
+        bundle = self.base.to_bundle()
+        tables = {**bundle.tables, "weights": self.weights}
+        replace(bundle, tables=tables).save(self.weights.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NewItemModel":
         bundle = Bundle.load(spark, path)
-        return cls(AdditiveModel.from_bundle(bundle), bundle.learned)
+        return cls(AdditiveModel.from_bundle(bundle), bundle.tables["weights"])
 
 
 def _traits() -> Column:
-    """A film's genres and its decade. The bar keeps a decade from being mistaken for a genre."""
+    """A film's genres, its decade and a trait that all films have. No genre has a bar in it."""
     decade = F.floor(release_year(F.col("title")) / 10) * 10
-    return F.array_append(genre_labels(F.col("genres")), F.concat_ws("", F.lit("decade|"), decade))
+    others = F.array(F.concat_ws("", F.lit("decade|"), decade), F.lit("any|"))
+    return F.concat(genre_labels(F.col("genres")), others)

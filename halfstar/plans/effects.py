@@ -29,9 +29,7 @@ def regularized_effects(
     """
     path = Outputs(spark, output_dir).path("model")
     additive.fit(Dataset(spark, data_dir).ratings, FINAL_CONTEXT, lam).save(path)
-    model = AdditiveModel.load(spark, path)
-    mean = single_row(spark, effect="mu", level=0, n=model.n_ratings)
-    return model.effect_table("long").unionByName(mean.withColumn("b", model.prediction(terms=())))
+    return AdditiveModel.load(spark, path).levels()
 
 
 def joint_effects(
@@ -39,8 +37,8 @@ def joint_effects(
 ) -> DataFrame:
     """Fit item and user effects together until they settle, as ``(kind, id, n, b)``.
 
-    A single ordered pass credits a film for having kind raters; iterating removes that. The
-    report ``convergence`` says whether the fit settled.
+    A single ordered pass credits a film for having kind raters; iterating removes that. It goes
+    on until the fit has settled, as the report ``convergence`` shows, and fails if it stalls.
     """
     fit = fit_jointly(Dataset(spark, data_dir).ratings, lam)
     status = single_row(spark, converged=fit.converged, iterations=fit.iterations, gap=fit.gap)

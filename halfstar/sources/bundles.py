@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,16 +12,13 @@ from halfstar.sources import files
 from halfstar.sources.files import NewFolder
 from halfstar.sources.tables import Versions
 
-_PIPELINE = "learned"
-
 
 @dataclass(frozen=True)
 class Bundle:
-    """What a model consists of: JSON values, tables and perhaps a fitted Spark ML model."""
+    """What a model consists of: JSON values and tables."""
 
     parameters: Mapping[str, object] = field(default_factory=dict)
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
-    learned: PipelineModel | None = None
 
     def save(self, spark: SparkSession, path: str) -> None:
         folder = NewFolder(spark, path, "model")
@@ -30,15 +26,12 @@ class Bundle:
             partial(rows.write.parquet, files.join(folder.path, name))
             for name, rows in self.tables.items()
         ]
-        if self.learned:
-            writes.append(partial(self.learned.save, files.join(folder.path, _PIPELINE)))
         concurrently(spark, *writes)
         Versions(spark, path).add(
             {
                 "folder": folder.name,
                 "parameters": self.parameters,
                 "schemas": {name: rows.schema.jsonValue() for name, rows in self.tables.items()},
-                "learned": self.learned is not None,
             }
         )
 
@@ -50,8 +43,7 @@ class Bundle:
             name: spark.read.schema(StructType.fromJson(schema)).parquet(files.join(folder, name))
             for name, schema in version["schemas"].items()
         }
-        learned = PipelineModel.load(files.join(folder, _PIPELINE)) if version["learned"] else None
-        return cls(version["parameters"], tables, learned)
+        return cls(version["parameters"], tables)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:

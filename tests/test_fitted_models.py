@@ -2,13 +2,19 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from halfstar.models import genres
 from halfstar.models.interactions import FeatureModel
 from halfstar.models.joint import fit_jointly
 from halfstar.models.new_items import NewItemModel
+from halfstar.operators.progress import Progress
+from halfstar.operators.ridge import label_weights
 from halfstar.plans import diagnostics_sql
+from halfstar.plans.genres import taste_segments
 from halfstar.sources.dataset import Dataset
+from tests.conftest import Run
 from tests.support import (
     LAMBDA,
     assert_same_rows,
@@ -16,6 +22,7 @@ from tests.support import (
     basic_predictions,
     ratings_frame,
     rmse,
+    rows_of,
     run_sql,
     runs,
     shrunk,
@@ -144,3 +151,31 @@ def test_feature_model_predicts_every_warm_row_without_seeing_its_rating(spark,
     np.testing.assert_allclose(rows.base_pred, expected.sort_values("row_key").raw.clip(0, 5))
     assert rows.pred.between(0, 5).all()
     assert (rows.groupby(["user_id", "item_id", "ts"]).pred.nunique() == 1).all()
+
+
+def test_ridge_is_exact_for_labels_beyond_its_solved_block(spark):
+    rng = np.random.default_rng(0)
+    flags = rng.random((80, 30)) < np.where(np.arange(30) < 5, 0.5, 0.02)
+    counts, targets = rng.integers(1, 9, 80), rng.normal(size=80)
+    labels = [[f"{n:02}" for n in np.flatnonzero(row)] for row in flags]
+    examples = spark.createDataFrame(pa.table({"labels": labels, "n": counts, "target": targets}))
+    weighted = flags.T * counts
+    expected = np.linalg.solve(weighted @ flags + LAMBDA * np.eye(30), weighted @ targets)
+    found = dict(rows_of(label_weights(examples, LAMBDA, block_labels=20), "label", "weight"))
+    assert len(found) == flags.any(axis=0).sum() > 20
+    assert found == pytest.approx({name: expected[int(name)] for name in found}, abs=1e-9)
+
+
+def test_segments_settle_even_if_hashing_merges_the_genres(spark, folders, monkeypatch):
+    monkeypatch.setattr(genres, "HASHED_AXES", 2)
+    result = taste_segments(spark, folders["awkward"]).toArrow()
+    test_taste_segments_are_compact_and_stable(Run(folders["awkward"], None, result))
+
+
+def test_an_iteration_that_stalls_raises():
+    progress = Progress("the fit")
+    for step in range(1, 1000):
+        progress.record(1 / step)
+    with pytest.raises(ArithmeticError, match="the fit has stalled"):
+        for _ in range(100):
+            progress.record(1.0)
