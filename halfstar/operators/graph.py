@@ -5,44 +5,67 @@ with very many links never sits in one task, and each step's result is stored, s
 executor costs at most that step.
 """
 
-from itertools import count, cycle
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
+from halfstar.operators import kernels
 from halfstar.operators.joins import lookup, stack
 from halfstar.sources.scratch import LoopState, materialize
 
+LINKS_PER_TASK = 1_000_000
+
 _SIDES = ("user_id", "item_id")
+_REWRITE_AT = 0.75
 
 
 def core_ratings(ratings: DataFrame, min_links: int = 5) -> DataFrame:
     """The ratings of the largest set in which every user and item has ``min_links`` partners.
 
-    Weak users and weak items are removed in turn. The links are written once; a step only
-    subtracts those of the nodes just removed from the degrees on the other side.
+    Weak users and weak items are removed in turn. A wave only subtracts the links of the nodes
+    just removed from the degrees on the other side. The links are stored in the order of either
+    side, so a narrow wave skips most files, and are rewritten whenever a quarter of them are gone.
     """
-    links = materialize(ratings.select(*_SIDES).distinct())
-    states = {side: LoopState(ratings.sparkSession) for side in _SIDES}
+    spark, weak = ratings.sparkSession, F.col("degree") < min_links
+    link_states, states = ({side: LoopState(spark) for side in _SIDES} for _ in range(2))
+    wave_state = LoopState(spark)
+
+    def laid_out(rows: DataFrame) -> dict[str, DataFrame]:
+        by_user = link_states["user_id"].store(rows.orderBy("user_id", "item_id"))
+        by_item = link_states["item_id"].store(by_user.orderBy("item_id", "user_id"))
+        return {"user_id": by_user, "item_id": by_item}
+
+    links = laid_out(ratings.select(*_SIDES).distinct())
+    n_stored = links["user_id"].count()
     degrees = {
-        side: state.store(links.groupBy(side).agg(row_count().alias("degree")))
+        side: state.store(links[side].groupBy(side).agg(row_count().alias("degree")))
         for side, state in states.items()
     }
-    weak = F.col("degree") < min_links
-
-    for side, other in cycle([_SIDES, _SIDES[::-1]]):
-        cut_links = lookup(links, degrees[side].filter(weak), side, "left_semi")
+    for number, (side, other) in enumerate(cycle([_SIDES, _SIDES[::-1]])):
+        weak_id = F.when(weak, F.col(side))
+        figures = F.sum("degree"), F.min(weak_id), F.max(weak_id)
+        n_left, low, high = degrees[side].agg(*figures).first()
+        if low is None and number:
+            break
+        if n_left and n_left <= _REWRITE_AT * n_stored:
+            links, n_stored = laid_out(_between(links[side], degrees)), n_left
+        wave = wave_state.store(degrees[side].filter(weak).select(side))
+        in_reach = links[side].filter(F.col(side).between(low, high))
+        cut_links = lookup(in_reach, wave, side, "left_semi")
         losses = cut_links.groupBy(other).agg(row_count().alias("lost"))
         remaining = (F.col("degree") - F.coalesce("lost", F.lit(0))).alias("degree")
         updated = degrees[other].join(losses, other, "left").select(other, remaining)
         degrees = {side: degrees[side].filter(~weak), other: states[other].store(updated)}
-        if degrees[other].filter(weak).isEmpty():
-            break
+    return _between(ratings, degrees)
 
+
+def _between(rows: DataFrame, nodes: dict[str, DataFrame]) -> DataFrame:
+    """The rows whose user and item are both among the nodes of their side."""
     for side in _SIDES:
-        ratings = lookup(ratings, degrees[side], side, "left_semi")
-    return ratings
+        rows = lookup(rows, nodes[side], side, "left_semi")
+    return rows
 
 
 def components(ratings: DataFrame) -> DataFrame:
@@ -70,19 +93,18 @@ def merge_linked(links: DataFrame) -> DataFrame:
     """``(node, label)``, with one label for all nodes that a chain of ``(node, other)`` joins.
 
     This is randomised contraction. A constant share of the nodes goes with every step, so even a
-    long chain needs only a logarithmic number of them.
+    long chain needs only a logarithmic number of them. Once the links that remain are few enough
+    for one task, it takes all further steps in memory.
     """
     state = LoopState(links.sparkSession)
-    links = state.store(_simple(links))
-    renamings = []
-    for step in count():
-        renaming = materialize(_contraction(links, step))
+    links, renamings = state.store(links.filter("node != other").select("node", "other")), []
+    while links.count() > LINKS_PER_TASK:
+        renaming = materialize(_contraction(links, len(renamings)))
         renamings.append(renaming)
         links = state.store(_simple(_relabel(_relabel(links, "node", renaming), "other", renaming)))
-        if links.isEmpty():
-            break
 
-    labels = renamings.pop()
+    labels = links.coalesce(1).mapInArrow(kernels.linked_labels, "node long, label long")
+    labels = materialize(labels)
     for renaming in reversed(renamings):
         labels = materialize(_relabel(renaming, "label", labels))
     return labels

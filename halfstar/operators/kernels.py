@@ -16,6 +16,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Small enough for a matrix of doubles to stay in the processor's cache.
 _MATRIX_CELLS = 1 << 17
+_PAIR_SLOTS = 1 << 21
+_LEAF_MEMBERS = 32
 
 
 def first_per_key(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
@@ -23,6 +25,18 @@ def first_per_key(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
     return batch.take(positions)
 
 
+def linked_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a task's ``(node, other)`` links, the smallest node that they join it to."""
+    links = np.hstack([np.zeros((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(links, return_inverse=True)
+    labels = np.arange(len(nodes))
+    while np.any(np.not_equal(*(roots := labels[ends].reshape(links.shape)))):
+        np.minimum.at(labels, roots.max(axis=0), roots.min(axis=0))
+        while not np.array_equal(further := labels[labels], labels):
+            labels = further
+    yield pa.record_batch({"node": nodes, "label": nodes[labels]})
+
+
 def solve_ridge(batch: pa.RecordBatch, penalty: float) -> pa.RecordBatch:
     """Solve each row's normal equations: its key, upper ``gram`` triangle and ``moments``."""
     moments = _matrix(batch["moments"])
@@ -51,48 +65,93 @@ def quadratic_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"position": np.arange(gram.size), "total": gram.ravel()})
 
 
-def overlap_sums(own: pa.Table, lists: pa.Table, min_common: int) -> pa.Table:
-    """Some rows of the sparse product of the user-item matrix with itself.
+def overlap_sums(tile: pa.Table, min_common: int) -> pa.Table:
+    """One tile of the sparse product of the user-item matrix with itself.
 
-    ``own`` holds the entries of this task's items, and ``lists`` the other entries of the same
-    users. Neighbors with under ``min_common`` users are left out, unless the item is ``shared``
-    with other tasks and its counts here are only partial.
+    ``tile`` holds users' entries in its ``low`` and its ``high`` block. Pairs with under
+    ``min_common`` users are left out, unless this is only a ``share`` of the tile's users.
     """
-    key = ["user_id", "chunk"]
-    sizes = pc.list_value_length(lists["items"]).to_numpy()
-    extents = pa.table({"end": sizes.cumsum(), "size": sizes} | {name: lists[name] for name in key})
-    own = own.join(extents, key, use_threads=False).sort_by("item_id")
-    # No entry may have hashed to a chunk, which then has no list.
-    ends, sizes = (own[name].fill_null(0).to_numpy() for name in ("end", "size"))
-    items, values, shared = (own[name].to_numpy() for name in ("item_id", "value", "shared"))
-    encoded = pc.list_flatten(lists["items"]).combine_chunks().dictionary_encode()
-    neighbor_ids, neighbors = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    neighbor_values = pc.list_flatten(lists["values"]).to_numpy()
-
-    slot = np.empty(len(neighbor_ids), np.int64)
+    needed = 1 if tile["share"][0].is_valid else min_common
+    users, item_ids, items, values = _block_entries(tile, "low")
+    other_users, other_ids, others, other_values = _block_entries(tile, "high")
+    # Entries are sorted by user and item. Within one block, each meets only those after it.
+    on_diagonal = tile["low"][0] == tile["high"][0]
+    firsts = np.arange(len(users)) + 1 if on_diagonal else np.searchsorted(other_users, users)
+    ends = np.searchsorted(other_users, users, "right")
+
+    products = np.bincount(items, ends - firsts)
+    items_at_once = max(_PAIR_SLOTS // len(other_ids), 1)
+    turn = (products.cumsum() - products) // _MATRIX_CELLS
+    turn += np.arange(len(item_ids)) // items_at_once
+    by_item, slot = np.argsort(items), np.empty(items_at_once * len(other_ids), np.int64)
     found = []
-    for rows in np.split(np.arange(len(own)), np.flatnonzero(items[1:] != items[:-1]) + 1):
-        item, lengths = items[rows[0]], sizes[rows]
+    for rows in np.split(by_item, np.flatnonzero(np.diff(turn[items[by_item]])) + 1):
+        lengths = ends[rows] - firsts[rows]
         counter = np.arange(lengths.sum())
-        positions = counter + np.repeat(ends[rows] - lengths.cumsum(), lengths)
-        met, x, y = neighbors[positions], values[rows].repeat(lengths), neighbor_values[positions]
-        # One occurrence of each neighbor stands for all of them, which groups without a sort.
-        slot[met] = counter
-        group = slot[met]
+        left = rows.repeat(lengths)
+        right = counter + (ends[rows] - lengths.cumsum()).repeat(lengths)
+        # One occurrence of each pair stands for all of them, which groups without a sort.
+        pairs = items[left] % items_at_once * len(other_ids) + others[right]
+        slot[pairs] = counter
+        group, x, y = slot[pairs], values[left], other_values[right]
         common = np.bincount(group)
-        kept = np.flatnonzero(common >= (1 if shared[rows[0]] else min_common))
-        kept = kept[neighbor_ids[met[kept]] != item]
-        sums = [np.bincount(group, terms)[kept] for terms in (x * y, x * x, y * y)]
-        found.append([np.full(len(kept), item), neighbor_ids[met[kept]], common[kept], *sums])
+        kept = np.flatnonzero(common >= needed)
+        sums = [np.bincount(group, terms)[kept].astype(float) for terms in (x * y, x * x, y * y)]
+        ids = item_ids[items[left[kept]]], other_ids[others[right[kept]]]
+        found.append([*ids, common[kept], *sums])
     names = ["item_id", "neighbor_id", "n_common", "xy", "xx", "yy"]
     return pa.table([np.concatenate(column) for column in zip(*found)], names=names)
 
 
+def _block_entries(tile: pa.Table, side: str) -> tuple[np.ndarray, ...]:
+    """A block's entries by user and item: users, distinct item ids, indices into those, values."""
+    lists = tile.filter(pc.equal(tile["block"], tile[side]))
+    users = lists["user_id"].to_numpy().repeat(pc.list_value_length(lists["items"]).to_numpy())
+    item_ids, items = np.unique(pc.list_flatten(lists["items"]).to_numpy(), return_inverse=True)
+    order = np.lexsort([items, users])
+    return users[order], item_ids, items[order], pc.list_flatten(lists["values"]).to_numpy()[order]
+
+
+class BoundTree:
+    """Groups of vectors, halved again and again, with a bound on any inner product with each.
+
+    A member's unit directions lie in the box from ``low`` to ``high``, so the distance from a
+    query's direction to the box bounds the cosine, and ``norms`` bounds the length.
+    """
+
+    def __init__(self, low: np.ndarray, high: np.ndarray, norms: np.ndarray, members=None):
+        self.members = np.arange(len(norms)) if members is None else members
+        own_low, own_high, own_norms = (values[self.members] for values in (low, high, norms))
+        self.box = own_low.min(axis=0)[None], own_high.max(axis=0)[None], own_norms.max()[None]
+        self.halves = []
+        if len(self.members) > _LEAF_MEMBERS:
+            places = np.column_stack([(own_low + own_high) / 2 * own_norms.max(), 3 * own_norms])
+            order = np.argsort(places[:, np.ptp(places, axis=0).argmax()], kind="stable")
+            halves = np.array_split(self.members[order], 2)
+            self.halves = [BoundTree(low, high, norms, half) for half in halves]
+            self._boxes = [np.concatenate(pair) for pair in zip(*(h.box for h in self.halves))]
+
+    def leaves(self, vectors: np.ndarray, floors: np.ndarray, asking: np.ndarray, best_first: bool):
+        """Yield each leaf's members with those of ``asking`` whose floor the leaf could beat.
+
+        The caller may raise ``floors`` as it goes. With ``best_first``, each query then enters its
+        more promising half first, so that it can often skip the other.
+        """
+        if len(asking) and not self.halves:
+            yield self.members, asking
+        elif len(asking):
+            bounds = _score_bounds(vectors[asking], *self._boxes).T
+            early = (bounds[0] >= bounds[1]) | (not best_first)
+            for side, due in (0, early), (1, True), (0, ~early):
+                chosen = asking[due & (bounds[side] > floors[asking])]
+                yield from self.halves[side].leaves(vectors, floors, chosen, best_first)
+
+
 def nearest_center(queries: pa.RecordBatch, cells: np.ndarray, centers: np.ndarray):
     """Yield the queries, each with the ``cell`` whose center scores highest for it."""
-    for part in _slices(queries, len(cells)):
-        best = (_matrix(part["vector"]) @ centers.T).argmax(axis=1)
-        yield part.append_column("cell", pa.array(cells[best]))
+    floors, no_exclusions = np.full(len(queries), -np.inf), np.zeros((2, 0), np.int64)
+    best, _ = _top_products(_matrix(queries["vector"]), floors, centers, *no_exclusions, 1)
+    yield queries.append_column("cell", pa.array(cells[best[:, 0]]))
 
 
 def promising_cells(
@@ -100,41 +159,83 @@ def promising_cells(
 ):
     """Yield each query once for every ``cell`` that could hold a score above its ``floor``.
 
-    A cell's unit directions lie in the box from ``low`` to ``high``, so the distance from a
-    query's direction to the box bounds the cosine, and ``norms`` bounds the length.
+    Groups of cells are tested before their cells, so most cells are never tested at all.
     """
-    for part in _slices(queries, low.size):
-        vectors, floors = _matrix(part["vector"]), part["floor"].to_numpy()[:, None]
-        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-        long_enough = (lengths * norms > floors).any(axis=0)
-        directions = (vectors / np.where(lengths > 0, lengths, 1))[:, None, :]
-        gaps = directions - directions.clip(low[long_enough], high[long_enough])
-        cosines = np.maximum(1 - np.einsum("qcd,qcd->qc", gaps, gaps) / 2, 0)
-        query, cell = np.nonzero(lengths * norms[long_enough] * cosines > floors)
-        yield part.take(query).append_column("cell", pa.array(cells[long_enough][cell]))
+    vectors, floors = _matrix(queries["vector"]), queries["floor"].to_numpy()
+    tree = BoundTree(low, high, norms)
+    for near, asking in tree.leaves(vectors, floors, np.arange(len(queries)), best_first=False):
+        bounds = _score_bounds(vectors[asking], low[near], high[near], norms[near])
+        query, cell = np.nonzero(bounds > floors[asking, None])
+        yield queries.take(asking[query]).append_column("cell", pa.array(cells[near[cell]]))
 
 
 def best_products(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best items above its ``floor``, leaving out its ``excluded`` ones."""
     schema = pa.schema({"query_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
-    if not len(items):
+    if not len(items) or not len(queries):
         return schema.empty_table()
     items = items.sort_by("item_id")
-    item_ids, item_vectors = items["item_id"].to_numpy(), _matrix(items["vector"])
-    k = min(k, len(items))
-    found = []
-    for part in _slices(queries, len(items)):
-        scores = _matrix(part["vector"]) @ item_vectors.T
-        excluded = part["excluded"].combine_chunks()
-        columns = np.searchsorted(item_ids, excluded.flatten().to_numpy())
-        scores[pc.list_parent_indices(excluded).to_numpy(), columns] = -np.inf
-        floors = part["floor"].to_numpy()
-        improved = np.flatnonzero(scores.max(axis=1) > floors)
-        query, item = improved.repeat(k), scores[improved].argpartition(-k)[:, -k:].ravel()
-        columns = part["query_id"].to_numpy()[query], item_ids[item], scores[query, item]
-        above = columns[-1] > floors[query]
-        found.append(pa.record_batch([column[above] for column in columns], schema=schema))
-    return pa.Table.from_batches(found, schema)
+    item_ids, excluded = items["item_id"].to_numpy(), queries["excluded"].combine_chunks()
+    best, scores = _top_products(
+        _matrix(queries["vector"]),
+        queries["floor"].to_numpy(),
+        _matrix(items["vector"]),
+        pc.list_parent_indices(excluded).to_numpy(),
+        np.searchsorted(item_ids, excluded.flatten().to_numpy()),
+        k,
+    )
+    found = np.nonzero(best >= 0)
+    columns = queries["query_id"].to_numpy()[found[0]], item_ids[best[found]], scores[found]
+    return pa.table(list(columns), schema=schema)
+
+
+def _top_products(
+    vectors: np.ndarray,
+    floors: np.ndarray,
+    items: np.ndarray,
+    barred_queries: np.ndarray,
+    barred_items: np.ndarray,
+    k: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's best ``k`` items and their scores; -1 where too few beat its floor."""
+    directions, norms = _directions(items)
+    tree, floors = BoundTree(directions, directions, norms), floors.copy()
+    best, scores = np.full((len(vectors), k), -1), floors[:, None].repeat(k, axis=1)
+    by_item = np.argsort(barred_items)
+    barred = np.split(barred_queries[by_item], np.bincount(barred_items, None, len(items)).cumsum())
+    for near, asking in tree.leaves(vectors, floors, np.arange(len(vectors)), best_first=True):
+        products = inner_products(vectors[asking], items[near])
+        queries = np.concatenate([barred[item] for item in near])
+        columns = np.arange(len(near)).repeat([len(barred[item]) for item in near])
+        rows = np.searchsorted(asking[:-1], queries)
+        present = asking[rows] == queries
+        products[rows[present], columns[present]] = -np.inf
+
+        products[products <= floors[asking, None]] = -np.inf
+        pooled = np.hstack([scores[asking], products])
+        owners = np.hstack([best[asking], np.where(products > -np.inf, near, -1)])
+        top = pooled.argpartition(-k)[:, -k:]
+        scores[asking], best[asking] = (np.take_along_axis(m, top, 1) for m in (pooled, owners))
+        floors[asking] = scores[asking, 0]
+    return best, scores
+
+
+def inner_products(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
+    return queries @ items.T
+
+
+def _score_bounds(
+    vectors: np.ndarray, low: np.ndarray, high: np.ndarray, norms: np.ndarray
+) -> np.ndarray:
+    directions, lengths = _directions(vectors)
+    gaps = directions[:, None] - directions[:, None].clip(low, high)
+    cosines = np.maximum(1 - np.einsum("qcd,qcd->qc", gaps, gaps) / 2, 0)
+    return lengths[:, None] * norms * cosines
+
+
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.linalg.norm(vectors, axis=1)
+    return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths
 
 
 def resample_block(
@@ -169,9 +270,3 @@ def resample_block(
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-
-
-def _slices(rows: pa.Table | pa.RecordBatch, width: int):
-    """Pieces of ``rows`` for which a matrix of ``width`` columns stays small."""
-    step = max(_MATRIX_CELLS // width, 1)
-    return (rows.slice(start, step) for start in range(0, len(rows), step))

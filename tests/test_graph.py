@@ -3,6 +3,9 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+import pytest
+
 from halfstar.operators import graph
 from tests.support import ratings_frame, rows_of, runs, tuples_of, usable
 
@@ -60,11 +63,28 @@ def test_core_may_be_empty(spark):
     assert graph.core_ratings(ratings_frame(spark, star)).isEmpty()
 
 
-def test_long_chains_take_few_steps(spark, monkeypatch):
+@pytest.mark.parametrize("links_per_task", [0, 500])
+def test_long_chains_take_few_steps(spark, monkeypatch, links_per_task):
     steps, contract = [], graph._contraction
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", links_per_task)
     monkeypatch.setattr(graph, "_contraction", lambda *args: steps.append(1) or contract(*args))
     names = random.Random(2).sample(range(10**6), 2001)
     links = [(names[n], names[n + side]) for n in range(2000) for side in (0, 1) if n != 700]
     rows = as_ratings(links)
     assert rows_of(graph.components(ratings_frame(spark, rows))) == flood(rows)
-    assert len(steps) <= 12
+    assert 0 < len(steps) <= 12
+
+
+def test_late_waves_read_only_surviving_links(spark, monkeypatch):
+    ring, loners = [(0, 0), (0, 1), (1, 0), (1, 1)], [(user, 0) for user in range(100, 600)]
+    rows = as_ratings(ring + loners + [(n, item) for n in range(2, 6) for item in (n - 1, n)])
+    sizes, lookup = [], graph.lookup
+
+    def measuring(links, nodes, *others):
+        if len(nodes.columns) == 1:
+            sizes.append(sum(pq.read_metadata(file).num_rows for file in links.inputFiles()))
+        return lookup(links, nodes, *others)
+
+    monkeypatch.setattr(graph, "lookup", measuring)
+    assert rows_of(graph.core_ratings(ratings_frame(spark, rows), min_links=2)) == peel(rows, 2)
+    assert sizes[0] == len(rows) and max(sizes[1:]) <= 12 and len(sizes) > 8

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import vector_search
+from halfstar.operators import kernels, similarity, vector_search
 from halfstar.operators.ranking import with_rank
 from halfstar.operators.similarity import TaskSizes, cosine_pairs
 from halfstar.operators.vector_search import SearchSizes, top_products
@@ -80,3 +80,50 @@ def test_copies_of_one_vector_are_not_all_compared_with_each_other(spark, monkey
     found = top_products(items.toDF("query_id", "vector"), items, itself, 3, SearchSizes(8, 30, 50))
     assert found.count() == 600 * 3
     assert searched == [600, 0]
+
+
+@pytest.fixture(scope="module")
+def heavy_users():
+    """50 users with a third of 300 items each, and 950 with a handful."""
+    rng = np.random.default_rng(1)
+    rated = rng.random((1000, 300)) < np.where(np.arange(1000) < 50, 0.35, 0.02)[:, None]
+    values, (users, items) = rng.normal(size=rated.shape) * rated, np.nonzero(rated)
+    return rated, values, pd.DataFrame({"user_id": users, "item_id": items, "value": values[rated]})
+
+
+def test_many_heavy_users_all_count(spark, heavy_users):
+    rated, values, entries = heavy_users
+    stored = materialize(spark.createDataFrame(entries))
+    found = cosine_pairs(stored, 12, TaskSizes(50, 900, 20_000)).toPandas()
+    common, squares = rated.T.astype(int) @ rated, (values**2).T @ rated
+    np.fill_diagonal(common, 0)
+    places = found.item_id, found.neighbor_id
+    assert sorted(zip(*places)) == sorted(zip(*np.nonzero(common >= 12))) != []
+    assert (found.n_common == common[places]).all()
+    expected = (values.T @ values)[places] / np.sqrt(squares * squares.T)[places]
+    np.testing.assert_allclose(found.similarity, expected, atol=1e-12)
+
+
+def test_copies_of_an_entry_grow_with_the_root_of_the_tiles(spark, heavy_users):
+    rated, _, entries = heavy_users
+    tiles = similarity._tiles(spark.createDataFrame(entries), TaskSizes(task_products=1000))
+    n_tiles, shipped = tiles.agg(F.count_distinct("low", "high"), F.sum(F.size("items"))).first()
+    assert n_tiles >= 300
+    assert shipped <= min(len(entries) * np.sqrt(2 * n_tiles), (rated.sum(axis=1) ** 2).sum() / 3)
+
+
+def test_ten_times_the_items_take_few_more_products_per_query(monkeypatch):
+    rng, multiply, scored = np.random.default_rng(0), kernels.inner_products, {}
+
+    def counting(queries, items):
+        scored[n_items] = scored.get(n_items, 0) + len(queries) * len(items)
+        return multiply(queries, items)
+
+    monkeypatch.setattr(kernels, "inner_products", counting)
+    for n_items in (4_000, 40_000):
+        items = rng.normal(size=(n_items, 4))
+        items /= np.linalg.norm(items, axis=1, keepdims=True)
+        queries, floors, nothing = items[:300], np.full(300, -np.inf), np.zeros(0, int)
+        _, scores = kernels._top_products(queries, floors, items, nothing, nothing, 10)
+        np.testing.assert_allclose(np.sort(scores), np.sort(queries @ items.T)[:, -10:], atol=1e-12)
+    assert scored[40_000] <= 1.5 * scored[4_000]
