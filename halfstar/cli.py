@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from halfstar import plans
 from halfstar.session import create_session
+from halfstar.sources.scratch import CHECKPOINT_SETTING
 
 _INPUT_PARAMETERS = ("data_dir", "input_dir")
 
@@ -33,7 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
 
-    spark = create_session()
+    scratch = options.pop("scratch")
+    spark = create_session(settings={CHECKPOINT_SETTING: scratch} if scratch else None)
     result = job(spark, folder, **options)
     if result_dir:
         result.write.parquet(result_dir)
@@ -52,11 +54,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input", help="the folder that holds the job's input")
         command.add_argument("--result", help="a new folder for the result, as plain Parquet")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument("--scratch", help=f"a shared folder; default: {CHECKPOINT_SETTING}")
         for option, parameter in inspect.signature(job).parameters.items():
             default = parameter.default
+            flag, hint = "--" + option.replace("_", "-"), f"default: {default}"
             if option == "output_dir":
-                command.add_argument("--output", dest=option, help="where to keep what it writes")
+                command.add_argument("--output", dest=option, required=True, help="where it writes")
+            elif isinstance(default, tuple):
+                kind, n = type(default[0]), len(default)
+                command.add_argument(flag, type=kind, nargs=n, default=default, help=hint)
             elif isinstance(default, int | float | str):
-                flag, hint = "--" + option.replace("_", "-"), f"default: {default}"
                 command.add_argument(flag, type=type(default), default=default, help=hint)
+            elif default is None:
+                command.add_argument(flag)
     return parser

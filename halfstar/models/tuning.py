@@ -15,27 +15,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import array_of, rmse, row_count, shrunk_sql, sql_double
-from halfstar.functions.stars import clamp
+from halfstar.functions.stars import MAX_STARS, MIN_STARS, clamp
 from halfstar.functions.time import DAY
 from halfstar.models import additive
 from halfstar.models.additive import DEFAULT_LAMBDA, ITEM_AGE, TENURE, ItemTotals, effect_from_cells
 from halfstar.models.ladder import FINAL
-from halfstar.operators.elapsed import first_times, item_age, user_tenure
+from halfstar.operators.elapsed import first_times, item_age, user_tenure, with_elapsed_buckets
 from halfstar.operators.grids import complete, for_each
 from halfstar.operators.joins import lookup, stack
 from halfstar.sources.scratch import materialize
 
-# The shrinkage values tried: 0 to 10 by 0.25, then 4 to 6 by 0.05.
-GRIDS = {
-    "wide": [position / 4 for position in range(41)],
-    "narrow": [4 + position / 20 for position in range(41)],
-}
+# The shrinkage values tried, as first, last and count: 0 to 10 by 0.25, then 4 to 6 by 0.05.
+Span = tuple[float, float, int]
+WIDE, NARROW = (0.0, 10.0, 41), (4.0, 6.0, 41)
 WHOLE_LAMBDAS = tuple(range(11))
 BIN_WIDTH_DAYS = (1, 7, 30, 365)
 
 _INTERPOLATION_DEGREE = 16
 
 
+def grids_of(**spans: Span) -> dict[str, list[float]]:
+    """For each name, evenly spaced shrinkage values from the first to the last."""
+    if any(min(first, last) < 0 or n < 1 for first, last, n in spans.values()):
+        raise ValueError("a grid needs at least one value, and none below 0")
+    return {
+        name: [first + (last - first) * step / max(n - 1, 1) for step in range(int(n))]
+        for name, (first, last, n) in spans.items()
+    }
+
+
+GRIDS = grids_of(wide=WIDE, narrow=NARROW)
+
+
 @dataclass(frozen=True)
 class ShrinkagePath:
     """Item and user effects for many shrinkage values at once.
@@ -102,12 +113,59 @@ def tuning_curves(
         .groupBy("lam")
         .agg(n_scored.alias("n_scored"), F.sqrt(F.abs(squared_error) / n_scored).alias("rmse"))
     )
+    return _along_grids(errors, grids, counts=["n_scored"])
+
+
+def final_curves(
+    fitting: DataFrame, evaluation: DataFrame, grids: Mapping[str, Sequence[float]] = GRIDS
+) -> DataFrame:
+    """:func:`tuning_curves` for the sum that is served, all four effects clamped, with ``n_rows``.
+
+    A clamped error cannot be summed by cell, so each bucket's effects for the whole grid are joined
+    to the warm rows of ``evaluation`` as an array.
+    """
+    path = ShrinkagePath.fit(fitting, [lam for grid in grids.values() for lam in grid])
+    path, lams = replace(path, users=materialize(path.users)), path.item_lams
+    lam = array_of(map(sql_double, lams))[F.col("slot")]
+    totals = array_of(f"sum({path.residual(lam, lam)})" for lam in lams)
+    cells = materialize(
+        path.attach_warm(fitting)
+        .groupBy(item_age().alias(ITEM_AGE.key), user_tenure().alias(TENURE.key))
+        .agg(row_count().alias("n"), F.posexplode(totals).alias("slot", "total"))
+    )
+    judged = path.attach_warm(with_elapsed_buckets(evaluation))
+    for effect in (ITEM_AGE, TENURE):
+        in_order = F.sort_array(F.collect_list(F.struct("slot", effect.name)))[effect.name]
+        buckets = effect_from_cells(cells, effect, lam, variant=["slot"]).groupBy(effect.key)
+        judged = lookup(judged, buckets.agg(in_order.alias(effect.name)), effect.key)
+
+    def squared_error(slot: int) -> str:
+        raw = f"rating - ({path.residual(lams[slot], lams[slot])}) + b_f[{slot}] + b_d[{slot}]"
+        return f"sum(pow(least(greatest({raw}, {MIN_STARS}D), {MAX_STARS}D) - rating, 2))"
+
+    squared_errors = F.posexplode(array_of(map(squared_error, range(len(lams)))))
+    errors = (
+        judged.groupBy(F.expr("b_f IS NOT NULL AND b_d IS NOT NULL AS scored"))
+        .agg(row_count().alias("n"), squared_errors.alias("slot", "total"))
+        .groupBy(lam.alias("lam"))
+        .agg(
+            F.expr("sum(n) AS n_rows"),
+            F.expr("sum(n) FILTER (WHERE scored) AS n_scored"),
+            F.expr("sqrt(sum(total / n) FILTER (WHERE scored)) AS rmse"),
+        )
+    )
+    return _along_grids(errors, grids, counts=["n_rows", "n_scored"])
+
+
+def _along_grids(
+    errors: DataFrame, grids: Mapping[str, Sequence[float]], counts: Sequence[str]
+) -> DataFrame:
     points = [
         {"grid": name, "grid_pos": position, "lam": float(lam)}
         for name, grid in grids.items()
         for position, lam in enumerate(grid)
     ]
-    return mark_best(complete(errors, points, counts=["n_scored"]), ["grid_pos"], within=["grid"])
+    return mark_best(complete(errors, points, counts), ["grid_pos"], within=["grid"])
 
 
 def mark_best(

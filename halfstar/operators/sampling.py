@@ -73,29 +73,49 @@ def stratified_draw(
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    digest = F.md5(F.concat_ws(":", F.lit(f"{seed}:{stage}"), *key))
-    ticket, *later_digits = [
-        F.conv(F.substring(digest, start + 1, _TICKET_DIGITS), 16, 10).cast("long")
-        for start in range(0, _DIGEST_DIGITS, _TICKET_DIGITS)
-    ]
-    # Storing the rows fixes the serial numbers that tell exact copies apart.
-    numbering = {"_ticket": ticket, "_serial": F.monotonically_increasing_id()}
-    ticketed, strata = concurrently(
-        rows.sparkSession,
-        lambda: materialize(rows.withColumns(numbering)),
-        lambda: quartile_strata(rows),
-    )
+    if _ticket_name(stage) in rows.columns:
+        ticketed, strata = rows, quartile_strata(rows)
+    else:
+        ticketed, strata = concurrently(
+            rows.sparkSession,
+            lambda: with_tickets(rows, [stage], key, seed),
+            lambda: quartile_strata(rows),
+        )
     ticketed = ticketed.withColumn("stratum", strata.number())
+    _, *later_digits = _digest_parts(stage, key, seed)
 
     sizes = {number: size for number, size in enumerate(strata.sizes) if size}
     # Quotas are exact fractions: in floating point, ceil(100 * 0.07) is 8.
     quotas = {number: math.ceil(Fraction(str(share)) * size) for number, size in sizes.items()}
     likely = {number: _likely_last_ticket(share, size) for number, size in sizes.items()}
-    order = [F.col("_ticket"), *later_digits, F.col("rating"), F.col("_serial")]
+    order = [F.col(_ticket_name(stage)), *later_digits, F.col("rating"), F.col("_serial")]
     sampled = _within_quota(ticketed, order, quotas, likely)
     return ticketed.select(*rows.columns, "stratum", sampled.alias("sampled"))
 
 
+def with_tickets(
+    rows: DataFrame, stages: Sequence[str], key: Sequence[str], seed: int
+) -> DataFrame:
+    """Store the rows once with their tickets for several draws, which then store nothing more.
+
+    Storing them also fixes the serial numbers that tell exact copies apart.
+    """
+    tickets = {_ticket_name(stage): _digest_parts(stage, key, seed)[0] for stage in stages}
+    return materialize(rows.withColumns({**tickets, "_serial": F.monotonically_increasing_id()}))
+
+
+def _ticket_name(stage: str) -> str:
+    return f"_ticket_{stage}"
+
+
+def _digest_parts(stage: str, key: Sequence[str], seed: int) -> list[Column]:
+    digest = F.md5(F.concat_ws(":", F.lit(f"{seed}:{stage}"), *key))
+    return [
+        F.conv(F.substring(digest, start + 1, _TICKET_DIGITS), 16, 10).cast("long")
+        for start in range(0, _DIGEST_DIGITS, _TICKET_DIGITS)
+    ]
+
+
 def _likely_last_ticket(share: float, size: int) -> tuple[int, int]:
     """Tickets are uniform, so the last one drawn lies within a few deviations of the share."""
     margin = 2 / math.sqrt(size)

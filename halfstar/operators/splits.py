@@ -10,13 +10,13 @@ otherwise. Only warm rows are judged on, because a model has no effects for the
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.operators.sampling import SEED, stratified_draw
+from halfstar.operators.sampling import SEED, stratified_draw, with_tickets
 from halfstar.sources.scratch import materialize
 
 ROW_KEY = ("row_key",)
@@ -55,17 +55,31 @@ HOLDOUT = Split("holdout", 0.1, "dev", "holdout", keeps_cold=True)
 TEST = Split("test", 0.3, "train", "test")
 TUNE = Split("tune", 0.5, "tune_fit", "tune_eval")
 NESTED = (HOLDOUT, TEST, TUNE)
+SHARES = tuple(split.share for split in NESTED)
 
 
 def nested_splits(
-    ratings: DataFrame, through: Split = TUNE, key: Sequence[str] = ROW_KEY, seed: int = SEED
+    ratings: DataFrame,
+    through: Split = TUNE,
+    key: Sequence[str] = ROW_KEY,
+    seed: int = SEED,
+    shares: Sequence[float] = SHARES,
 ) -> dict[str, DataFrame]:
-    """All sets down to those of ``through``, each split dividing the fitting set before it."""
-    sets = {}
-    for split in NESTED[: NESTED.index(through) + 1]:
-        sets |= split.apply(ratings, key, seed)
-        ratings = sets[split.fit_name]
-    return sets
+    """All sets down to those of ``through``, each split dividing the fitting set before it.
+
+    The ratings are stored once, and every set is a filter of that table.
+    """
+    splits = with_shares(shares)[: NESTED.index(through) + 1]
+    rows, sets = with_tickets(ratings, [split.stage for split in splits], key, seed), {}
+    for split in splits:
+        sets |= split.apply(rows, key, seed)
+        rows = sets[split.fit_name]
+    return {name: rows.select(ratings.columns) for name, rows in sets.items()}
+
+
+def with_shares(shares: Sequence[float]) -> list[Split]:
+    """The three nested splits, drawing the given shares for hold-out, test and tuning."""
+    return [replace(split, share=share) for split, share in zip(NESTED, shares, strict=True)]
 
 
 def _drawn_rows(flagged: DataFrame) -> DataFrame:

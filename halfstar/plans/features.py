@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.time import rating_hour, rating_year
+from halfstar.models.additive import DEFAULT_LAMBDA
+from halfstar.models.as_of import with_past_effects
 from halfstar.operators.elapsed import with_elapsed_buckets
 from halfstar.operators.joins import enrich
 from halfstar.sources.dataset import Dataset
@@ -27,3 +29,14 @@ def clock_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def elapsed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each rating its film's age and its user's tenure, counted from their first ratings."""
     return with_elapsed_buckets(Dataset(spark, data_dir).ratings).drop("rating")
+
+
+def as_of_effects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAMBDA
+) -> DataFrame:
+    """Give each rating the mean, film effect and user effect that were known just before it.
+
+    They are model inputs that leak nothing: later ratings never change a row of ``as_of_effects``.
+    """
+    rows = with_past_effects(Dataset(spark, data_dir).ratings, lam)
+    return Outputs(spark, output_dir).write("as_of_effects", rows)

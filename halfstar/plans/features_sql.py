@@ -10,3 +10,17 @@ ELAPSED_BUCKETS = f"""
 WITH {STORED}, {buckets("elapsed", "stored")}
 SELECT row_key, user_id, item_id, ts, item_age, user_tenure FROM elapsed
 """
+
+_PAST = "ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+AS_OF_EFFECTS = f"""
+WITH {STORED},
+means AS (SELECT *, avg(rating) OVER ({_PAST}) AS mu FROM stored),
+items AS (
+    SELECT *, count(*) OVER past AS n_item,
+        coalesce((sum(rating) OVER past - n_item * mu) / (n_item + 4.8), 0) AS b_i
+    FROM means WINDOW past AS (PARTITION BY item_id {_PAST}))
+SELECT *, count(*) OVER past AS n_user,
+    coalesce(sum(rating - mu - b_i) OVER past / (n_user + 4.8), 0) AS b_u
+FROM items WINDOW past AS (PARTITION BY user_id {_PAST})
+"""

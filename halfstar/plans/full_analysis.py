@@ -1,5 +1,6 @@
 """The whole study as one restartable job."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.stars import RATING_COLUMNS
 from halfstar.models import additive, ladder, tuning
 from halfstar.models.additive import FINAL_CONTEXT
+from halfstar.models.tuning import NARROW, WIDE, Span
 from halfstar.operators import profiles
 from halfstar.operators.joins import stack
-from halfstar.operators.splits import TEST, TUNE, Split
+from halfstar.operators.sampling import SEED
+from halfstar.operators.splits import SHARES, Split, with_shares
 from halfstar.plans.study import DEV_ACTIVITY_LIMITS
 from halfstar.plans.text_files import (
     FILM_FILES,
@@ -30,45 +33,63 @@ def full_analysis(
     output_dir: str | None = None,
     rating_files: str = RATING_FILES,
     film_files: str = FILM_FILES,
+    line_end: str | None = None,
+    wide: Span = WIDE,
+    narrow: Span = NARROW,
+    shares: Sequence[float] = SHARES,
+    seed: int = SEED,
+    limits: tuple[int, int] = DEV_ACTIVITY_LIMITS,
+    width: int = 10,
 ) -> DataFrame:
     """Go from raw text through splits, profiles, models and tuning to a validated, saved model.
 
     Returns the headline figures as ``(section, name, value)``. Every stage writes its tables to
-    ``output_dir`` and is skipped if they are there, so a stopped run resumes where it was. The
-    hold-out set is read only to score the final model, whose shrinkage is fixed in advance.
+    ``output_dir`` and is skipped if they are there, so a stopped run resumes where it was. It
+    refuses to resume with other files or settings. The hold-out set is read only to score the
+    final model, whose shrinkage is fixed in advance.
     """
     outputs = Outputs(spark, output_dir)
     paths = files.join(input_dir, rating_files), files.join(input_dir, film_files)
-    outputs.bind_to_inputs(*paths)
+    grids = tuning.grids_of(wide=wide, narrow=narrow)
+    outputs.bind_to_inputs(*paths, settings=[line_end, grids, shares, seed, limits, width])
+    holdout_split, *inner_splits = with_shares(shares)
     dev, holdout, catalogue, *_ = outputs.stage(
-        PREPARED_TABLES, partial(prepared_tables, spark, *paths)
+        PREPARED_TABLES, partial(prepared_tables, spark, *paths, line_end, holdout_split, seed)
     )
     dev, holdout = dev.select(*RATING_COLUMNS), holdout.select(*RATING_COLUMNS)
     concurrently(
         spark,
-        partial(_compare_methods, outputs, dev, catalogue),
+        partial(_compare_methods, outputs, dev, catalogue, inner_splits, seed, grids),
         partial(_validate_final_model, outputs, dev, holdout),
-        partial(_profile, outputs, dev),
+        partial(_profile, outputs, dev, limits, width),
     )
     return outputs.write_once("summary", partial(_summary, outputs))
 
 
-def _profile(outputs: Outputs, dev: DataFrame) -> None:
+def _profile(outputs: Outputs, dev: DataFrame, limits: tuple[int, int], width: int) -> None:
     outputs.write_once("rating_distribution", lambda: profiles.rating_distribution(dev))
     outputs.write_once(
         "activity_histogram",
-        lambda: profiles.activity_histogram(profiles.activity(dev, "user_id"), DEV_ACTIVITY_LIMITS),
+        lambda: profiles.activity_histogram(profiles.activity(dev, "user_id"), limits, width),
     )
 
 
-def _compare_methods(outputs: Outputs, dev: DataFrame, catalogue: DataFrame) -> None:
-    train, test = _split(outputs, TEST, dev)
+def _compare_methods(
+    outputs: Outputs,
+    dev: DataFrame,
+    catalogue: DataFrame,
+    splits: Sequence[Split],
+    seed: int,
+    grids: Mapping[str, Sequence[float]],
+) -> None:
+    test_split, tuning_split = splits
+    train, test = _split(outputs, test_split, dev, seed)
 
     def climb_ladder() -> DataFrame:
         return ladder.ladder_errors(train, test, catalogue)
 
     def tune() -> DataFrame:
-        return tuning.tuning_curves(*_split(outputs, TUNE, train))
+        return tuning.tuning_curves(*_split(outputs, tuning_split, train, seed), grids)
 
     rungs, curves = concurrently(
         outputs.spark,
@@ -91,8 +112,9 @@ def _validate_final_model(outputs: Outputs, dev: DataFrame, holdout: DataFrame)
     outputs.write_once("holdout_error", lambda: ladder.final_error(model, predictions))
 
 
-def _split(outputs: Outputs, split: Split, rows: DataFrame) -> list[DataFrame]:
-    return outputs.stage([split.fit_name, split.eval_name], lambda: split.apply(rows, LINE_KEY))
+def _split(outputs: Outputs, split: Split, rows: DataFrame, seed: int) -> list[DataFrame]:
+    names = [split.fit_name, split.eval_name]
+    return outputs.stage(names, lambda: split.apply(rows, LINE_KEY, seed))
 
 
 def _summary(outputs: Outputs) -> DataFrame:

@@ -28,10 +28,12 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.user_summary(Dataset(spark, data_dir).ratings)
 
 
-def activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_histogram(
+    spark: SparkSession, data_dir: str, limits: tuple[int, int] = (10, 250), width: int = 10
+) -> DataFrame:
     """Count the users with 10 to 250 ratings in bins of ten."""
     users = profiles.activity(Dataset(spark, data_dir).ratings, "user_id")
-    return profiles.activity_histogram(users)
+    return profiles.activity_histogram(users, limits, width)
 
 
 def item_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,14 @@
 """DuckDB statements of the film lists, by brute force over all candidates."""
 
-from halfstar.plans.common_sql import BASIC_SCORED, ITEM_GENRES, MODEL, attach, clamp
+from halfstar.plans.common_sql import (
+    BASIC_SCORED,
+    ITEM_GENRES,
+    MODEL,
+    PROBE,
+    attach,
+    clamp,
+    is_warm,
+)
 
 TOP_ITEMS_BY_GENRE = f"""
 WITH {MODEL}, {ITEM_GENRES}
@@ -26,6 +34,32 @@ lists AS (
 SELECT user_id, rank, item_id, {clamp("mu + b_i + b_u")} AS pred FROM scored
 """
 
+EVALUATE_RECOMMENDATIONS = f"""
+WITH {MODEL}, {PROBE},
+charts AS (
+    SELECT method, item_id, row_number() OVER (
+        PARTITION BY method ORDER BY if(method = 'model', round(b_i, 9), item_n) DESC, item_id
+    ) AS place
+    FROM (SELECT *, unnest(['model', 'popular']) AS method FROM model_items)),
+lists AS (
+    SELECT method, user_id, item_id, place
+    FROM (SELECT user_id, unnest(generate_series(1, user_n + 10)) AS place FROM model_users)
+    JOIN charts USING (place) ANTI JOIN stored USING (user_id, item_id)
+    QUALIFY row_number() OVER (PARTITION BY method, user_id ORDER BY place) <= 10),
+liked AS (
+    SELECT DISTINCT user_id, item_id, unnest(['model', 'popular']) AS method
+    FROM probe ANTI JOIN stored USING (user_id, item_id) WHERE rating >= 4 AND {is_warm("stored")}),
+users AS (
+    SELECT method, user_id, count(*) AS n_liked, count(place) AS hits
+    FROM liked LEFT JOIN lists USING (method, user_id, item_id) GROUP BY ALL)
+SELECT method, count(user_id) AS n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+    avg(sign(hits)) AS hit_rate, avg(hits / 10) AS mean_precision,
+    avg(hits / n_liked) AS mean_recall,
+    (SELECT count(DISTINCT item_id) FROM lists WHERE lists.method = m.method) AS n_items_listed
+FROM (SELECT unnest(['model', 'popular']) AS method) m LEFT JOIN users USING (method)
+GROUP BY method
+"""
+
 _NEIGHBORS = """residuals AS (
     SELECT user_id, item_id, avg(residual) AS r FROM model_rows GROUP BY ALL),
 pairs AS (

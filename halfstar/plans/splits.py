@@ -1,11 +1,14 @@
 """Jobs that divide ratings into sets to fit on and sets to judge on."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import joins, profiles
 from halfstar.operators.joins import enrich, stack
 from halfstar.operators.sampling import SEED, stratified_draw
-from halfstar.operators.splits import HOLDOUT, TEST, nested_splits
+from halfstar.operators.splits import HOLDOUT, SHARES, TEST, nested_splits
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.outputs import Outputs
 
@@ -18,27 +21,40 @@ def stratified_sample(
     return drawn.select("row_key", "rating", "stratum", "sampled")
 
 
-def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def holdout_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    share: float = HOLDOUT.share,
+    seed: int = SEED,
+) -> DataFrame:
     """Split the ratings 90/10 into ``dev`` and ``holdout`` and write both. No row is lost."""
-    sets = HOLDOUT.apply(Dataset(spark, data_dir).ratings)
+    sets = replace(HOLDOUT, share=share).apply(Dataset(spark, data_dir).ratings, seed=seed)
     return stack("split", **Outputs(spark, output_dir).write_all(sets))
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, shares: Sequence[float] = SHARES, seed: int = SEED
+) -> DataFrame:
     """Split ``dev`` 70/30 into ``train`` and ``test``, dropping test rows that are cold."""
-    sets = nested_splits(Dataset(spark, data_dir).ratings, through=TEST)
+    sets = nested_splits(Dataset(spark, data_dir).ratings, TEST, seed=seed, shares=shares)
     return stack("split", train=sets["train"], test=sets["test"])
 
 
-def tuning_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuning_split(
+    spark: SparkSession, data_dir: str, shares: Sequence[float] = SHARES, seed: int = SEED
+) -> DataFrame:
     """Halve ``train`` into ``tune_fit`` and ``tune_eval``, so that tuning never sees test rows."""
-    sets = nested_splits(Dataset(spark, data_dir).ratings)
+    sets = nested_splits(Dataset(spark, data_dir).ratings, seed=seed, shares=shares)
     return stack("split", tune_fit=sets["tune_fit"], tune_eval=sets["tune_eval"])
 
 
-def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_sizes(
+    spark: SparkSession, data_dir: str, shares: Sequence[float] = SHARES, seed: int = SEED
+) -> DataFrame:
     """Give the rows, users, items and mean rating of all six nested sets."""
-    return profiles.set_sizes(nested_splits(Dataset(spark, data_dir).ratings))
+    sets = nested_splits(Dataset(spark, data_dir).ratings, seed=seed, shares=shares)
+    return profiles.set_sizes(sets)
 
 
 def warm_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,11 @@
-"""The steps of the study, each as a job of its own on the nested splits of the stored ratings."""
+"""The steps of the study, each as a job of its own on the nested splits of the stored ratings.
+
+``shares`` are those drawn for hold-out, test and tuning. A grid is its first and last shrinkage and
+the number of values.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +13,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.aggregates import row_count
 from halfstar.models import additive, ladder, tuning
 from halfstar.models.additive import DEFAULT_LAMBDA, FINAL_CONTEXT
+from halfstar.models.tuning import NARROW, WIDE, Span
 from halfstar.operators import profiles
 from halfstar.operators.joins import stack
-from halfstar.operators.splits import HOLDOUT, TEST, TUNE, nested_splits
+from halfstar.operators.sampling import SEED
+from halfstar.operators.splits import HOLDOUT, SHARES, TEST, nested_splits
 from halfstar.session import concurrently
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.outputs import Outputs
@@ -17,18 +26,26 @@ from halfstar.sources.scratch import materialize
 DEV_ACTIVITY_LIMITS = (10, 200)
 
 
-def profile_dev_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def profile_dev_set(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limits: tuple[int, int] = DEV_ACTIVITY_LIMITS,
+    width: int = 10,
+    share: float = HOLDOUT.share,
+    seed: int = SEED,
+) -> DataFrame:
     """Describe the development set as ``(section, x, value)``, ready to be charted.
 
     Sections ``rows``, ``users`` and ``items`` give its size. ``rating`` gives thousands of ratings
     per star value and ``activity`` users per bin of ratings given; both are also written.
     """
-    dev = HOLDOUT.apply(Dataset(spark, data_dir).ratings)["dev"]
+    dev = replace(HOLDOUT, share=share).apply(Dataset(spark, data_dir).ratings, seed=seed)["dev"]
     users = materialize(profiles.activity(dev, "user_id"))
     charts = Outputs(spark, output_dir).write_all(
         {
             "rating_distribution": profiles.rating_distribution(dev),
-            "activity_histogram": profiles.activity_histogram(users, DEV_ACTIVITY_LIMITS),
+            "activity_histogram": profiles.activity_histogram(users, limits, width),
         }
     )
     sections = {
@@ -42,45 +59,80 @@ def profile_dev_set(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stack("section", **points).select("section", "x", "value")
 
 
-def model_ladder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_ladder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    shares: Sequence[float] = SHARES,
+    seed: int = SEED,
+) -> DataFrame:
     """Fit the eight unshrunk methods on ``train`` and give each one's error on ``test``."""
     data, outputs = Dataset(spark, data_dir), Outputs(spark, output_dir)
-    sets = nested_splits(data.ratings, through=TEST)
+    sets = nested_splits(data.ratings, TEST, seed=seed, shares=shares)
     train, test = sets["train"], materialize(sets["test"])
     outputs.report("set_sizes", profiles.row_counts({"train": train, "test": test}))
     return outputs.report("ladder", ladder.ladder_errors(train, test, data.films))
 
 
-def tune_lambda(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_lambda(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    wide: Span = WIDE,
+    narrow: Span = NARROW,
+    shares: Sequence[float] = SHARES,
+    seed: int = SEED,
+) -> DataFrame:
     """Trace the error over a wide and a narrow shrinkage grid and mark each grid's winner.
 
     Only the two halves of ``train`` are used. Writes ``tuning_curves`` and ``chosen_lambda``.
     """
-    outputs = Outputs(spark, output_dir)
-    sets = nested_splits(Dataset(spark, data_dir).ratings)
-    curves = tuning.tuning_curves(sets["tune_fit"], materialize(sets["tune_eval"]))
-    curves = outputs.write("tuning_curves", curves)
-    outputs.report("chosen_lambda", curves.filter("is_best").select("grid", "lam", "rmse"))
-    return curves
+    sets = nested_splits(Dataset(spark, data_dir).ratings, seed=seed, shares=shares)
+    grids = tuning.grids_of(wide=wide, narrow=narrow)
+    curves = tuning.tuning_curves(sets["tune_fit"], materialize(sets["tune_eval"]), grids)
+    return _write_curves(Outputs(spark, output_dir), curves, "tuning_curves", "chosen_lambda")
+
+
+def tune_final_lambda(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    wide: Span = WIDE,
+    narrow: Span = NARROW,
+    shares: Sequence[float] = SHARES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Tune the shrinkage for the sum that is served: all four effects, clamped to the scale.
+
+    Only the two halves of ``train`` are used. Writes ``final_curves`` and ``final_lambda``.
+    """
+    sets = nested_splits(Dataset(spark, data_dir).ratings, seed=seed, shares=shares)
+    grids = tuning.grids_of(wide=wide, narrow=narrow)
+    curves = tuning.final_curves(sets["tune_fit"], materialize(sets["tune_eval"]), grids)
+    return _write_curves(Outputs(spark, output_dir), curves, "final_curves", "final_lambda")
 
 
 def model_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    narrow: Span = NARROW,
+    shares: Sequence[float] = SHARES,
+    seed: int = SEED,
 ) -> DataFrame:
     """Rank five unshrunk methods and the regularized one by their error on ``test``.
 
     The regularized method is refitted on ``train`` with the narrow grid's best shrinkage.
     """
-    sets = nested_splits(Dataset(spark, data_dir).ratings, through=TEST)
+    sets = nested_splits(Dataset(spark, data_dir).ratings, seed=seed, shares=shares)
     train, test = sets["train"], materialize(sets["test"])
 
     def unshrunk() -> DataFrame:
         return materialize(ladder.ladder_errors(train, test, methods=ladder.MAIN_RUNGS))
 
     def regularized() -> DataFrame:
-        halves = TUNE.apply(train)
-        narrow = {"narrow": tuning.GRIDS["narrow"]}
-        curves = tuning.tuning_curves(halves["tune_fit"], materialize(halves["tune_eval"]), narrow)
+        grid = tuning.grids_of(narrow=narrow)
+        curves = tuning.tuning_curves(sets["tune_fit"], materialize(sets["tune_eval"]), grid)
         return ladder.regularized_error(train, test, tuning.chosen_lambda(curves))
 
     ranking = ladder.rank_methods(*concurrently(spark, unshrunk, regularized))
@@ -88,14 +140,19 @@ def model_comparison(
 
 
 def model_final(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAMBDA
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lam: float = DEFAULT_LAMBDA,
+    share: float = HOLDOUT.share,
+    seed: int = SEED,
 ) -> DataFrame:
     """Fit the four-effect model on ``dev``, save it and validate it once on ``holdout``.
 
     Writes ``model`` and ``holdout_predictions``; returns ``(mu, n_fit, n_rows, n_scored, rmse)``.
     """
     outputs = Outputs(spark, output_dir)
-    sets = HOLDOUT.apply(Dataset(spark, data_dir).ratings)
+    sets = replace(HOLDOUT, share=share).apply(Dataset(spark, data_dir).ratings, seed=seed)
     model = additive.fit(sets["dev"], FINAL_CONTEXT, lam)
     scored = ladder.final_predictions(model, sets["holdout"])
     predictions, _ = concurrently(
@@ -104,3 +161,9 @@ def model_final(
         lambda: model.save(outputs.path("model")),
     )
     return outputs.report("holdout_error", ladder.final_error(model, predictions))
+
+
+def _write_curves(outputs: Outputs, curves: DataFrame, name: str, winners_name: str) -> DataFrame:
+    curves = outputs.write(name, curves)
+    outputs.report(winners_name, curves.filter("is_best").select("grid", "lam", "rmse"))
+    return curves

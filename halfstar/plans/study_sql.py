@@ -59,6 +59,16 @@ MODEL_LADDER = f"WITH {_STUDY} SELECT * FROM ladder"
 
 TUNE_LAMBDA = f"WITH {_STUDY} SELECT * FROM curves"
 
+TUNE_FINAL_LAMBDA = f"""
+WITH {_STUDY}
+SELECT *, rmse IS NOT NULL
+    AND row_number() OVER (PARTITION BY grid ORDER BY rmse NULLS LAST, grid_pos) = 1 AS is_best
+FROM (
+    SELECT grid, grid_pos, lam, count(rating) AS n_rows, count(pred) AS n_scored,
+        {rmse("pred")} AS rmse
+    FROM grids LEFT JOIN swept USING (lam) GROUP BY ALL)
+"""
+
 MODEL_COMPARISON = f"""
 WITH {_STUDY}
 SELECT *, row_number() OVER (ORDER BY round(rmse, 9) NULLS LAST, method) AS rank

@@ -1,12 +1,20 @@
-"""Jobs that start from raw ``::`` text. The input folder holds the rating and the film files."""
+"""Jobs that start from raw ``::`` text. The input folder holds the rating and the film files.
+
+Lines end at LF, CR or CRLF, unless ``line_end`` names the only ending.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import RATING_COLUMNS
 from halfstar.operators.joins import enrich, stack, union_all
-from halfstar.operators.splits import HOLDOUT
+from halfstar.operators.ranking import with_rank
+from halfstar.operators.sampling import SEED
+from halfstar.operators.splits import HOLDOUT, Split
 from halfstar.sources import files, text
+from halfstar.sources.dataset import Dataset
 from halfstar.sources.outputs import Outputs
 from halfstar.sources.scratch import materialize
 from halfstar.streaming import feed
@@ -26,12 +34,13 @@ def scan_ratings(
     input_dir: str,
     output_dir: str | None = None,
     rating_files: str = RATING_FILES,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Parse rating text, returning every line with its typed fields or its problem.
 
     Writes the accepted rows to ``ratings`` and the other lines to ``rejected_lines``.
     """
-    parsed = _parse_rating_files(spark, files.join(input_dir, rating_files))
+    parsed = _parse_rating_files(spark, files.join(input_dir, rating_files), line_end)
     Outputs(spark, output_dir).write_all(
         {"ratings": text.accepted_ratings(parsed), "rejected_lines": text.rejected_lines(parsed)}
     )
@@ -39,29 +48,72 @@ def scan_ratings(
 
 
 def scan_items(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, film_files: str = FILM_FILES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    film_files: str = FILM_FILES,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Parse catalogue text into one ``(item_id, title, genres)`` per line, written to ``films``.
 
     No line is dropped: a bad id becomes null, and repeated ids all stay.
     """
-    parsed = text.parse_items(text.read_lines(spark, files.join(input_dir, film_files)))
+    lines = text.read_lines(spark, files.join(input_dir, film_files), line_end=line_end)
+    parsed = text.parse_items(lines)
     return Outputs(spark, output_dir).write("films", parsed.select("item_id", "title", "genres"))
 
 
+def import_text_dataset(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    rating_files: str = RATING_FILES,
+    film_files: str = FILM_FILES,
+    line_end: str | None = None,
+) -> DataFrame:
+    """Turn raw text into ``ratings`` and ``films``, so that the table jobs run on ``output_dir``.
+
+    Ratings are numbered in the order of their values, so their ``row_key`` does not depend on how
+    the lines were filed. What cannot be used is set aside in ``rejected_lines`` and
+    ``film_id_problems``. A rerun replaces the tables. Returns the ratings with their films.
+    """
+    parsed = _parse_rating_files(spark, files.join(input_dir, rating_files), line_end)
+    catalogue, id_problems = _catalogue(spark, files.join(input_dir, film_files), line_end)
+    # Copies of a line are interchangeable. Their serial number only spreads them over tasks.
+    accepted = text.accepted_ratings(parsed).select(
+        *RATING_COLUMNS, F.monotonically_increasing_id().alias("serial")
+    )
+    numbered = with_rank(accepted, accepted.columns)
+    outputs = Outputs(spark, output_dir)
+    outputs.write_all(
+        {
+            "ratings.parquet": numbered.selectExpr("rank AS row_key", *RATING_COLUMNS),
+            "films.parquet": catalogue,
+            "rejected_lines": text.rejected_lines(parsed),
+            "film_id_problems": id_problems,
+        }
+    )
+    imported = Dataset(spark, outputs.folder)
+    return enrich(imported.table("ratings"), imported.films)
+
+
 def prepare_dataset(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     rating_files: str = RATING_FILES,
     film_files: str = FILM_FILES,
+    line_end: str | None = None,
+    share: float = HOLDOUT.share,
+    seed: int = SEED,
 ) -> DataFrame:
     """Turn raw text into the stored ``dev`` and ``holdout`` sets and return both, with ``split``.
 
     Every hold-out user and item occurs in ``dev``. A rerun replaces the tables.
     """
     paths = files.join(input_dir, rating_files), files.join(input_dir, film_files)
-    stored = Outputs(spark, output_dir).write_all(prepared_tables(spark, *paths))
+    tables = prepared_tables(spark, *paths, line_end, replace(HOLDOUT, share=share), seed)
+    stored = Outputs(spark, output_dir).write_all(tables)
     return stack("split", dev=stored["dev"], holdout=stored["holdout"])
 
 
@@ -70,13 +122,15 @@ def stream_ingest_lines(
     input_dir: str,
     output_dir: str | None = None,
     rating_files: str = RATING_FILES,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Load the rating files that arrived since the last run, and summarise all that is stored.
 
     Returns each source file's accepted and rejected lines, its mean rating and its time span.
     """
     outputs = Outputs(spark, output_dir)
-    lines = text.read_lines(spark, files.join(input_dir, rating_files), streaming=True)
+    path = files.join(input_dir, rating_files)
+    lines = text.read_lines(spark, path, streaming=True, line_end=line_end)
     accepted = feed.ingest_lines(lines, outputs).catch_up()
     return (
         union_all([accepted, outputs.read("rejected_lines")])
@@ -91,25 +145,38 @@ def stream_ingest_lines(
     )
 
 
-def prepared_tables(spark: SparkSession, rating_path: str, film_path: str) -> dict[str, DataFrame]:
+def prepared_tables(
+    spark: SparkSession,
+    rating_path: str,
+    film_path: str,
+    line_end: str | None,
+    split: Split,
+    seed: int,
+) -> dict[str, DataFrame]:
     """The :data:`PREPARED_TABLES` by name: the two sets, the catalogue and what was set aside."""
-    parsed = _parse_rating_files(spark, rating_path)
-    film_lines = text.parse_items(text.read_lines(spark, film_path))
-    catalogue = materialize(text.unique_items(film_lines))
-    id_problems = stack(
-        "problem",
-        unusable_id=film_lines.filter(F.isnull("item_id")).select("source_file", "line"),
-        repeated_id=catalogue.filter(F.col("n_lines") > 1).select("item_id", "n_lines"),
-    )
+    parsed = _parse_rating_files(spark, rating_path, line_end)
+    catalogue, id_problems = _catalogue(spark, film_path, line_end)
     # Titles are joined after the split, so that the draw works on narrow rows.
-    sets = HOLDOUT.apply(text.accepted_ratings(parsed).select(*RATING_COLUMNS), LINE_KEY)
+    sets = split.apply(text.accepted_ratings(parsed).select(*RATING_COLUMNS), LINE_KEY, seed)
     return {
         **{name: enrich(rows, catalogue) for name, rows in sets.items()},
-        "catalogue": catalogue.drop("n_lines"),
+        "catalogue": catalogue,
         "rejected_lines": text.rejected_lines(parsed),
         "film_id_problems": id_problems,
     }
 
 
-def _parse_rating_files(spark: SparkSession, path: str) -> DataFrame:
-    return materialize(text.parse_ratings(text.read_lines(spark, path)))
+def _catalogue(spark: SparkSession, path: str, line_end: str | None) -> tuple[DataFrame, DataFrame]:
+    """One film per id, and the lines and ids that were set aside."""
+    film_lines = text.parse_items(text.read_lines(spark, path, line_end=line_end))
+    catalogue = materialize(text.unique_items(film_lines))
+    id_problems = stack(
+        "problem",
+        unusable_id=film_lines.filter(F.isnull("item_id")).select("source_file", "line"),
+        repeated_id=catalogue.filter(F.col("n_lines") > 1).select("item_id", "n_lines"),
+    )
+    return catalogue.drop("n_lines"), id_problems
+
+
+def _parse_rating_files(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
+    return materialize(text.parse_ratings(text.read_lines(spark, path, line_end=line_end)))

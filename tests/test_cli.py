@@ -7,7 +7,7 @@ import pytest
 from halfstar import cli
 from halfstar.models.additive import AdditiveModel
 from tests.datasets import WORKED_TRAIN
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
 
 
 def test_job_runs_with_its_options_and_stores_its_result(spark, tmp_path, capsys):
@@ -24,3 +24,20 @@ def test_help_and_readme_name_every_job(capsys):
         cli.main(["--help"])
     shown, readme = capsys.readouterr().out, (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in cli.jobs() if name not in shown or f"`{name}`" not in readme] == []
+
+
+def test_a_job_that_writes_needs_an_output_folder(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["model_final", "data"])
+    assert "--output" in capsys.readouterr().err
+
+
+def test_from_text_files_to_recommendations(spark, tmp_path):
+    (tmp_path / "ratings").write_text("1::1::5::0\n1::2::2::0\n2::1::4::0\n2::3::4.5::0\n")
+    (tmp_path / "films").write_text("1::One::A\n")
+    data, output, lists, bins = (str(tmp_path / name) for name in ("data", "out", "lists", "bins"))
+    cli.main(["import_text_dataset", str(tmp_path), "--output", data])
+    cli.main(["recommend_unseen_items", data, "--output", output, "--result", lists])
+    assert rows_of(spark.read.parquet(lists), "user_id", "item_id") == [(1, 3), (2, 2)]
+    cli.main(["activity_histogram", data, "--limits", "1", "5", "--width", "2", "--result", bins])
+    assert rows_of(spark.read.parquet(bins)) == [(2, 2)]

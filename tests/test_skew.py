@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from halfstar.models import additive
 from halfstar.models.additive import FINAL_CONTEXT
-from halfstar.operators import joins
+from halfstar.models.fold_in import UserEffects
+from halfstar.operators import current, joins
 from halfstar.operators.elapsed import with_elapsed_buckets
 from halfstar.operators.ranking import top_k
 from halfstar.operators.sampling import stratified_draw
+from halfstar.operators.splits import nested_splits
 from halfstar.plans.profiles import rating_distribution
+from halfstar.sources.outputs import Outputs
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Table
 from halfstar.streaming.job import StreamJob
+from halfstar.streaming.serving import match_in_tiles
 from tests.support import data_dir, settings
 
 # Spark's size thresholds, scaled down to the size of the test.
@@ -84,3 +88,57 @@ def test_drawn_flag_needs_no_shuffle(ratings):
 def test_scan_is_filtered_and_pruned(spark):
     plan = final_plan(rating_distribution(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(rating,-0.0)" in plan and "row_key" not in plan
+
+
+def shuffled_rows(rows):
+    """How many rows the final plan of ``rows`` shuffles, if only tiny tables can be broadcast."""
+
+    def count(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(count(children.apply(n)) for n in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    with settings(rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
+def test_a_small_batch_shuffles_no_large_table(spark, ratings, tmp_path, monkeypatch):
+    batch = materialize(ratings.limit(5).withColumnRenamed("row_key", "event_id"))
+    outputs, model = Outputs(spark, str(tmp_path)), additive.fit(ratings)
+    table, effects = outputs.table("current", key=current.PAIR), UserEffects.open(model, outputs)
+    current.load_ratings(table, ratings)
+    moved, upsert = [shuffled_rows(model.narrowed_to(batch).attach(batch))], Table.upsert
+
+    def measured(table, rows):
+        moved.append(shuffled_rows(rows))
+        upsert(table, rows)
+
+    monkeypatch.setattr(Table, "upsert", measured)
+    for _ in range(2):
+        current.merge_events(table, batch)
+        effects.apply(batch)
+    assert len(moved) == 7 and max(moved) < 100 < 1000 < shuffled_rows(model.attach(batch))
+
+
+def test_a_hot_pair_is_matched_by_several_tasks(spark):
+    rows = spark.range(600).selectExpr(
+        "if(id % 2 = 0, id, null) AS request_id",
+        "if(id % 2 = 1, id, null) AS event_id",
+        "if(id < 200, 0, id div 2) AS user_id",
+        *("0L AS item_id", "0L AS day", "id AS ts", "3D AS rating"),
+    )
+    matches = match_in_tiles(rows, rows, size=400)
+    matches = matches.withColumn("task", F.spark_partition_id()).toPandas()
+    hot = matches[matches.user_id == 0]
+    assert len(matches.drop_duplicates(["request_id", "event_id"])) == len(matches) == 5050 + 200
+    assert hot.task.value_counts().max() < len(hot) / 2
+
+
+def test_nested_sets_come_from_one_stored_table(ratings):
+    sets = nested_splits(ratings)
+    assert set(sets["tune_fit"].inputFiles()) == set(sets["dev"].inputFiles())
