@@ -3,8 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
-from halfstar.models.additive import AdditiveModel
-from tests.support import rmse, rows_of, runs, usable
+from halfstar.models.additive import AdditiveModel, load_or_fit
+from halfstar.sources.dataset import Dataset
+from tests import by_hand
+from tests.support import assert_same_rows, rmse, rows_of, runs, usable
 
 
 @runs("model_final", "sample")
@@ -38,3 +40,54 @@ def test_every_unusable_row_is_set_aside(run):
     n_stored = pq.read_metadata(f"{run.folder}/ratings.parquet").num_rows
     assert run.outputs.read("unusable_ratings").count() == n_stored - len(usable(run.folder)) == 10
     assert run.outputs.read("unusable_events").select("event_id").distinct().count() == 10
+
+
+STORED_RESULTS = {
+    "enrich_ratings": "wide_ratings",
+    "append_cold_rows": "training_set",
+    "plain_effects": "plain_effects",
+    "recommend_unseen_items": "recommendations",
+    "batch_score_requests": "request_predictions",
+    "as_of_effects": "as_of_effects",
+    "tune_final_lambda": "final_curves",
+    "refit_drift": "drift",
+    "refit_and_promote": "promotion",
+}
+
+
+@runs(list(STORED_RESULTS), "awkward")
+def test_the_result_is_also_a_stored_table(run, name):
+    assert len(run.result)
+    assert_same_rows(run.outputs.read(STORED_RESULTS[name]).toArrow(), run.result)
+
+
+@runs("model_ladder", "awkward")
+def test_set_sizes_are_reported(run):
+    sets = by_hand.nested_sets(usable(run.folder))
+    assert rows_of(run.outputs.read("set_sizes")) == [(n, len(sets[n])) for n in ("test", "train")]
+
+
+@runs("profile_dev_set", "awkward")
+def test_the_histogram_of_the_development_set_is_stored(run):
+    dev = by_hand.nested_sets(usable(run.folder))["dev"]
+    stored = dict(rows_of(run.outputs.read("activity_histogram")))
+    assert stored == by_hand.activity_bins(dev, 10, 200)
+
+
+@runs("refit_drift", "awkward")
+def test_drift_leaves_the_saved_model_and_writes_every_level(spark, run):
+    assert AdditiveModel.load(spark, run.outputs.path("model")).n_ratings == len(usable(run.folder))
+    n_levels = run.result.to_pandas()[["n_common", "n_added", "n_dropped"]].sum().sum()
+    assert run.outputs.read("level_changes").count() == n_levels
+
+
+@runs("refit_and_promote", "awkward")
+def test_scoring_loads_the_promoted_model(spark, run):
+    rows = run.result.to_pylist()
+    for row in rows:
+        names = [f"{row['model']}_model", *["model"] * row["published"]]
+        sizes = {AdditiveModel.load(spark, run.outputs.path(name)).n_ratings for name in names}
+        assert sizes == {row["n_fit"]}
+    no_ratings = Dataset(spark, run.folder).ratings.limit(0)
+    loaded = load_or_fit(run.outputs.path("model"), no_ratings)
+    assert loaded.n_ratings == min(rows, key=lambda row: row["rmse"])["n_fit"]

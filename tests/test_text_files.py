@@ -1,15 +1,22 @@
 """Jobs that start from text. All lines, including the damaged ones, are made up for the tests."""
 
 import random
+from pathlib import Path
 
+import pandas as pd
 import pytest
 
+from halfstar.functions.stars import RATING_COLUMNS
 from halfstar.models import additive, ladder, tuning
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.splits import Split
 from halfstar.plans import text_files
 from halfstar.plans.full_analysis import full_analysis
+from halfstar.sources.dataset import Dataset
 from halfstar.sources.outputs import Outputs
+from halfstar.sources.text import read_lines
+from halfstar.streaming import feed
+from tests import by_hand
 from tests.support import assert_same_rows, basic_predictions, rmse, rows_of
 
 ACCEPTED = {
@@ -131,3 +138,80 @@ def test_stopped_study_resumes_without_redoing_stages(spark, collection, tmp_pat
 
     with pytest.raises(ValueError, match="other input"):
         full_analysis(spark, collection, str(tmp_path), rating_files="ratings/a.dat")
+
+
+@pytest.mark.parametrize("streaming", [False, True])
+def test_files_and_subfolders_are_all_read_under_their_own_names(spark, tmp_path, streaming):
+    folder = tmp_path / "in put" / "ratings"
+    folder.mkdir(parents=True)
+    names = ["a.dat", "jan 2024%.dat", "a+b%20c.dat", "2023/a.dat"]
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    job = streaming and feed.ingest_lines(read_lines(spark, str(folder), streaming=True), outputs)
+    for name in [*names, "source_file=b%2Fig+ 1/p0", "source_file=b%2Fig+ 1/p1"]:
+        write_lines(folder / name, ["5::6::3::4"], ending="\r\n")
+    if streaming:
+        job.catch_up()
+    else:
+        text_files.scan_ratings(spark, str(folder.parent), outputs.folder)
+    expected = [(name, 5, 6, 3.0, 4) for name in sorted([*names, "b/ig+ 1", "b/ig+ 1"])]
+    assert rows_of(outputs.read("ratings")) == expected
+
+
+def test_imported_keys_do_not_depend_on_how_the_lines_are_filed(spark, tmp_path):
+    lines = ["2::1::4::9", "1::7::3.5::9", "1::7::3.5::9", "1::1::5::9", "junk"]
+    write_lines(tmp_path / "films", ["1::B::X", "1::A::Y", "3::Unrated::", "?::No id::"])
+    write_lines(tmp_path / "one", lines)
+    for number, line in enumerate(reversed(lines)):
+        write_lines(tmp_path / "many" / f"{number}.dat", [line])
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    for source in ("one", "many"):
+        result = text_files.import_text_dataset(spark, str(tmp_path), outputs.folder, source)
+        assert rows_of(result) == [
+            (1, 1, 1, 5.0, 9, "A", "Y"),
+            (2, 1, 7, 3.5, 9, None, None),
+            (3, 1, 7, 3.5, 9, None, None),
+            (4, 2, 1, 4.0, 9, "A", "Y"),
+        ]
+    assert rows_of(Dataset(spark, outputs.folder).films) == [(1, "A", "Y"), (3, "Unrated", "")]
+    assert rows_of(outputs.read("rejected_lines")) == [("0.dat", "junk", "field_count")]
+    assert outputs.read("film_id_problems").count() == 2
+
+
+def test_every_figure_of_the_study_follows_from_its_lines(spark, collection, tmp_path):
+    summary = {row[:2]: row[2] for row in rows_of(full_analysis(spark, collection, str(tmp_path)))}
+
+    files = Path(collection, "ratings").iterdir()
+    fields = [line.split("::") for file in files for line in file.read_text().splitlines()]
+    ratings = pd.DataFrame(fields, columns=RATING_COLUMNS).dropna().apply(pd.to_numeric)
+    ratings["genres"] = [{0: "unlisted", 3: "C"}.get(n, "AB"[n % 2]) for n in ratings.item_id]
+    sets = by_hand.nested_sets(ratings, text_files.LINE_KEY)
+    expected = {("rows", name): len(rows) for name, rows in sets.items()}
+
+    def tuning_error(lam):
+        rows = by_hand.with_final_effects(sets["tune_fit"], sets["tune_eval"], lam)
+        return rmse(rows.raw + rows.b_d, rows.rating)
+
+    for name, grid in tuning.GRIDS.items():
+        expected["lambda", name] = min(grid, key=tuning_error)
+    errors = by_hand.ladder_errors(sets["train"], sets["test"])
+    rows = by_hand.with_final_effects(sets["train"], sets["test"], expected["lambda", "narrow"])
+    errors["regularized"] = rmse((rows.raw + rows.b_d).clip(0, 5), rows.rating)
+    expected |= {("test_rmse", method): error for method, error in errors.items()}
+    rows = by_hand.with_final_effects(sets["dev"], sets["holdout"])
+    expected["holdout_rmse", "final"] = rmse(rows.pred, rows.rating)
+    assert summary == pytest.approx(expected, abs=1e-9)
+
+    histogram = rows_of(Outputs(spark, str(tmp_path)).read("activity_histogram"))
+    assert dict(histogram) == by_hand.activity_bins(sets["dev"], 10, 200)
+
+
+def test_a_change_of_input_of_the_same_size_is_refused(spark, tmp_path):
+    outputs, file = Outputs(spark, str(tmp_path / "out")), tmp_path / "ratings" / "a.dat"
+    write_lines(file, ["1::2::3.5::4"])
+    outputs.bind_to_inputs(str(file.parent), seed=1)
+    outputs.bind_to_inputs(str(file.parent), seed=1)
+    with pytest.raises(ValueError, match="other input"):
+        outputs.bind_to_inputs(str(file.parent), seed=2)
+    write_lines(file, ["1::2::4.5::4"])
+    with pytest.raises(ValueError, match="other input"):
+        outputs.bind_to_inputs(str(file.parent), seed=1)
