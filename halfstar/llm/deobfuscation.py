@@ -109,7 +109,7 @@ class Restorer:
 
 
 def lattice(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Per character and arc, the code point read (-1 for none) and the cost (infinite if barred)."""
+    """Per character and arc, the code point read, or -1, and the cost, infinite if barred."""
     codes = _code_points(text).astype(np.int32)
     reads = np.full((len(codes), _N_ARCS), -1, np.int32)
     costs = np.full(reads.shape, np.inf)
@@ -118,7 +118,8 @@ def lattice(text: str) -> tuple[np.ndarray, np.ndarray]:
     in_long_run = again & (np.roll(again, 1) | np.roll(again, -1))
 
     reads[:, _KEEP] = codes
-    costs[:, _KEEP] = np.select([letter | again, separator], [0, COST_OF_WORD_BREAK], COST_OF_SYMBOL)
+    costs[:, _KEEP] = np.where(separator, COST_OF_WORD_BREAK, COST_OF_SYMBOL)
+    costs[letter | again, _KEEP] = 0
     costs[again, _DROP] = COST_OF_DOUBLING
     costs[in_long_run, _DROP] = COST_OF_STRETCHING
     costs[separator, _DROP] = COST_OF_SPACING

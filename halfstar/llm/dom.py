@@ -28,7 +28,8 @@ _BLOCKS = {
 _KIND_OF = {tag: int(kind) for kind, tags in _BLOCKS.items() for tag in tags.split()}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = set("button input select textarea".split())
-_UNSEEN = _CONTROLS | set("audio canvas iframe noscript script style svg template title video".split())
+_MEDIA = set("audio canvas iframe svg video".split())
+_UNSEEN = _CONTROLS | _MEDIA | set("noscript script style template title".split())
 
 # Words in tag names, classes, ids and roles that hint at an element's purpose. Each group is a bit.
 HINTS = {
@@ -113,6 +114,8 @@ class _TreeBuilder(HTMLParser):
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "p" and not self._n_open[tag] and not self._open[-1].unseen:
+            self._end_run()
         while self._n_open[tag]:
             element = self._open.pop()
             self._n_open[element.tag] -= 1
@@ -149,10 +152,10 @@ class _TreeBuilder(HTMLParser):
 
 
 def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
-    """An element's hints, and whether it is hidden."""
+    """An element's hints, and whether it is hidden. A heading's id only repeats its words."""
     hints, hidden = _HINT_OF.get(tag, 0), False
     for name, value in attrs:
-        if name in _NAMING:
+        if name in _NAMING and not (name == "id" and tag[-1].isdigit()):
             for word in _NAME_PART.findall(value or ""):
                 hints |= _HINT_OF.get(word.lower(), 0)
         hidden |= name == "hidden" or name == "style" and bool(_INVISIBLE.search(value or ""))
@@ -240,7 +243,7 @@ class Forest:
             has_headline[root],
             has_main[root],
             # The box around it, and the nearest ancestors that say something.
-            *(column[box] for column in (prose_share, links, blocks, controls, alike, has_headline)),
+            *(value[box] for value in (prose_share, links, blocks, controls, alike, has_headline)),
             *(node.depth[box] - node.depth[box[up]] for up in (to_headline, to_core)),
             has_core[to_headline],
             has_headline[to_core],

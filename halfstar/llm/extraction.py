@@ -58,9 +58,8 @@ def fit_extractor(
     chosen = F.broadcast(marked.select("order").distinct().orderBy("order").limit(max_pages))
     sample = marked.join(chosen, "order").select("text").distinct()
     layouts = spark.range(n_layouts, numPartitions=_TRAINING_PARTITIONS)
-    examples = materialize(
-        sample.mapInArrow(_marked_examples, schema).union(layouts.mapInArrow(_layout_examples, schema))
-    )
+    examples = sample.mapInArrow(_marked_examples, schema)
+    examples = materialize(examples.union(layouts.mapInArrow(_layout_examples, schema)))
     # A fixed arrangement of the rows makes the trees the same on every cluster.
     training = (
         examples.repartition(_TRAINING_PARTITIONS, "features")
@@ -68,7 +67,9 @@ def fit_extractor(
         .sortWithinPartitions(F.xxhash64(*examples.columns))
         .withColumn("features", array_to_vector("features"))
     )
-    boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.4, weightCol="weight", seed=1)
+    boosting = GBTClassifier(
+        maxIter=n_trees, maxDepth=depth, stepSize=0.4, weightCol="weight", seed=1
+    )
     return _export(spark, boosting.fit(training), depth)
 
 

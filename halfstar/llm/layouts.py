@@ -119,7 +119,8 @@ class Layout:
         return self._box("advert", self._blurb() + self._some(self._link))
 
     def _notice(self) -> str:
-        return self._box("notice", self._blurb() + self._some(self._link, lambda: "<button></button>"))
+        answer = self._some(self._link, lambda: "<button></button>")
+        return self._box("notice", self._blurb() + answer)
 
     def _form(self) -> str:
         return self._box("form", self._title() + self._blurb() + "<input><button></button>", "form")

@@ -35,7 +35,8 @@ _PATTERNS = [
     r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']? ?(?:= ?[\"']?|: ?[\"']|: ?(?=\S*\d))"
     r"(?P<secret>[^\s\"']{6,512})",
     rf"(?P<iban>[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{2,7}}(?: ?[0-9]{{1,3}})?){_END}",
-    rf"(?P<card>[0-9]{{4}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}})){_END}",
+    rf"(?P<card>[0-9]{{4}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}"
+    rf"|[ -][0-9]{{6}}[ -][0-9]{{4,5}})){_END}",
     rf"(?<![0-9]-)(?P<ssn>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})(?!-[0-9]){_END}",
     r"(?P<phone>(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
     rf"|\+1[0-9]{{10}}|\+[2-9](?:\)?[ .-]?\(?[0-9]){{7,14}}){_END}",
@@ -143,7 +144,8 @@ class Pseudonyms:
 
         def written(number: int) -> str:
             other = date.fromordinal(FIRST_DAY + number)
-            return other.strftime(layout.replace("%d", str(other.day)) if "%B" in layout else layout)
+            unpadded = layout.replace("%d", str(other.day))
+            return other.strftime(unpadded if "%B" in layout else layout)
 
         def reads_alike(number: int) -> bool:
             return _read_date(written(number))[0] == layout

@@ -36,7 +36,9 @@ class Limits:
     max_removed_percent: int = 50
 
 
-def apply_quality_rules(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, limits: Limits = Limits(), host: str = "source"
+) -> DataFrame:
     """Add measures of the text, the text without boilerplate lines, and the verdict ``kept``.
 
     Words are runs between ASCII white space. The measures are of the text as given: ``n_words``,
@@ -86,7 +88,9 @@ def apply_quality_rules(docs: DataFrame, limits: Limits = Limits(), host: str =
     )
 
 
-def boilerplate_lines(docs: DataFrame, limits: Limits = Limits(), host: str = "source") -> DataFrame:
+def boilerplate_lines(
+    docs: DataFrame, limits: Limits = Limits(), host: str = "source"
+) -> DataFrame:
     """``(host, line_key, n_documents, host_documents)`` for the lines above both limits.
 
     Lines are compared in lower case, with every digit as 0 and without regard to spacing. A line

@@ -118,7 +118,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts, ALPHANUMERIC)
     word_rows, lengths = words.rows(), words.ends - words.starts
     rows, hashes = [word_rows], [words.hashes()]
-    parts = [(words.starts, n) for n in _PREFIX_BYTES] + [(words.ends - n, n) for n in _SUFFIX_BYTES]
+    parts = [(words.starts, n) for n in _PREFIX_BYTES]
+    parts += [(words.ends - n, n) for n in _SUFFIX_BYTES]
     for kind, (starts, n) in enumerate(parts, 1):
         long_enough = np.flatnonzero(lengths >= n)
         part = hash_ranges(words.data, starts[long_enough], np.full(len(long_enough), n))

@@ -56,7 +56,8 @@ def test_contamination_equals_brute_force(spark):
         hit = {i for _, start, stop, gaps in found if not gaps for i in range(start, stop)}
         exact = {item for item, *_, gaps in found if item and not gaps}
         near = {item for item, *_ in found if item} - exact
-        expected.append((doc_id, len(split(text)), len(hit), sorted(exact), sorted(near), bool(hit)))
+        counts = len(split(text)), len(hit)
+        expected.append((doc_id, *counts, sorted(exact), sorted(near), bool(hit)))
 
     docs = with_clashing_columns(documents(spark, rows))
     result = find_contamination(docs, with_clashing_columns(benchmark(spark, items)))

@@ -19,6 +19,7 @@ TITLE, PARAGRAPHS = "A headline", [prose(n, n) for n in (70, 45, 90, 60)]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(2, n)}</a>' for n in range(5)) + "</ul>"
 REMARKS = "".join(f"<div><b>{prose(1, n)}</b><p>{prose(30, n)}</p></div>" for n in range(3))
+SCRAPS = "<p> </p> <div> </div> <li> <a> <b </ <! <![ &# x > ' <svg>".split()
 DESIGNS = [
     f"<header><a href=/>Site</a><nav>{LINKS}</nav></header><main><article><header><h1>{TITLE}</h1>"
     f"</header>{BODY}<aside>{prose(20, 1)}</aside><footer>Filed under news</footer></article>"
@@ -90,6 +91,7 @@ def test_empty_table(spark):
         ("<p><b>one<p>two</b></i><ul><li>x<li>y</ul>z", ["one", "two", "x", "y", "z"]),
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><!-- c -->seen", ["seen"]),
         ("<p>a<span hidden>b</span>c<button>d</button><p style='display: none'>e<p>f", ["ac", "f"]),
+        ("<p>a<div>b</div>c</p>d", ["a", "b", "c", "d"]),
         ("<![if x]>a<![bad[ ]]> b", ["a b"]),
     ],
 )
@@ -98,7 +100,7 @@ def test_blocks(page, expected):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> <b </ <! <![ &# x > ' <svg>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_finite_features(parts):
     assert np.isfinite(Forest(["".join(parts)]).features()).all()
 

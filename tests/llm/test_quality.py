@@ -24,7 +24,8 @@ def test_measures_equal_brute_force(spark):
     rows += [(200, f"{prose(15, 1)} {prose(30, 2)} {prose(15, 1)}"), (201, "<b>#1 & $2|*%</b>")]
     result = apply_quality_rules(with_clashing_columns(documents(spark, rows)))
     expected = [(doc_id, *measure(text or ""), text) for doc_id, text in rows]
-    assert in_order(result.select("doc_id", *MEASURES, "clean_text").collect()) == in_order(expected)
+    found = result.select("doc_id", *MEASURES, "clean_text").collect()
+    assert in_order(found) == in_order(expected)
     assert result.filter("kept = base_failed OR `a.b` != 'extra'").isEmpty()
 
 
@@ -50,7 +51,7 @@ def test_lines_above_the_limits_go_and_depleted_documents_are_rejected(spark):
 def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     rows = [(n, f"{prose(5, n)}\n{'often' if n < 12 else 'seldom'}", "h") for n in range(20)]
     found = boilerplate_lines(documents(spark, rows), Limits(max_line_share=0.4))
-    assert in_order(found.select("host", "n_documents", "host_documents").collect()) == [("h", 12, 20)]
+    assert in_order(found.drop("line_key").collect()) == [("h", 12, 20)]
 
 
 def test_no_python_runs_and_an_empty_table_gives_no_rows(spark):

@@ -1,13 +1,22 @@
 from halfstar.llm import queries, queries_sql
+from halfstar.llm.__main__ import main
 from tests.support import assert_matches_sql, data_dir
 
 
 def test_quality_verdicts_match_their_sql(spark):
     folder = data_dir("sf0.01")
-    assert_matches_sql(queries.quality_verdicts(spark, folder), queries_sql.QUALITY_VERDICTS, folder)
+    verdicts = queries.quality_verdicts(spark, folder)
+    assert_matches_sql(verdicts, queries_sql.QUALITY_VERDICTS, folder)
 
 
 def test_exact_benchmark_overlap_matches_its_sql(spark):
     folder = data_dir("sf0.01")
     exact = queries.benchmark_overlap(spark, folder).drop("n_near_items")
     assert_matches_sql(exact, queries_sql.BENCHMARK_OVERLAP, folder)
+
+
+def test_the_command_line_writes_a_whole_result(spark, tmp_path):
+    main(["document_shards", data_dir("sf0.01"), "--result", str(tmp_path / "shards")])
+    rows = spark.read.parquet(str(tmp_path / "shards")).toPandas()
+    loads = rows.groupby("shard")["size"].sum()
+    assert rows.doc_id.is_unique and len(loads) == 24 and loads.max() < 1.001 * loads.min()
