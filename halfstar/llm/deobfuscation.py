@@ -41,7 +41,7 @@ _MAX_REMEMBERED = 200_000
 
 # Three or more single characters in a row, or a token with a repeat, lookalike or inner separator.
 _SUSPECT = re.compile(
-    r"(?<!\S)((?:\S ){2,}[\w@$](?!\S*[\w@$])"
+    r"(?<!\S)((?:\S ){2,31}[\w@$](?!\S*[\w@$])"
     r"|(?=\S*?(?:(\w)(?:\2|[-.*!|+(]++\w)|[0-9@$_])|[!|]\w)\S*[\w@$])"
 )
 _LETTER = re.compile(r"[^\W\d_]")

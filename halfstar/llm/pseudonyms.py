@@ -32,8 +32,8 @@ _END = r"(?![0-9A-Za-z])"
 _PATTERNS = [
     r"(?<![\w.%+-])(?P<email>[\w.%+-]{1,64}+)@[\w-]{1,63}+(?:\.[\w-]{1,63}+)+",
     r"(?:AKIA|ASIA|gh[pousr]_|sk_live_|sk-)(?P<access_key>[0-9A-Za-z]{16,256}+)",
-    r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']? ?(?:= ?[\"']?|: ?[\"']|: ?(?=\S*\d))"
-    r"(?P<secret>[^\s\"']{6,512})",
+    r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']? ?"
+    r"(?:= ?[\"']?|: ?[\"']|: ?(?=\S{0,64}\d))(?P<secret>[^\s\"']{6,512})",
     rf"(?P<iban>[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{2,7}}(?: ?[0-9]{{1,3}})?){_END}",
     rf"(?P<card>[0-9]{{4}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}"
     rf"|[ -][0-9]{{6}}[ -][0-9]{{4,5}})){_END}",

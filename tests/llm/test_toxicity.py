@@ -74,7 +74,7 @@ def test_disguised_and_deeply_buried_insults_score_high(spark, model):
 
 
 def test_odd_rows_score_low(spark, model):
-    rows = [row for row in odd_rows() if len(row[1] or "") < 100_000]
+    rows = [row for row in odd_rows() if len(row[1] or "") < 100_000] + [(1, "| " * 200_000)]
     scored = score_toxicity(with_clashing_columns(documents(spark, rows)), model).collect()
     assert len(scored) == len(rows)
     assert all(0 <= row.score < 0.7 for row in scored)
