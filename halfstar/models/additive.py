@@ -267,6 +267,14 @@ def fit(
     return replace(model, context=_fit_context(model.residuals(ratings), context, lam))
 
 
+def fit_items(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> AdditiveModel:
+    """A model of item effects alone. It still knows its users, whose effects are all 0."""
+    totals = ItemTotals.of(ratings)
+    users = ratings.groupBy("user_id").agg(row_count(), F.min("ts"), F.lit(0.0))
+    users = users.toDF("user_id", "user_n", "user_first_ts", USER.name)
+    return AdditiveModel(totals.mu, totals.n_ratings, float(lam), totals.effects(lam), users)
+
+
 def load_or_fit(path: str, ratings: DataFrame, context: Sequence[Effect] = ()) -> AdditiveModel:
     """The model saved at ``path``, which is first fitted and saved only if there is none yet."""
     if not Bundle.exists(ratings.sparkSession, path):

@@ -67,6 +67,8 @@ def fit_methods(
 ) -> AdditiveModel:
     """One model with every effect that any of the methods adds, unshrunk by default."""
     terms = dict.fromkeys(term for method in methods for term in method.terms)
+    if set(terms) <= {ITEM}:
+        return additive.fit_items(ratings, lam)
     context = [term for term in terms if term not in (ITEM, USER)]
     return additive.fit(ratings, context, lam, films)
 
