@@ -6,9 +6,9 @@ would join two classes is lost to a cap, and yet a bucket is never expanded into
 
 1. Copies become one node before anything is compared.
 2. The members of a bucket are compared with its most central member only.
-3. A bucket that still holds several classes is searched for links between different classes. A
-   bound from the shingles that no other class has first rules out the members that cannot link,
-   such as all the documents that merely share a passage.
+3. A bucket that still holds several classes is undecided. Its members are searched for links
+   between different classes through their rarest shingles, under an exact bound that rules out
+   documents which merely share a passage or fall just short of a large group.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
@@ -31,6 +31,7 @@ from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 
 _ROUNDING = 1e-9
+_PROFILE = ("node", "label", "total", "distinct", "repeats")
 
 
 @dataclass(frozen=True)
@@ -70,11 +71,14 @@ class Matching:
     def shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = Shingles(batch["text"], self.shingle_words)
+            repeats = found.totals - np.bincount(found.rows)
             yield (
                 batch.select(["node", "label"])
                 .take(found.rows)
                 .append_column("shingle", pa.array(found.hashes.view(np.int64)))
-                .append_column("weight", pa.array(found.probabilities()))
+                .append_column("n", pa.array(found.counts))
+                .append_column("total", pa.array(found.totals[found.rows]))
+                .append_column("repeats", pa.array(repeats[found.rows]))
             )
 
 
@@ -146,60 +150,63 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
 
 
 def _pairs_across_classes(members: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """The pairs that share a bucket but not a class, and that :func:`_excess` does not rule out.
+    """The pairs of different classes that could be links, among the members of undecided buckets.
 
-    One of two different classes is not their bucket's largest, so only members outside that class
-    look for partners. A bucket of two was settled by its centre.
+    Shingles are ordered from frequent to rare. If a shingle is the rarest that two texts have in
+    common, then all their common ones are among those up to it, in either text. Only the last fifth
+    or so of a text's shingles leave enough for a link, and texts meet on those alone. One of two
+    classes is not a shingle's largest, so only texts outside that class look for partners.
     """
-    allowed = 1 / matching.threshold - 1 + 2 * _ROUNDING
-    members = materialize(_mixed(members.filter("size > 2").select("bucket", "node", "label")))
-    texts = texts.join(members.select("node", "label").distinct(), "node")
-    members = materialize(members.join(_excess(texts, matching), "node"))
-
-    least = members.groupBy("bucket").agg(F.min("excess").alias("least"))
-    members = _mixed(
-        lookup(members, least, "bucket", "left_semi", F.col("excess") + F.col("least") <= allowed)
-        .drop("largest")
-    )
-    members = materialize(members)
-    seekers = members.filter(F.col("label") != F.col("largest")).select(
-        "bucket",
-        F.col("node").alias("other"),
-        F.col("label").alias("other_label"),
-        F.col("excess").alias("other_excess"),
-    )
-    once = (F.col("label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
-    possible = F.col("excess") + F.col("other_excess") <= allowed
-    return lookup(members, seekers, "bucket", "inner", once & possible)
-
+    undecided = members.filter("size > 2").select("bucket", "node", "label")
+    mixed = undecided.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed"))
+    undecided = lookup(undecided, mixed.filter("mixed"), "bucket", "left_semi")
+    schema = "node long, label long, shingle long, n long, total long, repeats long"
+    texts = texts.join(undecided.select("node", "label").distinct(), "node")
+    shingles = materialize(texts.mapInArrow(matching.shingles, schema))
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes, with the label of the ``largest`` there."""
-    mixed = (
-        members.groupBy("bucket", "label")
-        .agg(row_count().alias("n"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("n", "label"))["label"].alias("largest"), row_count().alias("classes"))
+    best_case = F.min("shortest").alias("shortest"), F.max("most_repeats").alias("most_repeats")
+    shared = (
+        shingles.withColumnsRenamed({"total": "shortest", "repeats": "most_repeats"})
+        .groupBy("shingle", "label")
+        .agg(row_count().alias("n"), *best_case)
+        .groupBy("shingle")
+        .agg(
+            row_count().alias("classes"),
+            F.sum("n").alias("texts"),
+            F.max(F.struct("n", "label"))["label"].alias("largest"),
+            *best_case,
+        )
         .filter("classes > 1")
     )
-    return lookup(members, mixed.drop("classes"), "bucket", "inner")
+    up_to_here = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
+    distinct = F.row_number().over(up_to_here)
+    meeting = materialize(
+        lookup(shingles, shared, "shingle", "inner")
+        .withColumns({"distinct": distinct, "repeats": F.sum("n").over(up_to_here) - distinct})
+        .filter(_could_link(F.col("distinct"), "shortest", "most_repeats", matching))
+        .select("shingle", "largest", *_PROFILE)
+    )
+    seekers = meeting.filter("label != largest").select(
+        "shingle", *(F.col(name).alias(f"other_{name}") for name in _PROFILE)
+    )
+    once = (F.col("label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
+    common = F.least("distinct", "other_distinct")
+    possible = _could_link(common, "other_total", "other_repeats", matching)
+    pairs = lookup(meeting, seekers, "shingle", "inner", once & possible)
+    return pairs.withColumnRenamed("other_node", "other")
 
 
-def _excess(texts: DataFrame, matching: Matching) -> DataFrame:
-    """``(node, excess)``: the weight of the shingles that only its class has, against the others'.
+def _could_link(common: Column, other_total: str, other_repeats: str, matching: Matching) -> Column:
+    """Whether texts with at most ``common`` distinct shingles in common can reach the threshold.
 
-    Merging all common shingles into one can only raise a similarity. So for texts of different
-    classes it is at most ``1 / (1 + excess + other excess)``.
+    Merging all common shingles into one can only raise a similarity. So if they make up the shares
+    ``a`` and ``b`` of the texts, it is at most ``1 / (1 / a + 1 / b - 1)``.
     """
-    schema = "node long, label long, shingle long, weight double"
-    shingles = materialize(texts.mapInArrow(matching.shingles, schema))
-    several_classes = F.min("label") != F.max("label")
-    shared = shingles.groupBy("shingle").agg(several_classes.alias("shared")).filter("shared")
-    return (
-        lookup(shingles, shared, "shingle", "left_semi")
-        .groupBy("node")
-        .agg((1 / F.sum("weight") - 1).alias("excess"))
+    own, other = (
+        F.greatest(F.col(total) / (common + F.col(repeats)), F.lit(1.0))
+        for total, repeats in [("total", "repeats"), (other_total, other_repeats)]
     )
+    return 1 / (own + other - 1) >= matching.threshold - _ROUNDING
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:

@@ -79,7 +79,7 @@ def test_classes_equal_brute_force(spark):
     assert classes_of(with_clashing_columns(documents(spark, rows))) == brute_force(rows)
 
 
-@pytest.mark.parametrize("shape", ["near copies", "shared passage"])
+@pytest.mark.parametrize("shape", ["near copies", "outliers", "shared passage"])
 def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch, shape):
     compared, verified, n = [], near_duplicates._verified, 1500
 
@@ -90,6 +90,10 @@ def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch, shape):
     monkeypatch.setattr(near_duplicates, "_verified", counting)
     if shape == "near copies":
         rows, n_classes = [(i, edited(words(150, 0), 1, i + 1)) for i in range(n)], 1
+    elif shape == "outliers":
+        rows = [(i, edited(words(150, 0), 1, i + 1)) for i in range(n - 300)]
+        rows += [(-i, f"{prose(130, 0)} {prose(20, n + i)}") for i in range(1, 301)]
+        n_classes = 301
     else:
         rows, n_classes = [(i, f"{prose(100, 0)} {prose(16, i + 1)}") for i in range(n)], n
     assert len({row[1] for row in classes_of(documents(spark, rows))}) == n_classes
