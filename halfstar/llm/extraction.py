@@ -60,13 +60,9 @@ def fit_extractor(
     layouts = spark.range(n_layouts, numPartitions=_TRAINING_PARTITIONS)
     examples = sample.mapInArrow(_marked_examples, schema)
     examples = materialize(examples.union(layouts.mapInArrow(_layout_examples, schema)))
-    # A fixed arrangement of the rows makes the trees the same on every cluster.
-    training = (
-        examples.repartition(_TRAINING_PARTITIONS, "features")
-        .coalesce(_TRAINING_PARTITIONS)
-        .sortWithinPartitions(F.xxhash64(*examples.columns))
-        .withColumn("features", array_to_vector("features"))
-    )
+    # Boosting makes hundreds of passes over this bounded set, so it gets few partitions.
+    training = examples.repartition(_TRAINING_PARTITIONS)
+    training = training.withColumn("features", array_to_vector("features"))
     boosting = GBTClassifier(
         maxIter=n_trees, maxDepth=depth, stepSize=0.4, weightCol="weight", seed=1
     )
