@@ -19,6 +19,9 @@ _MATRIX_CELLS = 1 << 17
 _PAIR_SLOTS = 1 << 21
 _LEAF_MEMBERS = 32
 
+# A score must be better by more than this share, or every copy of a vector would look promising.
+NOISE = 1e-13
+
 
 def first_per_key(batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
     _, positions = np.unique(batch[key], return_index=True)
@@ -216,7 +219,7 @@ def _top_products(
         owners = np.hstack([best[asking], np.where(products > -np.inf, near, -1)])
         top = pooled.argpartition(-k)[:, -k:]
         scores[asking], best[asking] = (np.take_along_axis(m, top, 1) for m in (pooled, owners))
-        floors[asking] = scores[asking, 0]
+        floors[asking] = scores[asking, 0] + NOISE * np.abs(np.nan_to_num(scores[asking, 0]))
     return best, scores
 
 
