@@ -91,7 +91,7 @@ def _sorted_suffixes(texts: DataFrame, sampler: "Sampler", part_size: int) -> Da
         .filter("n > 1")
         .select("seed", F.ceil(F.col("n") / part_size).alias("n_parts"))
     )
-    retained = (
+    retained = materialize(
         lookup(seeds, recurring, "seed", "inner")
         .groupBy("doc")
         .agg(F.collect_set(F.struct("number", "n_parts")).alias("retained"))
