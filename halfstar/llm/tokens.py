@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from halfstar.llm.batches import SLICE_BYTES, per_row, spans_of
+from halfstar.llm.batches import per_row, spans_of
 from halfstar.llm.corpus import text_of
 from halfstar.llm.words import Words
 
@@ -25,6 +25,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # The more text is split at once, the smaller is the share of distinct words.
 TEXT_AT_ONCE = 40 << 20
+_PART_BYTES = 2 << 20
 _WORDS_AT_ONCE = 1 << 11
 
 # Byte-level vocabularies spell a visible byte as itself, and the others in order from U+0100.
@@ -96,10 +97,13 @@ def read_definition(tokenizer_file: str | None) -> str:
 def _count(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     splitter, merger = Splitter(definition), Merger(json.loads(definition)["model"])
     for batch in batches:
-        words, texts = splitter.split(batch["text"])
-        counts = [1 if w in splitter.special else merger.count(w) for w in words.to_numpy(False)]
-        totals = np.concatenate([[0], np.cumsum(np.array(counts, np.int64)[texts.values])])
-        yield pa.record_batch({"n": np.diff(totals[texts.offsets])})
+        words, parts = splitter.split(batch["text"])
+        counted = (1 if w in splitter.special else merger.count(w) for w in words.to_numpy(False))
+        counts, per_text = np.fromiter(counted, np.int64), []
+        for texts in parts:
+            totals = np.concatenate([[0], np.cumsum(counts[texts.values])])
+            per_text.append(np.diff(totals[texts.offsets]))
+        yield pa.record_batch({"n": np.concatenate(per_text)})
 
 
 class Merger:
@@ -161,11 +165,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """A list of ids for each text, in several arrays so that memory stays small."""
-        words, texts = self._splitter.split(texts)
+        words, parts = self._splitter.split(texts)
         firsts = range(0, len(words) + 1, _WORDS_AT_ONCE)
         ids = pa.concat_arrays([self._encode(words[n : n + _WORDS_AT_ONCE]) for n in firsts])
-        for span in spans_of(texts.value_lengths().to_numpy(), SLICE_BYTES):
-            yield _strung(ids, texts[span])
+        return (_strung(ids, part) for part in parts)
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
         # A single symbol holds the place of each special token.
@@ -198,19 +201,20 @@ class Splitter:
         longest_first = sorted(map(re.escape, self.special), key=len, reverse=True)
         self._special_string = re.compile(f"({'|'.join(longest_first) or _NO_CHARACTER})")
 
-    def split(self, texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
-        """The distinct words, and each text as a list of indices into them."""
+    def split(self, texts: pa.Array) -> tuple[pa.Array, Iterator[pa.ListArray]]:
+        """The distinct words, and each text as indices into them, a few megabytes at a time."""
         if not self._lower_case:
-            return _numbered(self._cut(texts))
-        parts, counts = [], []
-        for span in spans_of(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+            words, lists = _numbered(self._cut(texts))
+            return words, iter([lists])
+        parts, offsets = [], []
+        for span in spans_of(pc.binary_length(texts).to_numpy(), _PART_BYTES):
             runs = Words(texts[span])
-            parts.append(runs.strings())
-            counts.append(runs.counts)
-        coded = pa.chunked_array(parts).dictionary_encode().combine_chunks()
-        words, per_run = _numbered(self._cut_runs(coded.dictionary))
-        offsets = np.cumsum(np.concatenate([[0], *counts]))
-        return words, _strung(per_run, pa.ListArray.from_arrays(offsets, coded.indices))
+            parts.append(runs.strings().dictionary_encode())
+            offsets.append(runs.first)
+        parts = pa.chunked_array(parts).unify_dictionaries().chunks
+        words, per_run = _numbered(self._cut_runs(parts[0].dictionary))
+        as_runs = map(pa.ListArray.from_arrays, offsets, (part.indices for part in parts))
+        return words, (_strung(per_run, part) for part in as_runs)
 
     def _cut_runs(self, runs: pa.Array) -> pa.ListArray:
         """Nearly all runs are a word and perhaps its punctuation, which Arrow can part in bulk."""
@@ -244,7 +248,7 @@ def _numbered(lists: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
     return coded.dictionary, pa.ListArray.from_arrays(lists.offsets, coded.indices)
 
 
-def _strung(parts: pa.ListArray, choices: pa.ListArray) -> pa.ListArray:
-    """For each list of indices, those ``parts`` laid end to end."""
-    taken, offsets = parts.take(choices.flatten()), choices.offsets.to_numpy()
-    return pa.ListArray.from_arrays(taken.offsets.take(offsets - offsets[0]), taken.values)
+def _strung(lists: pa.ListArray, choices: pa.ListArray) -> pa.ListArray:
+    """For each list of indices, those ``lists`` laid end to end."""
+    taken = lists.take(choices.values)
+    return pa.ListArray.from_arrays(taken.offsets.take(choices.offsets), taken.values)

@@ -33,7 +33,8 @@ def library_ids(texts, name=FILES[0]):
 def assert_like_the_library(texts, name):
     (_, encoder, splitter, merger), expected = tools(name), library_ids(texts, name)
     assert pa.concat_arrays(list(encoder.encode(pa.array(texts)))).to_pylist() == expected
-    words, lists = splitter.split(pa.array(texts))
+    words, parts = splitter.split(pa.array(texts))
+    lists = pa.concat_arrays(list(parts))
     counts = [1 if word in splitter.special else merger.count(word) for word in words.to_pylist()]
     assert [sum(counts[n] for n in text) for text in lists.to_pylist()] == list(map(len, expected))
 
