@@ -21,7 +21,6 @@ from halfstar.llm.batches import counting, lists_of, per_row, slices
 from halfstar.llm.corpus import text_of
 from halfstar.llm.deobfuscation import CharacterModel, Restorer, fit_character_model
 from halfstar.llm.words import ALPHANUMERIC, Words, hash_ranges, mix
-from halfstar.operators.ranking import top_k
 from halfstar.sources.scratch import materialize
 
 _PREFIX_BYTES, _SUFFIX_BYTES = (3, 4, 5, 6), (5,)
@@ -47,12 +46,15 @@ def fit_toxicity(
     cues, and every text gets the smoothed share of toxic labels.
     """
     characters = fit_character_model(docs)
-    labels = (
+    labels = materialize(
         labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic"))
     )
-    chosen = top_k(labels, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], max_examples // 2)
+    n_toxic, n_harmless = _class_sizes(labels)
+    chosen = _lowest_hashes(labels.filter("toxic"), n_toxic, max_examples // 2).union(
+        _lowest_hashes(labels.filter("NOT toxic"), n_harmless, max_examples // 2)
+    )
     examples = materialize(
         docs.select("doc_id", text_of().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
@@ -60,8 +62,7 @@ def fit_toxicity(
         .agg(F.max("toxic").alias("toxic"))
         .mapInArrow(partial(_restored, characters=characters), "text string, toxic boolean")
     )
-    labelled, sampled = _class_sizes(labels), _class_sizes(examples)
-    prior = _log_odds(*labelled)
+    prior, sampled = _log_odds(n_toxic, n_harmless), _class_sizes(examples)
     if 0 in sampled:
         return ToxicityModel(characters, np.zeros(0, np.int64), np.zeros(0), prior)
 
@@ -208,6 +209,12 @@ def _regression(examples: pa.Table, scales: np.ndarray) -> tuple[np.ndarray, flo
     return weights * scales, float(solution[-1])
 
 
+def _lowest_hashes(labels: DataFrame, n: int, k: int) -> DataFrame:
+    """``k`` of the ``n`` labels. Those whose hash is far too high are dropped before the sort."""
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    return labels.filter(place * n < 2 * k + 100).orderBy(place, "doc_id").limit(k)
+
+
 def _class_sizes(rows: DataFrame) -> tuple[int, int]:
     n_toxic, n = rows.agg(F.count_if("toxic"), row_count()).first()
     return n_toxic, n - n_toxic
