@@ -28,6 +28,8 @@ def slices(
         sizes = pc.binary_length(batch[column]).to_numpy() + budget // SLICE_ROWS + 1
         for span in spans_of(sizes, budget):
             yield batch[span]
+    # A worker outlives its task, and would otherwise hold on to the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
