@@ -31,7 +31,7 @@ from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 
 _ROUNDING = 1e-9
-_PROFILE = ("node", "label", "total", "distinct", "repeats")
+_PROFILE = ("node", "label", "total", "distinct", "repeats", "top_weight")
 
 
 @dataclass(frozen=True)
@@ -118,8 +118,8 @@ def _classes(texts: DataFrame, matching: Matching) -> DataFrame:
 
     links = _verified(_pairs_with_centres(members), candidates, matching)
     labels = merge_linked(links)
-    undecided = _pairs_across_classes(_labelled(members, labels), candidates, matching)
-    further_links = _verified(undecided, candidates, matching)
+    undecided = candidates.join(_undecided(_labelled(members, labels)), "node")
+    further_links = _verified(_pairs_across_classes(undecided, matching), candidates, matching)
     if not further_links.isEmpty():
         labels = merge_linked(labels.toDF("node", "other").union(further_links))
 
@@ -149,51 +149,74 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     return lookup(members, centres, "bucket", "inner", F.col("node") != F.col("other"))
 
 
-def _pairs_across_classes(members: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """The pairs of different classes that could be links, among the members of undecided buckets.
+def _undecided(members: DataFrame) -> DataFrame:
+    """``(node, label)`` in buckets with several classes. Its centre settled any bucket of two."""
+    members = members.filter("size > 2")
+    buckets = members.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed"))
+    in_mixed = lookup(members, buckets.filter("mixed"), "bucket", "left_semi")
+    return in_mixed.select("node", "label").distinct()
 
-    Shingles are ordered from frequent to rare. If a shingle is the rarest that two texts have in
-    common, then all their common ones are among those up to it, in either text. Only the last fifth
-    or so of a text's shingles leave enough for a link, and texts meet on those alone. One of two
-    classes is not a shingle's largest, so only texts outside that class look for partners.
+
+def _pairs_across_classes(texts: DataFrame, matching: Matching) -> DataFrame:
+    """The pairs of ``(node, label, text)`` from different classes that could be links.
+
+    One of two classes is not the largest at a meeting point, so only texts outside that class look
+    for partners. A similarity also falls short of 1 by at least any difference in weight.
+    """
+    meeting = materialize(_meeting_points(texts, matching))
+    seekers = meeting.filter("label != largest").select(
+        "point", *(F.col(name).alias(f"other_{name}") for name in _PROFILE)
+    )
+    once = (F.col("label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
+    common = F.least("distinct", "other_distinct")
+    possible = _could_link(common, "other_total", "other_repeats", matching)
+    possible &= F.expr("1 - abs(top_weight - other_top_weight)") >= matching.threshold - _ROUNDING
+    pairs = lookup(meeting, seekers, "point", "inner", once & possible)
+    return pairs.withColumnRenamed("other_node", "other")
+
+
+def _meeting_points(texts: DataFrame, matching: Matching) -> DataFrame:
+    """For each text, the shingles that could be the rarest it has in common with a linked text.
+
+    Shingles are ordered from frequent to rare, and those that occur in the very same texts are one
+    ``point``. All that two texts have in common lies up to their rarest common point: ``distinct``
+    shingles and their ``repeats``. Only in the last fifth or so of a text is that enough.
     """
-    undecided = members.filter("size > 2").select("bucket", "node", "label")
-    mixed = undecided.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed"))
-    undecided = lookup(undecided, mixed.filter("mixed"), "bucket", "left_semi")
     schema = "node long, label long, shingle long, n long, total long, repeats long"
-    texts = texts.join(undecided.select("node", "label").distinct(), "node")
     shingles = materialize(texts.mapInArrow(matching.shingles, schema))
+    of_text = Window.partitionBy("node")
+    up_to_here = of_text.orderBy(F.desc("texts"), "point")
+    profile = {
+        "distinct": row_count().over(up_to_here),
+        "repeats": F.sum(F.col("n") - 1).over(up_to_here),
+        "top_weight": F.max("n").over(of_text) / F.col("total"),
+    }
+    return (
+        lookup(shingles, _shared_shingles(shingles), "shingle", "inner")
+        .withColumns(profile)
+        .filter(_could_link(F.col("distinct"), "shortest", "most_repeats", matching))
+        .select("point", "largest", *_PROFILE)
+        .distinct()
+    )
+
 
-    best_case = F.min("shortest").alias("shortest"), F.max("most_repeats").alias("most_repeats")
-    shared = (
+def _shared_shingles(shingles: DataFrame) -> DataFrame:
+    """The shingles of several classes, each with a summary of the texts that have it."""
+    summary = (
+        F.expr("bit_xor(point) AS point"),
+        F.expr("min(shortest) AS shortest"),
+        F.expr("max(most_repeats) AS most_repeats"),
+    )
+    largest = F.max(F.struct("n", "label"))["label"].alias("largest")
+    return (
         shingles.withColumnsRenamed({"total": "shortest", "repeats": "most_repeats"})
+        .withColumn("point", F.xxhash64("node"))
         .groupBy("shingle", "label")
-        .agg(row_count().alias("n"), *best_case)
+        .agg(row_count().alias("n"), *summary)
         .groupBy("shingle")
-        .agg(
-            row_count().alias("classes"),
-            F.sum("n").alias("texts"),
-            F.max(F.struct("n", "label"))["label"].alias("largest"),
-            *best_case,
-        )
+        .agg(row_count().alias("classes"), F.sum("n").alias("texts"), largest, *summary)
         .filter("classes > 1")
     )
-    up_to_here = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
-    distinct = F.row_number().over(up_to_here)
-    meeting = materialize(
-        lookup(shingles, shared, "shingle", "inner")
-        .withColumns({"distinct": distinct, "repeats": F.sum("n").over(up_to_here) - distinct})
-        .filter(_could_link(F.col("distinct"), "shortest", "most_repeats", matching))
-        .select("shingle", "largest", *_PROFILE)
-    )
-    seekers = meeting.filter("label != largest").select(
-        "shingle", *(F.col(name).alias(f"other_{name}") for name in _PROFILE)
-    )
-    once = (F.col("label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
-    common = F.least("distinct", "other_distinct")
-    possible = _could_link(common, "other_total", "other_repeats", matching)
-    pairs = lookup(meeting, seekers, "shingle", "inner", once & possible)
-    return pairs.withColumnRenamed("other_node", "other")
 
 
 def _could_link(common: Column, other_total: str, other_repeats: str, matching: Matching) -> Column:

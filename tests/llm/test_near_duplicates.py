@@ -79,6 +79,23 @@ def test_classes_equal_brute_force(spark):
     assert classes_of(with_clashing_columns(documents(spark, rows))) == brute_force(rows)
 
 
+def test_the_exact_search_proposes_every_link_between_classes(spark):
+    random = Random(3)
+    passages = [prose(n, n) for n in (60, 40, 25, 12, 8, 6)] + ["ha " * 9, "ho hum " * 30]
+    texts = {" ".join(sorted(random.choices(passages, k=random.randint(2, 9)))) for _ in range(120)}
+    rows = [(node, node % 40, text) for node, text in enumerate(sorted(texts))]
+    undecided = spark.createDataFrame(rows, "node long, label long, text string")
+    pairs = near_duplicates._pairs_across_classes(undecided, near_duplicates.Matching()).collect()
+    sets = [shingles(text) for *_, text in rows]
+    links = {
+        (a, b)
+        for a, b in combinations(range(len(rows)), 2)
+        if (a - b) % 40 and probability_jaccard(sets[a], sets[b]) >= 0.8
+    }
+    proposed = {tuple(sorted((pair.node, pair.other))) for pair in pairs}
+    assert len(links) > 20 and links <= proposed and len(proposed) < len(rows) ** 2 / 8
+
+
 @pytest.mark.parametrize("shape", ["near copies", "outliers", "shared passage"])
 def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch, shape):
     compared, verified, n = [], near_duplicates._verified, 1500
