@@ -9,6 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -71,37 +72,37 @@ def stratified_draw(
     ``stage`` names the draw, so that nested draws are independent. Rows with the same ``key``
     have the same ticket; among them the lower rating is drawn first.
     """
+    ticketed, strata = ticketed_strata(rows, [stage], key, seed)
+    sampled = is_drawn(ticketed, strata, share, stage, key, seed).alias("sampled")
+    return ticketed.select(*rows.columns, strata.number().alias("stratum"), sampled)
+
+
+def ticketed_strata(
+    rows: DataFrame, stages: Sequence[str], key: Sequence[str], seed: int
+) -> tuple[DataFrame, Strata]:
+    """The rows, stored with their tickets for the named draws, and their strata.
+
+    Storing them also fixes the serial numbers that tell exact copies apart.
+    """
+    tickets = {_ticket_name(stage): _digest_parts(stage, key, seed)[0] for stage in stages}
+    ticketed = rows.withColumns({**tickets, "_serial": F.monotonically_increasing_id()})
+    steps = partial(materialize, ticketed), partial(quartile_strata, rows)
+    return tuple(concurrently(rows.sparkSession, *steps))
+
+
+def is_drawn(
+    ticketed: DataFrame, strata: Strata, share: float, stage: str, key: Sequence[str], seed: int
+) -> Column:
+    """The condition that selects a draw from rows that have its tickets."""
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    if _ticket_name(stage) in rows.columns:
-        ticketed, strata = rows, quartile_strata(rows)
-    else:
-        ticketed, strata = concurrently(
-            rows.sparkSession,
-            lambda: with_tickets(rows, [stage], key, seed),
-            lambda: quartile_strata(rows),
-        )
-    ticketed = ticketed.withColumn("stratum", strata.number())
     _, *later_digits = _digest_parts(stage, key, seed)
-
     sizes = {number: size for number, size in enumerate(strata.sizes) if size}
     # Quotas are exact fractions: in floating point, ceil(100 * 0.07) is 8.
     quotas = {number: math.ceil(Fraction(str(share)) * size) for number, size in sizes.items()}
     likely = {number: _likely_last_ticket(share, size) for number, size in sizes.items()}
     order = [F.col(_ticket_name(stage)), *later_digits, F.col("rating"), F.col("_serial")]
-    sampled = _within_quota(ticketed, order, quotas, likely)
-    return ticketed.select(*rows.columns, "stratum", sampled.alias("sampled"))
-
-
-def with_tickets(
-    rows: DataFrame, stages: Sequence[str], key: Sequence[str], seed: int
-) -> DataFrame:
-    """Store the rows once with their tickets for several draws, which then store nothing more.
-
-    Storing them also fixes the serial numbers that tell exact copies apart.
-    """
-    tickets = {_ticket_name(stage): _digest_parts(stage, key, seed)[0] for stage in stages}
-    return materialize(rows.withColumns({**tickets, "_serial": F.monotonically_increasing_id()}))
+    return _within_quota(ticketed, strata.number(), order, quotas, likely)
 
 
 def _ticket_name(stage: str) -> str:
@@ -124,6 +125,7 @@ def _likely_last_ticket(share: float, size: int) -> tuple[int, int]:
 
 def _within_quota(
     rows: DataFrame,
+    stratum: Column,
     order: Sequence[Column],
     quotas: Mapping[int, int],
     likely: Mapping[int, tuple[int, int]],
@@ -134,15 +136,15 @@ def _within_quota(
     """
     if not quotas:
         return F.lit(False)
-    stratum, value = F.col("stratum"), order[0]
-    inside, tied, left_over = F.lit(False), F.lit(False), {}
+    value = order[0]
     runs = OrderStatistics(rows, stratum, value, likely).find(quotas.items())
-    for (number, quota), run in runs.items():
-        if quota == run.last:
-            inside |= (stratum == number) & (value <= run.high)
-        else:
-            inside |= (stratum == number) & (value < run.high)
-            tied |= (stratum == number) & (value == run.high)
-            left_over[number] = quota - run.first + 1
+    last = F.coalesce(*(F.when(stratum == number, run.high) for (number, _), run in runs.items()))
+    left_over = {
+        number: quota - run.first + 1 for (number, quota), run in runs.items() if quota < run.last
+    }
+    if not left_over:
+        return value <= last
+    tied = stratum.isin(*left_over) & (value == last)
     anywhere = dict.fromkeys(left_over, (0, _TICKETS))
-    return inside | (tied & _within_quota(rows.filter(tied), order[1:], left_over, anywhere))
+    among_tied = _within_quota(rows.filter(tied), stratum, order[1:], left_over, anywhere)
+    return F.when(tied, among_tied).otherwise(value <= last)

@@ -11,13 +11,14 @@ otherwise. Only warm rows are judged on, because a model has no effects for the
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.operators.sampling import SEED, stratified_draw, with_tickets
-from halfstar.sources.scratch import materialize
+from halfstar.operators.sampling import SEED, is_drawn, quartile_strata, ticketed_strata
+from halfstar.sources.scratch import Parts, materialize, scratch_scope
 
 ROW_KEY = ("row_key",)
 
@@ -42,13 +43,26 @@ class Split:
 
         The fitting set is cheap to read. Store the other one if it is read more than once.
         """
-        flagged = stratified_draw(rows, self.share, self.stage, key, seed)
-        drawn = _drawn_rows(flagged).select(*rows.columns, "cold")
-        fitting = flagged.filter(~F.col("sampled")).select(rows.columns)
+        ticketed, strata = ticketed_strata(rows, [self.stage], key, seed)
+        sides = self.divide(ticketed, is_drawn(ticketed, strata, self.share, self.stage, key, seed))
+        return {name: side.select(rows.columns) for name, side in zip(self.names, sides)}
+
+    def divide(self, rows: DataFrame, drawn: Column) -> tuple[DataFrame, DataFrame]:
+        """The fitting and the evaluation set, given which rows are drawn."""
+        judged = _drawn_rows(rows.withColumn("_depth", (~drawn).cast("int")), n_draws=1)
+        judged, fitting = judged.select(*rows.columns, "_cold"), rows.filter(~drawn)
         if self.keeps_cold:
-            drawn = materialize(drawn)
-            fitting = fitting.unionByName(drawn.filter("cold").drop("cold"))
-        return {self.fit_name: fitting, self.eval_name: drawn.filter(~F.col("cold")).drop("cold")}
+            judged = materialize(judged)
+            fitting = fitting.unionByName(judged.filter("_cold").drop("_cold"))
+        return fitting, judged.filter(~F.col("_cold")).drop("_cold")
+
+    @property
+    def names(self) -> tuple[str, str]:
+        return self.fit_name, self.eval_name
+
+    @property
+    def cold_name(self) -> str:
+        return f"{self.stage}_cold"
 
 
 HOLDOUT = Split("holdout", 0.1, "dev", "holdout", keeps_cold=True)
@@ -56,25 +70,34 @@ TEST = Split("test", 0.3, "train", "test")
 TUNE = Split("tune", 0.5, "tune_fit", "tune_eval")
 NESTED = (HOLDOUT, TEST, TUNE)
 SHARES = tuple(split.share for split in NESTED)
+SET_NAMES = tuple(name for split in NESTED for name in split.names)
 
 
 def nested_splits(
     ratings: DataFrame,
-    through: Split = TUNE,
+    wanted: Sequence[str] = SET_NAMES,
     key: Sequence[str] = ROW_KEY,
     seed: int = SEED,
     shares: Sequence[float] = SHARES,
 ) -> dict[str, DataFrame]:
-    """All sets down to those of ``through``, each split dividing the fitting set before it.
+    """The ``wanted`` sets by name, each split dividing the fitting set before it.
 
-    The ratings are stored once, and every set is a filter of that table.
+    Once the last ticket of every draw is known, each row is written once, into the folder of the
+    innermost set that it belongs to, and the tickets are freed. A set therefore reads its own rows
+    and no others. Draws that no wanted set depends on are skipped, and so are the rows of none.
     """
-    splits = with_shares(shares)[: NESTED.index(through) + 1]
-    rows, sets = with_tickets(ratings, [split.stage for split in splits], key, seed), {}
-    for split in splits:
-        sets |= split.apply(rows, key, seed)
-        rows = sets[split.fit_name]
-    return {name: rows.select(ratings.columns) for name, rows in sets.items()}
+    depth = max(map(SET_NAMES.index, wanted)) // 2
+    outer, *inner = splits = with_shares(shares)[: depth + 1]
+    folders = {name: _folders_of(name, splits) for name in wanted}
+    stored = Parts(ratings.sparkSession, ratings.schema)
+    with scratch_scope():
+        rows, strata = ticketed_strata(ratings, [split.stage for split in splits], key, seed)
+        drawn = is_drawn(rows, strata, outer.share, outer.stage, key, seed)
+        fitting, judged = outer.divide(rows, drawn)
+        labelled = _with_folders(fitting, inner, splits[-1].fit_name, key, seed)
+        labelled = labelled.unionByName(judged.withColumn("_folder", F.lit(outer.eval_name)))
+        stored.store(labelled, F.col("_folder"), sorted(set().union(*folders.values())))
+    return {name: stored.read(folders[name]) for name in wanted}
 
 
 def with_shares(shares: Sequence[float]) -> list[Split]:
@@ -82,14 +105,47 @@ def with_shares(shares: Sequence[float]) -> list[Split]:
     return [replace(split, share=share) for split, share in zip(NESTED, shares, strict=True)]
 
 
-def _drawn_rows(flagged: DataFrame) -> DataFrame:
-    """The drawn rows with a ``cold`` flag.
+def _folders_of(name: str, splits: Sequence[Split]) -> list[str]:
+    """The innermost sets that make up a set. A fitting set holds all that later splits make."""
+    for outer, inner in pairwise(splits):
+        if name == outer.fit_name:
+            return [inner.eval_name, inner.cold_name, *_folders_of(inner.fit_name, splits)]
+    return [name]
+
 
-    They are matched with the users and items that were drawn completely, which are far fewer
-    than those that were not.
+def _with_folders(
+    rows: DataFrame, splits: Sequence[Split], innermost: str, key: Sequence[str], seed: int
+) -> DataFrame:
+    """Add ``_folder``: where a row ends after successive splits that drop their cold rows.
+
+    No such draw depends on which rows of an earlier one were cold, so the cold rows of all are
+    found together at the end.
+    """
+    depth, undrawn = F.lit(0), F.lit(True)
+    for split in splits:
+        left = rows.filter(undrawn)
+        undrawn &= ~is_drawn(left, quartile_strata(left), split.share, split.stage, key, seed)
+        depth += undrawn.cast("int")
+    labelled = rows.filter(undrawn).withColumn("_folder", F.lit(innermost))
+    if not splits:
+        return labelled
+    names = F.lit([name for split in splits for name in (split.eval_name, split.cold_name)])
+    folder = names[2 * F.col("_depth") + F.col("_cold").cast("int")].alias("_folder")
+    drawn = _drawn_rows(rows.withColumn("_depth", depth), len(splits))
+    return labelled.unionByName(drawn.select(*rows.columns, folder))
+
+
+def _drawn_rows(rows: DataFrame, n_draws: int) -> DataFrame:
+    """The drawn rows with a ``_cold`` flag. ``_depth`` is how many draws have passed a row over.
+
+    A row is cold if no row of its user, or none of its item, lies deeper. It is matched with the
+    users and items that were drawn completely, which are far fewer than those that were not.
     """
-    drawn = flagged.filter("sampled")
+    depth, cold = F.col("_depth"), F.lit(False)
+    drawn = rows.filter(depth < n_draws)
     for key in ("item_id", "user_id"):
-        lost = flagged.groupBy(key).agg(F.bool_and("sampled").alias(f"_lost_{key}"))
-        drawn = lookup(drawn, lost.filter(f"_lost_{key}"), key)
-    return drawn.withColumn("cold", F.coalesce("_lost_item_id", "_lost_user_id", F.lit(False)))
+        deepest = f"_deepest_{key}"
+        lost = rows.groupBy(key).agg(F.max(depth).alias(deepest)).filter(F.col(deepest) < n_draws)
+        drawn = lookup(drawn, lost, key)
+        cold |= depth.eqNullSafe(F.col(deepest))
+    return drawn.withColumn("_cold", cold)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators import joins, profiles
 from halfstar.operators.joins import enrich, stack
 from halfstar.operators.sampling import SEED, stratified_draw
-from halfstar.operators.splits import HOLDOUT, SHARES, TEST, nested_splits
+from halfstar.operators.splits import HOLDOUT, SHARES, TEST, TUNE, nested_splits
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.outputs import Outputs
 
@@ -37,16 +37,16 @@ def train_test_split(
     spark: SparkSession, data_dir: str, shares: Sequence[float] = SHARES, seed: int = SEED
 ) -> DataFrame:
     """Split ``dev`` 70/30 into ``train`` and ``test``, dropping test rows that are cold."""
-    sets = nested_splits(Dataset(spark, data_dir).ratings, TEST, seed=seed, shares=shares)
-    return stack("split", train=sets["train"], test=sets["test"])
+    sets = nested_splits(Dataset(spark, data_dir).ratings, TEST.names, seed=seed, shares=shares)
+    return stack("split", **sets)
 
 
 def tuning_split(
     spark: SparkSession, data_dir: str, shares: Sequence[float] = SHARES, seed: int = SEED
 ) -> DataFrame:
     """Halve ``train`` into ``tune_fit`` and ``tune_eval``, so that tuning never sees test rows."""
-    sets = nested_splits(Dataset(spark, data_dir).ratings, seed=seed, shares=shares)
-    return stack("split", tune_fit=sets["tune_fit"], tune_eval=sets["tune_eval"])
+    sets = nested_splits(Dataset(spark, data_dir).ratings, TUNE.names, seed=seed, shares=shares)
+    return stack("split", **sets)
 
 
 def split_sizes(

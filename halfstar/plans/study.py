@@ -17,7 +17,7 @@ from halfstar.models.tuning import NARROW, WIDE, Span
 from halfstar.operators import profiles
 from halfstar.operators.joins import stack
 from halfstar.operators.sampling import SEED
-from halfstar.operators.splits import HOLDOUT, SHARES, TEST, nested_splits
+from halfstar.operators.splits import HOLDOUT, SHARES, TEST, TUNE, nested_splits
 from halfstar.session import concurrently
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.outputs import Outputs
@@ -68,10 +68,13 @@ def model_ladder(
 ) -> DataFrame:
     """Fit the eight unshrunk methods on ``train`` and give each one's error on ``test``."""
     data, outputs = Dataset(spark, data_dir), Outputs(spark, output_dir)
-    sets = nested_splits(data.ratings, TEST, seed=seed, shares=shares)
-    train, test = sets["train"], materialize(sets["test"])
-    outputs.report("set_sizes", profiles.row_counts({"train": train, "test": test}))
-    return outputs.report("ladder", ladder.ladder_errors(train, test, data.films))
+    sets = nested_splits(data.ratings, TEST.names, seed=seed, shares=shares)
+    errors, _ = concurrently(
+        spark,
+        lambda: outputs.report("ladder", ladder.ladder_errors(*sets.values(), data.films)),
+        lambda: outputs.report("set_sizes", profiles.row_counts(sets)),
+    )
+    return errors
 
 
 def tune_lambda(
@@ -87,9 +90,9 @@ def tune_lambda(
 
     Only the two halves of ``train`` are used. Writes ``tuning_curves`` and ``chosen_lambda``.
     """
-    sets = nested_splits(Dataset(spark, data_dir).ratings, seed=seed, shares=shares)
+    sets = nested_splits(Dataset(spark, data_dir).ratings, TUNE.names, seed=seed, shares=shares)
     grids = tuning.grids_of(wide=wide, narrow=narrow)
-    curves = tuning.tuning_curves(sets["tune_fit"], materialize(sets["tune_eval"]), grids)
+    curves = tuning.tuning_curves(sets["tune_fit"], sets["tune_eval"], grids)
     return _write_curves(Outputs(spark, output_dir), curves, "tuning_curves", "chosen_lambda")
 
 
@@ -106,9 +109,9 @@ def tune_final_lambda(
 
     Only the two halves of ``train`` are used. Writes ``final_curves`` and ``final_lambda``.
     """
-    sets = nested_splits(Dataset(spark, data_dir).ratings, seed=seed, shares=shares)
+    sets = nested_splits(Dataset(spark, data_dir).ratings, TUNE.names, seed=seed, shares=shares)
     grids = tuning.grids_of(wide=wide, narrow=narrow)
-    curves = tuning.final_curves(sets["tune_fit"], materialize(sets["tune_eval"]), grids)
+    curves = tuning.final_curves(sets["tune_fit"], sets["tune_eval"], grids)
     return _write_curves(Outputs(spark, output_dir), curves, "final_curves", "final_lambda")
 
 
@@ -124,15 +127,16 @@ def model_comparison(
 
     The regularized method is refitted on ``train`` with the narrow grid's best shrinkage.
     """
-    sets = nested_splits(Dataset(spark, data_dir).ratings, seed=seed, shares=shares)
-    train, test = sets["train"], materialize(sets["test"])
+    ratings = Dataset(spark, data_dir).ratings
+    sets = nested_splits(ratings, TEST.names + TUNE.names, seed=seed, shares=shares)
+    train, test = sets["train"], sets["test"]
 
     def unshrunk() -> DataFrame:
         return materialize(ladder.ladder_errors(train, test, methods=ladder.MAIN_RUNGS))
 
     def regularized() -> DataFrame:
         grid = tuning.grids_of(narrow=narrow)
-        curves = tuning.tuning_curves(sets["tune_fit"], materialize(sets["tune_eval"]), grid)
+        curves = tuning.tuning_curves(sets["tune_fit"], sets["tune_eval"], grid)
         return ladder.regularized_error(train, test, tuning.chosen_lambda(curves))
 
     ranking = ladder.rank_methods(*concurrently(spark, unshrunk, regularized))

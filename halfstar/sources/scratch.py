@@ -7,13 +7,15 @@ shuffles that led to a table are removed as soon as it is written.
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from halfstar.session import defaults, is_local
+from halfstar.sources import files
 from halfstar.sources.files import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,6 +30,9 @@ _WRITE_OPTIONS = {
 # Otherwise a shuffle's files stay on the executors until a garbage collection happens to run.
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# With a file open for each of a few parts, a task need not sort its rows by part.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 _roots: dict[tuple[str, str], NewFolder] = {}
 _roots_lock = threading.Lock()
 _scope: ContextVar[list[NewFolder]] = ContextVar("scratch_scope")
@@ -75,6 +80,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+def outcome_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free the tables that it stored on the way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope():
+        return _write(compute(), folder)
+
+
 class LoopState:
     """The stored state of an iteration, of which only the latest version stays on disk."""
 
@@ -91,6 +103,30 @@ class LoopState:
         return stored
 
 
+class Parts:
+    """A stored table with one subfolder for each of a few names.
+
+    It belongs to the scope in which it is created, so it outlives an inner scope that fills it.
+    """
+
+    def __init__(self, spark: SparkSession, schema: StructType):
+        self._folder, self._schema = scratch_folder(spark, "parts"), schema
+
+    def store(self, rows: DataFrame, part: Column, names: Sequence[str]) -> None:
+        """Write, in one pass, each row whose ``part`` is one of ``names``."""
+        rows = rows.filter(part.isin(*names)).select(*self._schema.names, part.alias("_part"))
+        settings = {_CLEANUP_SETTING: "true", _OPEN_FILES_SETTING: str(len(names) + 1)}
+        with defaults(rows.sparkSession, settings):
+            rows.write.options(**_WRITE_OPTIONS).partitionBy("_part").parquet(self._folder.path)
+
+    def read(self, names: Sequence[str]) -> DataFrame:
+        """The rows of the named parts. No file of another part is opened."""
+        spark, folder = self._folder.spark, self._folder.path
+        filled = {f"_part={name}" for name in names}.intersection(files.list_names(spark, folder))
+        paths = [files.join(folder, name) for name in sorted(filled)]
+        return spark.read.schema(self._schema).parquet(*paths)
+
+
 def _write(rows: DataFrame, folder: NewFolder) -> DataFrame:
     with defaults(rows.sparkSession, {_CLEANUP_SETTING: "true"}):
         rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)

@@ -7,6 +7,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.sampling import quartile_strata, stratified_draw
 from halfstar.operators.selection import OrderStatistics
-from halfstar.operators.splits import nested_splits
+from halfstar.operators.splits import SET_NAMES, nested_splits
+from tests import by_hand
 from tests.support import ratings_frame, rows_of
 
 few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -106,3 +108,13 @@ def test_nested_sets_are_disjoint_and_judged_rows_are_warm(spark):
         assert sets[judged] and not set(sets[fitting]) & set(sets[judged])
         for column in (1, 2):
             assert {row[column] for row in sets[judged]} <= {row[column] for row in sets[fitting]}
+
+
+@pytest.mark.parametrize("wanted", [SET_NAMES, ["dev"], ["train", "holdout"], ["tune_eval"]])
+def test_any_choice_of_nested_sets_has_the_rows_found_by_sorting(spark, wanted):
+    ratings = ratings_frame(spark, random_ratings(600))
+    expected = by_hand.nested_sets(pd.DataFrame(random_ratings(600), columns=ratings.columns))
+    sets = nested_splits(ratings, wanted)
+    assert list(sets) == list(wanted)
+    for name, rows in sets.items():
+        assert rows_of(rows) == list(expected[name].itertuples(index=False, name=None))

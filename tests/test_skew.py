@@ -1,5 +1,10 @@
 """With broadcasts ruled out, the join partition of a key with a third of the rows is split."""
 
+import re
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +18,7 @@ from halfstar.operators.sampling import stratified_draw
 from halfstar.operators.splits import nested_splits
 from halfstar.plans.profiles import rating_distribution
 from halfstar.sources.outputs import Outputs
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import checkpoint_dir, materialize
 from halfstar.sources.tables import Table
 from halfstar.streaming.job import StreamJob
 from halfstar.streaming.serving import match_in_tiles
@@ -139,6 +144,15 @@ def test_a_hot_pair_is_matched_by_several_tasks(spark):
     assert hot.task.value_counts().max() < len(hot) / 2
 
 
-def test_nested_sets_come_from_one_stored_table(ratings):
+def test_each_nested_set_reads_only_its_own_files(spark, ratings):
+    scratch = Path(urlparse(checkpoint_dir(spark)).path)
+    before = set(scratch.rglob("*.parquet"))
     sets = nested_splits(ratings)
-    assert set(sets["tune_fit"].inputFiles()) == set(sets["dev"].inputFiles())
+    files = {name: {Path(urlparse(uri).path) for uri in sets[name].inputFiles()} for name in sets}
+    for name, rows in sets.items():
+        assert sum(pq.read_metadata(file).num_rows for file in files[name]) == rows.count() > 0
+        assert not re.search(r"Filter \(|Join|Union", final_plan(rows))
+    assert files["tune_fit"] | files["tune_eval"] <= files["train"] < files["dev"]
+    # Every rating is left on disk exactly once, and no ticket is.
+    assert set(scratch.rglob("*.parquet")) - before == files["dev"] | files["holdout"]
+    assert sets["dev"].count() + sets["holdout"].count() == ratings.count()
