@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.sources import files
+from halfstar.sources.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 
 DOC_FIELD = "doc struct<doc_id: bigint, content: bigint>"
@@ -44,6 +46,20 @@ def attach(docs: DataFrame, results: DataFrame, *content: str) -> DataFrame:
     return keyed.join(results.withColumnRenamed("doc", key), key, "left").drop(key)
 
 
+def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc`` is in ``chosen``; see :func:`without`."""
+    return _matching(docs, chosen, "left_semi")
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc`` is not in ``dropped``.
+
+    The keys are stored first, so that Spark knows their size. While they are few enough to
+    broadcast, no text is shuffled.
+    """
+    return _matching(docs, dropped, "left_anti")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column.
 
@@ -63,3 +79,9 @@ def unused_name(name: str, rows: DataFrame) -> str:
     while name in taken:
         name = f"_{name}"
     return name
+
+
+def _matching(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    key = unused_name("doc", docs)
+    keys = materialize(listed.select(F.col("doc").alias(key)))
+    return docs.join(keys, document_key() == F.col(key), how)
