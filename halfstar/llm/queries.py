@@ -8,20 +8,27 @@ from pyspark.sql import functions as F
 from halfstar.llm import (
     decontamination,
     extraction,
+    language_model,
     near_duplicates,
     packing,
     pseudonyms,
     quality,
     repeats,
+    resampling,
     sharding,
     tokens,
     toxicity,
+    whitening,
 )
-from halfstar.llm.corpus import read_table, text_of
+from halfstar.llm.corpus import read_table, text_of, with_fields
 
 SEQUENCE_TOKENS = 2048
 N_SHARDS = 24
 TOXIC_FROM = 0.7
+N_COMPONENTS = 32
+
+# Embeddings are put on a grid of whole numbers, so that their sums and distances are exact.
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.halfstar.pseudonyms.secret"
@@ -59,11 +66,11 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity. The labels of a third are held out, to judge the scores by."""
-    docs = read_table(spark, sf_dir, "documents")
-    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels").filter(~_held_out()))
+    docs, held_out = read_table(spark, sf_dir, "documents"), _has_remainder(1, 3)
+    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels").filter(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
-        _held_out().alias("held_out"),
+        held_out.alias("held_out"),
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
@@ -137,6 +144,50 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack(read_table(spark, sf_dir, "documents"), SEQUENCE_TOKENS)
 
 
+def importance_draw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is in the tenth drawn."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return resampling.draw_like(docs, benchmark).drop("n_words")
+
+
+def whitened_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable embedding on 32 whitened principal components, with checks of the fit."""
+    on_grid = F.struct(F.transform("embedding", _on_grid).alias("x"))
+    vectors = with_fields(read_table(spark, sf_dir, "embeddings"), on_grid).select("vec_id", "x")
+    model = whitening.fit_whitening(vectors, N_COMPONENTS, "x")
+    usable = vectors.filter(whitening.fits(F.col("x"), model.dimension))
+    return (
+        whitening.whiten(usable, model, "x")
+        .select("vec_id", _deviation(usable, model.n).alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.lit(model.explained)[F.col("place")].alias("explained"),
+            F.lit(whitening.identity_error(vectors, model, "x")).alias("identity_error"),
+        )
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log probability. A tenth is held out of training, to judge the model by."""
+    blocks = language_model.tokenise(read_table(spark, sf_dir, "documents"), ~_has_remainder(0, 10))
+    model = language_model.fit_language_model(blocks)
+    return model.score(blocks).select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.scorer.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The session's key. Without one, a public key is used, under which anyone can restore."""
     key = spark.conf.get(KEY_SETTING, None)
@@ -145,5 +196,21 @@ def pseudonym_key(spark: SparkSession) -> str:
     return key or PUBLIC_KEY
 
 
-def _held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+def _has_remainder(remainder: int, divisor: int) -> Column:
+    """A fixed share of the documents, by the checksum of their id. A null id is never in it."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor).eqNullSafe(remainder)
+
+
+def _on_grid(entry: Column) -> Column:
+    """Null for an entry that is null, not finite or too large for a whole number."""
+    scaled = entry.cast("double") * GRID_STEPS
+    return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + GRID_OFFSET)
+
+
+def _deviation(vectors: DataFrame, n: int) -> Column:
+    """The squared distance of ``n * x`` from the sum of all ``x``; null if it exceeds 64 bits."""
+    entries = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(entries.collect())]).cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(n)), s))
+    zero = F.lit(0).cast("long")
+    return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))

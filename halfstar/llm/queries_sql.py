@@ -59,9 +59,9 @@ SELECT doc_id,
 FROM words LEFT JOIN repeats USING (doc_id) LEFT JOIN line_figures USING (doc_id)
 """
 
-_TERMS = r"""regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+_LOWER_CASE = """translate(
+    coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+_TERMS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_OVERLAP = f"""
 WITH texts AS (SELECT doc_id, {_TERMS} AS words FROM documents),
@@ -89,3 +89,74 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
        sha256(coalesce(item_ids, '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)
 """
+
+
+def _crc32(text: str) -> str:
+    """The checksum of a text's UTF-8 bytes, bit by bit. 3988292384 is the reversed polynomial."""
+    bit = f"(('0x' || substring(hex({text}), i // 8 * 2 + 1, 2))::BIGINT >> (i % 8)) & 1"
+    return f"""xor(4294967295, list_reduce(
+        [{bit} FOR i IN range(8 * strlen({text}))],
+        lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384), 4294967295))"""
+
+
+IMPORTANCE_DRAW = f"""
+WITH words AS (
+    SELECT doc_id, unnest({_TERMS}) AS word FROM documents
+    UNION ALL SELECT NULL, unnest({_TERMS}) FROM benchmark
+),
+features AS (
+    FROM words
+    JOIN (SELECT word, {_crc32("word")} % 10000 AS bucket FROM (SELECT DISTINCT word FROM words))
+    USING (word)
+),
+gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM (SELECT bucket, count(doc_id)::DOUBLE AS s, count(*) - s AS t FROM features GROUP BY 1)
+),
+weights AS (
+    SELECT doc_id, count(gain) AS n_features,
+           coalesce(floor(sum(gain) / count(gain)), 0)::BIGINT AS weight,
+           ('0x' || left(sha256('2024:' || doc_id), 8))::BIGINT::DOUBLE AS h
+    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket)
+    GROUP BY doc_id
+),
+scores AS (
+    SELECT * EXCLUDE (h), weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
+    FROM weights
+),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scores WHERE n_features >= 20 QUALIFY rank <= count(*) OVER () // 10
+)
+FROM scores LEFT JOIN drawn USING (doc_id)
+"""
+
+# Of the whitened components, the columns that need no eigenvectors, once per vector.
+GRID_DEVIATIONS = """
+WITH entries AS (
+    SELECT vec_id, count(*) OVER () AS n, generate_subscripts(embedding, 1) AS dimension,
+           floor(64 * unnest(embedding)::DOUBLE)::BIGINT + 1000000 AS x
+    FROM embeddings
+    WHERE len([c FOR c IN embedding IF isfinite(c)]) = len(embedding)
+)
+SELECT vec_id, n, sum(gap * gap)::BIGINT AS deviation
+FROM (SELECT *, n * x - sum(x) OVER (PARTITION BY dimension) AS gap FROM entries)
+GROUP BY ALL
+"""
+
+# Of the language model's scores, the columns that follow from counts alone.
+UNIGRAM_SCORES = rf"""
+WITH tokens AS (
+    SELECT doc_id, {_crc32("doc_id::VARCHAR")} % 10 = 0 AS held_out,
+           unnest(list_append(regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM documents
+),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
+       (SELECT coalesce(sum(c), 0) FROM counts)::BIGINT AS train_tokens,
+       fsum(log10((coalesce(c, 0) + 0.1::DOUBLE)
+           / (SELECT coalesce(sum(c), 0) + 0.1::DOUBLE * (count(*) + 1) FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""

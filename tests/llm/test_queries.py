@@ -1,6 +1,23 @@
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 from halfstar.llm import queries, queries_sql
 from halfstar.llm.__main__ import main
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, data_dir, run_sql
+
+
+def columns_of(result):
+    return ", ".join(f"{name} {kind}" for name, kind in result.dtypes)
+
+
+def assert_has_columns_of_sql(rows, sql, folder):
+    expected = run_sql(sql, folder).to_pandas()
+    sides = rows[expected.columns].drop_duplicates(), expected
+    sides = (side.sort_values(side.columns[0], ignore_index=True) for side in sides)
+    pd.testing.assert_frame_equal(*sides, rtol=1e-11)
 
 
 def test_quality_verdicts_match_their_sql(spark):
@@ -15,6 +32,52 @@ def test_exact_benchmark_overlap_matches_its_sql(spark):
     assert_matches_sql(exact, queries_sql.BENCHMARK_OVERLAP, folder)
 
 
+def test_the_importance_draw_matches_its_sql(spark):
+    folder = data_dir("sf0.001")
+    assert_matches_sql(queries.importance_draw(spark, folder), queries_sql.IMPORTANCE_DRAW, folder)
+
+
+def test_whitened_components_match_their_sql_and_a_direct_decomposition(spark):
+    folder = data_dir("sf0.01")
+    result = queries.whitened_components(spark, folder)
+    assert columns_of(result) == (
+        "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+        "explained double, identity_error double"
+    )
+    rows = result.toPandas().sort_values(["vec_id", "component"])
+    assert_has_columns_of_sql(rows, queries_sql.GRID_DEVIATIONS, folder)
+
+    x = pd.read_parquet(f"{folder}/embeddings.parquet").sort_values("vec_id").embedding
+    x = np.floor(64 * np.stack(x).astype(float))
+    left, singular, _ = np.linalg.svd(x - x.mean(axis=0), full_matrices=False)
+    found, expected = rows.whitened.to_numpy().reshape(-1, 32), left[:, :32] * np.sqrt(len(x))
+    np.testing.assert_allclose(found * np.sign(found[0] * expected[0]), expected, atol=1e-8)
+    np.testing.assert_allclose(rows.explained[:32], singular[:32] ** 2 / (singular**2).sum())
+    assert rows.identity_error.max() < 1e-12
+
+
+@pytest.mark.parametrize("usable", [[], [[0.0, 1.0], [1.0, 1.0]]], ids=["none", "two"])
+def test_unusable_embeddings_have_no_components(spark, tmp_path, usable):
+    vectors = [*usable, None, [], [None, 1.0], [np.nan, 1.0], [np.inf, 1.0], [1e30, 1.0]]
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": vectors})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    found = sorted(queries.whitened_components(spark, str(tmp_path)).collect())
+    assert found == [(n, 1, 2, 64**2, 2 * n - 1, pytest.approx(1), 0) for n in range(len(usable))]
+
+
+def test_the_language_model_matches_its_sql_and_beats_counts_on_held_out_texts(spark):
+    folder = data_dir("sf0.01")
+    result = queries.language_model_scores(spark, folder)
+    assert columns_of(result) == (
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+        "base_score double, score double, perplexity double"
+    )
+    rows = result.toPandas()
+    assert_has_columns_of_sql(rows, queries_sql.UNIGRAM_SCORES, folder)
+    totals = rows[rows.held_out].sum()
+    assert 10 ** ((totals.score - totals.base_score) / totals.n_tokens) > 3
+
+
 def test_the_command_line_writes_a_whole_result(spark, tmp_path):
     main(["document_shards", data_dir("sf0.01"), "--result", str(tmp_path / "shards")])
     rows = spark.read.parquet(str(tmp_path / "shards")).toPandas()
