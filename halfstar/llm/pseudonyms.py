@@ -5,14 +5,16 @@ key. Equal values therefore get equal pseudonyms in every document and different
 collide, without a lookup table or a shuffle. Whoever holds the key can restore the originals.
 """
 
+import hashlib
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from ipaddress import IPv4Address
 from math import prod
-from string import ascii_lowercase, ascii_uppercase, digits
+from string import digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,32 +23,25 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import per_row
 from halfstar.llm.corpus import text_of, with_fields
 from halfstar.llm.feistel import Feistel
+from halfstar.llm.personal_data import (
+    CARD_NETWORKS,
+    FIRST_DAY,
+    LAST_DAY,
+    digits_of,
+    find_values,
+    is_card,
+    is_iban,
+    is_north_american,
+    is_ssn,
+    luhn_sum,
+    read_date,
+)
+
+# Longer names and secrets are permuted a block at a time, each block keyed by all before it.
+BLOCK_CHARACTERS = 64
 
-FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-DATE_LAYOUTS = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d %B %Y", "%B %d, %Y"]
-
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-_END = r"(?![0-9A-Za-z])"
-
-# One pattern per kind. Its group is the part that is replaced; what surrounds it stays.
-_PATTERNS = [
-    r"(?<![\w.%+-])(?P<email>[\w.%+-]{1,64}+)@[\w-]{1,63}+(?:\.[\w-]{1,63}+)+",
-    r"(?:AKIA|ASIA|gh[pousr]_|sk_live_|sk-)(?P<access_key>[0-9A-Za-z]{16,256}+)",
-    r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']? ?"
-    r"(?:= ?[\"']?|: ?[\"']|: ?(?=\S{0,64}\d))(?P<secret>[^\s\"']{6,512})",
-    rf"(?P<iban>[A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{2,7}}(?: ?[0-9]{{1,3}})?){_END}",
-    rf"(?P<card>[0-9]{{4}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}"
-    rf"|[ -][0-9]{{6}}[ -][0-9]{{4,5}})){_END}",
-    rf"(?<![0-9]-)(?P<ssn>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})(?!-[0-9]){_END}",
-    r"(?P<phone>(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-    rf"|\+1[0-9]{{10}}|\+[2-9](?:\)?[ .-]?\(?[0-9]){{7,14}}){_END}",
-    rf"(?<![0-9]\.)(?P<ip>[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}})(?!\.[0-9]){_END}",
-    r"(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}"
-    rf"|[0-9]{{1,2}} {_MONTH} [0-9]{{4}}|{_MONTH} [0-9]{{1,2}}, [0-9]{{4}})(?![0-9])",
-]
-_CANDIDATE = re.compile(rf"(?<![0-9A-Za-z])(?:{'|'.join(_PATTERNS)})")
-_WORTH_SEARCHING = re.compile(r"[0-9@=:_-]|A[KS]IA")
 _RESULT = "clean_text string, n_replaced long, replaced map<string, long>"
+_classes: dict[str, str] = {}
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -56,17 +51,22 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     numbers, IPv4 addresses, calendar dates from 1900 to 2099, the names of e-mail addresses, access
     keys and assigned passwords. A pseudonym passes the same validation and keeps the separators, a
     card's first digit and the country. Separators and a date's layout do not affect which pseudonym
-    a value gets, except for dates that can only be read as day/month/year. What fails validation
-    is left alone.
+    a value gets, except for dates that can only be read as day/month/year and for cards that
+    overlap another. What fails validation is left alone.
 
-    A null text stays null, and a text without personal data is unchanged. Every row is treated on
-    its own, so ids, repeats and order do not matter.
+    Names and secrets are replaced whole, however long, each letter by one of its script and case. A
+    null text stays null, and a text without personal data is unchanged. Every row is treated on its
+    own, so ids, repeats and order do not matter.
     """
     return _rewrite(docs, Pseudonyms(key.encode(), step=1))
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """The inverse of :func:`pseudonymise`, except that days and months get their usual padding."""
+    """The inverse of :func:`pseudonymise`, except that days and months get their usual padding.
+
+    A pseudonym that happens to complete a value of another kind with the digits directly before it,
+    such as a card inside a mistyped IBAN, is read as that value and not restored.
+    """
     return _rewrite(docs, Pseudonyms(key.encode(), step=-1))
 
 
@@ -79,7 +79,7 @@ def _rewrite(docs: DataFrame, pseudonyms: "Pseudonyms") -> DataFrame:
 
 @dataclass(frozen=True)
 class Pseudonyms:
-    """The permutations under one key. Each kind's method returns None for an invalid value."""
+    """The permutations under one key. Each kind has a method that takes a valid value."""
 
     key: bytes
     step: int = 1
@@ -101,46 +101,48 @@ class Pseudonyms:
     def rewrite(self, text: str) -> tuple[str, Counter]:
         counts = Counter()
 
-        def replace(match: re.Match) -> str:
-            kind = match.lastgroup
-            pseudonym = getattr(self, kind)(match[kind])
-            if pseudonym in (None, match[kind]):
-                return match[0]
-            counts[kind] += 1
-            start, end = (edge - match.start() for edge in match.span(kind))
-            return match[0][:start] + pseudonym + match[0][end:]
-
-        lines = [
-            _CANDIDATE.sub(replace, line) if _WORTH_SEARCHING.search(line) else line
-            for line in text.split("\n")
-        ]
-        return "\n".join(lines), counts
-
-    def card(self, value: str) -> str | None:
-        return self._digits("card", value, 1, is_card)
-
-    def ssn(self, value: str) -> str | None:
+        def replaced(line: str) -> str:
+            if not (values := find_values(line)):
+                return line
+            pieces, done = [], 0
+            for value, following in zip(values, [*values[1:], None]):
+                if value.start < done:
+                    continue
+                end = following.end if following and following.start < value.end else value.end
+                original = line[value.start : end]
+                pieces += [line[done : value.start], getattr(self, value.kind)(original)]
+                counts[value.kind] += pieces[-1] != original
+                done = end
+            return "".join(pieces) + line[done:]
+
+        return "\n".join(map(replaced, text.split("\n"))), +counts
+
+    def card(self, value: str) -> str:
+        """Two cards that overlap are permuted in turn, and restored in the opposite order."""
+        number = digits_of(value)
+        if len(number) % 4:
+            return self._digits("card", value, 1, is_card)
+        for start in sorted({0, len(number) - 16})[:: self.step]:
+            pseudonym = self._four_groups(number[start : start + 16])
+            number = number[:start] + pseudonym + number[start + 16 :]
+        return re.sub("[0-9]", "{}", value).format(*number)
+
+    def ssn(self, value: str) -> str:
         return self._digits("ssn", value, 0, is_ssn)
 
-    def iban(self, value: str) -> str | None:
+    def iban(self, value: str) -> str:
         return self._digits(f"iban {value[:2]}", value, 0, is_iban)
 
-    def phone(self, value: str) -> str | None:
+    def phone(self, value: str) -> str:
         if is_north_american(value):
-            return self._digits("phone", value, len(_digits_of(value)) - 10, is_north_american)
-        return self._digits("phone", value, 2, lambda v: v[0] == "+" and not is_north_american(v))
+            return self._digits("phone", value, len(digits_of(value)) - 10, is_north_american)
+        return self._digits("phone", value, 2, lambda other: not is_north_american(other))
 
-    def ip(self, value: str) -> str | None:
-        try:
-            address = IPv4Address(value)
-        except ValueError:
-            return None
-        return str(IPv4Address(self._number("ip", int(address), 1 << 32)))
+    def ip(self, value: str) -> str:
+        return str(IPv4Address(self._number("ip", int(IPv4Address(value)), 1 << 32)))
 
-    def date(self, value: str) -> str | None:
-        layout, day = _read_date(value)
-        if layout is None:
-            return None
+    def date(self, value: str) -> str:
+        layout, day = read_date(value)
 
         def written(number: int) -> str:
             other = date.fromordinal(FIRST_DAY + number)
@@ -148,25 +150,52 @@ class Pseudonyms:
             return other.strftime(unpadded if "%B" in layout else layout)
 
         def reads_alike(number: int) -> bool:
-            return _read_date(written(number))[0] == layout
+            return read_date(written(number))[0] == layout
 
         return written(self._number("date", day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, reads_alike))
 
     def email(self, value: str) -> str:
-        return self._characters("email", value, _alphabets(value))
+        return self._in_blocks("email", value, self._name)
 
     def access_key(self, value: str) -> str:
         return self.secret(value)
 
     def secret(self, value: str) -> str:
-        if _is_hex(value):
-            return self._characters("secret", value, [digits + "abcdef"] * len(value), _is_hex)
-        return self._characters("secret", value, _alphabets(value), lambda v: not _is_hex(v))
+        return self._in_blocks("secret", value, self._secret)
+
+    def _in_blocks(self, kind: str, value: str, permute: Callable[[str, str], str]) -> str:
+        blocks = []
+        for start in range(0, len(value), BLOCK_CHARACTERS):
+            block = value[start : start + BLOCK_CHARACTERS]
+            blocks.append(permute(kind, block))
+            pseudonym = blocks[-1] if self.step > 0 else block
+            kind = hashlib.sha256((kind + pseudonym).encode()).hexdigest()
+        return "".join(blocks)
+
+    def _name(self, kind: str, value: str) -> str:
+        return self._characters(kind, value, list(map(_class_of, value)))
 
-    def _digits(self, kind: str, value: str, kept: int, valid: Callable[[str], bool]) -> str | None:
+    def _secret(self, kind: str, value: str) -> str:
+        if _is_hex(value):
+            return self._characters(kind, value, [digits + "abcdef"] * len(value), _is_hex)
+        return self._characters(kind, value, list(map(_class_of, value)), lambda v: not _is_hex(v))
+
+    def _four_groups(self, number: str) -> str:
+        """Each group of four keeps its Luhn sum, and whether a card could begin with it.
+
+        Together with the groups around it, a pseudonym then forms a valid card exactly where the
+        original did. Otherwise a year before a card would spoil one restoration in ten.
+        """
+        groups = [number[start : start + 4] for start in range(0, 16, 4)]
+        leads = [CARD_NETWORKS if group[0] in CARD_NETWORKS else "01789" for group in groups]
+        alphabets = [some for lead in [number[0], *leads[1:]] for some in (lead, digits, digits)]
+        free = self._characters("card", "".join(group[:3] for group in groups), alphabets)
+        heads = [free[start : start + 3] for start in range(0, 12, 3)]
+        checks = [(luhn_sum(old) - luhn_sum(f"{new}0")) % 10 for old, new in zip(groups, heads)]
+        return "".join(f"{head}{check}" for head, check in zip(heads, checks))
+
+    def _digits(self, kind: str, value: str, kept: int, valid: Callable[[str], bool]) -> str:
         """Permute the digits after the first ``kept`` among those that make the value valid."""
-        if not valid(value):
-            return None
         alphabets = list(value)
         for place in [n for n, character in enumerate(value) if character in digits][kept:]:
             alphabets[place] = digits
@@ -200,50 +229,19 @@ class Pseudonyms:
         return Feistel(self.key, kind, size).neighbour(number, self.step, allowed)
 
 
-def is_card(value: str) -> bool:
-    """The first digit is a card network's, and the Luhn sum is right."""
-    backwards = map(int, _digits_of(value)[::-1])
-    total = sum(sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(backwards))
-    return value[0] in "23456" and total % 10 == 0
-
-
-def is_iban(value: str) -> bool:
-    compact = value.replace(" ", "")
-    number = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
-    return 15 <= len(compact) <= 34 and "02" <= compact[2:4] <= "98" and int(number) % 97 == 1
-
-
-def is_ssn(value: str) -> bool:
-    area, group, serial = map(int, value.split("-"))
-    return 0 < area < 900 and area != 666 and group > 0 and serial > 0
-
-
-def is_north_american(value: str) -> bool:
-    number = "+" * value.startswith("+") + _digits_of(value)
-    return bool(re.fullmatch(r"(?:\+?1)?[2-9][0-9]{2}[2-9][0-9]{6}", number))
-
-
-def _read_date(value: str) -> tuple[str, int] | tuple[None, None]:
-    """The first layout in which the value is a date within the range, and that day's number."""
-    for layout in DATE_LAYOUTS:
-        try:
-            day = datetime.strptime(value, layout).toordinal()
-        except ValueError:
-            continue
-        if FIRST_DAY <= day <= LAST_DAY:
-            return layout, day
-    return None, None
-
-
-def _digits_of(value: str) -> str:
-    return re.sub("[^0-9]", "", value)
-
-
 def _is_hex(value: str) -> bool:
     return bool(re.fullmatch("[a-f]*[0-9][0-9a-f]*", value))
 
 
-def _alphabets(value: str) -> list[str]:
-    """For each character, those of its class: digits, small letters, capitals or just itself."""
-    classes = digits, ascii_lowercase, ascii_uppercase
-    return [next((c for c in classes if character in c), character) for character in value]
+def _class_of(character: str) -> str:
+    """The letters, marks or digits nearby of the same script and case. Others stand alone."""
+
+    def sort_of(member: str) -> tuple[str, str]:
+        return unicodedata.category(member), unicodedata.name(member, "").partition(" ")[0]
+
+    if character not in _classes:
+        first, sort = ord(character) // 128 * 128, sort_of(character)
+        alike = "".join(c for c in map(chr, range(first, first + 128)) if sort_of(c) == sort)
+        members = alike if sort[0][0] in "LMN" else character
+        _classes.update(dict.fromkeys(members, members))
+    return _classes[character]
