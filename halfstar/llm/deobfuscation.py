@@ -6,9 +6,9 @@ the path that is cheapest together with a character language model counted on th
 """
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +35,18 @@ COST_OF_DOUBLING, COST_OF_STRETCHING = 6.0, 0.2
 
 _KEEP, _DROP, _FIRST_LOOKALIKE = range(3)
 _N_ARCS = _FIRST_LOOKALIKE + max(map(len, LOOKALIKES.values()))
-_LONGEST_PATH = 64
 _CHARACTERS_AT_ONCE = 1 << 17
-_MAX_REMEMBERED = 200_000
+_MAX_REMEMBERED, _LONGEST_REMEMBERED = 200_000, 64
 
 # Three or more single characters in a row, or a token with a repeat, lookalike or inner separator.
+# A row of nothing but symbols is taken too, so that it is not searched again from each of them.
 _SUSPECT = re.compile(
-    r"(?<!\S)((?:\S ){2,31}[\w@$](?!\S*[\w@$])"
+    r"(?<!\S)((?:\S ){2,}[\w@$](?!\S*[\w@$])|(?:[^\w\s@$] ){2,}+"
     r"|(?=\S*?(?:(\w)(?:\2|[-.*!|+(]++\w)|[0-9@$_])|[!|]\w)\S*[\w@$])"
 )
+
+# A run of one character stands for at most three of it, so any longer run has the same readings.
+_LONG_RUN = re.compile(r"(.)\1{3,}+")
 _LETTER = re.compile(r"[^\W\d_]")
 _SYMBOLS = np.array([chr(code).isalpha() * (27 + code % 13) for code in range(1 << 16)], np.uint8)
 _SYMBOLS[ord("a") : ord("z") + 1] = np.arange(1, 27)
@@ -97,15 +100,14 @@ class Restorer:
         for parts in split:
             del parts[2::3]
             parts[1::2] = [self._known.get(token) or fresh[token] for token in parts[1::2]]
-        self._known.update((t, word) for t, word in fresh.items() if len(t) <= _LONGEST_PATH)
+        self._known.update((t, word) for t, word in fresh.items() if len(t) <= _LONGEST_REMEMBERED)
         return ["".join(parts) for parts in split]
 
     def _decode(self, tokens: list[str]) -> list[str]:
-        cuts = [range(0, len(t) if _LETTER.search(t) else 0, _LONGEST_PATH) for t in tokens]
-        pieces = [t[at : at + _LONGEST_PATH] for t, cut in zip(tokens, cuts) for at in cut]
-        spans = spans_of(np.array(list(map(len, pieces)), np.int64), _CHARACTERS_AT_ONCE)
-        decoded = (path for span in spans for path in viterbi(pieces[span], self._costs))
-        return ["".join(islice(decoded, len(cut))) or t for t, cut in zip(tokens, cuts)]
+        lettered = [_LONG_RUN.sub(r"\1\1\1", token) for token in tokens if _LETTER.search(token)]
+        spans = spans_of(np.array(list(map(len, lettered)), np.int64), _CHARACTERS_AT_ONCE)
+        decoded = (path for span in spans for path in viterbi(lettered[span], self._costs))
+        return [(next(decoded) if _LETTER.search(token) else "") or token for token in tokens]
 
 
 def lattice(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -131,17 +133,19 @@ def lattice(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def viterbi(tokens: list[str], model_costs: np.ndarray) -> list[str]:
-    """The cheapest reading of each token. All tokens advance together, a character per step.
+    """The cheapest reading of each token, however long.
 
     A path's state is the last letters of its current word, and of the paths that reach a state
-    only the cheapest goes on. A closing line break brings all paths of a token to one state.
+    only the cheapest goes on. Wherever all paths must pass through one state, as after a token, the
+    lattice falls apart. All its parts advance together, a character per step.
     """
     reads, costs = lattice("\n".join(tokens) + "\n")
-    edges = np.cumsum([0, *(len(token) + 1 for token in tokens)])
-    at, state, total = edges[:-1], np.zeros(len(tokens), np.int64), np.zeros(len(tokens))
-    going, steps = np.ones(len(tokens), bool), []
-    while going.any():
-        parent, arc = np.nonzero(np.isfinite(costs[at * going]) & going[:, None])
+    settled, states = _settled_states(reads, costs)
+    at = np.flatnonzero(np.roll(settled, 1))
+    state, total, last = states[at - 1], np.zeros(len(at)), np.full(len(at), -1)
+    trail = array("q")
+    while len(at):
+        parent, arc = np.nonzero(np.isfinite(costs[at]))
         at, state = at[parent], state[parent]
         read = reads[at, arc]
         symbol = _symbols_of(read)
@@ -152,17 +156,28 @@ def viterbi(tokens: list[str], model_costs: np.ndarray) -> list[str]:
         node = at * N_SYMBOLS**ORDER + state
         order = np.lexsort([total, node])
         best = order[np.diff(node[order], prepend=-1) != 0]
-        steps.append((parent[best], at[best], read[best]))
-        at, state, total, going = at[best] + 1, state[best], total[best], read[best] != ord("\n")
-
-    chosen, path = np.full(len(reads), -1, np.int32), np.zeros(0, np.int64)
-    for parent, at, read in reversed(steps):
-        path = np.concatenate([path, np.flatnonzero(read == ord("\n"))])
-        chosen[at[path]] = read[path]
-        path = parent[path]
+        going = np.flatnonzero(~settled[at[best]])
+        arcs, last = np.array([last[parent], at, read]).T[best], len(trail) // 3 + going
+        trail.frombytes(arcs.tobytes())
+        at, state, total = at[best[going]] + 1, state[best[going]], total[best[going]]
+
+    before, at, read = np.frombuffer(trail, np.int64).reshape(-1, 3).T
+    chosen, path = np.full(len(reads), -1, np.int32), np.flatnonzero(settled[at])
+    while len(path := path[path >= 0]):
+        chosen[at[path]], path = read[path], before[path]
     return chosen[chosen >= 0].tobytes().decode("utf-32-le").split("\n")[:-1]
 
 
+def _settled_states(reads: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether all paths are in one state after each character, and if so in which."""
+    certain, symbols = np.isfinite(costs).sum(axis=1) == 1, _symbols_of(reads[:, _KEEP])
+    settled, states = np.ones(len(reads), bool), np.zeros(len(reads), np.int64)
+    for _ in range(ORDER - 1):
+        settled = certain & ((symbols == 0) | np.roll(settled, 1))
+        states = (symbols > 0) * (np.roll(states, 1) * N_SYMBOLS + symbols)
+    return settled, states
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(N_SYMBOLS**ORDER, np.int64)
     for batch in slices(batches):

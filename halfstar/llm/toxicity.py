@@ -3,7 +3,11 @@
 Texts are restored by :mod:`halfstar.llm.deobfuscation`, both to learn from and to score. The score
 is a logistic regression on **cues**: words, and beginnings and ends of words, that toxic examples
 use far more often than the others. No cue's weight is negative, so harmless text around an insult
-cannot hide it, however long.
+cannot hide it.
+
+Harmless text has cues by chance, and enough of it would add up to any score. A long text is
+therefore covered by overlapping passages. The worst of them counts, less what the worst of so many
+harmless passages would gain by chance.
 """
 
 from collections.abc import Iterator
@@ -20,26 +24,29 @@ from halfstar.functions.aggregates import row_count
 from halfstar.llm.batches import counting, lists_of, per_row, slices
 from halfstar.llm.corpus import text_of
 from halfstar.llm.deobfuscation import CharacterModel, Restorer, fit_character_model
+from halfstar.llm.logistic import Logistic, sigmoid
 from halfstar.llm.words import ALPHANUMERIC, Words, hash_ranges, mix
 from halfstar.sources.scratch import materialize
 
 _PREFIX_BYTES, _SUFFIX_BYTES = (3, 4, 5, 6), (5,)
 _FEATURE_BITS = 48
 
-# A cue must be this much likelier in toxic texts. Among the many candidates some are so by chance,
-# so weights are damped until the log likelihood ratio for a cue nears the second figure.
-_MIN_LOG_RATIO, _CONVINCING = 1.0, 10.0
-_PENALTY, _STEPS = 0.2, 300
+PASSAGE_WORDS = 1024
+
+# A cue must be this much likelier in toxic texts. Among the many candidates some are so by chance:
+# the log likelihood ratio for a cue must reach the second figure, and its weight is damped until
+# that nears the third.
+_MIN_LOG_RATIO, _SIGNIFICANT, _CONVINCING = 1.0, 5.0, 10.0
+_PENALTY, _TOLERANCE = 0.2, 1e-3
+_TAIL_SHARE = 0.05
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_cues: int = 1_000
-) -> "ToxicityModel":
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> "ToxicityModel":
     """Learn from ``labels``, a table of ``(doc_id, toxic)`` with 1 for toxic and 0 for harmless.
 
     The character model is counted on all of ``docs``. The classifier sees at most ``max_examples``
     labelled documents, up to half from each class, chosen by a hash of the id. Only their counts of
-    the ``max_cues`` strongest cues are collected.
+    the significant cues are collected. The fit runs until it has converged, and fails if it stalls.
 
     Labels that are null or have a null id are ignored. Of conflicting labels for an id or a text,
     toxic wins, and copies of a text are one example. Without examples of both classes there are no
@@ -64,20 +71,22 @@ def fit_toxicity(
     )
     prior, sampled = _log_odds(n_toxic, n_harmless), _class_sizes(examples)
     if 0 in sampled:
-        return ToxicityModel(characters, np.zeros(0, np.int64), np.zeros(0), prior)
+        return ToxicityModel(characters, np.zeros(0, np.int64), np.zeros(0), prior, 0.0)
 
-    cues, scales = _choose_cues(examples, *sampled, max_cues)
+    cues, scales = _choose_cues(examples, *sampled)
     schema = "key long, toxic boolean, cues array<int>, strengths array<float>"
     counted = examples.withColumn("key", F.xxhash64("text"))
     counted = counted.mapInArrow(partial(_cue_counts, cues=cues), schema).toArrow().sort_by("key")
-    weights, bias = _regression(counted, scales)
-    return ToxicityModel(characters, cues, weights, bias + prior - _log_odds(*sampled))
+    weights, bias, margins = _regression(counted, scales)
+    chance = _tail_scale(margins[~counted["toxic"].to_numpy()])
+    return ToxicityModel(characters, cues, weights, bias + prior - _log_odds(*sampled), chance)
 
 
 def score_toxicity(docs: DataFrame, model: "ToxicityModel") -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the whole text is to be toxic.
 
-    Only the text enters. One without cues, such as a null or empty one, gets the lowest score.
+    Only the text enters. One without cues, such as a null or empty one, gets the lowest score. A
+    very long one is judged by its worst passage, so length alone does not make it toxic.
     """
     return docs.withColumn("score", per_row(model.scores, "score double", text_of())["score"])
 
@@ -90,18 +99,33 @@ def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of the ascending feature hashes in ``cues``."""
+    """A weight for each of the ascending feature hashes in ``cues``.
+
+    The evidence of the worst of ``n`` harmless passages grows like ``chance * log(n)``.
+    """
 
     characters: CharacterModel
     cues: np.ndarray
     weights: np.ndarray
     bias: float
+    chance: float
 
     def scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _restored(batches, self.characters):
-            rows, cues, strengths = _find_cues(batch["text"], self.cues)
-            evidence = np.bincount(rows, strengths * self.weights[cues], len(batch))
-            yield pa.record_batch({"score": _sigmoid(self.bias + evidence)})
+            evidence = self._evidence(Words(batch["text"], ALPHANUMERIC))
+            yield pa.record_batch({"score": sigmoid(self.bias + evidence)})
+
+    def _evidence(self, words: Words) -> np.ndarray:
+        """A passage begins every half of its length, so a word lies in one or two."""
+        stride, (places, cues) = PASSAGE_WORDS // 2, _find_cues(words, self.cues)
+        n_passages = np.maximum((words.counts - 1) // stride, 1)
+        firsts, rows = n_passages.cumsum() - n_passages, words.rows()[places]
+        passages = (places - words.first[rows]) // stride - [[0], [1]]
+        exists = (passages >= 0) & (passages < n_passages[rows])
+        passages, cues, strengths = _strengths(((firsts[rows] + passages) << 32 | cues)[exists])
+        evidence = np.bincount(passages, strengths * self.weights[cues], n_passages.sum())
+        worst = np.maximum.reduceat(evidence, firsts)
+        return np.maximum(worst - self.chance * np.log(n_passages), 0)
 
 
 def _restored(
@@ -114,36 +138,40 @@ def _restored(
         yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, prefix and suffix."""
-    words = Words(texts, ALPHANUMERIC)
-    word_rows, lengths = words.rows(), words.ends - words.starts
-    rows, hashes = [word_rows], [words.hashes()]
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The word's number and the hash of every word, prefix and suffix."""
+    lengths = words.ends - words.starts
+    places, hashes = [np.arange(len(words))], [words.hashes()]
     parts = [(words.starts, n) for n in _PREFIX_BYTES]
     parts += [(words.ends - n, n) for n in _SUFFIX_BYTES]
     for kind, (starts, n) in enumerate(parts, 1):
         long_enough = np.flatnonzero(lengths >= n)
         part = hash_ranges(words.data, starts[long_enough], np.full(len(long_enough), n))
-        rows.append(word_rows[long_enough])
+        places.append(long_enough)
         hashes.append(mix(part + kind))
-    return np.concatenate(rows), (np.concatenate(hashes) >> 64 - _FEATURE_BITS).view(np.int64)
+    return np.concatenate(places), (np.concatenate(hashes) >> 64 - _FEATURE_BITS).view(np.int64)
 
 
-def _find_cues(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each cue in each text: the text, the cue's index, and the square root of its count."""
-    rows, features = _features(texts)
+def _find_cues(words: Words, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each occurrence of a cue, the word's number and the cue's index."""
+    places, features = _features(words)
     plausible = np.zeros(1 << 20, bool)
     plausible[cues >> _FEATURE_BITS - 20] = True
     found = np.flatnonzero(plausible[features >> _FEATURE_BITS - 20])
     found = found[np.isin(features[found], cues)]
-    pairs = np.unique_counts(rows[found] << 32 | np.searchsorted(cues, features[found]))
+    return places[found], np.searchsorted(cues, features[found])
+
+
+def _strengths(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each distinct ``passage << 32 | cue``: the two parts, and the square root of its count."""
+    pairs = np.unique_counts(occurrences)
     return pairs.values >> 32, pairs.values & 0xFFFFFFFF, np.sqrt(pairs.counts)
 
 
 def _choose_cues(
-    examples: DataFrame, n_toxic: int, n_harmless: int, max_cues: int
+    examples: DataFrame, n_toxic: int, n_harmless: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features with the best evidence, in ascending order, and a scale for each's weight."""
+    """The features with significant evidence, in ascending order, and a scale for each's weight."""
     share = n_toxic / (n_toxic + n_harmless)
     toxic, total = F.col("toxic"), F.col("total")
 
@@ -157,8 +185,7 @@ def _choose_cues(
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
         .filter((toxic > 1) & (log_ratio > min(_MIN_LOG_RATIO, -log(share))))
-        .orderBy(evidence.desc(), "feature")
-        .limit(max_cues)
+        .filter(evidence >= _SIGNIFICANT)
         .select("feature", (log_ratio / (1 + F.exp(_CONVINCING - evidence))).alias("scale"))
         .toArrow()
         .sort_by("feature")
@@ -169,8 +196,8 @@ def _choose_cues(
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice and feature, the number of texts that have it and how many of those are toxic."""
     for batch in slices(batches):
-        rows, features = _features(batch["text"])
-        pairs = np.unique_counts(rows << _FEATURE_BITS | features).values
+        places, features = _features(words := Words(batch["text"], ALPHANUMERIC))
+        pairs = np.unique_counts(words.rows()[places] << _FEATURE_BITS | features).values
         found = np.unique_all(pairs & (1 << _FEATURE_BITS) - 1)
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[pairs >> _FEATURE_BITS]
         toxic = np.bincount(found.inverse_indices[is_toxic], minlength=len(found.values))
@@ -179,7 +206,8 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _cue_counts(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        rows, found, strengths = _find_cues(batch["text"], cues)
+        places, found = _find_cues(words := Words(batch["text"], ALPHANUMERIC), cues)
+        rows, found, strengths = _strengths(words.rows()[places] << 32 | found)
         yield (
             batch.select(["key", "toxic"])
             .append_column("cues", lists_of(found.astype(np.int32), rows, len(batch)))
@@ -187,26 +215,20 @@ def _cue_counts(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator
         )
 
 
-def _regression(examples: pa.Table, scales: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias for the penalised log loss, by resilient propagation."""
+def _regression(examples: pa.Table, scales: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+    """The weights of the cues, the bias, and each example's log odds under them."""
     lists = examples["cues"].combine_chunks()
     rows, cues = counting(lists.value_lengths().to_numpy())[0], lists.flatten().to_numpy()
     values = examples["strengths"].combine_chunks().flatten().to_numpy() * scales[cues]
-    toxic = examples["toxic"].to_numpy()
-
-    solution, last_signs = np.zeros((2, len(scales) + 1))
-    steps = np.full(len(solution), 0.05)
-    weights = solution[:-1]
-    for _ in range(_STEPS):
-        scores = _sigmoid(solution[-1] + np.bincount(rows, values * weights[cues], len(toxic)))
-        slopes = np.bincount(cues, values * (scores - toxic)[rows], len(weights))
-        signs = np.sign(np.append(slopes + _PENALTY * weights, np.sum(scores - toxic)))
-        turned = signs * last_signs < 0
-        steps = np.minimum(steps * np.where(turned, 0.5, 1.1), 0.2)
-        last_signs = np.where(turned, 0, signs)
-        solution -= steps * last_signs
-        np.maximum(weights, 0, out=weights)
-    return weights * scales, float(solution[-1])
+    problem = Logistic(rows, cues, values, examples["toxic"].to_numpy(), len(scales), _PENALTY)
+    solution = problem.solve(_TOLERANCE)
+    return solution[:-1] * scales, float(solution[-1]), problem.margins(solution)
+
+
+def _tail_scale(margins: np.ndarray) -> float:
+    """The mean excess of the highest few, which is the scale of an exponential tail."""
+    excess = margins - np.quantile(margins, 1 - _TAIL_SHARE)
+    return float(np.maximum(excess, 0).mean() / _TAIL_SHARE)
 
 
 def _lowest_hashes(labels: DataFrame, n: int, k: int) -> DataFrame:
@@ -222,7 +244,3 @@ def _class_sizes(rows: DataFrame) -> tuple[int, int]:
 
 def _log_odds(n_toxic: int, n_harmless: int) -> float:
     return log((n_toxic + 1) / (n_harmless + 1))
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))

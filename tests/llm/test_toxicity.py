@@ -1,11 +1,13 @@
 from itertools import product
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from halfstar.llm import deobfuscation, queries
 from halfstar.llm.corpus import read_table
+from halfstar.llm.logistic import Logistic
 from halfstar.llm.toxicity import fit_toxicity, restore_texts, score_toxicity
 from tests.llm.support import documents, odd_rows, with_clashing_columns
 from tests.support import data_dir
@@ -21,6 +23,7 @@ DISGUISED = {
     "w0rthl3$$": "worthless",
     "5tuuup!d": "stupid",
     "id*ot": "idiot",
+    f"l{'o' * 200}ser": "loser",
 }
 
 
@@ -48,7 +51,7 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert [row.restored_text for row in restored] == expected
 
 
-@pytest.mark.parametrize("token", ["1d1ot", "g00d", "a.t-1", "5o*on", "meeet!|"])
+@pytest.mark.parametrize("token", ["1d1ot", "g00d", "a.t-1", "5o*on", "meeet!|", "5choo1mate5"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
     model_costs, (reads, costs) = model.characters.costs(), deobfuscation.lattice(token + "\n")
 
@@ -66,6 +69,25 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, token):
     assert deobfuscation.viterbi(["x", token, "l0nger"], model_costs)[1] == reading(best)[:-1]
 
 
+def test_a_disguise_of_any_length_is_read_in_one_piece(spark):
+    words = ["stupid" * 17, "stupid" * 500]
+    characters = deobfuscation.fit_character_model(documents(spark, list(enumerate(words))))
+    disguised = [" ".join(words[0]), words[1].replace("s", "5").replace("i", "!")]
+    assert deobfuscation.Restorer(characters).restore(disguised) == words
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_no_allowed_move_improves_the_fitted_regression(seed):
+    random = np.random.default_rng(seed)
+    dense = random.poisson(0.2, (300, 15)).repeat(2, axis=1) * random.lognormal(size=30)
+    toxic = dense @ random.normal(size=30) + random.normal(size=300) * (seed % 3) > 0.5
+    problem = Logistic(*dense.nonzero(), dense[dense > 0], toxic, 30, 0.2)
+    solution = problem.solve(1e-3)
+    moved = [solution + step for step in np.vstack([np.eye(31), -np.eye(31)]) / 50]
+    assert solution[:-1].min() == 0
+    assert all(problem.loss(solution) < problem.loss(m) for m in moved if m[:-1].min() >= 0)
+
+
 def test_disguised_and_deeply_buried_insults_score_high(spark, model):
     texts = [f"{chatter(n)} the {word} and {word}" for n, word in enumerate(DISGUISED)]
     texts.append(chatter(1, n=50_000) + " stupid idiot")
@@ -74,7 +96,7 @@ def test_disguised_and_deeply_buried_insults_score_high(spark, model):
 
 
 def test_odd_rows_score_low(spark, model):
-    rows = [row for row in odd_rows() if len(row[1] or "") < 100_000] + [(1, "| " * 200_000)]
+    rows = odd_rows() + [(1, "| " * 200_000)]
     scored = score_toxicity(with_clashing_columns(documents(spark, rows)), model).collect()
     assert len(scored) == len(rows)
     assert all(0 <= row.score < 0.7 for row in scored)
@@ -87,9 +109,36 @@ def test_without_examples_every_text_gets_even_odds(spark):
     assert score_toxicity(documents(spark, [(1, "1d10t")]), untrained).first().score == 0.5
 
 
-def test_held_out_accuracy(spark):
-    folder = data_dir("sf0.1")
-    scored = queries.toxicity_scores(spark, folder).filter("held_out")
-    rows = scored.join(read_table(spark, folder, "labels"), "doc_id").toPandas()
+@pytest.fixture(scope="module")
+def sample(spark):
+    """The model of the largest sample, and that sample's labelled documents with their scores."""
+    folder, models = data_dir("sf0.1"), []
+
+    def fit(*tables):
+        models.append(fit_toxicity(*tables))
+        return models[0]
+
+    with patch.object(queries.toxicity, "fit_toxicity", fit):
+        scored = queries.toxicity_scores(spark, folder)
+    for name in ("labels", "documents"):
+        scored = scored.join(read_table(spark, folder, name), "doc_id")
+    return models[0], scored.toPandas().sort_values("doc_id")
+
+
+def test_held_out_accuracy(sample):
+    rows = sample[1].query("held_out")
     assert rows.toxic[rows.predicted == 1].mean() >= 0.95
     assert rows.predicted[rows.toxic == 1].mean() >= 0.8
+
+
+def test_very_long_texts_are_toxic_only_with_a_toxic_part(spark, sample):
+    model, rows = sample
+    harmless, toxic = rows.query("held_out & toxic == 0 & score < 0.1"), rows.query("score > 0.999")
+    texts = []
+    for seed in range(6):
+        words = " ".join(harmless.text.sample(frac=1, random_state=seed)).split()[:100_000]
+        assert len(words) == 100_000
+        buried = [*words[:70_000], toxic.text.iloc[seed], *words[70_000:]]
+        texts += [" ".join(words), " ".join(buried)]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)["doc_id", "score"]
+    assert [row.score >= 0.7 for row in sorted(scored.collect())] == [False, True] * 6
