@@ -2,29 +2,40 @@
 
 The index is partitioned by document. Each **segment** covers a few megabytes of text and has one
 list of positions per term, so even the list of the most common word is short. A search reads only
-the lists of the benchmark's terms. In each segment it starts every phrase from its rarest term
-there and intersects the other terms' lists, shifted by their offsets in the phrase.
+the lists of the benchmark's terms, and a join sends each phrase to the segments that have its
+rarest term. A segment starts the phrase from the term that is rarest there, and intersects the
+other terms' lists, shifted by their offsets in the phrase.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import counting, lists_of, slices, spans_of
-from halfstar.llm.corpus import DOC_FIELD, attach, keyed_texts, text_of
+from halfstar.llm.corpus import DOC_FIELD, attach, keyed_texts, text_of, without
 from halfstar.llm.words import ALPHANUMERIC, Words
 from halfstar.operators.joins import lookup, union_all
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, outcome_of
 
 SEGMENT_BYTES = 4 << 20
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
+
+# The benchmark's distinct terms are broadcast up to this size, and joined by a shuffle beyond it.
+BROADCAST_TERM_BYTES = 64 << 20
+
+_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_CASES = ascii_uppercase, ascii_lowercase
+_BYTES_PER_ROW = 40
 _CANDIDATES_AT_ONCE = 1 << 18
 
 # A segment has a row per term, and one with a null term that lists its documents in order.
@@ -80,6 +91,15 @@ def find_contamination(
     )
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows that :func:`find_contamination` finds clean, with the columns of ``docs``."""
+
+    def contaminated() -> DataFrame:
+        return PositionalIndex.build(docs).search(benchmark, window).select("doc").distinct()
+
+    return without(docs, outcome_of(docs.sparkSession, contaminated))
+
+
 @dataclass(frozen=True)
 class PositionalIndex:
     """The position of every word of a corpus, as a stored table."""
@@ -111,41 +131,38 @@ class PositionalIndex:
         """``(doc, item_id, start, stop, gaps)`` for each place where a phrase of an item begins.
 
         The phrase's words lie in order in ``[start, stop)``, among ``gaps`` others: as few as
-        possible, and at most ``slop``. Items are measured and sent to the segments in blocks of
-        about ``block_bytes``, so a larger benchmark takes more passes but no more memory.
+        possible, and at most ``slop``. The index is scanned twice however many items there are:
+        for the terms of each segment, and for their positions. A segment takes its phrases about
+        ``block_bytes`` at a time.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be positive and slop not negative")
-        items = items.select(F.col("item_id").cast("string"), text_of().alias("text"))
-        items = materialize(items.distinct())
-        n_blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes + 1
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-        return union_all(
-            self._search_block(Phrases.of(items.filter(block == n).toArrow(), window), slop)
-            for n in range(n_blocks)
+        words = F.regexp_extract_all(F.translate(text_of(), *_CASES), F.lit(_TERM), 0)
+        items = items.select(F.col("item_id").cast("string"), words.alias("words")).distinct()
+        items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+        lists = lookup(self.postings, _terms_of(items), "term", "left_semi")
+        places = materialize(lists.select("term", "segment"))
+        routed = lookup(places, _passages(items, places, window), "term", "inner").drop("term")
+        matches = (
+            union_all([lists, routed])
+            .repartition("segment")
+            .sortWithinPartitions("segment", F.col("text").isNotNull())
+            .mapInArrow(partial(_search, window=window, slop=slop, budget=block_bytes), _MATCH)
         )
-
-    def _search_block(self, phrases: "Phrases", slop: int) -> DataFrame:
-        def search_segment(postings: pa.Table) -> pa.Table:
-            return Segment(postings).find(phrases, slop)
-
-        terms = pa.table({"term": pa.concat_arrays([phrases.terms, pa.nulls(1, pa.string())])})
-        wanted = F.broadcast(self.postings.sparkSession.createDataFrame(terms))
-        lists = lookup(self.postings, wanted, "term", "left_semi")
-        return materialize(lists.groupBy("segment").applyInArrow(search_segment, _MATCH))
+        return materialize(matches).distinct()
 
 
 @dataclass(frozen=True)
 class Phrases:
-    """The distinct phrases of some items, as rows of indices into ``terms``, filled up with -1."""
+    """The phrases of some items, as rows of indices into ``terms``, filled up with -1."""
 
     terms: pa.Array
     words: np.ndarray
     item_ids: pa.Array
 
     @classmethod
-    def of(cls, items: pa.Table, window: int) -> "Phrases":
-        words = _words(items["text"].combine_chunks())
+    def of(cls, items: pa.RecordBatch, window: int) -> "Phrases":
+        words = _words(items["text"])
         coded = words.strings().dictionary_encode()
         lengths = np.minimum(words.counts, window)
         rows, starts = counting(np.where(lengths > 0, words.counts - lengths + 1, 0))
@@ -153,9 +170,7 @@ class Phrases:
         inside = np.arange(window) < lengths[rows, None]
         table = np.full(places.shape, -1, np.int32)
         table[inside] = coded.indices.to_numpy()[places[inside]]
-        _, distinct = np.unique(np.column_stack([rows, table]), axis=0, return_index=True)
-        item_ids = items["item_id"].combine_chunks().take(rows[distinct])
-        return cls(coded.dictionary, table[distinct], item_ids)
+        return cls(coded.dictionary, table, items["item_id"].take(rows))
 
 
 class Segment:
@@ -227,6 +242,56 @@ class Segment:
         return np.minimum(self._keys[np.searchsorted(self._keys, base + positions)] - base, 1 << 31)
 
 
+def _terms_of(items: DataFrame) -> DataFrame:
+    """The distinct terms of the items, and null for the rows that list a segment's documents."""
+    term = F.explode(F.array_append("words", F.lit(None).cast("string"))).alias("term")
+    terms = materialize(items.select(term).distinct())
+    size = terms.agg(F.sum(F.octet_length("term") + _BYTES_PER_ROW)).first()[0] or 0
+    return F.broadcast(terms) if size <= BROADCAST_TERM_BYTES else terms
+
+
+def _passages(items: DataFrame, places: DataFrame, window: int) -> DataFrame:
+    """``(term, item_id, text)``: the phrases, each under its term that the fewest segments have.
+
+    Neighbouring phrases mostly have the same such word, and travel together as one passage.
+    """
+    spread = places.groupBy("term").count()
+    words = items.select("item", F.size("words").alias("n"), F.posexplode("words"))
+    phrase = Window.partitionBy("item").orderBy("pos").rowsBetween(0, window - 1)
+    rarity = F.struct(F.coalesce("count", F.lit(0)), "pos", "term")
+    spans = (
+        lookup(words.withColumnRenamed("col", "term"), spread, "term")
+        .withColumn("rarest", F.min(rarity).over(phrase))
+        .filter(f"pos <= greatest(n - {window}, 0)")
+        .groupBy("item", "rarest")
+        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+    )
+    text = F.expr(f"array_join(slice(words, first + 1, last - first + {window}), ' ') AS text")
+    return materialize(spans.join(items, "item").select("rarest.term", "item_id", text).distinct())
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch], window: int, slop: int, budget: int
+) -> Iterator[pa.RecordBatch]:
+    """Each segment's lists arrive first and are held. Its passages then stream past them."""
+    for (_, are_passages), run in groupby(_runs(batches), itemgetter(0)):
+        parts = map(itemgetter(1), run)
+        if not are_passages:
+            segment = Segment(pa.Table.from_batches(parts))
+            continue
+        for passages in slices(parts, budget=budget):
+            yield from segment.find(Phrases.of(passages, window), slop).to_batches()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    """Cut batches wherever the segment changes or its lists give way to its passages."""
+    for batch in filter(len, batches):
+        segments, is_passage = np.array(batch["segment"]), np.array(batch["text"].is_valid())
+        cuts = np.flatnonzero(np.diff(segments) | np.diff(is_passage)) + 1
+        for first, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield (segments[first], is_passage[first]), batch[first:end]
+
+
 def _words(texts: pa.Array) -> Words:
     return Words(pc.ascii_lower(texts), ALPHANUMERIC)
 

@@ -1,6 +1,8 @@
 import re
 
-from halfstar.llm.decontamination import PositionalIndex, find_contamination
+from halfstar.llm import decontamination
+from halfstar.llm.decontamination import PositionalIndex, drop_contaminated, find_contamination
+from halfstar.sources.scratch import materialize
 from tests.llm.support import documents, in_order, odd_rows, prose, with_clashing_columns
 
 
@@ -65,6 +67,29 @@ def test_contamination_equals_brute_force(spark):
     assert in_order(result.select(*columns).collect()) == in_order(expected)
 
 
+def test_any_benchmark_takes_two_scans_of_the_index(spark, monkeypatch):
+    rows = [(n, prose(40, n)) for n in range(50)]
+    index, scans = PositionalIndex.build(documents(spark, rows), segment_bytes=1000), []
+
+    def counting(table):
+        scans.append(bool(set(table.inputFiles()) & set(index.postings.inputFiles())))
+        return materialize(table)
+
+    monkeypatch.setattr(decontamination, "materialize", counting)
+    monkeypatch.setattr(decontamination, "BROADCAST_TERM_BYTES", 0)
+    items = benchmark(spark, [(n, prose(12, n)) for n in range(40, 3000)])
+    found = index.search(items, block_bytes=100).select("doc.doc_id", "item_id", "start").collect()
+    assert sorted(found) == [(n, str(n), start) for n in range(40, 50) for start in range(3)]
+    assert sum(scans) == 2
+
+
+def test_dropping_a_few_documents_shuffles_no_text(spark):
+    rows = [(n, prose(40, n)) for n in range(50)]
+    clean = drop_contaminated(materialize(documents(spark, rows)), benchmark(spark, rows[:2]))
+    assert sorted(row[:2] for row in clean.collect()) == rows[2:]
+    assert "hashpartitioning" not in clean._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     (row,) = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).collect()
