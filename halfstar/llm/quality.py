@@ -94,8 +94,9 @@ def boilerplate_lines(
     """``(host, line_key, n_documents, host_documents)`` for the lines above both limits.
 
     Lines are compared in lower case, with every digit as 0 and without regard to spacing. A line
-    without a word is never boilerplate. Copies of one text count as one document of their host:
-    they are for deduplication to thin out, and would otherwise all be depleted.
+    without a word is never boilerplate. Texts with the same set of lines count as one document of
+    their host, such as copies or pages that differ in a counter: they are for deduplication to thin
+    out, and would otherwise all be depleted.
     """
     return _boilerplate(_hashed_lines(docs, host), limits)
 
@@ -119,10 +120,11 @@ def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
 
 def _boilerplate(lines: DataFrame, limits: Limits) -> DataFrame:
     keys = F.array_distinct(F.filter("lines", lambda line: line.n_words > 0).line_key)
-    texts = lines.select("host", "doc.content", keys.alias("keys")).distinct()
-    hosts = lines.groupBy("host").agg(F.count_distinct("doc.content").alias("host_documents"))
+    texts = lines.select("host", F.sort_array(keys).alias("keys"))
+    hosts = texts.groupBy("host").agg(F.count_distinct(F.xxhash64("keys")).alias("host_documents"))
     frequent = (
-        texts.select("host", F.explode("keys").alias("line_key"))
+        texts.distinct()
+        .select("host", F.explode("keys").alias("line_key"))
         .groupBy("host", "line_key")
         .agg(row_count().alias("n_documents"))
         .filter(F.col("n_documents") > limits.max_line_documents)

@@ -25,19 +25,20 @@ repeats AS (
 lines AS (
     SELECT *, regexp_extract_all(
         regexp_replace(lower(line), '[1-9]', '0', 'g'), '[^\x20\x09-\x0D]+') AS normal
-    FROM (
-        SELECT doc_id, source, md5(text) AS digest, unnest(string_split(text, chr(10))) AS line
-        FROM documents
-    )
+    FROM (SELECT doc_id, unnest(string_split(coalesce(text, ''), chr(10))) AS line FROM documents)
+),
+line_sets AS (
+    SELECT doc_id, source,
+           md5(list_sort(list_distinct(list_append(list(normal), [])))::VARCHAR) AS digest
+    FROM lines JOIN documents USING (doc_id) GROUP BY doc_id, source
 ),
 hosts AS (
-    SELECT source, count(*) AS host_documents
-    FROM (SELECT DISTINCT source, text FROM documents) GROUP BY source
+    SELECT source AS host, count(DISTINCT digest) AS host_documents FROM line_sets GROUP BY source
 ),
 counted AS (
-    SELECT lines.*, count(DISTINCT digest) OVER (PARTITION BY lines.source, normal)
+    SELECT lines.*, count(DISTINCT digest) OVER (PARTITION BY source, normal)
         > greatest(5, 0.001 * host_documents) AS removed
-    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+    FROM lines JOIN line_sets USING (doc_id) JOIN hosts ON source IS NOT DISTINCT FROM host
     WHERE len(normal) > 0
 ),
 line_figures AS (

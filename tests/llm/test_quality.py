@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from random import Random
 
 from halfstar.llm.quality import Limits, apply_quality_rules, boilerplate_lines
 from tests.llm.support import documents, in_order, odd_rows, prose, with_clashing_columns
@@ -48,6 +49,30 @@ def test_lines_above_the_limits_go_and_depleted_documents_are_rejected(spark):
         assert (row.clean_text, row.removed_lines, row.n_removed_words, row.kept) == expected
 
 
+def test_line_frequencies_equal_brute_force(spark):
+    def normal(line):
+        return tuple(re.sub("[0-9]", "0", line.lower()).encode().split())
+
+    random, limits = Random(1), Limits(max_line_documents=3, max_line_share=0.12)
+    pool = [prose(n % 4, n // 2).upper() + " 12"[: n % 3] * (n % 2) for n in range(40)] + ["", "\t"]
+    texts = ["\n".join(random.choices(pool, k=random.randrange(7))) for _ in range(120)]
+    rows = [(n, random.choice(texts), random.choice(["a", "a", "b", None])) for n in range(200)]
+    rows += [(-n, text.lower().replace("1", "7"), host) for n, text, host in rows[1:40]]
+
+    pages = {(host, frozenset(map(normal, text.split("\n"))) - {()}) for _, text, host in rows}
+    sizes = Counter(host for host, _ in pages)
+    counts = Counter((host, line) for host, lines in pages for line in lines)
+    expected = []
+    for doc_id, text, host in rows:
+        limit = max(limits.max_line_documents, limits.max_line_share * sizes[host])
+        kept = [line for line in text.split("\n") if counts[host, normal(line)] <= limit]
+        depleted = 2 * len(" ".join(kept).split()) < len(text.split())
+        expected.append((doc_id, "\n".join(kept), depleted))
+    found = apply_quality_rules(documents(spark, rows), limits)["doc_id", "clean_text", "depleted"]
+    assert in_order(found.collect()) == in_order(expected)
+    assert 10 < sum(depleted for *_, depleted in expected) < 200
+
+
 def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     rows = [(n, f"{prose(5, n)}\n{'often' if n < 12 else 'seldom'}", "h") for n in range(20)]
     found = boilerplate_lines(documents(spark, rows), Limits(max_line_share=0.4))
