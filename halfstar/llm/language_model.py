@@ -6,8 +6,9 @@ symbols by their endings. The model predicts a token's symbol from its history,
 the symbol by its count.
 
 Texts are read once, into blocks that number their own words. The vocabulary grows with the corpus,
-so it stays a table and is joined to each block's distinct words. What is collected and broadcast
-has a size that :class:`Shape` fixes. Words are compared by 64-bit hashes.
+so it stays a table, to which the rare tokens are joined. Tasks carry only the counts of the common
+words, which would be the hot keys of that join, and weights whose size :class:`Shape` fixes. Words
+are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
-from halfstar.llm.batches import counting, slices
+from halfstar.llm.batches import counting, lists_of, slices
 from halfstar.llm.corpus import text_of
 from halfstar.llm.folding import Batches, from_bytes, summed, to_bytes
 from halfstar.llm.maxent import CHOICES, MaxEnt, class_order
@@ -37,7 +38,11 @@ ENDING_BYTES = 3
 # Each task's blocks belong to one of these many steps, after each of which the weights are merged.
 TRAINING_STEPS = 3
 
+# A word is common if it is more than one in these many tokens, so there are fewer such words.
+COMMON_ONE_IN = 1 << 22
+
 _CONTEXT_WORDS = 64
+_ROWS_AT_ONCE = 1 << 16
 
 # ``tokens`` index ``words``, whose first is the end mark. ``counts`` are of training tokens.
 _BLOCK = (
@@ -45,7 +50,8 @@ _BLOCK = (
     "words array<long>, endings array<short>, counts array<int>, tokens binary"
 )
 _SCORES = (
-    "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double"
+    "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, "
+    "rare array<long>"
 )
 
 
@@ -82,16 +88,17 @@ def fit_language_model(blocks: DataFrame, shape: Shape = Shape()) -> "LanguageMo
     changes are added up in a tree. The weights therefore depend a little on how the documents are
     partitioned; the counts do not. Of equally frequent words, the lower hash gets a symbol first.
     """
-    words = blocks.select(F.inline(F.arrays_zip("words", "endings", "counts")))
     vocabulary = materialize(
-        words.toDF("word", "ending", "n")
-        .filter("n > 0")
+        blocks.select("words", "endings", "counts")
+        .mapInArrow(_word_counts, "word long, ending short, n long")
+        .repartition("word")
         .groupBy("word", "ending")
         .agg(F.sum("n").alias("n"))
     )
     n_tokens, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), row_count()).first()
     training = blocks.select("step", "docs", "words", "endings", "tokens")
-    alphabet = Alphabet.of(vocabulary, CHOICES**shape.digits).in_classes(training)
+    common = _common_words(vocabulary, n_tokens)
+    alphabet = Alphabet.of(vocabulary, common, CHOICES**shape.digits).in_classes(training)
 
     maxent = MaxEnt.untrained(alphabet.masses / alphabet.masses.sum(), shape.hash_bits)
     for step in range(TRAINING_STEPS):
@@ -116,18 +123,25 @@ class LanguageModel:
         words with one symbol count as one word. Only the text enters a score, so equal texts tie.
         A model that saw no token knows none and gives every ``base_score`` 0.
         """
-        scorer = self.scorer
-
-        def scores(block: pa.Table, known: pa.Table) -> pa.Table:
-            return scorer.scores(Block(block, 0), known["code"].to_numpy(), known["n"].to_numpy())
-
-        words = blocks.select(F.col("block").alias("owner"), F.posexplode("words"))
-        known = words.toDF("owner", "code", "word").join(self.vocabulary, "word")
+        common = _common_words(self.vocabulary, self.scorer.n_tokens).select(["word", "n"])
+        scored = blocks.drop("counts").mapInArrow(partial(self.scorer.scores, common), _SCORES)
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+
+        # Rare tokens were scored as unknown. A count raises both probabilities by the same factor.
+        gain = F.sum(F.log10(1 + F.col("n") / SMOOTHING))
+        rare = scored.select("row", F.explode("rare").alias("word")).join(self.vocabulary, "word")
+        known = rare.groupBy("row").agg(row_count().alias("n_rare"), gain.alias("gain"))
         return (
-            blocks.drop("counts")
-            .groupBy("block")
-            .cogroup(known.select("owner", "code", "n").groupBy("owner"))
-            .applyInArrow(scores, _SCORES)
+            scored.join(known, "row", "left")
+            .fillna(0, ["n_rare", "gain"])
+            .selectExpr(
+                "doc_id",
+                "training",
+                "n_tokens",
+                "n_known + n_rare AS n_known",
+                "base_score + gain AS base_score",
+                "score + gain AS score",
+            )
             .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
         )
 
@@ -153,8 +167,8 @@ class LanguageModel:
 class Block:
     """One row of :func:`tokenise`, as arrays."""
 
-    def __init__(self, rows: pa.RecordBatch | pa.Table, row: int):
-        self.docs = pa.Table.from_struct_array(rows["docs"][row].values)
+    def __init__(self, rows: pa.RecordBatch, row: int):
+        self.docs = pa.RecordBatch.from_struct_array(rows["docs"][row].values)
         self.words, self.endings = rows["words"][row].values, rows["endings"][row].values.to_numpy()
         self.tokens = from_bytes(rows["tokens"][row].as_py())
         self.rows, self.places = counting(self.docs["n_tokens"].to_numpy())
@@ -172,9 +186,9 @@ class Alphabet:
     masses: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: DataFrame, n_symbols: int) -> "Alphabet":
+    def of(cls, vocabulary: DataFrame, common: pa.Table, n_symbols: int) -> "Alphabet":
         """Half the symbols are for frequent words. They are numbered by falling count."""
-        top = vocabulary.orderBy(F.desc("n"), "word").limit(n_symbols // 2).toArrow()
+        top = common[: n_symbols // 2]
         frequent, endings, counts = (column.to_numpy() for column in top.columns)
         shared = np.zeros((n_symbols - len(top), 2), np.int64)
         by_ending = vocabulary.groupBy(F.pmod("ending", F.lit(len(shared))))
@@ -199,8 +213,8 @@ class Alphabet:
 
     def training_symbols(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per block, the symbols of its training tokens and their places in their texts."""
-        for block in (Block(batch, row) for batch in batches for row in range(len(batch))):
-            chosen = block.docs["training"].to_numpy()[block.rows]
+        for block in _blocks(batches):
+            chosen = block.docs["training"].to_numpy(zero_copy_only=False)[block.rows]
             yield self.symbols_of(block)[block.tokens[chosen]], block.places[chosen]
 
     def _contexts(self, batches: Batches) -> Iterator[np.ndarray]:
@@ -220,9 +234,13 @@ class Scorer:
     alphabet: Alphabet
     maxent: MaxEnt
 
-    def scores(self, block: Block, known: np.ndarray, known_counts: np.ndarray) -> pa.Table:
-        counts, symbols = np.zeros(len(block.words)), self.alphabet.symbols_of(block)
-        counts[known] = known_counts
+    def scores(self, common: pa.Table, batches: Batches) -> Batches:
+        """The scores if only the ``common`` words were known, and the other, ``rare`` tokens."""
+        return (self._of_block(block, common) for block in _blocks(batches))
+
+    def _of_block(self, block: Block, common: pa.Table) -> pa.RecordBatch:
+        counts = common["n"].take(pc.index_in(block.words, common["word"])).fill_null(0).to_numpy()
+        symbols, rare = self.alphabet.symbols_of(block), np.flatnonzero((counts == 0)[block.tokens])
         base = (counts + SMOOTHING) / (self.n_tokens + SMOOTHING * (self.n_words + 1))
         within = (counts + SMOOTHING) / self.alphabet.masses[symbols]
         of_symbol = self.maxent.log_probabilities(symbols[block.tokens], block.places) / np.log(10)
@@ -230,12 +248,34 @@ class Scorer:
         def per_text(of_word: np.ndarray) -> np.ndarray:
             return np.bincount(block.rows, of_word[block.tokens])
 
-        scores = per_text(np.log10(within)) + np.bincount(block.rows, of_symbol)
-        return (
-            block.docs.append_column("n_known", pa.array(per_text(counts > 0).astype(np.int64)))
-            .append_column("base_score", pa.array(per_text(np.log10(base))))
-            .append_column("score", pa.array(scores))
-        )
+        unknown = lists_of(block.words.take(block.tokens[rare]), block.rows[rare], len(block.docs))
+        results = {
+            "n_known": pc.subtract(block.docs["n_tokens"], unknown.value_lengths()),
+            "base_score": per_text(np.log10(base)),
+            "score": per_text(np.log10(within)) + np.bincount(block.rows, of_symbol),
+            "rare": unknown,
+        }
+        return pa.record_batch(dict(zip(block.docs.column_names, block.docs.columns)) | results)
+
+
+def _word_counts(batches: Batches) -> Batches:
+    """The training counts of several blocks added up, ready to be shuffled as they are."""
+    for batch in batches:
+        words, endings, counts = (column.flatten() for column in batch.columns)
+        coded = words.dictionary_encode()
+        indices, ending = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int16)
+        ending[indices], n = endings, np.bincount(indices, counts).astype(np.int64)
+        totals = pa.table({"word": coded.dictionary, "ending": ending, "n": n})
+        yield from totals.filter(n > 0).to_batches(_ROWS_AT_ONCE)
+
+
+def _common_words(vocabulary: DataFrame, n_tokens: int) -> pa.Table:
+    common = vocabulary.filter(F.col("n") > n_tokens // COMMON_ONE_IN).toArrow()
+    return common.sort_by([("n", "descending"), ("word", "ascending")])
+
+
+def _blocks(batches: Batches) -> Iterator[Block]:
+    return (Block(batch, row) for batch in batches for row in range(len(batch)))
 
 
 def _encoded(batches: Batches) -> Batches:

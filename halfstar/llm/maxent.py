@@ -11,6 +11,7 @@ vocabulary. Weights are relative to the symbols' own frequencies: at zero, histo
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -29,6 +30,7 @@ N_FEATURES = len(SYMBOL_FEATURES) + 1
 RATE, PRIOR_VISITS = 8.0, 16.0
 
 _BATCH_BITS = 12
+_STRETCH = 32
 _LARGEST_LOGIT = 20.0
 
 
@@ -65,13 +67,17 @@ class MaxEnt:
         """
         for _, rows, gradients, chosen in self._predictions(symbols, places):
             gradients.ravel()[chosen] -= 1
-            keys = np.sort((rows << _BATCH_BITS | np.arange(len(chosen))).ravel())
-            firsts = np.flatnonzero(np.diff(keys >> _BATCH_BITS, prepend=-1))
-            sums = _sums(gradients, keys & (1 << _BATCH_BITS) - 1, firsts)
-            visited = keys[firsts] >> _BATCH_BITS
-            self.visits[visited] += np.diff(firsts, append=len(keys))
-            sums *= (RATE / (PRIOR_VISITS + self.visits[visited]))[:, None]
-            _as_items(self.weights)[visited] = _as_items(self.weights.take(visited, axis=0) - sums)
+            members = np.arange(len(chosen), dtype=np.uint32)
+            keys = np.sort((rows.astype(np.uint32) << _BATCH_BITS | members).ravel())
+            in_order = keys >> _BATCH_BITS
+            lasts = np.flatnonzero(np.append(in_order[1:] != in_order[:-1], True))
+            visited = in_order.take(lasts).astype(np.intp)
+            visits = self.visits.take(visited) + np.diff(lasts, prepend=-1).astype(np.float32)
+            steps = _run_sums(gradients, keys & (1 << _BATCH_BITS) - 1, lasts)
+            steps *= (-RATE / (PRIOR_VISITS + visits))[:, None]
+            steps += self.weights.take(visited, axis=0)
+            _as_items(self.weights).put(visited, _as_items(steps))
+            self.visits[visited] = visits
 
     def change_since(self, start: "MaxEnt") -> np.ndarray:
         """Per row, its move times all that it rests on, and then its new visits. Changes add up."""
@@ -109,7 +115,7 @@ class MaxEnt:
                 chances = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits))
                 chances *= prior.take(node, axis=0)
                 chances /= (chances @ ones)[:, None]
-                yield span, rows, chances, np.arange(len(node)) * CHOICES + prefix % CHOICES
+                yield span, rows, chances, np.arange(len(node)) * CHOICES + (prefix & CHOICES - 1)
 
     def _priors(self, digit: int) -> np.ndarray:
         """For each value of the digits before it, the probabilities of a digit without history."""
@@ -150,15 +156,22 @@ def class_order(contexts: np.ndarray) -> np.ndarray:
     return ordered(np.arange(len(contexts)))
 
 
-def _sums(values: np.ndarray, members: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The sum of ``values[members]`` in each run. Most are single rows, and are just copied."""
-    sizes = np.diff(firsts, append=len(members))
-    sums, shared = values.take(members[firsts], axis=0), sizes > 1
-    if shared.any():
-        repeated = values.take(members[shared.repeat(sizes)], axis=0)
-        starts = sizes[shared].cumsum() - sizes[shared]
-        _as_items(sums)[shared] = _as_items(np.add.reduceat(repeated, starts))
-    return sums
+def _run_sums(values: np.ndarray, members: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """The sums of ``values[members]`` over runs that end at ``lasts``, from running totals.
+
+    The totals of many stretches advance side by side, which NumPy does far faster than it adds up
+    many short runs.
+    """
+    stretches = np.resize(members, (-(-len(members) // _STRETCH), _STRETCH))
+    running = values.take(stretches.T, axis=0)
+    for earlier, later in pairwise(running):
+        later += earlier
+    running[:, 1:] += running[-1, :-1].cumsum(axis=0)
+    stretch = lasts // _STRETCH
+    places = (lasts - stretch * _STRETCH) * len(stretches) + stretch
+    totals = running.reshape(-1, values.shape[1]).take(places, axis=0)
+    totals[1:] -= totals[:-1]
+    return totals
 
 
 def _as_items(rows: np.ndarray) -> np.ndarray:

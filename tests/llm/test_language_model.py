@@ -87,6 +87,7 @@ def test_symbols_with_the_same_contexts_share_classes():
 
 def test_counts_and_base_scores_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(language_model, "COMMON_ONE_IN", 30_000)
     rows = ROWS[:100] + odd_rows()
     blocks = tokenise(with_clashing_columns(documents(spark, rows)), F.col("doc_id") % 4 != 0)
     scored = fit_language_model(blocks, SMALL).score(blocks).collect()
