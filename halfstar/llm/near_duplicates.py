@@ -2,13 +2,16 @@
 
 Two texts are linked if they share a band of their sketches and their exact probability Jaccard
 similarity reaches the threshold. A class is everything that a chain of links joins. No link that
-would join two classes is lost to a cap, and yet a bucket is never expanded into all its pairs:
+would join two classes is lost to a cap:
 
 1. Copies become one node before anything is compared.
 2. The members of a bucket are compared with its most central member only.
 3. A bucket that still holds several classes is undecided. Its members are searched for links
    between different classes through their rarest shingles, under an exact bound that rules out
    documents which merely share a passage or fall just short of a large group.
+4. Where even those shingles are frequent, as on the pages of a template, the search goes on in
+   :mod:`halfstar.llm.crowds`. That lists only likely links, but its arithmetic grows with the
+   square of a crowd.
 """
 
 from collections.abc import Iterator
@@ -23,12 +26,13 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
 from halfstar.llm.batches import lists_of, slices
-from halfstar.llm.corpus import DOC_FIELD, attach, document_key, keyed_texts, unused_name
+from halfstar.llm.corpus import DOC_FIELD, attach, keyed_texts, only, without
+from halfstar.llm.crowds import find_crowds, possible_links
 from halfstar.llm.probminhash import Shingles, similarity, sketch
 from halfstar.llm.words import gram_hashes, mix
 from halfstar.operators.graph import merge_linked
 from halfstar.operators.joins import lookup
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, outcome_of
 
 _ROUNDING = 1e-9
 _PROFILE = ("node", "label", "total", "distinct", "repeats", "top_weight")
@@ -90,16 +94,21 @@ def with_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     empty and blank texts are copies of one another, and a text shorter than a shingle is linked
     only to texts of the same words.
     """
-    return attach(docs, _classes(keyed_texts(docs), matching))
+    return attach(docs, _classes(keyed_texts(docs), matching).drop("n_rows"))
 
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row of each class's representative, with the columns of ``docs``."""
-    key = unused_name("doc", docs)
-    classes = _classes(keyed_texts(docs), matching)
-    chosen = classes.filter("is_representative").select(F.col("doc").alias(key))
-    keyed = docs.withColumn(key, document_key())
-    return keyed.join(chosen, key, "left_semi").dropDuplicates([key]).drop(key)
+
+    def surplus() -> DataFrame:
+        classes = _classes(keyed_texts(docs), matching)
+        return classes.filter("n_rows > 1 OR NOT is_representative")["doc", "is_representative"]
+
+    listed = outcome_of(docs.sparkSession, surplus)
+    kept, repeated = without(docs, listed), listed.filter("is_representative")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(only(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def _classes(texts: DataFrame, matching: Matching) -> DataFrame:
@@ -124,11 +133,12 @@ def _classes(texts: DataFrame, matching: Matching) -> DataFrame:
         labels = merge_linked(labels.toDF("node", "other").union(further_links))
 
     by_digest = _labelled(nodes, labels).select("digest", "label")
-    documents = lookup(sketches.select("doc", "digest").distinct(), by_digest, "digest", "inner")
-    documents = materialize(documents.select("doc", "label"))
+    documents = sketches.groupBy("doc", "digest").agg(row_count().alias("n_rows"))
+    documents = materialize(lookup(documents, by_digest, "digest", "inner").drop("digest"))
     classes = documents.groupBy("label").agg(F.min("doc").alias("first"), row_count().alias("n"))
     return lookup(documents, classes, "label", "inner").select(
         "doc",
+        "n_rows",
         F.col("first.doc_id").alias("class_id"),
         F.col("n").alias("class_size"),
         (F.col("doc") == F.col("first")).alias("is_representative"),
@@ -158,25 +168,30 @@ def _undecided(members: DataFrame) -> DataFrame:
 
 
 def _pairs_across_classes(texts: DataFrame, matching: Matching) -> DataFrame:
-    """The pairs of ``(node, label, text)`` from different classes that could be links.
+    """Pairs of ``(node, label, text)`` among which is a link between any classes that have one.
 
     One of two classes is not the largest at a meeting point, so only texts outside that class look
     for partners. A similarity also falls short of 1 by at least any difference in weight.
     """
-    meeting = materialize(_meeting_points(texts, matching))
+    points, threshold = materialize(_points(texts, matching)), matching.threshold - _ROUNDING
+    crowds = find_crowds(points.filter("meets"))
+    meeting = materialize(lookup(points.filter("meets"), crowds, "point", "left_anti"))
     seekers = meeting.filter("label != largest").select(
         "point", *(F.col(name).alias(f"other_{name}") for name in _PROFILE)
     )
     once = (F.col("label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
     common = F.least("distinct", "other_distinct")
     possible = _could_link(common, "other_total", "other_repeats", matching)
-    possible &= F.expr("1 - abs(top_weight - other_top_weight)") >= matching.threshold - _ROUNDING
+    possible &= F.expr("1 - abs(top_weight - other_top_weight)") >= threshold
     pairs = lookup(meeting, seekers, "point", "inner", once & possible)
-    return pairs.withColumnRenamed("other_node", "other")
+    pairs = pairs.select("node", F.col("other_node").alias("other"))
+    if not crowds.isEmpty():
+        pairs = pairs.union(possible_links(_crowded(points, crowds), threshold))
+    return pairs.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
 
 
-def _meeting_points(texts: DataFrame, matching: Matching) -> DataFrame:
-    """For each text, the shingles that could be the rarest it has in common with a linked text.
+def _points(texts: DataFrame, matching: Matching) -> DataFrame:
+    """Each text's shared shingles, and where it ``meets`` the texts that it could be linked to.
 
     Shingles are ordered from frequent to rare, and those that occur in the very same texts are one
     ``point``. All that two texts have in common lies up to their rarest common point: ``distinct``
@@ -187,16 +202,28 @@ def _meeting_points(texts: DataFrame, matching: Matching) -> DataFrame:
     of_text = Window.partitionBy("node")
     up_to_here = of_text.orderBy(F.desc("texts"), "point")
     profile = {
-        "distinct": row_count().over(up_to_here),
-        "repeats": F.sum(F.col("n") - 1).over(up_to_here),
-        "top_weight": F.max("n").over(of_text) / F.col("total"),
+        "distinct": F.sum("shingles").over(up_to_here),
+        "repeats": F.sum(F.col("mass") - F.col("shingles")).over(up_to_here),
+        "top_weight": F.max("most").over(of_text) / F.col("total"),
     }
     return (
         lookup(shingles, _shared_shingles(shingles), "shingle", "inner")
+        .groupBy("node", "label", "total", "point", "texts", "largest", "shortest", "most_repeats")
+        .agg(row_count().alias("shingles"), F.sum("n").alias("mass"), F.max("n").alias("most"))
         .withColumns(profile)
-        .filter(_could_link(F.col("distinct"), "shortest", "most_repeats", matching))
-        .select("point", "largest", *_PROFILE)
-        .distinct()
+        .withColumn("meets", _could_link(F.col("distinct"), "shortest", "most_repeats", matching))
+        .select("point", "largest", "mass", "meets", *_PROFILE)
+    )
+
+
+def _crowded(points: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The texts that meet others in a crowd, each with all its points."""
+    members = lookup(points.filter("meets"), crowds, "point", "inner")["node", "crowd"].distinct()
+    masses = F.collect_list(F.struct("point", "mass"))
+    return (
+        points.join(members, "node")
+        .groupBy("crowd", "node", "label", "total", "top_weight")
+        .agg(F.max("repeats").alias("repeats"), masses.alias("points"))
     )
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm import near_duplicates
+from halfstar.llm import crowds, near_duplicates
 from halfstar.llm.near_duplicates import drop_near_duplicates, with_duplicate_classes
 from halfstar.llm.probminhash import Shingles, similarity, sketch
 from tests.llm.support import (
@@ -79,32 +79,64 @@ def test_classes_equal_brute_force(spark):
     assert classes_of(with_clashing_columns(documents(spark, rows))) == brute_force(rows)
 
 
-def test_the_exact_search_proposes_every_link_between_classes(spark):
+@pytest.mark.parametrize("in_crowds", [False, True])
+def test_the_exact_search_proposes_every_link_between_classes(spark, monkeypatch, in_crowds):
+    monkeypatch.setattr(crowds, "CROWDED_FROM", 0 if in_crowds else 1000)
+    monkeypatch.setattr(crowds, "BLOCK_TEXTS", 40)
+    # A crowd proposes one certain link per pair of classes, so there each text is its own class.
+    n_classes = 1000 if in_crowds else 40
     random = Random(3)
     passages = [prose(n, n) for n in (60, 40, 25, 12, 8, 6)] + ["ha " * 9, "ho hum " * 30]
     texts = {" ".join(sorted(random.choices(passages, k=random.randint(2, 9)))) for _ in range(120)}
-    rows = [(node, node % 40, text) for node, text in enumerate(sorted(texts))]
+    rows = [(node, node % n_classes, text) for node, text in enumerate(sorted(texts))]
     undecided = spark.createDataFrame(rows, "node long, label long, text string")
     pairs = near_duplicates._pairs_across_classes(undecided, near_duplicates.Matching()).collect()
     sets = [shingles(text) for *_, text in rows]
     links = {
         (a, b)
         for a, b in combinations(range(len(rows)), 2)
-        if (a - b) % 40 and probability_jaccard(sets[a], sets[b]) >= 0.8
+        if (a - b) % n_classes and probability_jaccard(sets[a], sets[b]) >= 0.8
     }
     proposed = {tuple(sorted((pair.node, pair.other))) for pair in pairs}
     assert len(links) > 20 and links <= proposed and len(proposed) < len(rows) ** 2 / 8
 
 
-@pytest.mark.parametrize("shape", ["near copies", "outliers", "shared passage"])
-def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch, shape):
-    compared, verified, n = [], near_duplicates._verified, 1500
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs of each verification."""
+    counts, verified = [], near_duplicates._verified
 
     def counting(pairs, *others):
-        compared.append(pairs.select("node", "other").distinct().count())
+        counts.append(pairs.select("node", "other").distinct().count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
+def templated(n_pages, n_slots):
+    """Pages of one template, with two choices for each slot."""
+    frame = [f"{prose(9, slot)} {{}}" for slot in range(n_slots)]
+    choices = (Random(page).choices(["yes", "no"], k=n_slots) for page in range(n_pages))
+    return [(page, " ".join(frame).format(*chosen)) for page, chosen in enumerate(choices)]
+
+
+def test_classes_of_templated_pages_equal_brute_force(spark):
+    rows = templated(160, 36)
+    expected = brute_force(rows)
+    assert classes_of(documents(spark, rows)) == expected
+    assert 100 < len({row[1] for row in expected}) < 158
+
+
+def test_verified_pairs_grow_in_proportion_to_templated_pages(spark, compared):
+    for n_pages in (300, 1200):
+        classes_of(documents(spark, templated(n_pages, 70)))
+    assert sum(compared[2:]) < 5 * sum(compared[:2]) and max(compared[1], compared[3]) < 300
+
+
+@pytest.mark.parametrize("shape", ["near copies", "outliers", "shared passage"])
+def test_a_large_group_is_not_compared_pair_by_pair(spark, compared, shape):
+    n = 1500
     if shape == "near copies":
         rows, n_classes = [(i, edited(words(150, 0), 1, i + 1)) for i in range(n)], 1
     elif shape == "outliers":
