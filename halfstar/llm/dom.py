@@ -46,6 +46,9 @@ HINTS = {
 }
 _HINT_OF = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
 MAIN, HEADER = _HINT_OF["main"], _HINT_OF["header"]
+
+# Pages hide these until their scripts have run, so hiding them says nothing.
+_ALWAYS_SHOWN = {"html", "body"}
 _NAMING = {"class", "id", "role", "aria-label", "itemprop"}
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -60,6 +63,7 @@ class Node(NamedTuple):
     chars: int = 0
     link_chars: int = 0
     inline_tags: int = 0
+    is_anchor: bool = False
 
 
 class _Open(NamedTuple):
@@ -104,7 +108,8 @@ class _TreeBuilder(HTMLParser):
             element = _Open(tag, len(self._nodes), tag, outer.linked)
             depth = self._nodes[outer.block].depth + 1
             hints |= outer.hints
-            self._nodes.append(Node(outer.block, depth, _KIND_OF[tag], hints, tag == "article"))
+            node = Node(outer.block, depth, _KIND_OF[tag], hints, tag == "article")
+            self._nodes.append(node._replace(is_anchor=True) if _is_anchor(tag, attrs) else node)
         else:
             linked = outer.linked or (tag == "a" and any(name == "href" for name, _ in attrs))
             hints = 0 if tag == "html" else hints | outer.hints
@@ -159,7 +164,14 @@ def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int
             for word in _NAME_PART.findall(value or ""):
                 hints |= _HINT_OF.get(word.lower(), 0)
         hidden |= name == "hidden" or name == "style" and bool(_INVISIBLE.search(value or ""))
-    return hints, hidden
+    return hints, hidden and tag not in _ALWAYS_SHOWN
+
+
+def _is_anchor(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether it is a section with hints only in its id, which may just spell out its topic."""
+    if tag != "section" or "comment" in (dict(attrs).get("id") or "").lower():
+        return False
+    return not _read_attributes(tag, [pair for pair in attrs if pair[0] != "id"])[0]
 
 
 class Forest:
@@ -179,6 +191,8 @@ class Forest:
         self.controls = np.bincount(np.array(controls, np.int64), minlength=len(nodes))
         by_depth = np.argsort(self.node.depth, kind="stable")
         self.levels = np.split(by_depth, np.flatnonzero(np.diff(self.node.depth[by_depth])) + 1)
+        self.chapters = self._chapters()
+        self.node.hints[self.chapters] = 0
 
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum over each node's subtree."""
@@ -202,7 +216,8 @@ class Forest:
         chars, blocks = self.total(node.chars), self.total(is_text)
         link_chars, controls = self.total(node.link_chars), self.total(self.controls)
         links, share = link_chars / (chars + 1), chars / (chars[root] + 1)
-        headline = (node.kind == Kind.HEADLINE) & (links < 0.5)
+        in_main = is_main[self.nearest(is_main)]
+        headline = (node.kind == Kind.HEADLINE) & ((links < 0.5) | in_main)
         has_headline, has_main = self.total(headline) > 0, self.total(is_main) > 0
         headlines_before = np.cumsum(headline)
 
@@ -219,6 +234,9 @@ class Forest:
         alike = np.unique_all((parent << 4 | node.kind) << 16 | np.minimum(blocks, 99).astype(int))
         alike = alike.counts[alike.inverse_indices]
         element = np.where(is_text, node.kind[parent], node.kind)
+        # Paragraphs and headings directly in their box belong with its prose, even as links.
+        in_flow = np.isin(element, [Kind.PARAGRAPH, Kind.HEADLINE, Kind.HEADING])
+        in_flow &= node.depth - is_text == node.depth[box] + 1
         columns = [
             is_text,
             *(element == kind for kind in Kind),
@@ -250,6 +268,9 @@ class Forest:
             has_main[box] & ~is_main[box],
             is_clutter[clutter] & (clutter > main),
             node.hints[clutter] & ~MAIN == HEADER,
+            self.chapters[box] & (clutter <= main),
+            in_flow,
+            in_flow & in_main & (clutter <= main) & (links[box] < 0.5),
         ]
         for marked, ancestor in (is_clutter, clutter), (is_main, main):
             about = share, links, has_headline, has_core, node.is_article
@@ -257,3 +278,17 @@ class Forest:
             seen = steps, *(column[ancestor] for column in about)
             columns += [np.where(marked[ancestor], column, -1) for column in seen]
         return np.array(columns, np.float32).T
+
+    def _chapters(self) -> np.ndarray:
+        """Sections of the main content that are a heading and prose, whatever their id says."""
+        node, n = self.node, len(self.index)
+        if not (candidates := (node.is_anchor > 0) & (node.hints != MAIN)).any():
+            return candidates
+        is_main, box = node.hints == MAIN, self.nearest(node.kind == Kind.BOX)
+        prose = np.bincount(box, node.chars - node.link_chars, n)
+        headed = np.bincount(node.parent, node.kind == Kind.HEADING, n) > 0
+        plain = (2 * prose > self.total(node.chars)) & (self.total(self.controls) == 0)
+        # Beside an article element, a section is as likely to be an advert or a list of teasers.
+        main = self.nearest(is_main)
+        inside = is_main[main] & (self.total(node.is_article) == node.is_article)[main]
+        return candidates & headed & plain & inside

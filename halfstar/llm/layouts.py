@@ -15,7 +15,8 @@ _SEMANTIC_TAGS = {
     "header": ["header"],
     "menu": ["nav"],
     "footer": ["footer"],
-    "sidebar": ["aside"],
+    "sidebar": ["aside", "aside", "section"],
+    "comment": ["section"],
     "form": ["form"],
     "main": ["article", "article", "main"],
 }
@@ -62,6 +63,7 @@ class Layout:
         for _ in range(self._size(shortest, 16)):
             parts.append(self._text(tag, self._size(1, 12) if self._chance(0.2) else words, True))
             parts.append(self._some(self._inset, chance=0.25))
+            parts.append(self._some(self._chapter, chance=0.08))
             if self._named == 1:
                 parts.append(self._some(self._advert, self._notice, self._sidebar, chance=0.03))
             parts.append(self._some(self._links, self._form, chance=0.02))
@@ -73,6 +75,8 @@ class Layout:
             body = self._box("main" if self._chance(0.6) else None, body, tag="div")
 
         headline = self._text("h1", self._size(1, 16), True) if self._chance(0.92) else ""
+        if headline and self._chance(0.2):
+            headline = self._linked_text("h1", self._size(3, 16))
         if headline and self._chance(0.2):
             headline = self._box("header", headline)
         closing = self._some(self._menu, self._footer, self._comments, chance=0.12 * self._named)
@@ -81,6 +85,14 @@ class Layout:
         opening = headline + self._some(self._menu, chance=0.1)
         return self._box("main", opening + body + closing, container)
 
+    def _chapter(self) -> str:
+        """A section whose id names its topic, which may sound like clutter."""
+        topic = self._random.choice(["related-work", "legal-history", "side-effects", "methods"])
+        content = self._text("h2", self._size(1, 8), True)
+        for _ in range(self._size(1, 4)):
+            content += self._text("p", self._size(8, 120), True)
+        return f'<section id="{topic if self._named == 1 else ""}">{content}</section>'
+
     def _inset(self) -> str:
         def cells(tag: str, longest: int) -> str:
             n = self._size(2, 6)
@@ -91,6 +103,8 @@ class Layout:
                 self._text(self._random.choice(["h2", "h3"]), self._size(1, 10), True),
                 self._text(self._random.choice(["pre", "blockquote"]), self._size(3, 60), True),
                 self._text("span", self._size(3, 80), True),
+                self._linked_text(self._random.choice(["h2", "h3"]), self._size(1, 10)),
+                self._linked_text("p", self._size(2, 25)),
                 f"<blockquote>{self._text('p', self._size(3, 60), True)}</blockquote>",
                 f"<figure>{self._text('figcaption', self._size(2, 20), True)}</figure>",
                 f"<ul>{cells('li', 25)}</ul>",
@@ -175,6 +189,10 @@ class Layout:
             text += self._random.choice([self._link(5), f"<b>{self._words(2)}</b>"])
         return f"<{tag}>{text}</{tag}>"
 
+    def _linked_text(self, tag: str, words: int) -> str:
+        """A block of the article that is one link."""
+        return f'<{tag}><a href="/">{self._words(words, True)}</a></{tag}>'
+
     def _words(self, n: int, article: bool = False) -> str:
         return ((ARTICLE_LETTER if article else OTHER_LETTER) * self._size(2, 7) + " ") * n
 

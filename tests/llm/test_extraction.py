@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.linalg import Vectors
 
+from halfstar.llm import extraction
 from halfstar.llm.corpus import SCHEMAS, read_table
 from halfstar.llm.dom import Forest, Kind
 from halfstar.llm.extraction import decode, extract_text, fit_extractor
@@ -62,6 +65,38 @@ def test_other_designs(spark, model):
     assert [row.text.split("\n\n") for row in result] == [[TITLE, *PARAGRAPHS]] * len(DESIGNS)
 
 
+def test_links_and_chapters_stay_in_the_article_while_its_clutter_goes(spark, model):
+    head, linked, more = f"<h1>{TITLE}</h1>", "<a href=/x>{}</a>".format, prose(50, 8)
+    clutter = f"<section id=comments><h2>Comments</h2>{REMARKS}</section><nav>{LINKS}</nav>"
+    clutter += f"<section id=related-posts><h2>Related posts</h2>{LINKS}</section>"
+    articles = [
+        f"<h1>{linked(TITLE)}</h1>{BODY}",
+        f"<header><h1>{linked(TITLE)}</h1></header>{BODY}",
+        f"{head}{BODY}<h2>{linked('A linked heading')}</h2><p>{more}</p>",
+        f"{head}<p>{more}</p><p>{linked(prose(9, 9))}</p>{BODY}",
+        f"{head}{BODY}<section id=related-work><h2>Related work</h2><p>{more}</p></section>",
+        f"{head}<section id=legal-history><h2>History</h2><p>{more}</p></section>{BODY}",
+    ]
+    frames = [
+        "<article>{}</article>",
+        f"<header><h1>{linked('Site')}</h1><nav>{LINKS}</nav></header><article>{{}}{clutter}",
+        f"<body style='visibility:hidden'><nav>{LINKS}</nav><main><article>{{}}</article>{clutter}",
+    ]
+    markup = [frame.format(article) for frame in frames for article in articles]
+    result = extract_text(pages(spark, enumerate(markup)), model).orderBy("page_id").collect()
+    for row, article in zip(result, articles * len(frames), strict=True):
+        assert row.text.split("\n\n") == blocks_of(article), row.page_id
+
+
+def test_exported_trees_give_the_margins_of_spark(spark):
+    points = np.random.default_rng(0).integers(6, size=(200, 4)).astype(np.float32)
+    rows = [(Vectors.dense(point), float(point @ [1, -2, 1, 3] % 5 < 2)) for point in points]
+    boosting = GBTClassifier(maxIter=3, maxDepth=4, stepSize=0.4)
+    trees = boosting.fit(spark.createDataFrame(rows, ["features", "label"]))
+    expected = [trees.predictRaw(vector)[1] for vector, _ in rows]
+    np.testing.assert_allclose(extraction._export(spark, trees, 4).margins(points), expected)
+
+
 def test_held_out_layouts(model):
     forest = Forest([Layout(seed).html() for seed in range(100_000, 100_300)])
     kept = decode(forest, model.margins(forest.features()))[list(forest.texts)]
