@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.aggregates import row_count
 
 
-def with_rank_within(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+def with_rank_within(
+    rows: DataFrame, group: str, order: Sequence[str], tie_break: Sequence[str] = ()
+) -> DataFrame:
     """Add ``rank``, gapless from 0 within each non-null value of ``group``.
 
     A group is hashed into as many cells as the square root of all rows. Rows are numbered within
@@ -24,6 +26,6 @@ def with_rank_within(rows: DataFrame, group: str, order: Sequence[str]) -> DataF
         .agg(row_count().alias("n"))
         .select(*cell, (so_far - F.col("n")).alias("before"))
     )
-    place = F.row_number().over(Window.partitionBy(*cell).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy(*order, *tie_break))
     rank = (F.col("before") + place - 1).alias("rank")
     return salted.join(offsets, cell).select(*rows.columns, rank)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
-from halfstar.llm.corpus import attach, document_key, text_of
+from halfstar.llm.corpus import document_key, text_of, unused_name
 from halfstar.llm.ranks import with_rank_within
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
@@ -44,20 +44,24 @@ def assign_shards(docs: DataFrame, n_shards: int, together: str = "text") -> Dat
 def write_shards(docs: DataFrame, folder: str, n_shards: int, together: str = "text") -> None:
     """Write ``docs`` with their ``slot`` to the new ``folder``, as subfolders ``shard=N``.
 
-    Many tasks write each shard, and its files in order of name hold the slots in order.
+    Many tasks write each shard, and its files in order of name hold the slots in order. Every row
+    keeps its own values, also where id and text repeat; for that the rows are stored once with a
+    number. Input columns named ``shard`` or ``slot`` are replaced.
     """
-    placements = _placements(docs, n_shards, together).select("doc", "shard", "slot")
-    distinct = docs.dropDuplicates(list({"doc_id", "text", together}))
-    placed = attach(distinct, placements, together)
+    number = unused_name("number", docs)
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()))
+    placements = _placements(rows, n_shards, together, number).select(number, "shard", "slot")
+    placed = rows.drop("shard", "slot").join(placements, number).drop(number)
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _placements(docs: DataFrame, n_shards: int, together: str) -> DataFrame:
+def _placements(docs: DataFrame, n_shards: int, together: str, *carried: str) -> DataFrame:
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     # Two groups with the same hash merely stay together.
     rows = materialize(
         docs.select(
+            *carried,
             document_key(together),
             F.xxhash64(F.coalesce(F.col(together).cast("string"), F.lit(""))).alias("group"),
             (F.octet_length(text_of()).cast("long") + ROW_OVERHEAD).alias("size"),
@@ -66,7 +70,7 @@ def _placements(docs: DataFrame, n_shards: int, together: str) -> DataFrame:
     )
     groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("size")))
     placed = materialize(lookup(rows, schedule(groups, n_shards), "group", "inner"))
-    return with_rank_within(placed, "shard", ["doc"]).withColumnRenamed("rank", "slot")
+    return with_rank_within(placed, "shard", ["doc"], carried).withColumnRenamed("rank", "slot")
 
 
 def schedule(groups: DataFrame, n_shards: int) -> DataFrame:

@@ -58,5 +58,15 @@ def test_written_shards_hold_every_row_where_it_was_assigned(spark, tmp_path):
     assert in_order(places[0]) == in_order(places[1])
 
 
+def test_rows_with_the_same_id_and_text_keep_their_own_values(spark, tmp_path):
+    rows = [(1, "same", "en"), (1, "same", "de"), (1, "same", "de"), (None, None, "fr")]
+    docs = with_clashing_columns(documents(spark, rows)).withColumnRenamed("lang", "number")
+    write_shards(docs, str(tmp_path / "out"), 2)
+    written = spark.read.parquet(str(tmp_path / "out"))
+    sides = (in_order(side.drop("shard", "slot").collect()) for side in (written, docs))
+    assert next(sides) == next(sides)
+    assert sorted(written.select("shard", "slot").collect()) == [(0, 0), (0, 1), (0, 2), (1, 0)]
+
+
 def test_empty_table(spark):
     assert assign_shards(documents(spark, []), 3).collect() == []
