@@ -105,7 +105,7 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 
 
 def _place(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``."""
+    """Add ``sequence_id`` and ``offset``. The capacity bounds the plan, so it is broadcast."""
     pieces = materialize(pieces)
     histogram = dict(pieces.groupBy("length").agg(row_count()).collect())
     columns = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields)).T
@@ -113,7 +113,7 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ranked = with_rank_within(pieces, "length", ["doc", "piece"])
     in_run = (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank"))
-    return lookup(ranked, plan, "length", "inner", in_run).select(
+    return lookup(ranked, F.broadcast(plan), "length", "inner", in_run).select(
         *pieces.columns,
         F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
         F.expr("offset + (rank - first_rank) % per_sequence * length").alias("offset"),

@@ -1,6 +1,7 @@
 import struct
 import zlib
 from collections import Counter, defaultdict
+from itertools import chain
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from halfstar.llm.packing import pack, packed_sequences, plan_slots
 from tests.llm.support import documents, in_order, odd_rows, prose, with_clashing_columns
 from tests.llm.test_tokens import library_ids
+from tests.support import settings as session_settings
 
 
 def best_fit(lengths, capacity):
@@ -72,5 +74,18 @@ def test_sequences_give_back_every_document(spark):
     assert found == {n: [*ids, 7] for n, ids in enumerate(library_ids(text for _, text in rows))}
 
 
+def test_sequences_hold_every_token_of_odd_rows(spark):
+    sequences = packed_sequences(with_clashing_columns(documents(spark, odd_rows()))).collect()
+    expected = [[*ids, 0] for ids in library_ids(text for _, text in odd_rows())]
+    assert Counter(chain(*(row.ids for row in sequences))) == Counter(chain(*expected))
+
+
+def test_the_slot_plan_is_broadcast_however_large_the_corpus(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = pack(documents(spark, [(1, "a")]))._jdf.queryExecution().executedPlan().toString()
+    assert any("BroadcastHashJoin" in line and "first_rank" in line for line in plan.splitlines())
+
+
 def test_empty_table(spark):
     assert pack(documents(spark, [])).collect() == []
+    assert packed_sequences(documents(spark, [])).collect() == []
