@@ -6,6 +6,7 @@ they rewrite the text. Nulls, ties, repeated rows and empty tables are treated a
 of :mod:`halfstar.llm`, and further columns pass through unchanged whatever their names.
 """
 
+import hashlib
 from collections.abc import Callable
 from functools import partial
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import decontamination, near_duplicates, packing, pseudonyms, quality
 from halfstar.llm.corpus import read_table
-from halfstar.llm.queries import SEQUENCE_TOKENS, pseudonym_key
+from halfstar.llm.queries import SEQUENCE_TOKENS, pseudonym_key, require_private_key
+from halfstar.llm.tokens import read_definition
 from halfstar.sources import files
 from halfstar.sources.outputs import Outputs
 
@@ -35,9 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a phrase of the benchmark; without one, all stay."""
-    benchmark = read_table(spark, sf_dir, "benchmark")
-    found = decontamination.find_contamination(_wrapped(docs), benchmark, slop=0)
-    return _unwrapped(found.filter(~F.col("contaminated")), docs)
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,17 +63,26 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``, writing each result as Parquet and reading it back.
 
     With an ``output_dir`` the results are kept there, and a stopped run resumes after its last
-    finished stage.
+    finished stage. That needs a private pseudonym key, and a run is never resumed with another key,
+    tokenizer or input.
     """
     outputs, docs = Outputs(spark, output_dir), read_table(spark, sf_dir, "documents")
     if output_dir:
         inputs = "documents.parquet", "benchmark.parquet"
-        outputs.bind_to_inputs(*(files.join(sf_dir, name) for name in inputs))
+        paths = [files.join(sf_dir, name) for name in inputs]
+        key = _slow_digest(require_private_key(spark), salt=files.fingerprint(spark, paths[0]))
+        tokenizer = hashlib.sha256(read_definition(None).encode()).hexdigest()
+        outputs.bind_to_inputs(*paths, key=key, tokenizer=tokenizer)
     for name, stage in STAGES:
         docs = outputs.write_once(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def _slow_digest(key: str, salt: str) -> str:
+    """What may be stored of a key: enough to recognise it, but costly to test guesses against."""
+    return hashlib.pbkdf2_hmac("sha256", key.encode(), salt.encode(), 600_000).hex()
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What operators read, and the other columns in a struct where no result can replace them."""
     others = F.struct("*").dropFields("text").alias("others")

@@ -3,9 +3,11 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from pathlib import Path
 
 from halfstar.llm import queries
 from halfstar.session import create_session
+from halfstar.sources.scratch import CHECKPOINT_SETTING
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -17,8 +19,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
             command.set_defaults(job=job)
             command.add_argument("corpus", help="the folder that holds the tables")
             command.add_argument("--result", required=True, help="a new folder for the result")
+            command.add_argument("--scratch", help="a shared folder for intermediate results")
+            if job is queries.pseudonymised_texts:
+                command.add_argument("--key-file", type=Path, required=True, help="holds the key")
     options = parser.parse_args(arguments)
-    options.job(create_session(), options.corpus).write.parquet(options.result)
+    spark = create_session(settings=options.scratch and {CHECKPOINT_SETTING: options.scratch})
+    if "key_file" in options:
+        spark.conf.set(queries.KEY_SETTING, options.key_file.read_text(encoding="utf-8").strip())
+        queries.require_private_key(spark)
+    options.job(spark, options.corpus).write.parquet(options.result)
 
 
 if __name__ == "__main__":

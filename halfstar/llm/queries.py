@@ -196,6 +196,14 @@ def pseudonym_key(spark: SparkSession) -> str:
     return key or PUBLIC_KEY
 
 
+def require_private_key(spark: SparkSession) -> str:
+    """The session's key, for runs that save their results. The public one is refused."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if key in (None, "", PUBLIC_KEY):
+        raise ValueError(f"set {KEY_SETTING} to a key of your own before saving pseudonyms")
+    return key
+
+
 def _has_remainder(remainder: int, divisor: int) -> Column:
     """A fixed share of the documents, by the checksum of their id. A null id is never in it."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor).eqNullSafe(remainder)

@@ -1,8 +1,14 @@
+import os
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from halfstar.llm.__main__ import main
+from halfstar.llm.queries import KEY_SETTING, PUBLIC_KEY
+from halfstar.llm.tokens import DEFAULT_TOKENIZER
 from halfstar.sources.outputs import Outputs
 from tests.llm.support import (
     CLASHING_NAMES,
@@ -13,8 +19,10 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.llm.test_tokens import library_ids
+from tests.support import settings
 
-# Made up for the test: a published example card number.
+# Made up for the test: a key, and a published example card number.
+KEY = "test key"
 CARD, FOOTER, QUESTION = "4111111111111111", "All rights reserved", prose(15, 99)
 ROWS = [(n, f"{prose(80, n)}\n{FOOTER}", "site") for n in range(8)] + [
     (10, "too short", "site"),
@@ -22,6 +30,7 @@ ROWS = [(n, f"{prose(80, n)}\n{FOOTER}", "site") for n in range(8)] + [
     (12, f"{prose(60, 12)} {QUESTION}", "site"),
     (13, f"{prose(60, 13)} {CARD}", "site"),
 ]
+ROWS += [(20 + n, f"{prose(90, 20)}\n{prose(70, 21)}\n{95 + n} views", "blog") for n in range(8)]
 
 
 @pytest.fixture(scope="module")
@@ -32,22 +41,75 @@ def folder(tmp_path_factory):
     return str(path)
 
 
-def test_every_stage_takes_effect(spark, folder, tmp_path):
-    pieces = corpus_pipeline.run(spark, folder, str(tmp_path)).collect()
-    outputs = Outputs(spark, str(tmp_path))
+@pytest.fixture(scope="module")
+def saved_run(spark, folder, tmp_path_factory):
+    outputs = Outputs(spark, str(tmp_path_factory.mktemp("output")))
+    with settings(spark, {KEY_SETTING: KEY}):
+        return corpus_pipeline.run(spark, folder, outputs.folder).collect(), outputs
+
+
+def test_every_stage_takes_effect(saved_run):
+    pieces, outputs = saved_run
     cleaned, distinct, unseen, private = (
         {row.doc_id: row for row in outputs.read(name).collect()}
         for name, _ in corpus_pipeline.STAGES[:-1]
     )
-    assert sorted(cleaned) == [*range(8), 11, 12, 13]
+    assert sorted(cleaned) == [*range(8), 11, 12, 13, *range(20, 28)]
     assert tuple(cleaned[3]) == (3, prose(80, 3), None, "site", len(prose(80, 3)))
-    assert sorted(distinct) == [*range(8), 12, 13]
-    assert sorted(unseen) == sorted(private) == [*range(8), 13]
+    assert sorted(distinct) == [*range(8), 12, 13, 20]
+    assert sorted(unseen) == sorted(private) == [*range(8), 13, 20]
     assert private[3] == cleaned[3] and CARD in unseen[13].text and CARD not in private[13].text
     lengths = [len(ids) + 1 for ids in library_ids(row.text for row in private.values())]
     assert {row.doc_id: row.length for row in pieces} == dict(zip(private, lengths))
 
 
+def test_a_run_resumes_only_with_its_key_and_tokenizer(
+    spark, folder, saved_run, tmp_path, monkeypatch
+):
+    def resume(key):
+        with settings(spark, {KEY_SETTING: key}):
+            return corpus_pipeline.run(spark, folder, saved_run[1].folder).collect()
+
+    assert sorted(resume(KEY)) == sorted(saved_run[0])
+    assert all(KEY not in file.read_text() for file in Path(saved_run[1].folder).rglob("*.json"))
+    with pytest.raises(ValueError, match="other input"):
+        resume("another key")
+    original = Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    (tmp_path / DEFAULT_TOKENIZER).write_bytes(original.read_bytes() + b" ")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    with pytest.raises(ValueError, match="other input"):
+        resume(KEY)
+
+
+@pytest.mark.parametrize("key", ["", PUBLIC_KEY])
+def test_nothing_is_saved_without_a_private_key(spark, folder, tmp_path, key):
+    result, key_file = tmp_path / "result", tmp_path / "key"
+    key_file.write_text(key)
+    command = ["pseudonymised_texts", folder, "--result", str(result)]
+    with settings(spark, {KEY_SETTING: key}):
+        with pytest.raises(ValueError, match="key of your own"):
+            corpus_pipeline.run(spark, folder, str(result))
+        with pytest.raises(ValueError, match="key of your own"):
+            main([*command, "--key-file", str(key_file)])
+        with pytest.raises(SystemExit):
+            main(command)
+    assert not result.exists()
+
+
+def test_the_command_line_reads_the_key_from_a_file(spark, folder, saved_run, tmp_path):
+    result, key_file = str(tmp_path / "result"), tmp_path / "key"
+    key_file.write_text(f"{KEY}\n")
+    with settings(spark, {KEY_SETTING: ""}):
+        main(["pseudonymised_texts", folder, "--result", result, "--key-file", str(key_file)])
+    tables = spark.read.parquet(result), saved_run[1].read("pseudonyms")
+    assert len({rows.filter("doc_id = 13").first().text for rows in tables}) == 1
+
+
+def test_packing_takes_odd_rows_and_further_columns(spark, folder):
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    assert corpus_pipeline.pack(spark, docs, folder).filter("piece = 0").count() == len(odd_rows())
+
+
 # Of the 18 odd rows, 9 are too short. They fall into 12 classes of copies.
 @pytest.mark.parametrize(("stage", "n_rows"), list(enumerate([9, 12, 18, 18])))
 def test_stages_pass_odd_rows_and_further_columns_through(spark, folder, stage, n_rows):

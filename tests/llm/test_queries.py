@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,6 +22,34 @@ def assert_has_columns_of_sql(rows, sql, folder):
     pd.testing.assert_frame_equal(*sides, rtol=1e-11)
 
 
+COLUMNS = {
+    "repeated_passages": "doc_id bigint, n_words bigint, n_repeated_words bigint, n_removed_words "
+    "bigint, has_repeat boolean, repeated_spans array<struct<start:bigint,stop:bigint>>, "
+    "text string",
+    "toxicity_scores": "doc_id bigint, held_out boolean, score double, predicted int",
+    "page_texts": "page_id bigint, url string, text string, n_chars bigint",
+    "duplicate_classes": "doc_id bigint, class_id bigint, class_size bigint, "
+    "is_representative boolean",
+    "document_shards": "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, "
+    "slot bigint, grown_shard int",
+    "token_counts": "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean",
+    "pseudonymised_texts": "doc_id bigint, text string, n_replaced bigint, kinds string",
+    "packed_pieces": "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
+    "sequence_id bigint, offset bigint",
+}
+
+
+@pytest.mark.parametrize("name", COLUMNS)
+def test_a_job_has_its_columns_and_covers_its_table(spark, monkeypatch, name):
+    few_trees = partial(queries.extraction.fit_extractor, n_layouts=20, n_trees=1, depth=3)
+    monkeypatch.setattr(queries.extraction, "fit_extractor", few_trees)
+    folder, table = data_dir("sf0.001"), "pages" if name == "page_texts" else "documents"
+    result = getattr(queries, name)(spark, folder)
+    assert columns_of(result) == COLUMNS[name]
+    ids = pq.read_table(f"{folder}/{table}.parquet")[0]
+    assert set(result.toArrow()[0].to_pylist()) == set(ids.to_pylist())
+
+
 def test_quality_verdicts_match_their_sql(spark):
     folder = data_dir("sf0.01")
     verdicts = queries.quality_verdicts(spark, folder)
