@@ -275,10 +275,12 @@ def fit_items(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> AdditiveModel:
     return AdditiveModel(totals.mu, totals.n_ratings, float(lam), totals.effects(lam), users)
 
 
-def load_or_fit(path: str, ratings: DataFrame, context: Sequence[Effect] = ()) -> AdditiveModel:
+def load_or_fit(
+    path: str, ratings: DataFrame, context: Sequence[Effect] = (), lam: float = DEFAULT_LAMBDA
+) -> AdditiveModel:
     """The model saved at ``path``, which is first fitted and saved only if there is none yet."""
     if not Bundle.exists(ratings.sparkSession, path):
-        fit(ratings, context).save(path)
+        fit(ratings, context, lam).save(path)
     return AdditiveModel.load(ratings.sparkSession, path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.stars import RATING_COLUMNS
 from halfstar.models import additive, ladder, tuning
-from halfstar.models.additive import FINAL_CONTEXT
+from halfstar.models.additive import DEFAULT_LAMBDA, FINAL_CONTEXT
 from halfstar.models.tuning import NARROW, WIDE, Span
 from halfstar.operators import profiles
 from halfstar.operators.joins import stack
@@ -40,18 +40,19 @@ def full_analysis(
     seed: int = SEED,
     limits: tuple[int, int] = DEV_ACTIVITY_LIMITS,
     width: int = 10,
+    lam: float = DEFAULT_LAMBDA,
 ) -> DataFrame:
     """Go from raw text through splits, profiles, models and tuning to a validated, saved model.
 
     Returns the headline figures as ``(section, name, value)``. Every stage writes its tables to
     ``output_dir`` and is skipped if they are there, so a stopped run resumes where it was. It
     refuses to resume with other files or settings. The hold-out set is read only to score the
-    final model, whose shrinkage is fixed in advance.
+    final model, whose shrinkage ``lam`` is fixed in advance.
     """
     outputs = Outputs(spark, output_dir)
     paths = files.join(input_dir, rating_files), files.join(input_dir, film_files)
     grids = tuning.grids_of(wide=wide, narrow=narrow)
-    outputs.bind_to_inputs(*paths, settings=[line_end, grids, shares, seed, limits, width])
+    outputs.bind_to_inputs(*paths, settings=[line_end, grids, shares, seed, limits, width, lam])
     holdout_split, *inner_splits = with_shares(shares)
     dev, holdout, catalogue, *_ = outputs.stage(
         PREPARED_TABLES, partial(prepared_tables, spark, *paths, line_end, holdout_split, seed)
@@ -60,7 +61,7 @@ def full_analysis(
     concurrently(
         spark,
         partial(_compare_methods, outputs, dev, catalogue, inner_splits, seed, grids),
-        partial(_validate_final_model, outputs, dev, holdout),
+        partial(_validate_final_model, outputs, dev, holdout, lam),
         partial(_profile, outputs, dev, limits, width),
     )
     return outputs.write_once("summary", partial(_summary, outputs))
@@ -104,8 +105,8 @@ def _compare_methods(
     outputs.write_once("comparison", compare)
 
 
-def _validate_final_model(outputs: Outputs, dev: DataFrame, holdout: DataFrame) -> None:
-    model = additive.load_or_fit(outputs.path("model"), dev, FINAL_CONTEXT)
+def _validate_final_model(outputs: Outputs, dev: DataFrame, holdout: DataFrame, lam: float) -> None:
+    model = additive.load_or_fit(outputs.path("model"), dev, FINAL_CONTEXT, lam)
     predictions = outputs.write_once(
         "holdout_predictions", lambda: ladder.final_predictions(model, holdout)
     )
@@ -113,8 +114,7 @@ def _validate_final_model(outputs: Outputs, dev: DataFrame, holdout: DataFrame)
 
 
 def _split(outputs: Outputs, split: Split, rows: DataFrame, seed: int) -> list[DataFrame]:
-    names = [split.fit_name, split.eval_name]
-    return outputs.stage(names, lambda: split.apply(rows, LINE_KEY, seed))
+    return outputs.stage(split.names, lambda: split.apply(rows, LINE_KEY, seed))
 
 
 def _summary(outputs: Outputs) -> DataFrame:

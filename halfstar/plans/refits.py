@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models import additive, refits
-from halfstar.models.additive import FINAL_CONTEXT, AdditiveModel
+from halfstar.models.additive import DEFAULT_LAMBDA, FINAL_CONTEXT, AdditiveModel
 from halfstar.operators.joins import union_all
 from halfstar.operators.ranking import comparable, with_rank
 from halfstar.sources.dataset import Dataset
@@ -29,13 +29,18 @@ def refit_drift(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def refit_and_promote(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, share: float = 0.1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    share: float = 0.1,
+    lam: float = DEFAULT_LAMBDA,
 ) -> DataFrame:
     """Refit with the feed, test on its newest events, and publish the better model for scoring.
 
     The last ``share`` of the events to be received is withheld from all fitting. ``current_model``
     knows only the stored ratings, and ``candidate_model`` the other events too. The candidate must
     have the strictly lower error to become ``model``. The comparison is written to ``promotion``.
+    Both are fitted with the shrinkage ``lam``, so pass the tuned value if you have one.
     """
     data, outputs = Dataset(spark, data_dir), Outputs(spark, output_dir)
     events = with_rank(data.events, [F.desc("received_at"), F.desc("event_id")])
@@ -44,7 +49,7 @@ def refit_and_promote(
 
     models = {}
     for name, rows in {"current": data.ratings, "candidate": enlarged}.items():
-        additive.fit(rows, FINAL_CONTEXT).save(outputs.path(f"{name}_model"))
+        additive.fit(rows, FINAL_CONTEXT, lam).save(outputs.path(f"{name}_model"))
         models[name] = AdditiveModel.load(spark, outputs.path(f"{name}_model"))
     errors = materialize(refits.serving_errors(models, events.filter(withheld)))
     order = comparable("rmse").asc_nulls_last(), F.col("model") != "current"

@@ -1,6 +1,7 @@
 """Jobs that start from text. All lines, including the damaged ones, are made up for the tests."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -117,13 +118,14 @@ def test_stopped_study_resumes_without_redoing_stages(spark, collection, tmp_pat
     def stop(*_):
         raise InterruptedError
 
+    analyse = partial(full_analysis, spark, collection, str(tmp_path), lam=2.5)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ladder, "regularized_error", stop)
-        full_analysis(spark, collection, str(tmp_path))
+        analyse()
     finished = [(Split, "apply"), (tuning, "tuning_curves"), (ladder, "ladder_errors")]
     for owner, name in [*finished, (ladder, "final_predictions"), (AdditiveModel, "save")]:
         monkeypatch.setattr(owner, name, stop)
-    summary = {row[:2]: row[2] for row in rows_of(full_analysis(spark, collection, str(tmp_path)))}
+    summary = {row[:2]: row[2] for row in rows_of(analyse())}
 
     outputs = Outputs(spark, str(tmp_path))
     dev, train, test = (outputs.read(name).toPandas() for name in ("dev", "train", "test"))
@@ -132,12 +134,13 @@ def test_stopped_study_resumes_without_redoing_stages(spark, collection, tmp_pat
     by_user = basic_predictions(train, test, lam=0)
     assert summary["test_rmse", "user"] == pytest.approx(rmse(by_user.raw, by_user.rating))
     model = AdditiveModel.load(spark, outputs.path("model"))
-    assert (model.n_ratings, model.lam) == (len(dev), additive.DEFAULT_LAMBDA)
+    assert (model.n_ratings, model.lam) == (len(dev), 2.5)
     sizes = {"tuning_curves": 82, "comparison": 6, "rating_distribution": 10}
     assert {name: outputs.read(name).count() for name in sizes} == sizes
 
-    with pytest.raises(ValueError, match="other input"):
-        full_analysis(spark, collection, str(tmp_path), rating_files="ratings/a.dat")
+    for other in ({"rating_files": "ratings/a.dat"}, {"lam": additive.DEFAULT_LAMBDA}):
+        with pytest.raises(ValueError, match="other input"):
+            analyse(**other)
 
 
 @pytest.mark.parametrize("streaming", [False, True])
