@@ -4,13 +4,41 @@ from hashlib import md5
 
 import numpy as np
 import pandas as pd
+import pytest
 
-from tests.support import LAMBDA, basic_predictions, rmse, shrunk
+from tests.support import LAMBDA, basic_effects, basic_predictions, rmse, shrunk
 
 DAY = 86_400
+PAIR = ["user_id", "item_id"]
 SPLITS = ("holdout", "dev", "holdout"), ("test", "train", "test"), ("tune", "tune_fit", "tune_eval")
 
 
+def assert_rows(run, expected):
+    """The job's rows, whose first columns identify them, are the given rows in any order."""
+    if isinstance(expected, pd.DataFrame):
+        expected = expected.reset_index()[run.result.schema.names].itertuples(index=False)
+    rows = sorted([None if pd.isna(value) else value for value in row] for row in expected)
+    assert sorted(list(row.values()) for row in run.result.to_pylist()) == [
+        pytest.approx(row, abs=1e-9) for row in rows
+    ]
+
+
+def events_of(folder):
+    events = pd.read_parquet(f"{folder}/rating_feed.parquet").dropna().drop_duplicates("event_id")
+    return events[events.rating.between(0, 5)].astype(dict.fromkeys([*PAIR, "ts"], "int64"))
+
+
+def served(ratings, rows):
+    """``rows`` with the clamped ``pred`` of the basic model, and whether they are ``warm``."""
+    mu, b_i, b_u = basic_effects(ratings)
+    effects = pd.DataFrame({"b_i": rows.item_id.map(b_i), "b_u": rows.user_id.map(b_u)})
+    return rows.assign(pred=(mu + effects.sum(axis=1)).clip(0, 5), warm=effects.notna().all(axis=1))
+
+
+def films_of(folder):
+    return pd.read_parquet(f"{folder}/films.parquet").set_index("item_id")
+
+
 def nested_sets(ratings, key=("row_key",), seed=1, tenths=(1, 3, 5)):
     sets, rows = {}, ratings.reset_index(drop=True)
     for (stage, fitting, judged), share in zip(SPLITS, tenths):
@@ -49,6 +77,21 @@ def with_final_effects(ratings, rows, lam=LAMBDA, **widths):
     return rows.assign(pred=(rows.raw + rows.b_f + rows.b_d).clip(0, 5))
 
 
+def as_requests(ratings, rows, lam=LAMBDA):
+    """``rows`` with all four effects, timed from the first ``ratings``, and ``pred``."""
+    mu, b_i, b_u = basic_effects(ratings, lam)
+    fitted = with_final_effects(ratings, ratings, lam)
+    firsts = (rows[key].map(ratings.groupby(key).ts.min()) for key in PAIR)
+    tenure, age = ((rows.ts - first).clip(0) / (30 * DAY) for first in firsts)
+    rows = rows.assign(
+        b_i=rows.item_id.map(b_i),
+        b_u=rows.user_id.map(b_u),
+        b_f=np.floor(age).map(fitted.groupby("age").b_f.first()),
+        b_d=np.floor(np.sqrt(tenure)).map(fitted.groupby("tenure").b_d.first()),
+    )
+    return rows.assign(pred=(mu + rows[["b_i", "b_u", "b_f", "b_d"]].sum(axis=1)).clip(0, 5))
+
+
 def ladder_errors(train, test):
     train, test = (with_buckets(basic_predictions(train, rows, 0)) for rows in (train, test))
     residual = train.rating - train.raw

@@ -9,7 +9,7 @@ import pytest
 
 from halfstar.plans import profiles, study
 from tests import by_hand
-from tests.by_hand import DAY
+from tests.by_hand import DAY, PAIR, assert_rows, events_of, films_of, served
 from tests.support import (
     LAMBDA,
     basic_effects,
@@ -21,34 +21,6 @@ from tests.support import (
     usable,
 )
 
-PAIR = ["user_id", "item_id"]
-
-
-def assert_rows(run, expected):
-    """The job's rows, whose first columns identify them, are the given rows in any order."""
-    if isinstance(expected, pd.DataFrame):
-        expected = expected.reset_index()[run.result.schema.names].itertuples(index=False)
-    rows = sorted([None if pd.isna(value) else value for value in row] for row in expected)
-    assert sorted(list(row.values()) for row in run.result.to_pylist()) == [
-        pytest.approx(row, abs=1e-9) for row in rows
-    ]
-
-
-def events_of(folder):
-    events = pd.read_parquet(f"{folder}/rating_feed.parquet").dropna().drop_duplicates("event_id")
-    return events[events.rating.between(0, 5)].astype(dict.fromkeys([*PAIR, "ts"], "int64"))
-
-
-def served(ratings, rows):
-    """``rows`` with the clamped ``pred`` of the basic model, and whether they are ``warm``."""
-    mu, b_i, b_u = basic_effects(ratings)
-    effects = pd.DataFrame({"b_i": rows.item_id.map(b_i), "b_u": rows.user_id.map(b_u)})
-    return rows.assign(pred=(mu + effects.sum(axis=1)).clip(0, 5), warm=effects.notna().all(axis=1))
-
-
-def films_of(folder):
-    return pd.read_parquet(f"{folder}/films.parquet").set_index("item_id")
-
 
 @runs("audit_ratings", "awkward")
 def test_audit(run):
