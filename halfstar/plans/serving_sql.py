@@ -1,18 +1,37 @@
 """DuckDB statements of the serving jobs."""
 
-from halfstar.plans.common_sql import FEED, MODEL, STORED, attach, clamp
+from halfstar.plans.common_sql import FEED, MODEL, PROBE, STORED, attach, clamp
 
-BATCH_SCORE_REQUESTS = f"""
-WITH {MODEL}, {attach("requests", "model", "score_requests")},
-found AS (
-    SELECT request_id, user_id, item_id, list_count([b_i, b_u, b_f, b_d]) AS n_effects,
-        mu + coalesce(list_sum([b_i, b_u, b_f, b_d]), 0) AS total
-    FROM requests
+
+def _served(name: str, rows: str) -> str:
+    """``rows`` with the ``pred`` that they get as requests, and the ``n_effects`` behind it."""
+    return f"""{attach(f"{name}_basic", "model", rows)},
+{name} AS (
+    SELECT r.*, list_count([b_i, b_u, b_f, b_d]) AS n_effects,
+        mu + coalesce(list_sum([b_i, b_u, b_f, b_d]), 0) AS total, {clamp("total")} AS pred,
+        coalesce(pow(10, floor(log10(item_n))), 0)::BIGINT AS item_support,
+        coalesce(pow(10, floor(log10(user_n))), 0)::BIGINT AS user_support
+    FROM {name}_basic r
     LEFT JOIN model_ages ON ts - item_first IS NOT NULL
         AND item_age = floor(greatest(ts - item_first, 0) / 2592000)
     LEFT JOIN model_tenures ON ts - user_first IS NOT NULL
-        AND user_tenure = floor(sqrt(greatest(ts - user_first, 0) / 2592000)))
-SELECT * EXCLUDE (total), {clamp("total")} AS pred FROM found
+        AND user_tenure = floor(sqrt(greatest(ts - user_first, 0) / 2592000)))"""
+
+
+BATCH_SCORE_REQUESTS = f"""
+WITH {MODEL}, {_served("requests", "score_requests")}
+SELECT request_id, user_id, item_id, n_effects, pred FROM requests
+"""
+
+PREDICTION_INTERVALS = f"""
+WITH {MODEL}, {PROBE}, {_served("requests", "score_requests")}, {_served("withheld", "probe")},
+groups AS (
+    SELECT item_support, user_support, count(*) AS n, list_sort(list(abs(pred - rating))) AS errors
+    FROM withheld GROUP BY ALL)
+SELECT request_id, user_id, item_id, item_support, user_support, pred,
+    coalesce(n, 0) AS n_calibration, coalesce(errors[(9 * (n + 1) + 9) // 10], 5) AS margin,
+    {clamp("pred - margin")} AS pred_low, {clamp("pred + margin")} AS pred_high
+FROM requests LEFT JOIN groups USING (item_support, user_support)
 """
 
 UPSERT_RATINGS = f"""
