@@ -13,6 +13,13 @@ from halfstar.sources.tables import Table
 PAIR = ["user_id", "item_id"]
 
 
+def latest(ratings: DataFrame, events: DataFrame) -> DataFrame:
+    """What a table holds once usable ``ratings`` are loaded and usable ``events`` merged."""
+    both = _winners(ratings, "stored", "row_key").union(_winners(events, "feed", "event_id"))
+    winner = F.max_by(F.struct(*both.columns), _precedence()).alias("winner")
+    return both.groupBy(*PAIR).agg(winner).select("winner.*")
+
+
 def load_ratings(table: Table, ratings: DataFrame) -> None:
     """Make usable stored ratings the content of ``table``, whose key is :data:`PAIR`."""
     table.replace(_winners(ratings, "stored", "row_key"))

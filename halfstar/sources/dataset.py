@@ -16,6 +16,7 @@ SCHEMAS = {
     "films": "item_id bigint, title string, genres string",
     "rating_feed": f"event_id bigint, {_RATING}, received_at timestamp",
     "score_requests": "request_id bigint, user_id bigint, item_id bigint, ts bigint",
+    "deletion_requests": "deletion_id bigint, user_id bigint, ts bigint",
 }
 
 MAX_BYTES_PER_BATCH = 16 * 1024**3

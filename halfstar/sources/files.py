@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+_own_folders: dict[str, "NewFolder"] = {}
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -74,10 +76,12 @@ class NewFolder:
         self.spark = spark
         self.name = f"{prefix}-{unique_name()}"
         self.path = join(parent, self.name)
+        _own_folders[self.path] = self
 
     def remove(self) -> None:
         system, path = _resolve(self.spark, self.path)
         system.delete(path, True)
+        _own_folders.pop(self.path, None)
 
     def remove_at_exit(self) -> None:
         system, path = _resolve(self.spark, self.path)
@@ -85,6 +89,11 @@ class NewFolder:
         system.deleteOnExit(path)
 
 
+def own_folders(spark: SparkSession) -> list[NewFolder]:
+    """The folders that this session has made and not yet removed."""
+    return [folder for folder in list(_own_folders.values()) if folder.spark is spark]
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

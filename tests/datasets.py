@@ -86,6 +86,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
     requests = [(user, item, ts and ts - rng.choice(waits)) for user, item, _, ts in events * 2]
     requests += [(user, item, ts) for user, item, _, ts in probe]
 
+    # The busiest user, an item's first and its only rater, one of the feed alone, and nobody.
+    leaving = [5, 3, 700, 701, 800, 41, 41, 2**62, 999, None]
+
     titles = [None, "", "Vexlur (1994)", "VEXLUR (2003) ", 'The "Othe": Ré']
     return {
         "ratings": [(number * 3 - 100, *row) for number, row in enumerate(stored)],
@@ -93,4 +96,5 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "films": [(n, titles[n % 5], _GENRES[n % 12]) for n in range(1, 68) if n % 9],
         "rating_feed": feed,
         "score_requests": [(number, *row) for number, row in enumerate(requests)],
+        "deletion_requests": [(n, user, n % 3 or None) for n, user in enumerate(leaving)],
     }

@@ -22,6 +22,7 @@ ARROW_SCHEMAS = {
     "films": {"item_id": pa.int64(), "title": pa.string(), "genres": pa.string()},
     "rating_feed": {"event_id": pa.int64(), **_RATING, "received_at": pa.timestamp("us", "UTC")},
     "score_requests": dict.fromkeys(["request_id", "user_id", "item_id", "ts"], pa.int64()),
+    "deletion_requests": dict.fromkeys(["deletion_id", "user_id", "ts"], pa.int64()),
 }
 
 
