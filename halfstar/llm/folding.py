@@ -79,7 +79,7 @@ def to_bytes(array: np.ndarray) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def from_bytes(data: bytes) -> np.ndarray:
+def from_bytes(data: bytes | pa.Buffer) -> np.ndarray:
     return np.load(BytesIO(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read()))
 
 

@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
-from halfstar.llm.batches import counting, lists_of, slices
+from halfstar.llm.batches import slices
 from halfstar.llm.corpus import text_of
 from halfstar.llm.folding import Batches, from_bytes, summed, to_bytes
-from halfstar.llm.maxent import CHOICES, MaxEnt, class_order
+from halfstar.llm.maxent import CHOICES, MaxEnt, class_order, history
 from halfstar.llm.words import Words, hash_ranges
 from halfstar.sources.bundles import Bundle
 from halfstar.sources.scratch import materialize
@@ -44,10 +44,11 @@ COMMON_ONE_IN = 1 << 22
 _CONTEXT_WORDS = 64
 _ROWS_AT_ONCE = 1 << 16
 
-# ``tokens`` index ``words``, whose first is the end mark. ``counts`` are of training tokens.
+# The last four are packed arrays. ``tokens`` index ``words``, whose first is the end mark, and
+# ``counts`` are of training tokens.
 _BLOCK = (
-    "block long, step int, docs array<struct<doc_id: long, training: boolean, n_tokens: long>>, "
-    "words array<long>, endings array<short>, counts array<int>, tokens binary"
+    "step int, docs array<struct<doc_id: long, training: boolean, n_tokens: long>>, "
+    "words binary, endings binary, counts binary, tokens binary"
 )
 _SCORES = (
     "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, "
@@ -169,9 +170,10 @@ class Block:
 
     def __init__(self, rows: pa.RecordBatch, row: int):
         self.docs = pa.RecordBatch.from_struct_array(rows["docs"][row].values)
-        self.words, self.endings = rows["words"][row].values, rows["endings"][row].values.to_numpy()
-        self.tokens = from_bytes(rows["tokens"][row].as_py())
-        self.rows, self.places = counting(self.docs["n_tokens"].to_numpy())
+        self.words, self.endings, self.tokens = (
+            from_bytes(rows[name][row].as_buffer()) for name in ("words", "endings", "tokens")
+        )
+        self.lengths = self.docs["n_tokens"].to_numpy()
 
 
 @dataclass(frozen=True)
@@ -212,16 +214,18 @@ class Alphabet:
         return self.symbols[np.where(own < 0, len(self.frequent) + by_ending, own)]
 
     def training_symbols(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per block, the symbols of its training tokens and their places in their texts."""
+        """Per block, the symbols of its training texts and those texts' lengths."""
         for block in _blocks(batches):
-            chosen = block.docs["training"].to_numpy(zero_copy_only=False)[block.rows]
-            yield self.symbols_of(block)[block.tokens[chosen]], block.places[chosen]
+            chosen = block.docs["training"].to_numpy(zero_copy_only=False)
+            tokens = block.tokens[chosen.repeat(block.lengths)]
+            yield self.symbols_of(block)[tokens], block.lengths[chosen]
 
     def _contexts(self, batches: Batches) -> Iterator[np.ndarray]:
-        for symbols, places in self.training_symbols(batches):
+        for symbols, lengths in self.training_symbols(batches):
             for lag in (1, 2):
-                seen = (symbols[:-lag] < _CONTEXT_WORDS) & (places[lag:] >= lag)
-                cells = (symbols[lag:] * _CONTEXT_WORDS + symbols[:-lag])[seen]
+                before = history(symbols, lengths, lag, start=_CONTEXT_WORDS)
+                seen = np.flatnonzero(before < _CONTEXT_WORDS)
+                cells = symbols.take(seen) * _CONTEXT_WORDS + before.take(seen)
                 yield np.bincount(cells, minlength=len(self.symbols) * _CONTEXT_WORDS)
 
 
@@ -240,20 +244,18 @@ class Scorer:
 
     def _of_block(self, block: Block, common: pa.Table) -> pa.RecordBatch:
         counts = common["n"].take(pc.index_in(block.words, common["word"])).fill_null(0).to_numpy()
-        symbols, rare = self.alphabet.symbols_of(block), np.flatnonzero((counts == 0)[block.tokens])
+        symbols, edges = self.alphabet.symbols_of(block), np.append(0, block.lengths.cumsum())
         base = (counts + SMOOTHING) / (self.n_tokens + SMOOTHING * (self.n_words + 1))
-        within = (counts + SMOOTHING) / self.alphabet.masses[symbols]
-        of_symbol = self.maxent.log_probabilities(symbols[block.tokens], block.places) / np.log(10)
-
-        def per_text(of_word: np.ndarray) -> np.ndarray:
-            return np.bincount(block.rows, of_word[block.tokens])
+        logs = self.maxent.log_probabilities(symbols[block.tokens], block.lengths)
+        logs += np.log((counts + SMOOTHING) / self.alphabet.masses[symbols])[block.tokens]
 
-        unknown = lists_of(block.words.take(block.tokens[rare]), block.rows[rare], len(block.docs))
+        rare = np.flatnonzero((counts == 0)[block.tokens])
+        rare_edges = np.searchsorted(rare, edges)
         results = {
-            "n_known": pc.subtract(block.docs["n_tokens"], unknown.value_lengths()),
-            "base_score": per_text(np.log10(base)),
-            "score": per_text(np.log10(within)) + np.bincount(block.rows, of_symbol),
-            "rare": unknown,
+            "n_known": block.lengths - np.diff(rare_edges),
+            "base_score": np.add.reduceat(np.log10(base)[block.tokens], edges[:-1]),
+            "score": np.add.reduceat(logs, edges[:-1]) / np.log(10),
+            "rare": pa.ListArray.from_arrays(rare_edges, block.words[block.tokens[rare]]),
         }
         return pa.record_batch(dict(zip(block.docs.column_names, block.docs.columns)) | results)
 
@@ -261,8 +263,9 @@ class Scorer:
 def _word_counts(batches: Batches) -> Batches:
     """The training counts of several blocks added up, ready to be shuffled as they are."""
     for batch in batches:
-        words, endings, counts = (column.flatten() for column in batch.columns)
-        coded = words.dictionary_encode()
+        columns = ([from_bytes(cell.as_buffer()) for cell in column] for column in batch.columns)
+        words, endings, counts = map(np.concatenate, columns)
+        coded = pa.array(words).dictionary_encode()
         indices, ending = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int16)
         ending[indices], n = endings, np.bincount(indices, counts).astype(np.int64)
         totals = pa.table({"word": coded.dictionary, "ending": ending, "n": n})
@@ -279,10 +282,9 @@ def _blocks(batches: Batches) -> Iterator[Block]:
 
 
 def _encoded(batches: Batches) -> Batches:
-    task = TaskContext.get().partitionId()
-    for number, batch in enumerate(slices(batches, budget=BLOCK_BYTES)):
-        place = {"block": [task << 32 | number], "step": np.int32([task % TRAINING_STEPS])}
-        yield pa.record_batch(place | _block_columns(batch))
+    step = np.int32([TaskContext.get().partitionId() % TRAINING_STEPS])
+    for batch in slices(batches, budget=BLOCK_BYTES):
+        yield pa.record_batch({"step": step} | _block_columns(batch))
 
 
 def _block_columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -295,20 +297,20 @@ def _block_columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     lengths = np.minimum(distinct.ends - distinct.starts, ENDING_BYTES)
     endings = hash_ranges(distinct.data, distinct.ends - lengths, lengths)
     docs = batch.drop_columns("text").append_column("n_tokens", pa.array(n_tokens))
-    lists = {
-        "docs": docs.to_struct_array(),
+    arrays = {
         "words": np.insert(distinct.hashes().view(np.int64), 0, 0),
         "endings": np.insert(endings.astype(np.int16), 0, 0),
         "counts": np.bincount(tokens[training], minlength=len(distinct) + 1).astype(np.int32),
+        "tokens": tokens,
     }
-    columns = {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in lists.items()}
-    return columns | {"tokens": pa.array([to_bytes(tokens)])}
+    packed = {name: pa.array([to_bytes(array)]) for name, array in arrays.items()}
+    return {"docs": pa.ListArray.from_arrays([0, len(docs)], docs.to_struct_array())} | packed
 
 
 def _descent(batches: Batches, alphabet: Alphabet, start: MaxEnt) -> Iterator[np.ndarray]:
     maxent = None
-    for symbols, places in alphabet.training_symbols(batches):
+    for symbols, lengths in alphabet.training_symbols(batches):
         maxent = maxent or start.copy()
-        maxent.learn(symbols, places)
+        maxent.learn(symbols, lengths)
     if maxent:
         yield maxent.change_since(start)

@@ -20,17 +20,16 @@ from halfstar.llm.words import GOLDEN, mix
 DIGIT_BITS = 4
 CHOICES = 1 << DIGIT_BITS
 
-# The features, as distances back: a bigram, a trigram, and a bigram that skips one symbol. A fourth
-# is the n-gram of the last few symbols' classes, which is well known even where they are rare.
-SYMBOL_FEATURES = ((1,), (1, 2), (2,))
-CLASS_FEATURE = (1, 2, 3)
-N_FEATURES = len(SYMBOL_FEATURES) + 1
+# The features are a bigram, the n-gram of the last three symbols' classes, a bigram that skips one
+# symbol, and a trigram.
+N_FEATURES = 4
 
 # A row that ``n`` tokens have visited moves by RATE / (PRIOR_VISITS + n) times the gradient.
 RATE, PRIOR_VISITS = 8.0, 16.0
 
 _BATCH_BITS = 12
 _STRETCH = 32
+_MULTIPLIER = np.uint32(GOLDEN >> 32)
 _LARGEST_LOGIT = 20.0
 
 
@@ -51,21 +50,25 @@ class MaxEnt:
         return cls(shares, np.zeros((n_rows, CHOICES), np.float32), np.zeros(n_rows, np.float32))
 
     def copy(self) -> "MaxEnt":
-        return MaxEnt(self.shares, self.weights.copy(), self.visits.copy())
-
-    def log_probabilities(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The natural log probability of each symbol, which has ``places`` others before it."""
+        """A copy in which each row of weights is exactly one line of the processor's cache."""
+        spare = np.empty(self.weights.size + CHOICES, np.float32)
+        weights = spare[-spare.ctypes.data // spare.itemsize % CHOICES :][: self.weights.size]
+        weights[:] = self.weights.ravel()
+        return MaxEnt(self.shares, weights.reshape(-1, CHOICES), self.visits.copy())
+
+    def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The natural log probability of each symbol of texts with the given ``lengths``."""
         total = np.zeros(len(symbols))
-        for span, _, chances, chosen in self._predictions(symbols, places):
+        for span, _, chances, chosen in self._predictions(symbols, lengths):
             total[span] += np.log(chances.take(chosen))
         return total
 
-    def learn(self, symbols: np.ndarray, places: np.ndarray) -> None:
+    def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
         """One pass of stochastic gradient descent on the log loss, in place.
 
         A batch's gradients are added up by row, so only the rows that it visits are touched.
         """
-        for _, rows, gradients, chosen in self._predictions(symbols, places):
+        for _, rows, gradients, chosen in self._predictions(symbols, lengths):
             gradients.ravel()[chosen] -= 1
             members = np.arange(len(chosen), dtype=np.uint32)
             keys = np.sort((rows.astype(np.uint32) << _BATCH_BITS | members).ravel())
@@ -95,44 +98,44 @@ class MaxEnt:
         return MaxEnt(self.shares, self.weights + moves, visits)
 
     def _predictions(
-        self, symbols: np.ndarray, places: np.ndarray
+        self, symbols: np.ndarray, lengths: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch and digit: the tokens, their rows, the softmax, and the true entries."""
-        n_digits = _digits(len(self.shares))
-        region = len(self.weights) // (n_digits * N_FEATURES)
+        """Per digit and batch: the tokens, their rows, the softmax, and the true entries.
+
+        Digits share no weights. Taking one at a time keeps its rows in the processor's cache.
+        """
+        n_digits, size = _digits(len(self.shares)), 1 << _BATCH_BITS
+        region, ones = len(self.weights) // (n_digits * N_FEATURES), np.ones(CHOICES, np.float32)
         regions = np.arange(0, len(self.weights), region).reshape(n_digits, N_FEATURES, 1)
-        priors = [self._priors(digit) for digit in range(n_digits)]
-        ones = np.ones(CHOICES, np.float32)
-        for first in range(0, len(symbols), 1 << _BATCH_BITS):
-            span = slice(first, first + (1 << _BATCH_BITS))
-            features = self._features(symbols, places[span], first)
-            for digit, prior in enumerate(priors):
-                prefix = symbols[span].astype(np.int64) >> DIGIT_BITS * (n_digits - 1 - digit)
+        before = np.array([history(symbols, lengths, lag, len(self.shares)) for lag in (1, 2, 3)])
+        spans = [slice(first, first + size) for first in range(0, len(symbols), size)]
+        features = [_features(before[:, span].astype(np.uint64), n_digits) for span in spans]
+        for digit in range(n_digits):
+            priors = self._priors(digit)
+            for span, hashes in zip(spans, features):
+                prefix = symbols[span].astype(np.uint32) >> DIGIT_BITS * (n_digits - 1 - digit)
                 node = prefix >> DIGIT_BITS
-                hashed = (features ^ node.view(np.uint64)) * GOLDEN >> 65 - region.bit_length()
-                rows = hashed.view(np.int64) + regions[digit]
-                logits = self.weights.take(rows, axis=0).sum(axis=0)
-                chances = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits))
-                chances *= prior.take(node, axis=0)
-                chances /= (chances @ ones)[:, None]
-                yield span, rows, chances, np.arange(len(node)) * CHOICES + (prefix & CHOICES - 1)
+                rows = regions[digit] + ((hashes ^ node) * _MULTIPLIER >> 33 - region.bit_length())
+                logits = self.weights.take(rows[0], axis=0)
+                for more in rows[1:]:
+                    logits += self.weights.take(more, axis=0)
+                odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+                odds *= priors.take(node, axis=0)
+                odds /= (odds @ ones)[:, None]
+                yield span, rows, odds, np.arange(len(node)) * CHOICES + (prefix & CHOICES - 1)
 
     def _priors(self, digit: int) -> np.ndarray:
         """For each value of the digits before it, the probabilities of a digit without history."""
         shares = self.shares.reshape(CHOICES**digit, CHOICES, -1).sum(axis=2)
         return (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    def _features(self, symbols: np.ndarray, places: np.ndarray, first: int) -> np.ndarray:
-        """A hash per feature and token. Before a text's start lies a symbol of its own."""
-        n, index = len(self.shares), np.arange(first, first + len(places))
-        before = {
-            lag: np.where(places < lag, n, symbols.take(index - lag, mode="clip").astype(np.uint64))
-            for lag in CLASS_FEATURE
-        }
-        parts = [[before[lag] for lag in lags] for lags in SYMBOL_FEATURES]
-        parts.append([before[lag] // (n // CHOICES) for lag in CLASS_FEATURE])
-        keys = [sum(part << 17 * k for k, part in enumerate(feature)) for feature in parts]
-        return mix(np.array(keys) + GOLDEN)
+
+def history(symbols: np.ndarray, lengths: np.ndarray, lag: int, start: int) -> np.ndarray:
+    """The symbol ``lag`` places before each one, or ``start`` where that is before its text."""
+    before, firsts = np.roll(symbols, lag), lengths.cumsum() - lengths
+    for place in range(lag):
+        before[firsts[lengths > place] + place] = start
+    return before
 
 
 def class_order(contexts: np.ndarray) -> np.ndarray:
@@ -156,6 +159,14 @@ def class_order(contexts: np.ndarray) -> np.ndarray:
     return ordered(np.arange(len(contexts)))
 
 
+def _features(before: np.ndarray, n_digits: int) -> np.ndarray:
+    """A hash per feature and token, from the three symbols before it, nearest first."""
+    classes, width = before >> DIGIT_BITS * (n_digits - 1), DIGIT_BITS * n_digits + 1
+    class_gram = (classes[2] << width | classes[1]) << width | classes[0]
+    bigram, skip_gram, trigram = before[0], before[1], before[1] << width | before[0]
+    return mix(np.array([bigram, class_gram, skip_gram, trigram]) + GOLDEN).astype(np.uint32)
+
+
 def _run_sums(values: np.ndarray, members: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     """The sums of ``values[members]`` over runs that end at ``lasts``, from running totals.
 

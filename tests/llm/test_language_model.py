@@ -42,21 +42,20 @@ def model(spark):
 @pytest.mark.parametrize("history", [[], [7], [255, 0, 0, 31]])
 def test_the_probabilities_after_any_history_add_up_to_one(history):
     symbols = np.ravel([[*history, symbol] for symbol in range(256)])
-    places = np.arange(len(symbols)) % (len(history) + 1)
-    logs = random_model().log_probabilities(symbols, places)
-    assert np.exp(logs[places == len(history)]).sum() == pytest.approx(1, abs=1e-5)
+    logs = random_model().log_probabilities(symbols, np.full(256, len(history) + 1))
+    assert np.exp(logs.reshape(256, -1)[:, -1]).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_a_step_follows_the_gradient_of_the_log_probability():
-    start, symbols, places = random_model(), np.array([3, 3, 200, 3, 3, 17, 3]), np.arange(7)
+    start, symbols, lengths = random_model(), np.array([3, 3, 200, 3, 3, 17, 3]), np.array([6, 1])
     learned = start.copy()
-    learned.learn(symbols, places)
+    learned.learn(symbols, lengths)
     gradient = learned.change_since(start)[:, :-1] / RATE
     for seed in range(1, 4):
         step, moved = random_model(seed).weights / 100, [start.copy(), start.copy()]
         moved[0].weights[:] += step
         moved[1].weights[:] -= step
-        up, down = (model.log_probabilities(symbols, places).sum() for model in moved)
+        up, down = (model.log_probabilities(symbols, lengths).sum() for model in moved)
         assert (up - down) / 2 == pytest.approx((gradient * step).sum(), abs=1e-4)
 
 
@@ -71,10 +70,10 @@ def test_changes_of_rare_rows_are_added_and_those_of_frequent_ones_averaged():
 def test_the_skip_feature_sees_past_an_unpredictable_symbol():
     symbols = np.random.default_rng(0).integers(128, size=(40_000, 3))
     symbols[:, 2] = 128 + symbols[:, 0] % 8 * 16
-    model, places = MaxEnt.untrained(np.full(256, 1 / 256), 14), np.arange(symbols.size) % 3
+    model, lengths = MaxEnt.untrained(np.full(256, 1 / 256), 14), np.full(len(symbols), 3)
     unseen = symbols[:, 1] == 5
-    model.learn(symbols[~unseen].ravel(), places[: 3 * (~unseen).sum()])
-    assert model.log_probabilities(symbols.ravel(), places)[2::3][unseen].mean() > math.log(0.5)
+    model.learn(symbols[~unseen].ravel(), lengths[~unseen])
+    assert model.log_probabilities(symbols.ravel(), lengths)[2::3][unseen].mean() > math.log(0.5)
 
 
 def test_symbols_with_the_same_contexts_share_classes():
