@@ -20,6 +20,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def is_on_this_machine(spark: SparkSession, location: str) -> bool:
+    return _resolve(spark, location)[0].getUri().getScheme() == "file"
+
+
 def depth(spark: SparkSession, location: str) -> int:
     """The number of parts between slashes in a location's full URI."""
     system, path = _resolve(spark, location)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -55,13 +56,28 @@ def scratch_folder(spark: SparkSession, prefix: str) -> NewFolder:
         parent = checkpoint_dir(spark)
         key = (spark.sparkContext.applicationId, parent)
         if key not in _roots:
-            _roots[key] = NewFolder(spark, parent, "halfstar")
-            _roots[key].remove_at_exit()
+            root = NewFolder(spark, parent, "halfstar")
+            root.remove_at_exit()
+            if not is_local(spark) and files.is_on_this_machine(spark, parent):
+                require_shared(root)
+            _roots[key] = root
     folder = NewFolder(spark, _roots[key].path, prefix)
     _scope.get([]).append(folder)
     return folder
 
 
+def require_shared(folder: NewFolder) -> None:
+    """A path on this machine may be a network mount. Refuse it if the executors cannot read it."""
+    spark, marker = folder.spark, files.join(folder.path, "shared")
+    files.create_text(spark, folder.path, "shared", "yes")
+    copies = [marker] * spark.sparkContext.defaultParallelism
+    try:
+        spark.read.option("ignoreMissingFiles", False).text(copies).collect()
+    except Py4JJavaError as error:
+        advice = f"set {CHECKPOINT_SETTING} to a shared folder"
+        raise RuntimeError(f"executors cannot read {folder.path}; {advice}") from error
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch space taken within a block at its end. Write what must outlive it."""

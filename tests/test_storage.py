@@ -5,10 +5,11 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from halfstar.session import concurrently, defaults
-from halfstar.sources import files, tables
+from halfstar.sources import files, scratch, tables
 from halfstar.sources.outputs import Outputs
 from halfstar.sources.scratch import LoopState, checkpoint_dir, materialize, scratch_scope
 from halfstar.sources.tables import Table
@@ -117,6 +118,23 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
         checkpoint_dir(session_with("yarn"))
 
 
+def test_a_cluster_refuses_a_folder_that_its_executors_cannot_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "is_local", lambda _: False)
+    monkeypatch.setattr(scratch, "checkpoint_dir", lambda _: str(tmp_path / "mounted"))
+    assert materialize(spark.range(3)).count() == 3
+
+    def listed_and_then_gone(reader, paths):
+        rows = read_text(reader, paths)
+        Path(paths[0]).unlink()
+        return rows
+
+    read_text = DataFrameReader.text
+    monkeypatch.setattr(DataFrameReader, "text", listed_and_then_gone)
+    monkeypatch.setattr(scratch, "checkpoint_dir", lambda _: str(tmp_path / "private"))
+    with pytest.raises(RuntimeError, match="executors cannot read"):
+        materialize(spark.range(3))
+
+
 def test_small_upserts_never_rewrite_a_large_table(spark, pairs, tmp_path):
     table = Table(spark, str(tmp_path), key=["id"])
     table.replace(pairs((0, 50_000), -1))
