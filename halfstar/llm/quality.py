@@ -55,7 +55,7 @@ def apply_quality_rules(
     numbered = lines.select("doc", F.posexplode("lines").alias("number", "line")).select(
         "doc", "line.line_key", F.struct("number", "line.n_words").alias("line")
     )
-    removed = (
+    removed = materialize(
         lookup(numbered, _boilerplate(lines, limits).select("line_key"), "line_key", "left_semi")
         .groupBy("doc")
         .agg(F.collect_set("line").alias("lines"))
