@@ -18,7 +18,7 @@ from halfstar.operators.sampling import stratified_draw
 from halfstar.operators.splits import nested_splits
 from halfstar.plans.profiles import rating_distribution
 from halfstar.sources.outputs import Outputs
-from halfstar.sources.scratch import checkpoint_dir, materialize
+from halfstar.sources.scratch import materialize, scratch_folder
 from halfstar.sources.tables import Table
 from halfstar.streaming.job import StreamJob
 from halfstar.streaming.serving import match_in_tiles
@@ -145,7 +145,7 @@ def test_a_hot_pair_is_matched_by_several_tasks(spark):
 
 
 def test_each_nested_set_reads_only_its_own_files(spark, ratings):
-    scratch = Path(urlparse(checkpoint_dir(spark)).path)
+    scratch = Path(urlparse(scratch_folder(spark, "any").path).path).parent
     before = set(scratch.rglob("*.parquet"))
     sets = nested_splits(ratings)
     files = {name: {Path(urlparse(uri).path) for uri in sets[name].inputFiles()} for name in sets}
