@@ -22,6 +22,9 @@ from halfstar.sources.scratch import materialize
 
 ROW_OVERHEAD = 8
 
+# Groups meet the plan in lots of this many ranks, so that a very common size is no hot key.
+RANKS_PER_KEY = 256
+
 _PLAN = pa.schema(
     {"size": pa.int64(), "first_rank": pa.int64(), "end_rank": pa.int64(), "shard": pa.int32()}
 )
@@ -86,8 +89,10 @@ def schedule(groups: DataFrame, n_shards: int) -> DataFrame:
         )
     )
     in_run = (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank"))
-    ranked = with_rank_within(groups, "size", ["group"])
-    return lookup(ranked, plan, "size", "inner", in_run).select("group", "shard")
+    step = RANKS_PER_KEY
+    ranked = with_rank_within(groups, "size", ["group"]).selectExpr("*", f"rank div {step} AS lot")
+    lots = f"explode(sequence(first_rank div {step}, (end_rank - 1) div {step})) AS lot"
+    return ranked.join(plan.selectExpr("*", lots), ["size", "lot"]).filter(in_run)["group", "shard"]
 
 
 def _plan(histogram: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:

@@ -5,8 +5,11 @@ from collections import Counter, defaultdict
 from hypothesis import given
 from hypothesis import strategies as st
 
-from halfstar.llm.sharding import assign_shards, deal, write_shards
+from halfstar.llm.sharding import assign_shards, deal, schedule, write_shards
+from halfstar.sources.scratch import materialize
 from tests.llm.support import documents, in_order, odd_rows, prose, with_clashing_columns
+from tests.support import settings
+from tests.test_skew import AS_IF_LARGE
 
 
 def one_by_one(sizes, n_shards):
@@ -68,5 +71,14 @@ def test_rows_with_the_same_id_and_text_keep_their_own_values(spark, tmp_path):
     assert sorted(written.select("shard", "slot").collect()) == [(0, 0), (0, 1), (0, 2), (1, 0)]
 
 
+def test_a_size_that_a_third_of_the_groups_have_is_joined_by_several_tasks(spark):
+    size = "if(id % 3 = 0, 9, 9 + id % 500) AS size"
+    groups = materialize(spark.range(30_000, numPartitions=8).selectExpr("id AS group", size))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        placed = schedule(groups, 4).selectExpr("group", "spark_partition_id() AS task").toPandas()
+    assert sorted(placed.group) == list(range(30_000))
+    assert placed.task.value_counts().max() < 6000
+
+
 def test_empty_table(spark):
     assert assign_shards(documents(spark, []), 3).collect() == []
