@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
+from halfstar.llm.corpus import with_fields
 from halfstar.llm.folding import Batches, fold
 from halfstar.llm.spectra import EPSILON, Spectrum
 
@@ -90,7 +91,8 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
         return pa.ListArray.from_arrays(edges, values.ravel(), mask=missing)
 
     vector = F.col(column).cast("array<double>")
-    return rows.withColumn("whitened", projected(F.when(fits(vector, model.dimension), vector)))
+    whitened = projected(F.when(fits(vector, model.dimension), vector))
+    return with_fields(rows, F.struct(whitened.alias("whitened")))
 
 
 def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding") -> float:
