@@ -21,6 +21,7 @@ from halfstar.llm import (
     whitening,
 )
 from halfstar.llm.corpus import read_table, text_of, with_fields
+from halfstar.llm.quantising import Grid
 
 SEQUENCE_TOKENS = 2048
 N_SHARDS = 24
@@ -28,7 +29,7 @@ TOXIC_FROM = 0.7
 N_COMPONENTS = 32
 
 # Embeddings are put on a grid of whole numbers, so that their sums and distances are exact.
-GRID_STEPS, GRID_OFFSET = 64, 1_000_000
+GRID = Grid(steps=64, offset=1_000_000)
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.halfstar.pseudonyms.secret"
@@ -152,13 +153,13 @@ def importance_draw(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def whitened_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every usable embedding on 32 whitened principal components, with checks of the fit."""
-    on_grid = F.struct(F.transform("embedding", _on_grid).alias("x"))
-    vectors = with_fields(read_table(spark, sf_dir, "embeddings"), on_grid).select("vec_id", "x")
-    model = whitening.fit_whitening(vectors, N_COMPONENTS, "x")
-    usable = vectors.filter(whitening.fits(F.col("x"), model.dimension))
+    vector = F.col("embedding")
+    vectors = read_table(spark, sf_dir, "embeddings").filter(GRID.covers(vector))
+    model = whitening.fit_whitening(vectors, N_COMPONENTS, prepare=GRID)
+    usable = vectors.filter(whitening.fits(vector, model.dimension))
+    whitened, deviation = whitening.projection(model, vector), GRID.deviation(usable, model.n)
     return (
-        whitening.whiten(usable, model, "x")
-        .select("vec_id", _deviation(usable, model.n).alias("deviation"), "whitened")
+        with_fields(usable, F.struct(whitened.alias("whitened"), deviation.alias("deviation")))
         .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
         .select(
             "vec_id",
@@ -167,7 +168,7 @@ def whitened_components(spark: SparkSession, sf_dir: str) -> DataFrame:
             "deviation",
             "whitened",
             F.lit(model.explained)[F.col("place")].alias("explained"),
-            F.lit(whitening.identity_error(vectors, model, "x")).alias("identity_error"),
+            F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
         )
     )
 
@@ -207,18 +208,3 @@ def require_private_key(spark: SparkSession) -> str:
 def _has_remainder(remainder: int, divisor: int) -> Column:
     """A fixed share of the documents, by the checksum of their id. A null id is never in it."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor).eqNullSafe(remainder)
-
-
-def _on_grid(entry: Column) -> Column:
-    """Null for an entry that is null, not finite or too large for a whole number."""
-    scaled = entry.cast("double") * GRID_STEPS
-    return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + GRID_OFFSET)
-
-
-def _deviation(vectors: DataFrame, n: int) -> Column:
-    """The squared distance of ``n * x`` from the sum of all ``x``; null if it exceeds 64 bits."""
-    entries = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
-    sums = F.lit([total for _, total in sorted(entries.collect())]).cast("array<long>")
-    gaps = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(n)), s))
-    zero = F.lit(0).cast("long")
-    return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))

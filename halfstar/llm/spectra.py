@@ -12,6 +12,7 @@ import numpy as np
 EPSILON = np.finfo(float).eps
 
 _NEGLIGIBLE = 8 * EPSILON
+_PANEL_ROWS_PER_COLUMN = 8
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class Spectrum:
         all but one per dimension are zero, so a block takes that many updates however long it is.
         """
         mean = rows[0] + (rows - rows[0]).mean(axis=0)
-        return self._with_group(len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
+        return self._with_group(len(rows), mean, _triangle(rows - mean))
 
     def merged(self, other: "Spectrum") -> "Spectrum":
         """Add the rows of another spectrum, with one update for each of its eigenpairs."""
@@ -85,6 +86,14 @@ def rank_one_update(
     return values[order], vectors[:, order]
 
 
+def _triangle(rows: np.ndarray) -> np.ndarray:
+    """The rows rotated to a triangle, in panels that stay in the processor's cache."""
+    n_panels = len(rows) // (_PANEL_ROWS_PER_COLUMN * rows.shape[1])
+    if n_panels < 2:
+        return np.linalg.qr(rows, mode="r")
+    return _triangle(np.vstack([_triangle(panel) for panel in np.array_split(rows, n_panels)]))
+
+
 def _eigenpairs(poles: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of ``diag(poles) + z z'``, for distinct ascending poles and a ``z`` without zeros.
 

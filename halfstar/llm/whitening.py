@@ -8,9 +8,9 @@
 No vector is shuffled. A task holds one block of rows and one square matrix of the dimension.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ BLOCK_VALUES = 1 << 21
 # Refining a few more vectors than are kept lets the last ones trade places with close neighbours.
 _GUARD_VECTORS = 8
 
+Prepare = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -37,6 +39,7 @@ class Whitening:
     components: np.ndarray
     variances: np.ndarray
     total_variance: float
+    prepare: Prepare = np.asarray
 
     @property
     def dimension(self) -> int:
@@ -53,9 +56,17 @@ class Whitening:
         return self.components / np.sqrt(self.variances)
 
 
-def fit_whitening(rows: DataFrame, n_components: int = 32, column: str = "embedding") -> Whitening:
+def fit_whitening(
+    rows: DataFrame,
+    n_components: int = 32,
+    column: str = "embedding",
+    prepare: Prepare = np.asarray,
+) -> Whitening:
     """Find the ``n_components`` directions of greatest variance, with the divisor ``n``.
 
+    ``prepare`` maps each row of a matrix of vectors to one of the same length, for example onto a
+    grid or to unit length. The model keeps it and applies it to all that it whitens.
+
     Vectors that are null or empty or hold a null or non-finite entry are left out. If lengths
     differ, the commonest is the dimension, or of equally common ones the greatest, and other
     vectors are left out too. Repeated rows count.
@@ -69,10 +80,10 @@ def fit_whitening(rows: DataFrame, n_components: int = 32, column: str = "embedd
     lengths = rows.filter(is_finite(F.col(column))).groupBy(F.size(column).alias("length"))
     commonest = lengths.agg(row_count().alias("n")).agg(F.max(F.struct("n", "length"))).first()[0]
     if commonest is None:
-        return Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
+        return Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0, prepare)
     vectors = _vectors(rows, column, commonest.length)
-    (merged,) = fold(vectors, _spectrum_of_task, _merged).values()
-    return _refined(vectors, Spectrum.from_array(merged), n_components)
+    (merged,) = fold(vectors, partial(_spectrum_of_task, prepare), _merged).values()
+    return _refined(vectors, prepare, Spectrum.from_array(merged), n_components)
 
 
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
@@ -80,6 +91,12 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
 
     It is null for a vector that :func:`fit_whitening` would have left out.
     """
+    vector = F.when(fits(F.col(column), model.dimension), _floating(rows, column))
+    return with_fields(rows, F.struct(projection(model, vector).alias("whitened")))
+
+
+def projection(model: Whitening, vector: Column) -> Column:
+    """The whitened values of a vector that is null or :func:`fits` the model."""
 
     @F.arrow_udf("array<double>")
     def projected(vectors: pa.Array) -> pa.Array:
@@ -87,12 +104,10 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> Data
         present = ~missing.to_numpy(zero_copy_only=False)
         block = vectors.flatten().to_numpy().reshape(present.sum(), model.dimension)
         edges = np.append(0, present.cumsum() * len(model.variances)).astype(np.int32)
-        values = (block - model.mean) @ model.matrix
+        values = (model.prepare(block.astype(float)) - model.mean) @ model.matrix
         return pa.ListArray.from_arrays(edges, values.ravel(), mask=missing)
 
-    vector = F.col(column).cast("array<double>")
-    whitened = projected(F.when(fits(vector, model.dimension), vector))
-    return with_fields(rows, F.struct(whitened.alias("whitened")))
+    return projected(vector)
 
 
 def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding") -> float:
@@ -102,13 +117,18 @@ def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding")
     Without usable rows or components it is 0.
     """
     vectors = _vectors(rows, column, model.dimension)
-    n, _, covariance = _moments(vectors, model.mean, model.matrix)
+    n, _, covariance = _moments(vectors, model.prepare, model.mean, model.matrix)
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0)) if n else 0.0
 
 
 def is_finite(vector: Column) -> Column:
-    """Whether a vector has entries and all are finite. Spark orders NaN above infinity."""
-    return (F.size(vector) > 0) & F.forall(vector, lambda x: F.abs(x.cast("double")) < np.inf)
+    """Whether a vector has entries and all are finite.
+
+    Spark orders NaN above infinity, and a search that fails among nulls gives null. Unlike a lambda
+    over the entries, these functions are compiled.
+    """
+    bounded = F.array_max(vector).cast("double") < np.inf
+    return bounded & ~F.array_contains(vector.cast("array<double>"), -np.inf)
 
 
 def fits(vector: Column, dimension: int) -> Column:
@@ -116,25 +136,31 @@ def fits(vector: Column, dimension: int) -> Column:
 
 
 def _vectors(rows: DataFrame, column: str, dimension: int) -> DataFrame:
-    vector = F.col(column).cast("array<double>")
-    return rows.filter(fits(vector, dimension)).select(vector.alias("vector"))
+    vector = _floating(rows, column).alias("vector")
+    return rows.filter(fits(F.col(column), dimension)).select(vector)
+
+
+def _floating(rows: DataFrame, column: str) -> Column:
+    """Single precision travels as it is, in half the bytes. Tasks widen it."""
+    single = rows.select(column).dtypes[0][1] == "array<float>"
+    return F.col(column) if single else F.col(column).cast("array<double>")
 
 
-def _blocks(batches: Batches) -> Iterator[np.ndarray]:
+def _blocks(batches: Batches, prepare: Prepare) -> Iterator[np.ndarray]:
     """The vectors of a task as matrices of about ``BLOCK_VALUES`` values."""
     held = []
     for batch in filter(len, batches):
         held.append(batch["vector"].flatten().to_numpy().reshape(len(batch), -1))
         if sum(block.size for block in held) >= BLOCK_VALUES:
-            yield np.vstack(held)
+            yield prepare(np.vstack(held, dtype=float))
             held = []
     if held:
-        yield np.vstack(held)
+        yield prepare(np.vstack(held, dtype=float))
 
 
-def _spectrum_of_task(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+def _spectrum_of_task(prepare: Prepare, batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
     spectrum = None
-    for block in _blocks(batches):
+    for block in _blocks(batches, prepare):
         spectrum = (spectrum or Spectrum.empty(block.shape[1])).with_rows(block)
     if spectrum:
         yield 0, spectrum.to_array()
@@ -144,9 +170,11 @@ def _merged(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return Spectrum.from_array(left).merged(Spectrum.from_array(right)).to_array()
 
 
-def _refined(vectors: DataFrame, spectrum: Spectrum, n_components: int) -> Whitening:
+def _refined(
+    vectors: DataFrame, prepare: Prepare, spectrum: Spectrum, n_components: int
+) -> Whitening:
     basis = spectrum.vectors[:, ::-1][:, : n_components + _GUARD_VECTORS]
-    n, offset, covariance = _moments(vectors, spectrum.mean, basis)
+    n, offset, covariance = _moments(vectors, prepare, spectrum.mean, basis)
     variances, rotation = (part[..., ::-1] for part in np.linalg.eigh(covariance))
 
     precision = len(basis) * EPSILON
@@ -154,12 +182,12 @@ def _refined(vectors: DataFrame, spectrum: Spectrum, n_components: int) -> White
     kept = np.flatnonzero(variances[:n_components] > noise)
     components = basis @ rotation[:, kept]
     components *= np.sign(components[np.abs(components).argmax(axis=0), kept])
-    mean = spectrum.mean + basis @ offset
-    return Whitening(n, mean, components, variances[kept], float(spectrum.values.sum() / n))
+    mean, total_variance = spectrum.mean + basis @ offset, float(spectrum.values.sum() / n)
+    return Whitening(n, mean, components, variances[kept], total_variance, prepare)
 
 
 def _moments(
-    vectors: DataFrame, centre: np.ndarray, basis: np.ndarray
+    vectors: DataFrame, prepare: Prepare, centre: np.ndarray, basis: np.ndarray
 ) -> tuple[int, np.ndarray, np.ndarray]:
     """The count, mean and covariance of ``(vector - centre) @ basis``."""
 
@@ -169,7 +197,7 @@ def _moments(
         return np.vstack([np.full_like(mean, len(block)), mean, centred.T @ centred / len(block)])
 
     def of_task(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-        parts = map(of_block, _blocks(batches))
+        parts = map(of_block, _blocks(batches, prepare))
         for first in parts:
             yield 0, reduce(_pooled, parts, first)
 

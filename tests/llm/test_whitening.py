@@ -1,10 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.llm import folding
 from halfstar.llm.corpus import SCHEMAS
+from halfstar.llm.quantising import Grid, squared_distances
 from halfstar.llm.spectra import Spectrum, rank_one_update
-from halfstar.llm.whitening import fit_whitening, identity_error, whiten
+from halfstar.llm.whitening import fit_whitening, identity_error, is_finite, whiten
 from tests.llm.support import with_clashing_columns
 
 UNUSABLE = [None, [], [1.0], [None] * 20, [float("nan")] * 20, [0.0] * 19 + [float("-inf")]]
@@ -91,3 +93,47 @@ def test_only_directions_with_variance_become_components(spark, vectors, n_compo
     found = [row.whitened or [] for row in whiten(table, model).collect()]
     assert list(map(len, found)) == [n_components] * len(vectors)
     assert identity_error(table, model) < 1e-12
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_one_bad_entry_anywhere_makes_a_vector_unusable(spark, kind):
+    bad = [None, np.nan, np.inf, -np.inf]
+    vectors = [[*[1.0] * at, entry, *[-2.0] * (2 - at)] for entry in bad for at in range(3)]
+    rows = [(vector,) for vector in [*vectors, None, [], [None], [0.0, -1.0, 2.0]]]
+    table = spark.createDataFrame(rows, f"v array<{kind}>")
+    assert table.filter(is_finite(F.col("v"))).collect() == [([0.0, -1.0, 2.0],)]
+
+
+@pytest.mark.parametrize("kind", ["float", "double", "decimal(12, 8)"])
+def test_a_model_prepares_what_it_whitens_as_it_did_what_it_learned_from(spark, kind):
+    rows, grid = np.round(normal(200, 5) * 256) / 256, Grid(steps=4, offset=10**9)
+    table = embeddings(spark, [*rows.tolist(), None])
+    table = table.withColumn("embedding", table.embedding.cast(f"array<{kind}>"))
+    model = fit_whitening(table, prepare=grid)
+    plain = fit_whitening(embeddings(spark, np.floor(4 * rows).tolist()))
+    np.testing.assert_allclose(model.variances, plain.variances)
+
+    found = whiten(table, model).dropna(subset="whitened").toPandas()
+    points = np.floor(4 * np.stack(found.embedding).astype(float))
+    expected = (points - plain.mean) @ plain.matrix
+    np.testing.assert_allclose(np.stack(found.whitened), expected, atol=1e-6)
+    assert len(found) == 200 and identity_error(table, model) < 1e-12
+
+
+@pytest.mark.parametrize(
+    "points",
+    [
+        [[3, -4], [5, 0], [5, 0]],
+        [[2**61 + 1], [2**61], [2**61 - 7]],
+        [[0], [3_037_000_499]],
+        [[0], [3_037_000_500]],
+        [[0], [2**32]],
+        [[0, 0], [1, 1], [-(2**62), 2**62 - 1]],
+    ],
+    ids=["small", "far", "just fits", "just too large", "wraps to zero", "extreme"],
+)
+def test_distances_are_exact_or_null(points):
+    n, sums = len(points), [sum(column) for column in zip(*points)]
+    exact = [sum((n * x - total) ** 2 for x, total in zip(point, sums)) for point in points]
+    found = squared_distances(np.array(points), sums, n).to_pylist()
+    assert found == [distance if distance < 2**63 else None for distance in exact]
