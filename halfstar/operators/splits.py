@@ -16,7 +16,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, novelty
 from halfstar.operators.sampling import SEED, is_drawn, quartile_strata, ticketed_strata
 from halfstar.sources.scratch import Parts, materialize, scratch_scope
 
@@ -48,13 +48,17 @@ class Split:
         return {name: side.select(rows.columns) for name, side in zip(self.names, sides)}
 
     def divide(self, rows: DataFrame, drawn: Column) -> tuple[DataFrame, DataFrame]:
-        """The fitting and the evaluation set, given which rows are drawn."""
+        """The fitting and the evaluation set, given which rows are drawn.
+
+        Both have ``_returned``: why a drawn row went back to the fitting set, or else null.
+        """
         judged = _drawn_rows(rows.withColumn("_depth", (~drawn).cast("int")), n_draws=1)
-        judged, fitting = judged.select(*rows.columns, "_cold"), rows.filter(~drawn)
+        judged = judged.select(*rows.columns, F.col("_cold").alias("_returned"))
+        fitting = rows.filter(~drawn).withColumn("_returned", F.lit(None).cast("string"))
         if self.keeps_cold:
             judged = materialize(judged)
-            fitting = fitting.unionByName(judged.filter("_cold").drop("_cold"))
-        return fitting, judged.filter(~F.col("_cold")).drop("_cold")
+            fitting = fitting.unionByName(judged.filter(F.isnotnull("_returned")))
+        return fitting, judged.filter(F.isnull("_returned"))
 
     @property
     def names(self) -> tuple[str, str]:
@@ -72,6 +76,9 @@ NESTED = (HOLDOUT, TEST, TUNE)
 SHARES = tuple(split.share for split in NESTED)
 SET_NAMES = tuple(name for split in NESTED for name in split.names)
 
+# Every rating ends in exactly one of these. The cold ones belong to no set of their own split.
+INNERMOST = ("holdout", "test", "test_cold", "tune_eval", "tune_cold", "tune_fit")
+
 
 def nested_splits(
     ratings: DataFrame,
@@ -86,33 +93,54 @@ def nested_splits(
     innermost set that it belongs to, and the tickets are freed. A set therefore reads its own rows
     and no others. Draws that no wanted set depends on are skipped, and so are the rows of none.
     """
-    depth = max(map(SET_NAMES.index, wanted)) // 2
-    outer, *inner = splits = with_shares(shares)[: depth + 1]
-    folders = {name: _folders_of(name, splits) for name in wanted}
+    splits = with_shares(shares)[: splits_needed(wanted)]
+    folders = {name: folders_of(name, splits) for name in wanted}
     stored = Parts(ratings.sparkSession, ratings.schema)
     with scratch_scope():
-        rows, strata = ticketed_strata(ratings, [split.stage for split in splits], key, seed)
-        drawn = is_drawn(rows, strata, outer.share, outer.stage, key, seed)
-        fitting, judged = outer.divide(rows, drawn)
-        labelled = _with_folders(fitting, inner, splits[-1].fit_name, key, seed)
-        labelled = labelled.unionByName(judged.withColumn("_folder", F.lit(outer.eval_name)))
+        labelled = assign_sets(ratings, splits, key, seed)
         stored.store(labelled, F.col("_folder"), sorted(set().union(*folders.values())))
     return {name: stored.read(folders[name]) for name in wanted}
 
 
+def assign_sets(
+    ratings: DataFrame, splits: Sequence[Split], key: Sequence[str] = ROW_KEY, seed: int = SEED
+) -> DataFrame:
+    """Every rating once, with ``_folder``, the innermost set that successive splits leave it in.
+
+    ``_returned`` says why it was cold when the first split drew it, and ``_dropped`` why it was
+    when a later one did: ``new_user``, ``new_item`` or ``both_new``. Otherwise they are null.
+    """
+    outer, *inner = splits
+    rows, strata = ticketed_strata(ratings, [split.stage for split in splits], key, seed)
+    drawn = is_drawn(rows, strata, outer.share, outer.stage, key, seed)
+    fitting, judged = outer.divide(rows, drawn)
+    labelled = _with_folders(fitting, inner, splits[-1].fit_name, key, seed)
+    labelled = labelled.unionByName(_kept_in(judged, outer.eval_name))
+    return labelled.select(*ratings.columns, "_folder", "_returned", "_dropped")
+
+
+def splits_needed(wanted: Sequence[str]) -> int:
+    """How many of the nested splits, from the outermost on, the named sets depend on."""
+    return max(map(SET_NAMES.index, wanted)) // 2 + 1
+
+
 def with_shares(shares: Sequence[float]) -> list[Split]:
     """The three nested splits, drawing the given shares for hold-out, test and tuning."""
     return [replace(split, share=share) for split, share in zip(NESTED, shares, strict=True)]
 
 
-def _folders_of(name: str, splits: Sequence[Split]) -> list[str]:
+def folders_of(name: str, splits: Sequence[Split]) -> list[str]:
     """The innermost sets that make up a set. A fitting set holds all that later splits make."""
     for outer, inner in pairwise(splits):
         if name == outer.fit_name:
-            return [inner.eval_name, inner.cold_name, *_folders_of(inner.fit_name, splits)]
+            return [inner.eval_name, inner.cold_name, *folders_of(inner.fit_name, splits)]
     return [name]
 
 
+def _kept_in(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.withColumns({"_folder": F.lit(folder), "_dropped": F.lit(None).cast("string")})
+
+
 def _with_folders(
     rows: DataFrame, splits: Sequence[Split], innermost: str, key: Sequence[str], seed: int
 ) -> DataFrame:
@@ -126,26 +154,29 @@ def _with_folders(
         left = rows.filter(undrawn)
         undrawn &= ~is_drawn(left, quartile_strata(left), split.share, split.stage, key, seed)
         depth += undrawn.cast("int")
-    labelled = rows.filter(undrawn).withColumn("_folder", F.lit(innermost))
+    labelled = _kept_in(rows.filter(undrawn), innermost)
     if not splits:
         return labelled
     names = F.lit([name for split in splits for name in (split.eval_name, split.cold_name)])
-    folder = names[2 * F.col("_depth") + F.col("_cold").cast("int")].alias("_folder")
+    folder = names[2 * F.col("_depth") + F.isnotnull("_cold").cast("int")].alias("_folder")
     drawn = _drawn_rows(rows.withColumn("_depth", depth), len(splits))
-    return labelled.unionByName(drawn.select(*rows.columns, folder))
+    dropped = F.col("_cold").alias("_dropped")
+    return labelled.unionByName(drawn.select(*rows.columns, folder, dropped))
 
 
 def _drawn_rows(rows: DataFrame, n_draws: int) -> DataFrame:
-    """The drawn rows with a ``_cold`` flag. ``_depth`` is how many draws have passed a row over.
+    """The drawn rows with ``_cold``: why each is cold, or null.
 
-    A row is cold if no row of its user, or none of its item, lies deeper. It is matched with the
-    users and items that were drawn completely, which are far fewer than those that were not.
+    ``_depth`` is how many draws have passed a row over. A row is cold if no row of its user, or
+    none of its item, lies deeper. It is matched with the users and items that were drawn
+    completely, which are far fewer than those that were not.
     """
-    depth, cold = F.col("_depth"), F.lit(False)
+    depth, new = F.col("_depth"), {}
     drawn = rows.filter(depth < n_draws)
     for key in ("item_id", "user_id"):
         deepest = f"_deepest_{key}"
         lost = rows.groupBy(key).agg(F.max(depth).alias(deepest)).filter(F.col(deepest) < n_draws)
         drawn = lookup(drawn, lost, key)
-        cold |= depth.eqNullSafe(F.col(deepest))
-    return drawn.withColumn("_cold", cold)
+        new[key] = depth.eqNullSafe(F.col(deepest))
+    new_user, new_item = new["user_id"], new["item_id"]
+    return drawn.withColumn("_cold", F.when(new_user | new_item, novelty(new_user, new_item)))

@@ -1,14 +1,20 @@
-"""Jobs that divide ratings into sets to fit on and sets to judge on."""
+"""Jobs that divide ratings into sets to fit on and sets to judge on.
+
+With ``splits_dir``, a job reads the nested sets that are saved there instead of drawing them.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.models import leakage
+from halfstar.models.additive import DEFAULT_LAMBDA
 from halfstar.operators import joins, profiles
 from halfstar.operators.joins import enrich, stack
 from halfstar.operators.sampling import SEED, stratified_draw
-from halfstar.operators.splits import HOLDOUT, SHARES, TEST, TUNE, nested_splits
+from halfstar.operators.saved_splits import SavedSplits, study_sets
+from halfstar.operators.splits import HOLDOUT, SET_NAMES, SHARES, TEST, TUNE
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.outputs import Outputs
 
@@ -34,29 +40,77 @@ def holdout_split(
 
 
 def train_test_split(
-    spark: SparkSession, data_dir: str, shares: Sequence[float] = SHARES, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    shares: Sequence[float] = SHARES,
+    seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Split ``dev`` 70/30 into ``train`` and ``test``, dropping test rows that are cold."""
-    sets = nested_splits(Dataset(spark, data_dir).ratings, TEST.names, seed=seed, shares=shares)
+    sets = study_sets(Dataset(spark, data_dir), TEST.names, shares, seed, splits_dir)
     return stack("split", **sets)
 
 
 def tuning_split(
-    spark: SparkSession, data_dir: str, shares: Sequence[float] = SHARES, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    shares: Sequence[float] = SHARES,
+    seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Halve ``train`` into ``tune_fit`` and ``tune_eval``, so that tuning never sees test rows."""
-    sets = nested_splits(Dataset(spark, data_dir).ratings, TUNE.names, seed=seed, shares=shares)
+    sets = study_sets(Dataset(spark, data_dir), TUNE.names, shares, seed, splits_dir)
     return stack("split", **sets)
 
 
 def split_sizes(
-    spark: SparkSession, data_dir: str, shares: Sequence[float] = SHARES, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    shares: Sequence[float] = SHARES,
+    seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Give the rows, users, items and mean rating of all six nested sets."""
-    sets = nested_splits(Dataset(spark, data_dir).ratings, seed=seed, shares=shares)
+    sets = study_sets(Dataset(spark, data_dir), SET_NAMES, shares, seed, splits_dir)
     return profiles.set_sizes(sets)
 
 
+def split_assignments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    shares: Sequence[float] = SHARES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Draw and save all nested sets, and say where every usable rating went and why.
+
+    ``split`` is its innermost set, or ``test_cold`` or ``tune_cold`` if that split drew and dropped
+    it. ``dropped_as`` then says what the fitting set lacked: ``new_user``, ``new_item`` or
+    ``both_new``. ``returned_as`` says the same of a hold-out row that went back to ``dev``. Writes
+    ``nested_sets``, which makes ``output_dir`` the ``splits_dir`` of later jobs.
+    """
+    folder = Outputs(spark, output_dir).folder
+    return SavedSplits.draw(Dataset(spark, data_dir), folder, shares, seed).assignments()
+
+
+def split_leakage(
+    spark: SparkSession,
+    data_dir: str,
+    shares: Sequence[float] = SHARES,
+    seed: int = SEED,
+    splits_dir: str | None = None,
+    lam: float = DEFAULT_LAMBDA,
+) -> DataFrame:
+    """Count the judged rows that their fitting set repeats, and show how that flatters the error.
+
+    ``overlap`` is ``copy`` if the fitting set has the same user, film, stars and time,
+    ``same_pair`` if it has another rating of that film by that user, and otherwise ``new_pair``.
+    ``rmse`` is that of shrunk film and user effects, clamped.
+    """
+    sets = study_sets(Dataset(spark, data_dir), SET_NAMES, shares, seed, splits_dir)
+    return leakage.nested_overlap_errors(sets, lam)
+
+
 def warm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the withheld ratings whose user and film both occur in the stored ones."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,6 @@
 """DuckDB statements of the splitting jobs."""
 
-from halfstar.plans.common_sql import SPLITS, STORED, WARM, draw, is_warm
+from halfstar.plans.common_sql import SPLITS, STORED, WARM, attach, clamp, draw, fit, is_warm, rmse
 
 SET_NAMES = ("dev", "holdout", "train", "test", "tune_fit", "tune_eval")
 
@@ -9,6 +9,32 @@ def _labelled(*names: str) -> str:
     return " UNION ALL ".join(f"SELECT *, '{name}' AS split FROM {name}" for name in names)
 
 
+def _cold_reasons(stage: str, name: str) -> str:
+    return f"""(
+    SELECT row_key,
+        CASE WHEN item_id IN (SELECT item_id FROM {stage}_rest) THEN 'new_user'
+            WHEN user_id IN (SELECT user_id FROM {stage}_rest) THEN 'new_item'
+            ELSE 'both_new' END AS {name}
+    FROM {stage}_flags WHERE sampled AND NOT judged)"""
+
+
+def _overlap_errors(fitting: str, judged: str) -> str:
+    pair = f"FROM {fitting} f WHERE f.user_id = s.user_id AND f.item_id = s.item_id"
+    return f"""(
+WITH {fit("model", fitting)},
+{attach("scored", "model", judged)}
+SELECT '{judged}' AS split, overlap, count(rating) AS n_rows,
+    {rmse(clamp("mu + b_i + b_u"))} AS rmse
+FROM (SELECT unnest(['copy', 'same_pair', 'new_pair']) AS overlap)
+LEFT JOIN (
+    SELECT *,
+        CASE WHEN EXISTS ({pair} AND f.rating = s.rating AND f.ts = s.ts) THEN 'copy'
+            WHEN EXISTS ({pair}) THEN 'same_pair'
+            ELSE 'new_pair' END AS overlap
+    FROM scored s) USING (overlap)
+GROUP BY overlap)"""
+
+
 STRATIFIED_SAMPLE = f"""
 WITH {STORED}, {draw("drawn", "stored", "sample", 1, "row_key")}
 SELECT row_key, rating, stratum, sampled FROM drawn
@@ -26,6 +52,27 @@ SPLIT_SIZES = f"WITH {SPLITS} " + " UNION ALL ".join(
     for name in SET_NAMES
 )
 
+SPLIT_ASSIGNMENTS = f"""
+WITH {SPLITS},
+kept AS ({_labelled("holdout", "test", "tune_eval", "tune_fit")})
+SELECT stored.*,
+    CASE WHEN by_test IS NOT NULL THEN 'test_cold' WHEN by_tune IS NOT NULL THEN 'tune_cold'
+        ELSE kept.split END AS split,
+    returned_as, coalesce(by_test, by_tune) AS dropped_as
+FROM stored
+LEFT JOIN kept USING (row_key)
+LEFT JOIN {_cold_reasons("holdout", "returned_as")} USING (row_key)
+LEFT JOIN {_cold_reasons("test", "by_test")} USING (row_key)
+LEFT JOIN {_cold_reasons("tune", "by_tune")} USING (row_key)
+"""
+
+SPLIT_LEAKAGE = f"""
+WITH {SPLITS}
+SELECT * FROM {_overlap_errors("dev", "holdout")}
+UNION ALL SELECT * FROM {_overlap_errors("train", "test")}
+UNION ALL SELECT * FROM {_overlap_errors("tune_fit", "tune_eval")}
+"""
+
 WARM_ROWS = f"WITH {WARM} SELECT * FROM warm"
 
 COLD_ROWS = f"""

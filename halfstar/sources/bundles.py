@@ -1,6 +1,6 @@
 """Saved models: several tables and a few parameters that are replaced together or not at all."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from halfstar.session import concurrently
 from halfstar.sources import files
 from halfstar.sources.files import NewFolder
+from halfstar.sources.scratch import write_divided
 from halfstar.sources.tables import Versions
 
 
@@ -27,13 +28,24 @@ class Bundle:
             for name, rows in self.tables.items()
         ]
         concurrently(spark, *writes)
-        Versions(spark, path).add(
-            {
-                "folder": folder.name,
-                "parameters": self.parameters,
-                "schemas": {name: rows.schema.jsonValue() for name, rows in self.tables.items()},
-            }
-        )
+        schemas = {name: rows.schema for name, rows in self.tables.items()}
+        _publish(path, folder, self.parameters, schemas)
+
+    @staticmethod
+    def save_divided(
+        path: str, parameters: Mapping, rows: DataFrame, column: str, values: Sequence[str]
+    ) -> None:
+        """Save, in one pass, a table for each of the plain names that ``column`` can hold."""
+        folder = NewFolder(rows.sparkSession, path, "model")
+        write_divided(rows, folder, column, len(values))
+        names = [f"{column}={value}" for value in values]
+        for name in names:
+            files.make_folder(folder.spark, files.join(folder.path, name))
+        _publish(path, folder, parameters, dict.fromkeys(names, rows.drop(column).schema))
+
+    def divided_by(self, column: str) -> dict[str, DataFrame]:
+        """The tables of :meth:`save_divided` by their value."""
+        return {name.removeprefix(f"{column}="): rows for name, rows in self.tables.items()}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Bundle":
@@ -48,3 +60,11 @@ class Bundle:
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         return Versions(spark, path).exist()
+
+
+def _publish(
+    path: str, folder: NewFolder, parameters: Mapping, schemas: Mapping[str, StructType]
+) -> None:
+    described = {name: schema.jsonValue() for name, schema in schemas.items()}
+    version = {"folder": folder.name, "parameters": parameters, "schemas": described}
+    Versions(folder.spark, path).add(version)

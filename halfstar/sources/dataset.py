@@ -34,12 +34,16 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """Every row of a table, as stored."""
-        path = files.join(self.folder, f"{name}.parquet")
+        path = self._path(name)
         written = Table(self.spark, path)
         if written.exists():
             return written.read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
+    def fingerprint(self, name: str) -> str:
+        """A digest that changes when a file of the table is added, removed or rewritten."""
+        return files.fingerprint(self.spark, self._path(name))
+
     def stream(self, name: str) -> DataFrame:
         """A table's files, and those that arrive later, as a stream."""
         # A streaming source refuses the path of a single file, but accepts a pattern matching it.
@@ -66,3 +70,6 @@ class Dataset:
     def films(self) -> DataFrame:
         """The catalogue, one row per item."""
         return self.table("films")
+
+    def _path(self, name: str) -> str:
+        return files.join(self.folder, f"{name}.parquet")

@@ -69,6 +69,11 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> Calla
     return lambda: system.delete(target, False)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+
+
 def unique_name() -> str:
     return uuid.uuid4().hex
 

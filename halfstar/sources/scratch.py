@@ -131,9 +131,7 @@ class Parts:
     def store(self, rows: DataFrame, part: Column, names: Sequence[str]) -> None:
         """Write, in one pass, each row whose ``part`` is one of ``names``."""
         rows = rows.filter(part.isin(*names)).select(*self._schema.names, part.alias("_part"))
-        settings = {_CLEANUP_SETTING: "true", _OPEN_FILES_SETTING: str(len(names) + 1)}
-        with defaults(rows.sparkSession, settings):
-            rows.write.options(**_WRITE_OPTIONS).partitionBy("_part").parquet(self._folder.path)
+        write_divided(rows, self._folder, "_part", len(names))
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """The rows of the named parts. No file of another part is opened."""
@@ -143,6 +141,13 @@ class Parts:
         return spark.read.schema(self._schema).parquet(*paths)
 
 
+def write_divided(rows: DataFrame, folder: NewFolder, column: str, n_values: int) -> None:
+    """Write a subfolder ``<column>=<value>`` for each of a few values, without sorting."""
+    settings = {_CLEANUP_SETTING: "true", _OPEN_FILES_SETTING: str(n_values + 1)}
+    with defaults(rows.sparkSession, settings):
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(column).parquet(folder.path)
+
+
 def _write(rows: DataFrame, folder: NewFolder) -> DataFrame:
     with defaults(rows.sparkSession, {_CLEANUP_SETTING: "true"}):
         rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
