@@ -110,11 +110,16 @@ def regularized_error(train: DataFrame, test: DataFrame, lam: float) -> DataFram
 def rank_methods(ladder: DataFrame, regularized: DataFrame) -> DataFrame:
     """The main rungs and the regularized method, ranked from the lowest error."""
     main_rungs = ladder.filter(F.col("method").isin([method.name for method in MAIN_RUNGS]))
-    by_error = Window.orderBy(comparable("rmse").asc_nulls_last(), "method")
-    rank = F.row_number().over(by_error).cast("long").alias("rank")
+    rank = rank_by_error().alias("rank")
     return union_all([main_rungs, regularized]).select("method", "lam", "n_scored", "rmse", rank)
 
 
+def rank_by_error() -> Column:
+    """The place of each of a few methods. Ties go by name, and undefined errors come last."""
+    by_error = Window.orderBy(comparable("rmse").asc_nulls_last(), "method")
+    return F.row_number().over(by_error).cast("long")
+
+
 def final_predictions(model: AdditiveModel, holdout: DataFrame) -> DataFrame:
     """The hold-out rows, each with the final method's ``pred`` beside its rating."""
     attached = model.anchored_on(holdout).attach(holdout)

@@ -18,7 +18,15 @@ from halfstar.functions.aggregates import array_of, rmse, row_count, shrunk_sql,
 from halfstar.functions.stars import MAX_STARS, MIN_STARS, clamp
 from halfstar.functions.time import DAY
 from halfstar.models import additive
-from halfstar.models.additive import DEFAULT_LAMBDA, ITEM_AGE, TENURE, ItemTotals, effect_from_cells
+from halfstar.models.additive import (
+    DEFAULT_LAMBDA,
+    FINAL_CONTEXT,
+    ITEM_AGE,
+    TENURE,
+    Effect,
+    ItemTotals,
+    effect_from_cells,
+)
 from halfstar.models.ladder import FINAL
 from halfstar.operators.elapsed import first_times, item_age, user_tenure, with_elapsed_buckets
 from halfstar.operators.grids import complete, for_each
@@ -124,20 +132,10 @@ def final_curves(
     A clamped error cannot be summed by cell, so each bucket's effects for the whole grid are joined
     to the warm rows of ``evaluation`` as an array.
     """
-    path = ShrinkagePath.fit(fitting, [lam for grid in grids.values() for lam in grid])
-    path, lams = replace(path, users=materialize(path.users)), path.item_lams
+    every = [lam for grid in grids.values() for lam in grid]
+    path, judged = attach_grid(fitting, evaluation, every, FINAL_CONTEXT)
+    lams = path.item_lams
     lam = array_of(map(sql_double, lams))[F.col("slot")]
-    totals = array_of(f"sum({path.residual(lam, lam)})" for lam in lams)
-    cells = materialize(
-        path.attach_warm(fitting)
-        .groupBy(item_age().alias(ITEM_AGE.key), user_tenure().alias(TENURE.key))
-        .agg(row_count().alias("n"), F.posexplode(totals).alias("slot", "total"))
-    )
-    judged = path.attach_warm(with_elapsed_buckets(evaluation))
-    for effect in (ITEM_AGE, TENURE):
-        in_order = F.sort_array(F.collect_list(F.struct("slot", effect.name)))[effect.name]
-        buckets = effect_from_cells(cells, effect, lam, variant=["slot"]).groupBy(effect.key)
-        judged = lookup(judged, buckets.agg(in_order.alias(effect.name)), effect.key)
 
     def squared_error(slot: int) -> str:
         raw = f"rating - ({path.residual(lams[slot], lams[slot])}) + b_f[{slot}] + b_d[{slot}]"
@@ -157,6 +155,27 @@ def final_curves(
     return _along_grids(errors, grids, counts=["n_rows", "n_scored"])
 
 
+def attach_grid(
+    fitting: DataFrame, evaluation: DataFrame, grid: Sequence[float], effects: Sequence[Effect]
+) -> tuple[ShrinkagePath, DataFrame]:
+    """A path, and the warm rows with each elapsed-time effect as an array along its values."""
+    path = ShrinkagePath.fit(fitting, grid)
+    path, lams = replace(path, users=materialize(path.users)), path.item_lams
+    lam = array_of(map(sql_double, lams))[F.col("slot")]
+    totals = array_of(f"sum({path.residual(lam, lam)})" for lam in lams)
+    cells = materialize(
+        path.attach_warm(fitting)
+        .groupBy(item_age().alias(ITEM_AGE.key), user_tenure().alias(TENURE.key))
+        .agg(row_count().alias("n"), F.posexplode(totals).alias("slot", "total"))
+    )
+    judged = path.attach_warm(with_elapsed_buckets(evaluation))
+    for effect in effects:
+        in_order = F.sort_array(F.collect_list(F.struct("slot", effect.name)))[effect.name]
+        buckets = effect_from_cells(cells, effect, lam, variant=["slot"]).groupBy(effect.key)
+        judged = lookup(judged, buckets.agg(in_order.alias(effect.name)), effect.key)
+    return path, judged
+
+
 def _along_grids(
     errors: DataFrame, grids: Mapping[str, Sequence[float]], counts: Sequence[str]
 ) -> DataFrame:

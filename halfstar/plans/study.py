@@ -1,23 +1,23 @@
 """The steps of the study, each as a job of its own on the nested splits of the stored ratings.
 
 ``shares`` are those drawn for hold-out, test and tuning. A grid is its first and last shrinkage and
-the number of values.
+the number of values. Steps that name the same ``splits_dir`` share one saved draw of the sets.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count
-from halfstar.models import additive, ladder, tuning
+from halfstar.models import additive, gaps, ladder, tuning
 from halfstar.models.additive import DEFAULT_LAMBDA, FINAL_CONTEXT
 from halfstar.models.tuning import NARROW, WIDE, Span
 from halfstar.operators import profiles
 from halfstar.operators.joins import stack
 from halfstar.operators.sampling import SEED
-from halfstar.operators.splits import HOLDOUT, SHARES, TEST, TUNE, nested_splits
+from halfstar.operators.saved_splits import holdout_sets, study_sets
+from halfstar.operators.splits import HOLDOUT, SHARES, TEST, TUNE
 from halfstar.session import concurrently
 from halfstar.sources.dataset import Dataset
 from halfstar.sources.outputs import Outputs
@@ -34,13 +34,14 @@ def profile_dev_set(
     width: int = 10,
     share: float = HOLDOUT.share,
     seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Describe the development set as ``(section, x, value)``, ready to be charted.
 
     Sections ``rows``, ``users`` and ``items`` give its size. ``rating`` gives thousands of ratings
     per star value and ``activity`` users per bin of ratings given; both are also written.
     """
-    dev = replace(HOLDOUT, share=share).apply(Dataset(spark, data_dir).ratings, seed=seed)["dev"]
+    dev = holdout_sets(Dataset(spark, data_dir), share, seed, splits_dir)["dev"]
     users = materialize(profiles.activity(dev, "user_id"))
     charts = Outputs(spark, output_dir).write_all(
         {
@@ -65,10 +66,11 @@ def model_ladder(
     output_dir: str | None = None,
     shares: Sequence[float] = SHARES,
     seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Fit the eight unshrunk methods on ``train`` and give each one's error on ``test``."""
     data, outputs = Dataset(spark, data_dir), Outputs(spark, output_dir)
-    sets = nested_splits(data.ratings, TEST.names, seed=seed, shares=shares)
+    sets = study_sets(data, TEST.names, shares, seed, splits_dir)
     errors, _ = concurrently(
         spark,
         lambda: outputs.report("ladder", ladder.ladder_errors(*sets.values(), data.films)),
@@ -85,12 +87,13 @@ def tune_lambda(
     narrow: Span = NARROW,
     shares: Sequence[float] = SHARES,
     seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Trace the error over a wide and a narrow shrinkage grid and mark each grid's winner.
 
     Only the two halves of ``train`` are used. Writes ``tuning_curves`` and ``chosen_lambda``.
     """
-    sets = nested_splits(Dataset(spark, data_dir).ratings, TUNE.names, seed=seed, shares=shares)
+    sets = study_sets(Dataset(spark, data_dir), TUNE.names, shares, seed, splits_dir)
     grids = tuning.grids_of(wide=wide, narrow=narrow)
     curves = tuning.tuning_curves(sets["tune_fit"], sets["tune_eval"], grids)
     return _write_curves(Outputs(spark, output_dir), curves, "tuning_curves", "chosen_lambda")
@@ -104,17 +107,36 @@ def tune_final_lambda(
     narrow: Span = NARROW,
     shares: Sequence[float] = SHARES,
     seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Tune the shrinkage for the sum that is served: all four effects, clamped to the scale.
 
     Only the two halves of ``train`` are used. Writes ``final_curves`` and ``final_lambda``.
     """
-    sets = nested_splits(Dataset(spark, data_dir).ratings, TUNE.names, seed=seed, shares=shares)
+    sets = study_sets(Dataset(spark, data_dir), TUNE.names, shares, seed, splits_dir)
     grids = tuning.grids_of(wide=wide, narrow=narrow)
     curves = tuning.final_curves(sets["tune_fit"], sets["tune_eval"], grids)
     return _write_curves(Outputs(spark, output_dir), curves, "final_curves", "final_lambda")
 
 
+def lambda_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    wide: Span = WIDE,
+    shares: Sequence[float] = SHARES,
+    seed: int = SEED,
+    splits_dir: str | None = None,
+) -> DataFrame:
+    """Show which shrinkage values the tuning split cannot tell from the best one.
+
+    ``gap`` is the excess of a value's mean squared error, with a ``std_error`` over users. Values
+    within one of those are close, and the greatest of them is the safest. A finer grid between
+    close values only fits noise.
+    """
+    sets = study_sets(Dataset(spark, data_dir), TUNE.names, shares, seed, splits_dir)
+    return gaps.lambda_gaps(sets["tune_fit"], sets["tune_eval"], tuning.grids_of(wide=wide)["wide"])
+
+
 def model_comparison(
     spark: SparkSession,
     data_dir: str,
@@ -122,27 +144,42 @@ def model_comparison(
     narrow: Span = NARROW,
     shares: Sequence[float] = SHARES,
     seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Rank five unshrunk methods and the regularized one by their error on ``test``.
 
     The regularized method is refitted on ``train`` with the narrow grid's best shrinkage.
     """
-    ratings = Dataset(spark, data_dir).ratings
-    sets = nested_splits(ratings, TEST.names + TUNE.names, seed=seed, shares=shares)
+    sets = study_sets(Dataset(spark, data_dir), TEST.names + TUNE.names, shares, seed, splits_dir)
     train, test = sets["train"], sets["test"]
 
     def unshrunk() -> DataFrame:
         return materialize(ladder.ladder_errors(train, test, methods=ladder.MAIN_RUNGS))
 
     def regularized() -> DataFrame:
-        grid = tuning.grids_of(narrow=narrow)
-        curves = tuning.tuning_curves(sets["tune_fit"], sets["tune_eval"], grid)
-        return ladder.regularized_error(train, test, tuning.chosen_lambda(curves))
+        return ladder.regularized_error(train, test, _tuned_lambda(sets, narrow))
 
     ranking = ladder.rank_methods(*concurrently(spark, unshrunk, regularized))
     return Outputs(spark, output_dir).report("comparison", ranking)
 
 
+def method_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    narrow: Span = NARROW,
+    shares: Sequence[float] = SHARES,
+    seed: int = SEED,
+    splits_dir: str | None = None,
+) -> DataFrame:
+    """Show which of the six ranked methods are behind the first by more than chance.
+
+    ``gap`` is the excess of a method's mean squared error on the test rows that both predict, with
+    a ``std_error`` over users. It ``is_worse`` if the 95% interval lies above 0.
+    """
+    sets = study_sets(Dataset(spark, data_dir), TEST.names + TUNE.names, shares, seed, splits_dir)
+    return gaps.method_gaps(sets["train"], sets["test"], _tuned_lambda(sets, narrow))
+
+
 def model_final(
     spark: SparkSession,
     data_dir: str,
@@ -150,13 +187,14 @@ def model_final(
     lam: float = DEFAULT_LAMBDA,
     share: float = HOLDOUT.share,
     seed: int = SEED,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Fit the four-effect model on ``dev``, save it and validate it once on ``holdout``.
 
     Writes ``model`` and ``holdout_predictions``; returns ``(mu, n_fit, n_rows, n_scored, rmse)``.
     """
     outputs = Outputs(spark, output_dir)
-    sets = replace(HOLDOUT, share=share).apply(Dataset(spark, data_dir).ratings, seed=seed)
+    sets = holdout_sets(Dataset(spark, data_dir), share, seed, splits_dir)
     model = additive.fit(sets["dev"], FINAL_CONTEXT, lam)
     scored = ladder.final_predictions(model, sets["holdout"])
     predictions, _ = concurrently(
@@ -167,6 +205,11 @@ def model_final(
     return outputs.report("holdout_error", ladder.final_error(model, predictions))
 
 
+def _tuned_lambda(sets: dict[str, DataFrame], narrow: Span) -> float:
+    grid = tuning.grids_of(narrow=narrow)
+    return tuning.chosen_lambda(tuning.tuning_curves(sets["tune_fit"], sets["tune_eval"], grid))
+
+
 def _write_curves(outputs: Outputs, curves: DataFrame, name: str, winners_name: str) -> DataFrame:
     curves = outputs.write(name, curves)
     outputs.report(winners_name, curves.filter("is_best").select("grid", "lam", "rmse"))

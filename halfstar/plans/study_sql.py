@@ -4,6 +4,7 @@ from halfstar.plans.common_sql import SPLITS, attach_all, clamp, fit, rmse, unsh
 
 _STRICT_METHODS = ("mean", "item", "user", "genre", "year", "hour")
 _SKIPPING_METHODS = ("item_age", "user_tenure")
+_RANKED_METHODS = ("mean", "item", "user", *_SKIPPING_METHODS)
 
 
 def _rung(method: str) -> str:
@@ -12,6 +13,26 @@ def _rung(method: str) -> str:
         CASE WHEN {defined} THEN {rmse(f"by_{method}")} END AS rmse FROM rungs"""
 
 
+def _losses(candidate: str, prediction: str, rows: str) -> str:
+    return f"""SELECT row_key, user_id, {candidate}, pow({prediction} - rating, 2) AS loss
+    FROM {rows} WHERE loss IS NOT NULL"""
+
+
+def _gaps(key: str, winner: str) -> str:
+    """``gaps``: per ``key``, the mean excess of ``losses`` over the winner's, and its error."""
+    return f"""user_gaps AS (
+    SELECT own.{key}, own.user_id, count(*) AS n, sum(own.loss - best.loss) AS total
+    FROM losses own JOIN losses best USING (row_key) WHERE best.{key} = ({winner}) GROUP BY ALL),
+gaps AS (
+    SELECT {key}, sum(n)::BIGINT AS n, any_value(mean) AS gap,
+        sqrt(sum(pow(total - n * mean, 2)) * count(*) / nullif(count(*) - 1, 0)) / sum(n)
+            AS std_error
+    FROM (
+        SELECT *, sum(total) OVER (PARTITION BY {key}) / sum(n) OVER (PARTITION BY {key}) AS mean
+        FROM user_gaps)
+    GROUP BY {key})"""
+
+
 def study(catalogue: str) -> str:
     """``ladder``, ``curves``, ``regularized`` and ``final_error``, given the six nested sets."""
     narrow_best = "(SELECT lam FROM curves WHERE is_best AND grid = 'narrow')"
@@ -69,8 +90,19 @@ FROM (
     FROM grids LEFT JOIN swept USING (lam) GROUP BY ALL)
 """
 
-MODEL_COMPARISON = f"""
-WITH {_STUDY}
+LAMBDA_GAPS = f"""
+WITH {_STUDY},
+curve AS (SELECT * FROM curves WHERE grid = 'wide'),
+losses AS ({_losses("lam", "mu + b_i + b_u + b_d", "swept")}),
+{_gaps("lam", "SELECT lam FROM curve WHERE is_best")}
+SELECT *, is_close AND lam = max(lam) OVER (PARTITION BY is_close) AS is_safest
+FROM (
+    SELECT lam, rmse, coalesce(n, 0) AS n_paired, gap, std_error, is_best,
+        is_best OR coalesce(gap <= std_error, false) AS is_close
+    FROM curve LEFT JOIN gaps USING (lam))
+"""
+
+_RANKING = """
 SELECT *, row_number() OVER (ORDER BY round(rmse, 9) NULLS LAST, method) AS rank
 FROM (
     SELECT * FROM regularized
@@ -78,4 +110,21 @@ FROM (
     SELECT method, NULL, n_scored, rmse FROM ladder WHERE method NOT IN ('genre', 'year', 'hour'))
 """
 
+MODEL_COMPARISON = f"WITH {_STUDY} {_RANKING}"
+
+_METHOD_LOSSES = [
+    *(_losses(f"'{name}' AS method", f"by_{name}", "rungs") for name in _RANKED_METHODS),
+    _losses("'regularized'", clamp("mu + b_i + b_u + b_d"), "tested"),
+]
+
+METHOD_GAPS = f"""
+WITH {_STUDY},
+ranking AS ({_RANKING}),
+losses AS ({" UNION ALL ".join(_METHOD_LOSSES)}),
+{_gaps("method", "SELECT method FROM ranking WHERE rank = 1")}
+SELECT method, rank, rmse, coalesce(n, 0) AS n_paired, gap, std_error,
+    coalesce(gap > 1.96 * std_error, false) AS is_worse
+FROM ranking LEFT JOIN gaps USING (method)
+"""
+
 MODEL_FINAL = f"WITH {_STUDY} SELECT * FROM final_error"
