@@ -54,7 +54,6 @@ def squared_distances(points: np.ndarray, sums: list[int], n: int) -> pa.Array:
     """
     centre, rest = np.divmod(np.array(sums, np.int64), n)
     centred = points - centre
-    exact, estimate = (
-        np.einsum("ij,ij->i", gaps, gaps) for gaps in (centred * n - rest, centred * float(n) - rest)
-    )
+    gaps = centred * n - rest, centred * float(n) - rest
+    exact, estimate = (np.einsum("ij,ij->i", gap, gap) for gap in gaps)
     return pa.array(exact, mask=(estimate > 1.5 * 2**63) | (exact < 0))
