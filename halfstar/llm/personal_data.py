@@ -9,12 +9,22 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from datetime import date, datetime
-from ipaddress import IPv4Address
+from ipaddress import ip_address
 from itertools import pairwise
 from typing import NamedTuple
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-DATE_LAYOUTS = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d %B %Y", "%B %d, %Y"]
+
+# The layouts of dates by their separators, in the order in which they are tried.
+DATE_LAYOUTS = {
+    "--": ["%Y-%m-%d", "%d-%m-%Y", "%m-%d-%Y", "%d-%b-%Y", "%d-%B-%Y"],
+    "..": ["%d.%m.%Y", "%Y.%m.%d"],
+    "//": ["%m/%d/%Y", "%d/%m/%Y", "%Y/%m/%d"],
+    "  ": ["%d %B %Y", "%d %b %Y", "%B %d %Y", "%b %d %Y"],
+    "   ": ["%d of %B %Y"],
+    " , ": ["%B %d, %Y", "%b %d, %Y"],
+}
+ORDINAL = re.compile("(?<=[0-9])(?:st|nd|rd|th)")
 
 # The first digits of payment cards.
 CARD_NETWORKS = "23456"
@@ -40,9 +50,27 @@ IBAN_COUNTRIES = {
 }
 
 _IBAN_LENGTH = {code: n for n, codes in IBAN_COUNTRIES.items() for code in codes.split()}
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
+_DAY = "[0-9]{1,2}(?:st|nd|rd|th)?"
 _END = r"(?![0-9A-Za-z])"
-_SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']? ?"
+_END_OF_ROW = rf"(?![ .-][0-9]){_END}"
+
+# A name such as "dbPassword" or "PGPASSWORD" may have a few parts before the one that tells.
+# Looking for the assignment first spares ordinary words that search.
+_QUALIFIERS, _GAP = "(?:[A-Za-z][a-z0-9]*+){0,4}?", r"[ \t]*+"
+_ASSIGNED = r"(?=[0-9A-Za-z]++(?:[\"' \t]*+[=:]|[_-][Kk]))"
+_PASSWORD = "password|passphrase|passwd|pwd"
+_SECRET = rf"{_PASSWORD}|secret|token|(?:access|api|private|secret)[_-]?key"
+_PASSWORD_NAME, _SECRET_NAME = (
+    rf"{_ASSIGNED}{_QUALIFIERS}(?i:{names})[\"']?{_GAP}" for names in (_PASSWORD, _SECRET)
+)
+_BASE64 = "[0-9A-Za-z_-]"
+
+# Digits of other scripts, typographic spaces, and typographic hyphens between digits.
+_TYPOGRAPHIC = re.compile(
+    r"[^\x00-\x7f]"
+    r"(?:(?<=[\d\xa0\u2002-\u200a\u202f\u3000])|(?<=\d[\u2010-\u2013\u2212\uff0d])(?=\d))"
+)
 
 # Thai, Lao, kana and Chinese are written without spaces, so a name ends where they meet Latin.
 _UNSPACED = r"[฀-໿぀-鿿]"
@@ -52,25 +80,43 @@ _PROSE_BEFORE_NAME = re.compile(rf".*{_UNSPACED}(?=[A-Za-z]|[0-9]{{5}})")
 
 # One pattern per kind. Its group is the value; what surrounds it stays.
 _PATTERNS = {
+    "in_address": r"(?<=://)[^\s:/@]*+:([^\s/@]++)@",
     "email": rf"(?<!{_IN_NAME})({_IN_NAME}++)@(?:[\w{_MARKS}-]++\.)\w",
     "access_key": r"(?:(?:AKIA|ASIA|gh[pousr]_|sk_live_|sk-)(?=[0-9A-Za-z]{16})"
-    r"|(?<![_-])(?:sk[_-](?:(?:proj|live|test)[_-]|(?=[a-z_-]*+[0-9A-Z]))|github_pat_|xox[abprs]-))"
-    r"([0-9A-Za-z_-]{16,}+)",
-    "secret": rf"{_SECRET_NAME}(?:= ?[\"']?|: ?[\"'])([^\s\"']{{6,}}+)",
-    "after_colon": rf"{_SECRET_NAME}: ?([^\s\"']{{6}})",
-    "iban": rf"([A-Z]{{2}}[0-9]{{2}}(?: ?[0-9A-Z]{{4}}){{2,7}}(?: ?[0-9A-Z]{{1,3}})?){_END}",
-    "card": rf"([0-9]{{4}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}"
+    r"|(?<![_-])(?:sk[_-](?:(?:proj|live|test)[_-]|(?=[a-z_-]*+[0-9A-Z]))"
+    rf"|AIza|github_pat_|glpat-|xox[abprs]-))({_BASE64}{{16,}}+)",
+    "web_token": rf"(?<![_-])eyJ({_BASE64}{{8,}}+(?:\.{_BASE64}{{8,}}+){{2,}}+)",
+    "in_header": rf"(?:(?i:authorization[\"']?:{_GAP}[\"']?(?:basic|bearer|token))"
+    r"|Bearer(?= [A-Za-z._~+/-]*+[0-9])) ([0-9A-Za-z._~+/-]{8,}+)",
+    "in_quotes": rf"{_PASSWORD_NAME}[=:]{_GAP}[\"'](?=\w)"
+    r"((?<=\")[^\"]{6,}+(?=\")|(?<=')[^']{6,}+(?='))",
+    "secret": rf"{_SECRET_NAME}(?:={_GAP}[\"']?|:{_GAP}[\"'])([^\s\"']{{6,}}+)",
+    "after_colon": rf"{_SECRET_NAME}:{_GAP}([^\s\"']{{6}})",
+    "iban": r"((?ai:[A-Z]{2}[0-9]{2}(?:[ -]?[0-9A-Z]{4}){2,7}(?:[ -]?[0-9A-Z]{1,3})?))" + _END,
+    "card": rf"([0-9]{{4}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|(?:\.[0-9]{{4}}){{3}}"
     rf"|[ -][0-9]{{6}}[ -][0-9]{{4,5}})){_END}",
+    "uneven_card": rf"((?:[0-9]{{4}}[ -]){{3,4}}[0-9]{{1,3}}){_END_OF_ROW}",
     "ssn": rf"(?<![0-9]-)([0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})(?!-[0-9]){_END}",
+    "spaced_ssn": rf"(?<![0-9][ .-])([0-9]{{3}} [0-9]{{2}} [0-9]{{4}}){_END_OF_ROW}",
     "phone": r"((?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
     rf"|\+1[0-9]{{10}}|\+[2-9](?:\)?[ .-]?\(?[0-9]){{7,14}}){_END}",
     "ip": rf"(?<![0-9]\.)([0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}})(?!\.[0-9]){_END}",
-    "date": r"([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}"
-    rf"|[0-9]{{1,2}} {_MONTH} [0-9]{{4}}|{_MONTH} [0-9]{{1,2}}, [0-9]{{4}})(?![0-9])",
+    "ipv6": rf"([23][0-9A-Fa-f]{{3}}(?:::?[0-9A-Fa-f]{{1,4}}){{2,7}})(?![:.][0-9A-Fa-f]){_END}",
+    "date": r"([0-9]{4}[./-][0-9]{2}[./-][0-9]{2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}"
+    rf"|{_DAY}(?: of |[ -]){_MONTH}[ -][0-9]{{4}}|{_MONTH} {_DAY},? [0-9]{{4}})(?![0-9])",
+}
+_SPELLING_OF = {
+    "in_address": "secret",
+    "web_token": "access_key",
+    "in_header": "access_key",
+    "in_quotes": "secret",
+    "uneven_card": "card",
+    "spaced_ssn": "ssn",
+    "ipv6": "ip",
 }
 _KINDS = [(kind, re.compile(pattern)) for kind, pattern in _PATTERNS.items()]
 _ANY_KIND = re.compile(rf"(?<![0-9A-Za-z])(?:{'|'.join(_PATTERNS.values())})")
-_WORTH_SEARCHING = re.compile(r"[0-9@=:_-]|A[KS]IA")
+_WORTH_SEARCHING = re.compile(r"[0-9@=:_AJ-](?:(?<![AJ])|[KS]IA|Iza|(?<=eyJ))")
 _REST_OF_SECRET, _UP_TO_DIGIT = re.compile(r"[^\s\"']*"), re.compile(r"[^\s\"'0-9]*")
 _FOUR_GROUPS = re.compile(rf"[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}{_END}")
 
@@ -81,8 +127,17 @@ class Value(NamedTuple):
     end: int
 
 
+def plain(line: str) -> str:
+    """The line with ASCII for its typographic digits, spaces and hyphens, each in its place."""
+
+    def ascii_for(found: re.Match) -> str:
+        return str(int(found[0])) if found[0].isdecimal() else " " if found[0].isspace() else "-"
+
+    return line if line.isascii() else _TYPOGRAPHIC.sub(ascii_for, line)
+
+
 def find_values(line: str) -> list[Value]:
-    """The valid values of a line, from left to right.
+    """The valid values of a :func:`plain` line, from left to right.
 
     They do not overlap, with one exception. In a longer row of four-digit groups, two overlapping
     runs can both be valid cards. Nothing tells which is the real one, so both are values.
@@ -114,7 +169,7 @@ class _Scanner:
                     break
 
     def _validated(self, kind: str, start: int, end: int) -> Value | None:
-        line = self._line
+        line, kind = self._line, _SPELLING_OF.get(kind, kind)
         if kind == "after_colon":
             return self._secret_with_digit(start)
         if kind == "iban":
@@ -131,11 +186,12 @@ class _Scanner:
         return Value("secret", start, end) if end > stop else None
 
     def _iban(self, start: int, end: int) -> Value | None:
-        """Whatever follows an IBAN in capitals or digits looks like more of it."""
-        groups = self._line[start:end].split(" ")
-        spellings = [" ".join(groups[:n]) for n in range(len(groups), 0, -1)]
-        spellings.sort(key=lambda text: len(text.replace(" ", "")) != _IBAN_LENGTH.get(text[:2]))
-        valid = next(filter(is_iban, spellings), None)
+        """Whatever follows an IBAN looks like more of it. Only capitals may have any length."""
+        text = self._line[start:end]
+        spellings = [text[: group.end()] for group in re.finditer(r"\w+", text)][::-1]
+        length = _IBAN_LENGTH.get(text[:2].upper())
+        usual = [some for some in spellings if sum(map(str.isalnum, some)) == length]
+        valid = next(filter(is_iban, [*usual, *filter(str.isupper, spellings)]), None)
         return valid and Value("iban", start, start + len(valid))
 
 
@@ -150,13 +206,13 @@ def is_card(value: str) -> bool:
 
 
 def is_iban(value: str) -> bool:
-    compact = value.replace(" ", "")
+    compact = re.sub("[ -]", "", value)
     number = "".join(str(int(character, 36)) for character in compact[4:] + compact[:4])
     return 15 <= len(compact) <= 34 and "02" <= compact[2:4] <= "98" and int(number) % 97 == 1
 
 
 def is_ssn(value: str) -> bool:
-    area, group, serial = map(int, value.split("-"))
+    area, group, serial = map(int, re.split("[ -]", value))
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
@@ -171,7 +227,7 @@ def is_phone(value: str) -> bool:
 
 def is_ip(value: str) -> bool:
     try:
-        IPv4Address(value)
+        ip_address(value)
     except ValueError:
         return False
     return True
@@ -179,9 +235,9 @@ def is_ip(value: str) -> bool:
 
 def read_date(value: str) -> tuple[str, int] | None:
     """The first layout in which the value is a date within the range, and that day's number."""
-    for layout in DATE_LAYOUTS:
+    for layout in DATE_LAYOUTS.get(re.sub(r"\w", "", value), []):
         try:
-            day = datetime.strptime(value, layout).toordinal()
+            day = datetime.strptime(ORDINAL.sub("", value), layout).toordinal()
         except ValueError:
             continue
         if FIRST_DAY <= day <= LAST_DAY:

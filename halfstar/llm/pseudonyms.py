@@ -12,7 +12,8 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
-from ipaddress import IPv4Address
+from ipaddress import ip_address
+from itertools import cycle
 from math import prod
 from string import digits
 
@@ -27,6 +28,7 @@ from halfstar.llm.personal_data import (
     CARD_NETWORKS,
     FIRST_DAY,
     LAST_DAY,
+    ORDINAL,
     digits_of,
     find_values,
     is_card,
@@ -34,12 +36,17 @@ from halfstar.llm.personal_data import (
     is_north_american,
     is_ssn,
     luhn_sum,
+    plain,
     read_date,
 )
 
 # Longer names and secrets are permuted a block at a time, each block keyed by all before it.
 BLOCK_CHARACTERS = 64
 
+# The bits that are permuted in each version of address. The others mark IPv6's public range.
+_ADDRESS_BITS = {4: 32, 6: 125}
+
+_IN_ANY_SCRIPT = {"email", "secret"}
 _RESULT = "clean_text string, n_replaced long, replaced map<string, long>"
 _classes: dict[str, str] = {}
 
@@ -48,11 +55,12 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Add ``clean_text``, with ``n_replaced`` pseudonyms, and their counts by kind, ``replaced``.
 
     Replaced are payment cards (Luhn check), IBANs (mod 97), US social security numbers, phone
-    numbers, IPv4 addresses, calendar dates from 1900 to 2099, the names of e-mail addresses, access
-    keys and assigned passwords. A pseudonym passes the same validation and keeps the separators, a
-    card's first digit and the country. Separators and a date's layout do not affect which pseudonym
-    a value gets, except for dates that can only be read as day/month/year and for cards that
-    overlap another. What fails validation is left alone.
+    numbers, IPv4 and public IPv6 addresses, calendar dates from 1900 to 2099, the names of e-mail
+    addresses, access keys and tokens, and passwords that are assigned or part of a URL. A pseudonym
+    passes the same validation and keeps the separators, the script of the digits, a card's first
+    digit and the country. None of these spellings affects which pseudonym a value gets, except for
+    dates that can only be read as day/month/year or month-day-year and for cards that overlap
+    another. What fails validation is left alone.
 
     Names and secrets are replaced whole, however long, each letter by one of its script and case. A
     null text stays null, and a text without personal data is unchanged. Every row is treated on its
@@ -62,10 +70,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """The inverse of :func:`pseudonymise`, except that days and months get their usual padding.
+    """The inverse of :func:`pseudonymise`, up to the spelling of dates and IPv6 addresses.
 
-    A pseudonym that happens to complete a value of another kind with the digits directly before it,
-    such as a card inside a mistyped IBAN, is read as that value and not restored.
+    Both get their usual padding, and a shortened month comes back in full if its pseudonym was May.
+    A pseudonym that happens to complete another value with the digits directly before it, such as a
+    card inside a mistyped IBAN, is read as that value and not restored.
     """
     return _rewrite(docs, Pseudonyms(key.encode(), step=-1))
 
@@ -102,7 +111,7 @@ class Pseudonyms:
         counts = Counter()
 
         def replaced(line: str) -> str:
-            if not (values := find_values(line)):
+            if not (values := find_values(searched := plain(line))):
                 return line
             pieces, done = [], 0
             for value, following in zip(values, [*values[1:], None]):
@@ -110,7 +119,10 @@ class Pseudonyms:
                     continue
                 end = following.end if following and following.start < value.end else value.end
                 original = line[value.start : end]
-                pieces += [line[done : value.start], getattr(self, value.kind)(original)]
+                read = original if value.kind in _IN_ANY_SCRIPT else searched[value.start : end]
+                pseudonym = getattr(self, value.kind)(read)
+                pseudonym = pseudonym if read == original else _styled(pseudonym, original)
+                pieces += [line[done : value.start], pseudonym]
                 counts[value.kind] += pieces[-1] != original
                 done = end
             return "".join(pieces) + line[done:]
@@ -121,7 +133,7 @@ class Pseudonyms:
         """Two cards that overlap are permuted in turn, and restored in the opposite order."""
         number = digits_of(value)
         if len(number) % 4:
-            return self._digits("card", value, 1, is_card)
+            return self._digits("card", value, 1, lambda other: _reads_as_card(other, number))
         for start in sorted({0, len(number) - 16})[:: self.step]:
             pseudonym = self._four_groups(number[start : start + 16])
             number = number[:start] + pseudonym + number[start + 16 :]
@@ -131,7 +143,7 @@ class Pseudonyms:
         return self._digits("ssn", value, 0, is_ssn)
 
     def iban(self, value: str) -> str:
-        return self._digits(f"iban {value[:2]}", value, 0, is_iban)
+        return self._digits(f"iban {value[:2].upper()}", value, 0, is_iban)
 
     def phone(self, value: str) -> str:
         if is_north_american(value):
@@ -139,18 +151,21 @@ class Pseudonyms:
         return self._digits("phone", value, 2, lambda other: not is_north_american(other))
 
     def ip(self, value: str) -> str:
-        return str(IPv4Address(self._number("ip", int(IPv4Address(value)), 1 << 32)))
+        address = ip_address(value)
+        size = 1 << _ADDRESS_BITS[address.version]
+        number = int(address) % size
+        return str(address - number + self._number("ip", number, size))
 
     def date(self, value: str) -> str:
         layout, day = read_date(value)
 
         def written(number: int) -> str:
             other = date.fromordinal(FIRST_DAY + number)
-            unpadded = layout.replace("%d", str(other.day))
-            return other.strftime(unpadded if "%B" in layout else layout)
+            spelled = _ordinal(other.day) if ORDINAL.search(value) else str(other.day)
+            return other.strftime(layout.replace("%d", spelled) if " " in layout else layout)
 
         def reads_alike(number: int) -> bool:
-            return read_date(written(number))[0] == layout
+            return read_date(written(number))[0].lower() == layout.lower()
 
         return written(self._number("date", day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, reads_alike))
 
@@ -229,6 +244,23 @@ class Pseudonyms:
         return Feistel(self.key, kind, size).neighbour(number, self.step, allowed)
 
 
+def _styled(pseudonym: str, original: str) -> str:
+    """Write an ASCII pseudonym with the separators and the kind of digits that the original has."""
+    separators = (character for character in original if not character.isalnum())
+    zeros = cycle(ord(digit) - int(digit) for digit in original if digit.isdecimal())
+    separated = re.sub("[^0-9A-Za-z]", lambda found: next(separators, found[0]), pseudonym)
+    return re.sub("[0-9]", lambda found: chr(next(zeros) + int(found[0])), separated)
+
+
+def _reads_as_card(other: str, number: str) -> bool:
+    """Sixteen valid digits are a card whatever follows, so a pseudonym must not change that."""
+    return is_card(other) and is_card(digits_of(other)[:16]) == is_card(number[:16])
+
+
+def _ordinal(day: int) -> str:
+    return str(day) + {1: "st", 2: "nd", 3: "rd"}.get(day if day < 20 else day % 10, "th")
+
+
 def _is_hex(value: str) -> bool:
     return bool(re.fullmatch("[a-f]*[0-9][0-9a-f]*", value))
 
