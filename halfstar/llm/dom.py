@@ -51,6 +51,7 @@ MAIN, HEADER = _HINT_OF["main"], _HINT_OF["header"]
 _ALWAYS_SHOWN = {"html", "body"}
 _NAMING = {"class", "id", "role", "aria-label", "itemprop"}
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_TOPIC_CLASS = re.compile(r"(?<!\S)(?:category|tag|topic)-\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -157,16 +158,25 @@ class _TreeBuilder(HTMLParser):
 
 
 def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
-    """An element's hints, and whether it is hidden. A heading's id only repeats its words."""
-    hints, hidden = _HINT_OF.get(tag, 0), False
+    """An element's hints, and whether it is hidden.
+
+    A heading's id only repeats its words, and a post's classes such as ``tag-social`` its topics.
+    """
+    names, hidden = tag, False
     for name, value in attrs:
         if name in _NAMING and not (name == "id" and tag[-1].isdigit()):
-            for word in _NAME_PART.findall(value or ""):
-                hints |= _HINT_OF.get(word.lower(), 0)
+            names += f" {value or ''}"
         hidden |= name == "hidden" or name == "style" and bool(_INVISIBLE.search(value or ""))
+    hints = _hints_in(names) if names != tag else _HINT_OF.get(tag, 0)
+    if hints > MAIN and _hints_in(_TOPIC_CLASS.sub("", names)) == MAIN:
+        hints = MAIN
     return hints, hidden and tag not in _ALWAYS_SHOWN
 
 
+def _hints_in(names: str) -> int:
+    return sum({_HINT_OF.get(word.lower(), 0) for word in _NAME_PART.findall(names)})
+
+
 def _is_anchor(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     """Whether it is a section with hints only in its id, which may just spell out its topic."""
     if tag != "section" or "comment" in (dict(attrs).get("id") or "").lower():
@@ -220,19 +230,21 @@ class Forest:
         headline = (node.kind == Kind.HEADLINE) & ((links < 0.5) | in_main)
         has_headline, has_main = self.total(headline) > 0, self.total(is_main) > 0
         headlines_before = np.cumsum(headline)
+        siblings = np.bincount(parent, minlength=n)[parent]
+        alike = np.unique_all((parent << 4 | node.kind) << 16 | np.minimum(blocks, 99).astype(int))
+        alike = alike.counts[alike.inverse_indices]
 
         # A table cell with several blocks is used for layout, and so is a box too. A box's prose
         # is its own unlinked text, and the page's core is the box that has the most.
-        box = self.nearest((node.kind == Kind.BOX) | (node.kind == Kind.CELL) & (blocks > 1))
+        is_box = (node.kind == Kind.BOX) | (node.kind == Kind.CELL) & (blocks > 1)
+        like_remark = (alike > 1) & (blocks > 1) & (self.total(node.kind == Kind.HEADING) == 0)
+        box = self.nearest(is_box & ~self._wrappers((links < 0.5) & (controls == 0) & ~like_remark))
         prose = np.bincount(box, node.chars - node.link_chars, n)
         prose_share = prose / np.maximum(np.maximum.reduceat(prose, self.roots), 1)[self.page]
         has_core = self.total(prose_share == 1) > 0
         clutter, main = self.nearest(is_clutter), self.nearest(is_main)
         to_headline, to_core = self.nearest(has_headline), self.nearest(has_core)
 
-        siblings = np.bincount(parent, minlength=n)[parent]
-        alike = np.unique_all((parent << 4 | node.kind) << 16 | np.minimum(blocks, 99).astype(int))
-        alike = alike.counts[alike.inverse_indices]
         element = np.where(is_text, node.kind[parent], node.kind)
         # Paragraphs and headings directly in their box belong with its prose, even as links.
         in_flow = np.isin(element, [Kind.PARAGRAPH, Kind.HEADLINE, Kind.HEADING])
@@ -279,6 +291,18 @@ class Forest:
             columns += [np.where(marked[ancestor], column, -1) for column in seen]
         return np.array(columns, np.float32).T
 
+    def _wrappers(self, plain: np.ndarray) -> np.ndarray:
+        """Boxes without hints that only arrange ``plain`` text of the box around them.
+
+        Such are all within an article element and, anywhere, those around tables, code or figures.
+        """
+        node = self.node
+        clutter, article = self.nearest(node.hints > MAIN), self.nearest(node.is_article > 0)
+        in_article = (node.is_article[article] > 0) & (clutter < article)
+        running = ~np.isin(node.kind[node.parent], [Kind.CELL, Kind.INSET])
+        only_insets = self.total(node.chars * running) == 0
+        return plain & (node.hints == 0) & (in_article | only_insets)
+
     def _chapters(self) -> np.ndarray:
         """Sections of the main content that are a heading and prose, whatever their id says."""
         node, n = self.node, len(self.index)

@@ -63,7 +63,7 @@ class Layout:
         for _ in range(self._size(shortest, 16)):
             parts.append(self._text(tag, self._size(1, 12) if self._chance(0.2) else words, True))
             parts.append(self._some(self._inset, chance=0.25))
-            parts.append(self._some(self._chapter, chance=0.08))
+            parts.append(self._some(self._chapter, lambda: self._exhibit(True), chance=0.08))
             if self._named == 1:
                 parts.append(self._some(self._advert, self._notice, self._sidebar, chance=0.03))
             parts.append(self._some(self._links, self._form, chance=0.02))
@@ -112,6 +112,20 @@ class Layout:
             ]
         )
 
+    def _exhibit(self, article: bool = False) -> str:
+        """A table, code or a figure in the boxes that style it."""
+        cells = (self._text("td", self._size(1, 3), article) for _ in range(self._size(2, 3)))
+        rows = f"<tr>{''.join(cells)}</tr>" * self._size(1, 12)
+        content = self._random.choice(
+            [
+                f"<table>{self._text('caption', 3, article)}<tbody>{rows}</tbody></table>",
+                self._text("pre", self._size(1, 60), article),
+                f"<figure>{self._text('figcaption', self._size(2, 20), article)}</figure>",
+            ]
+        )
+        depth = self._size(1, 3)
+        return "<div>" * depth + content + "</div>" * depth
+
     def _header(self) -> str:
         name = f'<a href="/">{self._words(self._size(1, 4))}</a>'
         name = f"<h1>{name}</h1>" if self._chance(0.2) else name
@@ -166,6 +180,8 @@ class Layout:
         return self._text("h3", self._size(1, 4)) if self._chance(0.5) else ""
 
     def _blurb(self) -> str:
+        if self._named == 1 and self._chance(0.08):
+            return self._exhibit()
         longest = 90 if self._named == 1 else 35
         return self._text(self._random.choice(["p", "p", "span"]), self._size(2, longest))
 

@@ -88,6 +88,32 @@ def test_links_and_chapters_stay_in_the_article_while_its_clutter_goes(spark, mo
         assert row.text.split("\n\n") == blocks_of(article), row.page_id
 
 
+def test_boxes_that_only_style_the_article_stay_in_it(spark, model):
+    head, more = f"<h1>{TITLE}</h1>", f"<p>{prose(50, 8)}</p>"
+    rows = "".join(f"<tr><td>{n}<td>{7 * n}" for n in range(20))
+    articles = [
+        f"{head}{BODY}<div class=scroll><table><caption>Results</caption>{rows}</table></div>",
+        f"{head}{BODY}<div class=highlight><div><pre><code>x = 1</code></pre></div></div>{more}",
+        f"{head}{BODY}<div><figure><img><figcaption>{prose(8, 1)}</figcaption></figure></div>",
+        f"{head}{BODY}<div class=note><p>Note</p><p>{prose(20, 3)}</p></div>{more}",
+        f"{head}{BODY}<details><summary>Why?</summary>{more}</details>",
+        head + "".join(f"<div class=block><div><p>{text}</p></div></div>" for text in PARAGRAPHS),
+        head + "".join(f"<section><h2>Part {n}</h2><p>{prose(20, n)}</section>" for n in range(8)),
+        BODY,
+    ]
+    clutter = f"<div class=ad><div>{more}</div></div><div id=comments>{REMARKS}</div>"
+    clutter += f"<aside><div><table>{rows}</table></div></aside>"
+    frames = [
+        "<article>{}</article>",
+        f"<nav>{LINKS}</nav><main><article>{{}}{clutter}</article></main><aside><div>{more}",
+        f"<nav>{LINKS}</nav><article class='post category-social tag-ads'>{{}}</article>{clutter}",
+    ]
+    markup = [frame.format(article) for frame in frames for article in articles]
+    result = extract_text(pages(spark, enumerate(markup)), model).orderBy("page_id").collect()
+    for row, article in zip(result, articles * len(frames), strict=True):
+        assert row.text.split("\n\n") == blocks_of(article), row.page_id
+
+
 def test_exported_trees_give_the_margins_of_spark(spark):
     points = np.random.default_rng(0).integers(6, size=(200, 4)).astype(np.float32)
     rows = [(Vectors.dense(point), float(point @ [1, -2, 1, 3] % 5 < 2)) for point in points]
