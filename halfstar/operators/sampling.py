@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,18 @@ class Strata:
         above = ((F.col("rating") > cut).cast("long") for cut in self.cuts)
         return sum(above, F.lit(0).cast("long"))
 
+    def after(self, share: float) -> "Strata":
+        """About what a draw of ``share`` leaves of each group."""
+        return Strata(self.cuts, [math.ceil((1 - share) * size) for size in self.sizes])
+
+    def proven_by(self, n_at_cut: Mapping[int, int]) -> bool:
+        """Whether the numbers of ratings equal to each cut show that the cuts are the quartiles."""
+        ends = list(accumulate(self.sizes))
+        runs = [(end - n_at_cut[number] + 1, end) for number, end in enumerate(ends[:-1])]
+        positions = [1 + quartile * (sum(self.sizes) - 1) for quartile in QUARTILES]
+        hits = [sum(first <= position <= last for position in positions) for first, last in runs]
+        return sum(hits) == len(QUARTILES) and all(hits) and runs[0][0] > 1
+
 
 def quartile_strata(rows: DataFrame) -> Strata:
     """Cut at the distinct, linearly interpolated rating quartiles that lie above the minimum."""
@@ -94,15 +106,47 @@ def is_drawn(
     ticketed: DataFrame, strata: Strata, share: float, stage: str, key: Sequence[str], seed: int
 ) -> Column:
     """The condition that selects a draw from rows that have its tickets."""
+    if not (quotas := _quotas(strata, share)):
+        return F.lit(False)
+    tickets = _count_tickets(ticketed, strata, share, stage)
+    return _within_quota(ticketed, strata.number(), _order(stage, key, seed), quotas, tickets)
+
+
+def nested_draw(
+    ticketed: DataFrame, guess: Strata, share: float, stage: str, key: Sequence[str], seed: int
+) -> tuple[Column, Strata]:
+    """:func:`is_drawn` and the strata, for rows that probably have the cuts of ``guess``.
+
+    A stratified draw seldom moves the quartiles of stars. The pass that counts the tickets also
+    checks the cuts, and only where they fail do the quartiles take passes of their own.
+    """
+    if guess.cuts:
+        tickets = _count_tickets(ticketed, guess, share, stage)
+        strata = Strata(guess.cuts, list(map(tickets.size, range(len(guess.sizes)))))
+        if strata.proven_by(tickets.tallies):
+            order, quotas = _order(stage, key, seed), _quotas(strata, share)
+            return _within_quota(ticketed, strata.number(), order, quotas, tickets), strata
+    strata = quartile_strata(ticketed)
+    return is_drawn(ticketed, strata, share, stage, key, seed), strata
+
+
+def _quotas(strata: Strata, share: float) -> dict[int, int]:
+    """Quotas are exact fractions: in floating point, ceil(100 * 0.07) is 8."""
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
+    exact = Fraction(str(share))
+    return {number: math.ceil(exact * size) for number, size in enumerate(strata.sizes) if size}
+
+
+def _count_tickets(rows: DataFrame, strata: Strata, share: float, stage: str) -> OrderStatistics:
+    likely = {n: _likely_last_ticket(share, max(size, 1)) for n, size in enumerate(strata.sizes)}
+    ticket, at_cut = F.col(_ticket_name(stage)), F.col("rating").isin(strata.cuts)
+    return OrderStatistics(rows, strata.number(), ticket, likely, tally=at_cut)
+
+
+def _order(stage: str, key: Sequence[str], seed: int) -> list[Column]:
     _, *later_digits = _digest_parts(stage, key, seed)
-    sizes = {number: size for number, size in enumerate(strata.sizes) if size}
-    # Quotas are exact fractions: in floating point, ceil(100 * 0.07) is 8.
-    quotas = {number: math.ceil(Fraction(str(share)) * size) for number, size in sizes.items()}
-    likely = {number: _likely_last_ticket(share, size) for number, size in sizes.items()}
-    order = [F.col(_ticket_name(stage)), *later_digits, F.col("rating"), F.col("_serial")]
-    return _within_quota(ticketed, strata.number(), order, quotas, likely)
+    return [F.col(_ticket_name(stage)), *later_digits, F.col("rating"), F.col("_serial")]
 
 
 def _ticket_name(stage: str) -> str:
@@ -128,16 +172,14 @@ def _within_quota(
     stratum: Column,
     order: Sequence[Column],
     quotas: Mapping[int, int],
-    likely: Mapping[int, tuple[int, int]],
+    counted: OrderStatistics,
 ) -> Column:
     """A condition that holds for each stratum's first rows in ``order``, as many as its quota.
 
-    A later sort key is only looked at where a quota ends among rows tied on the earlier ones.
+    ``counted`` is of the first sort key. A later one is only looked at where a quota ends among
+    rows tied on the earlier ones.
     """
-    if not quotas:
-        return F.lit(False)
-    value = order[0]
-    runs = OrderStatistics(rows, stratum, value, likely).find(quotas.items())
+    value, runs = order[0], counted.find(quotas.items())
     last = F.coalesce(*(F.when(stratum == number, run.high) for (number, _), run in runs.items()))
     left_over = {
         number: quota - run.first + 1 for (number, quota), run in runs.items() if quota < run.last
@@ -145,6 +187,7 @@ def _within_quota(
     if not left_over:
         return value <= last
     tied = stratum.isin(*left_over) & (value == last)
-    anywhere = dict.fromkeys(left_over, (0, _TICKETS))
-    among_tied = _within_quota(rows.filter(tied), stratum, order[1:], left_over, anywhere)
+    rows, anywhere = rows.filter(tied), dict.fromkeys(left_over, (0, _TICKETS))
+    counted = OrderStatistics(rows, stratum, order[1], anywhere)
+    among_tied = _within_quota(rows, stratum, order[1:], left_over, counted)
     return F.when(tied, among_tied).otherwise(value <= last)

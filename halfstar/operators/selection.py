@@ -5,6 +5,7 @@ that holds it. Each pass is a pre-aggregated count whose size depends on the num
 on the data, and repeated values cost nothing extra.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
@@ -37,6 +38,7 @@ class OrderStatistics:
     """The order of a numeric ``value`` within each of a few numbered groups.
 
     ``likely`` gives each group the range in which to look first. A wrong guess only costs a pass.
+    The first pass also counts each group's rows that meet ``tally``, as ``tallies``.
     """
 
     def __init__(
@@ -46,11 +48,13 @@ class OrderStatistics:
         value: Column,
         likely: Mapping[int, tuple[float, float]],
         bins: int = BINS,
+        tally: Column | bool = False,
     ):
-        self._rows = rows.select(group.alias("group"), value.alias("value"))
+        columns = {"group": group, "value": value, "tally": F.lit(tally)}
+        self._rows = rows.select(*(column.alias(name) for name, column in columns.items()))
         self._bins = bins
         spans = [Span(number, *bounds) for number, bounds in likely.items()]
-        histograms = self._count(spans, whole_groups=True)
+        histograms, self.tallies = self._count(spans, whole_groups=True)
         self._overview = {span.group: histograms[span] for span in spans}
 
     def size(self, group: int) -> int:
@@ -68,13 +72,13 @@ class OrderStatistics:
             for (group, rank), run in runs.items()
             if run.low < run.high and rank < run.last
         }:
-            histograms = self._count(sorted(set(undecided.values())), whole_groups=False)
+            histograms, _ = self._count(sorted(set(undecided.values())), whole_groups=False)
             for (group, rank), span in undecided.items():
                 runs[group, rank] = _run_at(rank, histograms[span], runs[group, rank].first)
         return runs
 
-    def _count(self, spans: list[Span], whole_groups: bool) -> dict[Span, list[tuple]]:
-        """Per span, the sorted ``(least, greatest, count)`` of each occupied bin."""
+    def _count(self, spans: list[Span], whole_groups: bool) -> tuple[dict[Span, list], Counter]:
+        """Per span, each occupied bin's ``(least, greatest, count)`` in order; and the tallies."""
         value = F.col("value")
         # Two more bins take the values below and above a span.
         width = self._bins + 2
@@ -87,13 +91,15 @@ class OrderStatistics:
             places.append(F.when(member, index * width + number))
         occupied = (
             self._rows.groupBy(F.coalesce(*places).alias("place"))
-            .agg(F.min(value), F.max(value), row_count())
+            .agg(F.min(value), F.max(value), row_count(), F.count_if("tally"))
             .dropna(subset="place")
         )
-        histograms = {span: [] for span in spans}
-        for place, *summary in sorted(occupied.collect()):
-            histograms[spans[place // width]].append(tuple(summary))
-        return histograms
+        histograms, tallies = {span: [] for span in spans}, Counter()
+        for place, *summary, tallied in sorted(occupied.collect()):
+            span = spans[place // width]
+            histograms[span].append(tuple(summary))
+            tallies[span.group] += tallied
+        return histograms, tallies
 
 
 def _run_at(rank: int, histogram: list[tuple], first: int) -> Run:

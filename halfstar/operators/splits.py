@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup, novelty
-from halfstar.operators.sampling import SEED, is_drawn, quartile_strata, ticketed_strata
+from halfstar.operators.sampling import SEED, Strata, is_drawn, nested_draw, ticketed_strata
 from halfstar.sources.scratch import Parts, materialize, scratch_scope
 
 ROW_KEY = ("row_key",)
@@ -114,7 +114,8 @@ def assign_sets(
     rows, strata = ticketed_strata(ratings, [split.stage for split in splits], key, seed)
     drawn = is_drawn(rows, strata, outer.share, outer.stage, key, seed)
     fitting, judged = outer.divide(rows, drawn)
-    labelled = _with_folders(fitting, inner, splits[-1].fit_name, key, seed)
+    innermost = splits[-1].fit_name
+    labelled = _with_folders(fitting, strata.after(outer.share), inner, innermost, key, seed)
     labelled = labelled.unionByName(_kept_in(judged, outer.eval_name))
     return labelled.select(*ratings.columns, "_folder", "_returned", "_dropped")
 
@@ -142,7 +143,12 @@ def _kept_in(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _with_folders(
-    rows: DataFrame, splits: Sequence[Split], innermost: str, key: Sequence[str], seed: int
+    rows: DataFrame,
+    guess: Strata,
+    splits: Sequence[Split],
+    innermost: str,
+    key: Sequence[str],
+    seed: int,
 ) -> DataFrame:
     """Add ``_folder``: where a row ends after successive splits that drop their cold rows.
 
@@ -152,7 +158,8 @@ def _with_folders(
     depth, undrawn = F.lit(0), F.lit(True)
     for split in splits:
         left = rows.filter(undrawn)
-        undrawn &= ~is_drawn(left, quartile_strata(left), split.share, split.stage, key, seed)
+        drawn, strata = nested_draw(left, guess, split.share, split.stage, key, seed)
+        undrawn, guess = undrawn & ~drawn, strata.after(split.share)
         depth += undrawn.cast("int")
     labelled = _kept_in(rows.filter(undrawn), innermost)
     if not splits:

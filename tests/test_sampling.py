@@ -13,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from halfstar.operators.sampling import quartile_strata, stratified_draw
+from halfstar.operators import sampling
+from halfstar.operators.sampling import Strata, nested_draw, quartile_strata, stratified_draw
 from halfstar.operators.selection import OrderStatistics
 from halfstar.operators.splits import SET_NAMES, nested_splits
 from tests import by_hand
@@ -66,6 +67,32 @@ def test_strata_are_cut_at_the_quartiles(spark, ratings):
     assert strata.sizes == [numbers[number] for number in range(len(strata.cuts) + 1)]
 
 
+def test_counts_never_prove_cuts_that_are_not_the_quartiles():
+    n_proven = 0
+    for rng in map(random.Random, range(20_000)):
+        ratings = rng.choices(range(5), k=rng.randint(1, 14))
+        cuts = sorted(rng.sample(range(5), rng.randint(1, 3)))
+        numbers = Counter(sum(cut < rating for cut in cuts) for rating in ratings)
+        strata = Strata(cuts, [numbers[number] for number in range(len(cuts) + 1)])
+        if strata.proven_by(dict(enumerate(map(ratings.count, cuts)))):
+            assert cuts == cuts_of(ratings)
+            n_proven += 1
+    assert n_proven > 50
+
+
+@pytest.mark.parametrize("cuts", [[1.5, 3.0, 4.0], [1.5, 2.5, 4.0], [0.5, 3.0], [3.0], []])
+def test_only_a_wrong_guess_of_the_cuts_costs_a_search_for_them(spark, monkeypatch, cuts):
+    rows, key, searches = random_ratings(501), ["row_key"], []
+    rows += [(1000 + n, 0, 0, 3.0, 0) for n in range(50)]
+    ticketed, strata = sampling.ticketed_strata(ratings_frame(spark, rows), ["test"], key, 1)
+    monkeypatch.setattr(sampling, "quartile_strata", lambda rows: searches.append(rows) or strata)
+    drawn, found = nested_draw(ticketed, Strata(cuts, [0] * (len(cuts) + 1)), 0.3, "test", key, 1)
+    expected = draw_by_sorting(rows, "0.3", lambda row: f"1:test:{row[0]}")
+    assert rows_of(ticketed.filter(drawn), *key) == sorted(row[:1] for row in expected)
+    assert found == strata and strata.cuts == [1.5, 3.0, 4.0]
+    assert len(searches) == (cuts != strata.cuts)
+
+
 @pytest.mark.parametrize(
     ("size", "share", "quota"), [(1, 0.1, 1), (10, 0.1, 1), (11, 0.1, 2), (100, 0.07, 7), (4, 1, 4)]
 )
