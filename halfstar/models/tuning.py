@@ -31,6 +31,7 @@ from halfstar.models.ladder import FINAL
 from halfstar.operators.elapsed import first_times, item_age, user_tenure, with_elapsed_buckets
 from halfstar.operators.grids import complete, for_each
 from halfstar.operators.joins import lookup, stack
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 # The shrinkage values tried, as first, last and count: 0 to 10 by 0.25, then 4 to 6 by 0.05.
@@ -316,5 +317,7 @@ def _residual_cells(path: ShrinkagePath, fitting: DataFrame, evaluation: DataFra
         .groupBy("role", "power", "item_age", "user_tenure")
         .agg(row_count().alias("n"), totals.alias("totals"))
     )
+    # b_f needs each age's cells together. They move before the grid multiplies them.
+    cells = cells.repartition(shuffle_partitions(cells.sparkSession), "item_age")
     per_lam = cells.select("*", F.posexplode("totals").alias("slot", "total")).drop("totals")
     return per_lam.withColumn("lam", array_of(map(sql_double, path.item_lams))[F.col("slot")])
