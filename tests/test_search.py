@@ -127,3 +127,14 @@ def test_ten_times_the_items_take_few_more_products_per_query(monkeypatch):
         _, scores = kernels._top_products(queries, floors, items, nothing, nothing, 10)
         np.testing.assert_allclose(np.sort(scores), np.sort(queries @ items.T)[:, -10:], atol=1e-12)
     assert scored[40_000] <= 1.5 * scored[4_000]
+
+
+def test_a_wave_holds_only_a_few_copies_of_an_entry(spark, heavy_users):
+    *_, entries = heavy_users
+    waves = similarity._tiles(
+        spark.createDataFrame(entries),
+        TaskSizes(task_entries=8000, task_products=1000),
+        lambda wave: wave.agg(F.sum(F.size("items"))),
+    )
+    copies = [shipped / len(entries) for (shipped,) in waves.collect()]
+    assert max(copies) < 3.5 and sum(copies) > 12
