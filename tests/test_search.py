@@ -138,3 +138,42 @@ def test_a_wave_holds_only_a_few_copies_of_an_entry(spark, heavy_users):
     )
     copies = [shipped / len(entries) for (shipped,) in waves.collect()]
     assert max(copies) < 3.5 and sum(copies) > 12
+
+
+def probes_of_exact_search(spark, monkeypatch, queries, items, sizes):
+    """How many pairs of a query and a page each step of a search for the best five takes on."""
+    searched, search = [], vector_search._Index.search
+
+    def counting(index, probes, k):
+        searched.append(probes.count())
+        return search(index, probes, k)
+
+    monkeypatch.setattr(vector_search._Index, "search", counting)
+    tables = [
+        spark.createDataFrame(enumerate(matrix.tolist()), f"{key} long, vector array<double>")
+        for key, matrix in (("query_id", queries), ("item_id", items))
+    ]
+    nothing = spark.range(0).selectExpr("id AS query_id", "id AS item_id")
+    found = top_products(*tables, nothing, 5, sizes).toPandas().sort_values(["query_id", "rank"])
+    best = -np.sort(-queries @ items.T)[:, :5]
+    np.testing.assert_allclose(found.score, best.ravel(), atol=1e-12)
+    return searched
+
+
+def test_the_shortlist_settles_most_lists(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    items = rng.normal(size=(5000, 5)) * rng.lognormal(sigma=0.5, size=(5000, 1))
+    queries, sizes = rng.normal(size=(100, 5)), SearchSizes(8, 300)
+    # As with film effects, all queries weigh one axis alike, and its longest items are the worst.
+    queries[:, 0], items[:, 0] = 1, 2 - rng.lognormal(size=5000)
+    first, *later = probes_of_exact_search(spark, monkeypatch, queries, items, sizes)
+    assert sum(later) < first == 100
+
+
+def test_many_promising_pages_are_searched_in_waves(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    queries, items = rng.normal(size=(200, 5)), rng.normal(size=(600, 5))
+    items /= np.linalg.norm(items, axis=1, keepdims=True)
+    sizes = SearchSizes(8, 16, wave_copies=8, smallest_wave=1)
+    _, *later = probes_of_exact_search(spark, monkeypatch, queries, items, sizes)
+    assert len(later) > 1 and max(later) < 1.5 * sizes.wave_copies * len(queries)
