@@ -177,3 +177,10 @@ def test_many_promising_pages_are_searched_in_waves(spark, monkeypatch):
     sizes = SearchSizes(8, 16, wave_copies=8, smallest_wave=1)
     _, *later = probes_of_exact_search(spark, monkeypatch, queries, items, sizes)
     assert len(later) > 1 and max(later) < 1.5 * sizes.wave_copies * len(queries)
+
+
+def test_more_entries_make_more_tiles_rather_than_shared_ones(spark, heavy_users):
+    *_, entries = heavy_users
+    tiles = similarity._tiles(spark.createDataFrame(entries), TaskSizes(task_entries=4000))
+    n_rows, n_shared = tiles.agg(F.count("low"), F.count("share")).first()
+    assert n_shared == 0 < n_rows
