@@ -1,16 +1,19 @@
 """Item and user effects at the joint minimum of the penalised squared error."""
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import row_count, shrunk_mean
 from halfstar.models.additive import DEFAULT_LAMBDA, ItemTotals
+from halfstar.operators import kernels
+from halfstar.operators.blocks import UserBlocks
 from halfstar.operators.joins import lookup, stack
 from halfstar.operators.progress import Progress
-from halfstar.sources.scratch import LoopState
+from halfstar.sources.scratch import LoopState, materialize
 
 
 @dataclass(frozen=True)
@@ -38,25 +41,50 @@ def fit_jointly(
     A fit that stalls raises. It ends unconverged only if the caller sets ``max_iterations``.
     """
     totals = ItemTotals.of(ratings)
-    user_state, item_state = LoopState(ratings.sparkSession), LoopState(ratings.sparkSession)
+    rows = ratings.select("user_id", "item_id", totals.deviation().alias("deviation"))
+    with UserBlocks(rows, totals.n_ratings).kept() as blocks:
+        return _descend(blocks, totals, float(lam), tolerance, max_iterations)
 
-    def refit(key: str, target: Column, others: DataFrame) -> DataFrame:
-        """``(key, n, b)`` for what the other side's ``(id, effect)`` leave of ``target``."""
-        other_key, other_effect = others.columns
-        effect = shrunk_mean(target - F.col(other_effect), lam).alias("b")
-        return lookup(ratings, others, other_key).groupBy(key).agg(row_count().alias("n"), effect)
 
-    def with_change(items: DataFrame, column: str, target: Column) -> DataFrame:
+def _descend(
+    blocks: UserBlocks, totals: ItemTotals, lam: float, tolerance: float, max_iterations: int | None
+) -> JointFit:
+    """The iterations. Ratings and user effects stay in their blocks; only item figures move."""
+    spark = blocks.rows.sparkSession
+    user_state, item_state = LoopState(spark), LoopState(spark)
+
+    def refit(items: DataFrame, column: str, scale: float, back_to_items: bool) -> DataFrame:
+        """:func:`~halfstar.operators.kernels.refit_users` for a column of item effects."""
+        effects = items.select("item_id", F.col(column).alias("effect"))
+        target = scale * F.col("deviation")
+
+        def user_effects(rows: DataFrame) -> DataFrame:
+            effect = shrunk_mean(target - F.col("effect"), lam).alias("b")
+            by_user = lookup(rows, effects, "item_id").groupBy("user_id")
+            return by_user.agg(row_count().alias("n"), effect)
+
+        def item_totals(rows: DataFrame) -> DataFrame:
+            users = user_state.store(user_effects(rows).drop("n"))
+            total = F.sum(target - F.col("b")).alias("total")
+            return lookup(rows, users, "user_id").groupBy("item_id").agg(total)
+
+        of_block = partial(kernels.refit_users, scale=scale, lam=lam, back_to_items=back_to_items)
+        if back_to_items:
+            return blocks.reduce([effects], of_block, item_totals, "item_id long, total double")
+        return blocks.reduce([effects], of_block, user_effects, "user_id long, n long, b double")
+
+    def with_change(items: DataFrame, column: str, scale: float) -> DataFrame:
         """Add the ``change`` in a column of item effects from refitting users and then items."""
-        users = user_state.store(refit("user_id", target, items.select("item_id", column)))
-        again = refit("item_id", target, users.drop("n")).selectExpr("item_id", "b AS again")
-        changed = items.join(again, "item_id").withColumn("change", F.col("again") - F.col(column))
-        return item_state.store(changed.drop("again"))
+        shares = refit(items, column, scale, back_to_items=True)
+        left = shares.groupBy("item_id").agg(F.sum("total").alias("total"))
+        again = F.col("total") / (F.col("n") + lam)
+        changed = items.join(left, "item_id").withColumn("change", again - F.col(column))
+        return item_state.store(changed.drop("total"))
 
     start = totals.effects(lam).selectExpr("item_id", "item_n AS n", "b_i AS b", "0D AS direction")
-    items = with_change(start, "b", totals.deviation()).withColumnRenamed("change", "gap")
+    items = with_change(start, "b", scale=1.0).withColumnRenamed("change", "gap")
     b, gap, direction, change = map(F.col, ("b", "gap", "direction", "change"))
-    weight, previous_size = F.col("n") + float(lam), float("inf")
+    weight, previous_size = F.col("n") + lam, float("inf")
     progress = Progress("the joint fit")
     for iteration in count():
         figures = items.agg(F.max(F.abs(gap)), F.sum(weight * gap * gap)).first()
@@ -65,12 +93,12 @@ def fit_jointly(
             break
         progress.record(widest)
         items = items.withColumn("direction", gap + size / previous_size * direction)
-        items = with_change(items, "direction", F.lit(0.0))
+        items = with_change(items, "direction", scale=0.0)
         step = -size / items.agg(F.sum(weight * direction * change)).first()[0]
         items = items.withColumns({"b": b + step * direction, "gap": gap + step * change})
         previous_size = size
 
-    users = refit("user_id", totals.deviation(), items.select("item_id", "b"))
+    users = materialize(refit(items, "b", scale=1.0, back_to_items=False))
     sides = {"item": items.select("item_id", "n", "b"), "user": users}
     effects = stack("kind", **{kind: side.toDF("id", "n", "b") for kind, side in sides.items()})
     return JointFit(effects.select("kind", "id", "n", "b"), widest <= tolerance, iteration, widest)

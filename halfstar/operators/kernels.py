@@ -73,6 +73,22 @@ def alternate(rows: pa.Table, items: pa.Table, penalty: float, back_to_items: bo
     return pa.Table.from_batches([result])
 
 
+def refit_users(
+    rows: pa.Table, items: pa.Table, scale: float, lam: float, back_to_items: bool
+) -> pa.Table:
+    """A block's ``(user_id, n, b)`` for what the items' ``effect`` leaves of the scaled deviation.
+
+    With ``back_to_items``, each item's ``total`` of what those user effects leave of it instead.
+    """
+    (user_ids, user), item = _numbered(rows["user_id"]), _places(rows, items, "item_id")
+    target, n = scale * rows["deviation"].to_numpy(), np.bincount(user)
+    effects = np.bincount(user, target - items["effect"].to_numpy()[item]) / (n + lam)
+    if not back_to_items:
+        return pa.table({"user_id": user_ids, "n": n, "b": effects})
+    totals = np.bincount(item, target - effects[user], len(items))
+    return pa.table({"item_id": items["item_id"], "total": totals})
+
+
 def quadratic_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's sums of products of the terms: 1, each feature, each two features and the target.
 
