@@ -2,9 +2,10 @@
 
 import sys
 from collections.abc import Sequence
+from functools import partial
 from itertools import product, starmap
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.aggregates import array_of, rmse, row_count, shrunk_mean, shrunk_sql
@@ -12,6 +13,8 @@ from halfstar.functions.stars import clamp
 from halfstar.functions.time import rating_year
 from halfstar.models.additive import DEFAULT_LAMBDA, is_warm
 from halfstar.models.tuning import WHOLE_LAMBDAS
+from halfstar.operators import kernels
+from halfstar.operators.blocks import UserBlocks
 from halfstar.operators.grids import complete, for_each
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
@@ -23,31 +26,62 @@ def cross_validate(
     """``(fold, lam, n_scored, rmse, cv_rmse)`` of unclamped ``mu + b_i + b_u``.
 
     A row's fold is its ``row_key`` modulo ``n_folds``. Each fold's warm rows are predicted from a
-    fit on the other folds; ``cv_rmse`` pools the folds. All fits share three passes: items and
-    users keep one array element per fit, and a row reads the elements of its own fold.
+    fit on the other folds; ``cv_rmse`` pools the folds. All fits share their passes: items keep one
+    array element per fit, and a user is fitted and scored within one block, so that the users'
+    effects, one per fold and shrinkage, never move.
     """
     folds = range(n_folds)
-    rows = ratings.withColumn("fold", F.pmod("row_key", F.lit(n_folds)))
-    counts_without_fold = array_of(f"count_if(fold != {fold})" for fold in folds)
+    fold = F.pmod("row_key", F.lit(n_folds)).alias("fold")
+    rows = ratings.select("user_id", "item_id", "rating", fold).dropna(subset="fold")
 
     items = materialize(
         rows.groupBy("item_id").agg(
-            counts_without_fold.alias("item_n"),
+            row_count().alias("n"),
+            _counts_without(folds).alias("item_n"),
             array_of(f"sum(if(fold != {fold}, rating, 0))" for fold in folds).alias("item_stars"),
         )
     )
     means = array_of(f"try_divide(sum(item_stars[{fold}]), sum(item_n[{fold}]))" for fold in folds)
-    mu = F.lit(items.agg(means).first()[0]).cast("array<double>")
+    means, n_rows = items.agg(means, F.sum("n")).first()
     excess = array_of(f"item_stars[{fold}] - item_n[{fold}] * mu[{fold}]" for fold in folds)
-    items = items.withColumn("mu", mu).select("item_id", "item_n", excess.alias("item_excess"))
-    rows = lookup(rows, items, "item_id").withColumn("mu", mu)
+    items = items.withColumn("mu", F.lit(means).cast("array<double>"))
+    items = items.select("item_id", "item_n", excess.alias("item_excess"))
+
+    shares = UserBlocks(rows, n_rows or 0).reduce(
+        [items],
+        partial(kernels.fold_errors, means=means, lams=lams),
+        partial(_fold_errors, items=items, means=means, lams=lams),
+        "fold long, n_scored long, squared_errors array<double>",
+    )
+    totals = array_of(f"sum(squared_errors[{slot}])" for slot in range(len(lams)))
+    sums = shares.groupBy("fold").agg(
+        F.sum("n_scored").alias("n_scored"), totals.alias("squared_errors")
+    )
+    sums = complete(sums, [{"fold": fold} for fold in folds], counts=["n_scored"])
+    total, n_scored = F.col("squared_errors")[F.col("slot")], F.col("n_scored")
+    all_folds = Window.partitionBy("slot")
+    return for_each(sums, [{"slot": slot, "lam": lam} for slot, lam in enumerate(lams)]).select(
+        "fold",
+        "lam",
+        "n_scored",
+        F.sqrt(total / n_scored).alias("rmse"),
+        F.sqrt(F.sum(total).over(all_folds) / F.sum(n_scored).over(all_folds)).alias("cv_rmse"),
+    )
+
+
+def _fold_errors(
+    rows: DataFrame, items: DataFrame, means: list[float | None], lams: Sequence[float]
+) -> DataFrame:
+    """:func:`~halfstar.operators.kernels.fold_errors` by joins, for users of any size."""
+    folds = range(len(means))
+    rows = lookup(rows, items, "item_id").withColumn("mu", F.lit(means).cast("array<double>"))
 
     def user_excess(fold: int, lam: float) -> str:
         item_effect = shrunk_sql(f"item_excess[{fold}]", f"item_n[{fold}]", lam)
         return f"sum(if(fold != {fold}, rating - mu[{fold}] - {item_effect}, 0))"
 
     users = rows.groupBy("user_id").agg(
-        counts_without_fold.alias("user_n"),
+        _counts_without(folds).alias("user_n"),
         array_of(starmap(user_excess, product(folds, lams))).alias("user_excess"),
     )
 
@@ -56,7 +90,7 @@ def cross_validate(
         return f"sum(pow(deviation - {shrunk_sql('excess', 'n', lam)} - {user_effect}, 2))"
 
     own_fold = "rating - mu[fold] AS deviation", "item_excess[fold] AS excess", "item_n[fold] AS n"
-    sums = (
+    return (
         lookup(rows.selectExpr("user_id", "fold", *own_fold), users, "user_id")
         .filter("n > 0 AND user_n[fold] > 0")
         .groupBy("fold")
@@ -65,16 +99,10 @@ def cross_validate(
             array_of(starmap(squared_error, enumerate(lams))).alias("squared_errors"),
         )
     )
-    sums = complete(sums, [{"fold": fold} for fold in folds], counts=["n_scored"])
-    total, n_scored = F.col("squared_errors")[F.col("slot")], F.col("n_scored")
-    all_folds = Window.partitionBy("slot")
-    return for_each(sums, [{"slot": slot, "lam": lam} for slot, lam in enumerate(lams)]).select(
-        "fold",
-        "lam",
-        "n_scored",
-        F.sqrt(total / n_scored).alias("rmse"),
-        F.sqrt(F.sum(total).over(all_folds) / F.sum(n_scored).over(all_folds)).alias("cv_rmse"),
-    )
+
+
+def _counts_without(folds: range) -> Column:
+    return array_of(f"count_if(fold != {fold})" for fold in folds)
 
 
 def backtest(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:

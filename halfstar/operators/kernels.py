@@ -5,7 +5,7 @@ task, so executors need NumPy and Arrow but not this package.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +89,30 @@ def refit_users(
     return pa.table({"item_id": items["item_id"], "total": totals})
 
 
+def fold_errors(
+    rows: pa.Table, items: pa.Table, means: Sequence[float | None], lams: Sequence[float]
+) -> pa.Table:
+    """A block's ``(fold, n_scored, squared_errors)``, its users being fitted on the other folds."""
+    (user_ids, user), item = _numbered(rows["user_id"]), _places(rows, items, "item_id")
+    folds, ratings = rows["fold"].to_numpy(), rows["rating"].to_numpy()
+    counts, excesses = _matrix(items["item_n"]).T, _matrix(items["item_excess"]).T
+    sums = []
+    for fold, (mu, item_n, excess) in enumerate(zip(means, counts, excesses)):
+        fitted = folds != fold
+        user_n = np.bincount(user[fitted], minlength=len(user_ids))
+        scored = np.flatnonzero(~fitted & (item_n[item] > 0) & (user_n[user] > 0))
+        if not len(scored):
+            continue
+        deviations, judged, squared_errors = ratings - mu, user[scored], []
+        for lam in lams:
+            left = deviations - (excess / (np.maximum(item_n, 1) + lam))[item]
+            user_effects = np.bincount(user, left * fitted)[judged] / (user_n[judged] + lam)
+            squared_errors.append(np.square(left[scored] - user_effects).sum())
+        sums.append({"fold": fold, "n_scored": len(scored), "squared_errors": squared_errors})
+    types = {"fold": pa.int64(), "n_scored": pa.int64(), "squared_errors": pa.list_(pa.float64())}
+    return pa.Table.from_pylist(sums, pa.schema(types))
+
+
 def quadratic_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's sums of products of the terms: 1, each feature, each two features and the target.
 
