@@ -113,6 +113,29 @@ def fold_errors(
     return pa.Table.from_pylist(sums, pa.schema(types))
 
 
+def genre_audiences(rows: pa.Table, items: pa.Table) -> pa.Table:
+    """``(genre, rating_year, n, n_users, stars)`` for each of a few disjoint sets of users."""
+    keys = ["genre", "rating_year"]
+    figures = [([], "count_all"), ("user_id", "count_distinct"), ("rating", "sum")]
+    sums = pa.concat_tables(
+        part.group_by(keys, use_threads=False).aggregate(figures) for part in _by_genre(rows, items)
+    )
+    names = {"count_all": "n", "user_id_count_distinct": "n_users", "rating_sum": "stars"}
+    return sums.select([*keys, *names]).rename_columns(names)
+
+
+def _by_genre(rows: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
+    """Each row once for every ``genre`` in its item's ``labels``, some whole users at a time."""
+    item = pc.index_in(rows["item_id"], items["item_id"])
+    n_turns = len(rows) // _MATRIX_CELLS + 1
+    turns = _numbered(rows["user_id"])[1] % n_turns
+    for turn in range(n_turns):
+        own = np.flatnonzero(turns == turn)
+        labels = items["labels"].take(item.take(own)).combine_chunks()
+        copies = rows.take(own[pc.list_parent_indices(labels).to_numpy()])
+        yield copies.append_column("genre", labels.flatten())
+
+
 def quadratic_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's sums of products of the terms: 1, each feature, each two features and the target.
 

@@ -9,6 +9,8 @@ from halfstar.functions.aggregates import row_count
 from halfstar.functions.catalogue import genre_labels
 from halfstar.functions.stars import RATING_COLUMNS, on_scale
 from halfstar.functions.time import rating_year
+from halfstar.operators import kernels
+from halfstar.operators.blocks import UserBlocks
 from halfstar.operators.grids import complete
 from halfstar.operators.joins import lookup, stack
 
@@ -85,16 +87,35 @@ def overview(ratings: DataFrame, films: DataFrame) -> DataFrame:
 
 
 def genre_years(ratings: DataFrame, films: DataFrame) -> DataFrame:
-    """``(genre, rating_year, n_ratings, n_users, mean_rating)`` for each single genre."""
+    """``(genre, rating_year, n_ratings, n_users, mean_rating)`` for each single genre.
+
+    No user is in two blocks, so the blocks' distinct users add up and no list of them is kept.
+    """
     labels = films.select("item_id", genre_labels(F.col("genres")).alias("labels"))
+    year = rating_year(F.col("ts")).alias("rating_year")
+    dated = ratings.select("user_id", "item_id", "rating", year)
+
+    def audiences(rows: DataFrame) -> DataFrame:
+        return (
+            lookup(rows, labels, "item_id")
+            .withColumn("genre", F.explode("labels"))
+            .groupBy("genre", "rating_year")
+            .agg(
+                row_count().alias("n"),
+                F.count_distinct("user_id").alias("n_users"),
+                F.sum("rating").alias("stars"),
+            )
+        )
+
+    schema = "genre string, rating_year long, n long, n_users long, stars double"
     return (
-        lookup(ratings, labels, "item_id")
-        .withColumn("genre", F.explode("labels"))
-        .groupBy("genre", rating_year(F.col("ts")).alias("rating_year"))
+        UserBlocks(dated, dated.count())
+        .reduce([labels], kernels.genre_audiences, audiences, schema)
+        .groupBy("genre", "rating_year")
         .agg(
-            row_count().alias("n_ratings"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.avg("rating").alias("mean_rating"),
+            F.sum("n").alias("n_ratings"),
+            F.sum("n_users").alias("n_users"),
+            (F.sum("stars") / F.sum("n")).alias("mean_rating"),
         )
     )
 
