@@ -28,6 +28,7 @@ from halfstar.models.additive import (
     effect_from_cells,
 )
 from halfstar.models.ladder import FINAL
+from halfstar.operators.blocks import UserBlocks
 from halfstar.operators.elapsed import first_times, item_age, user_tenure, with_elapsed_buckets
 from halfstar.operators.grids import complete, for_each
 from halfstar.operators.joins import lookup, stack
@@ -73,7 +74,9 @@ class ShrinkagePath:
         item_lams = sorted(set(item_lams))
         excess = array_of(f"sum(deviation - {_item_effect(lam)})" for lam in item_lams)
         users = (
-            lookup(ratings.withColumn("deviation", totals.deviation()), totals.table, "item_id")
+            UserBlocks(ratings, totals.n_ratings)
+            .lookup([totals.table], ["user_id", "rating", "ts", "item_n", "item_excess"])
+            .withColumn("deviation", totals.deviation())
             .groupBy("user_id")
             .agg(
                 row_count().alias("user_n"),
@@ -92,6 +95,14 @@ class ShrinkagePath:
         rows = lookup(rows, self.totals.table, "item_id", "inner")
         return lookup(rows, self.users, "user_id", "inner")
 
+    def attach_in_blocks(self, blocks: UserBlocks, *columns: str) -> DataFrame:
+        """:meth:`attach_warm` for a whole set of ratings, keeping just ``ts`` and ``columns``."""
+        tables = [self.totals.table, self.users]
+        attached = {name for table in tables for name in table.columns} - {"item_id", "user_id"}
+        rows = blocks.lookup(tables, {"rating", "ts", *columns, *attached})
+        warm = rows.filter("item_n IS NOT NULL AND user_n IS NOT NULL")
+        return warm.withColumn("deviation", self.totals.deviation())
+
     def residual(self, item_lam: float, user_lam: float) -> str:
         """SQL for ``rating - mu - b_i - b_u`` at the given shrinkage."""
         position = self.item_lams.index(item_lam)
@@ -165,7 +176,7 @@ def attach_grid(
     lam = array_of(map(sql_double, lams))[F.col("slot")]
     totals = array_of(f"sum({path.residual(lam, lam)})" for lam in lams)
     cells = materialize(
-        path.attach_warm(fitting)
+        path.attach_in_blocks(UserBlocks(fitting, path.totals.n_ratings))
         .groupBy(item_age().alias(ITEM_AGE.key), user_tenure().alias(TENURE.key))
         .agg(row_count().alias("n"), F.posexplode(totals).alias("slot", "total"))
     )
@@ -308,9 +319,10 @@ def _residual_cells(path: ShrinkagePath, fitting: DataFrame, evaluation: DataFra
     judged_anchors = first_times(evaluation, "user_id").toDF("user_id", "judged_first_ts")
     anchor = F.when(judged, F.col("judged_first_ts")).otherwise(F.col("user_first_ts"))
     totals = array_of(f"sum(pow({path.residual(lam, lam)}, power))" for lam in path.item_lams)
+    rows = stack("role", fitted=fitting, judged=evaluation)
     cells = materialize(
         replace(path, users=path.users.join(judged_anchors, "user_id", "left"))
-        .attach_warm(stack("role", fitted=fitting, judged=evaluation))
+        .attach_in_blocks(UserBlocks(rows, rows.count()), "role")
         .withColumn("user_first_ts", anchor)
         .withColumns({"item_age": F.when(~judged, item_age()), "user_tenure": user_tenure()})
         .withColumn("power", F.explode(F.when(judged, F.lit([1, 2])).otherwise(F.lit([1]))))
