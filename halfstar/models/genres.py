@@ -5,6 +5,7 @@ Functions that take a ``model`` expect one from :func:`fit_with_labels`.
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
@@ -17,6 +18,8 @@ from halfstar.functions.catalogue import genre_labels
 from halfstar.functions.vectors import array_sum
 from halfstar.models import additive
 from halfstar.models.additive import DEFAULT_LAMBDA, AdditiveModel, ItemTotals
+from halfstar.operators import kernels
+from halfstar.operators.blocks import UserBlocks
 from halfstar.operators.joins import lookup
 from halfstar.operators.progress import Progress
 from halfstar.operators.ridge import label_weights
@@ -40,9 +43,13 @@ def fit_with_labels(
 
 def genre_residuals(model: AdditiveModel, ratings: DataFrame, *by: str) -> DataFrame:
     """The count ``n`` and the ``total`` of the residuals per ``genre`` and the keys ``by``."""
+    residuals = model.block_residuals(UserBlocks(ratings, model.n_ratings), [*by, "labels"])
+    return _sums_per_genre(residuals, *by)
+
+
+def _sums_per_genre(residuals: DataFrame, *by: str) -> DataFrame:
     return (
-        model.residuals(ratings)
-        .withColumn("genre", F.explode("labels"))
+        residuals.withColumn("genre", F.explode("labels"))
         .groupBy(*by, "genre")
         .agg(row_count().alias("n"), F.sum("residual").alias("total"))
     )
@@ -65,9 +72,18 @@ def user_tastes(model: AdditiveModel, ratings: DataFrame) -> DataFrame:
 
     Ratings are summed per genre first, so even the busiest user has one entry per genre.
     """
-    entries = F.collect_list(F.struct("genre", F.struct("n", "total")))
-    per_genre = genre_residuals(model, ratings, "user_id")
-    return per_genre.groupBy("user_id").agg(F.map_from_entries(entries).alias("tastes"))
+
+    def tastes(rows: DataFrame) -> DataFrame:
+        entries = F.collect_list(F.struct("genre", F.struct("n", "total")))
+        per_genre = _sums_per_genre(model.residuals(rows), "user_id")
+        return per_genre.groupBy("user_id").agg(F.map_from_entries(entries).alias("tastes"))
+
+    return UserBlocks(ratings.select("user_id", "item_id", "rating"), model.n_ratings).reduce(
+        [model.items.select("item_id", "b_i", "labels"), model.users.select("user_id", "b_u")],
+        partial(kernels.genre_tastes, mu=model.mu),
+        tastes,
+        "user_id long, tastes map<string, struct<n: long, total: double>>",
+    )
 
 
 def with_tastes(rows: DataFrame, tastes: DataFrame) -> DataFrame:

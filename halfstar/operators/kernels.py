@@ -124,6 +124,25 @@ def genre_audiences(rows: pa.Table, items: pa.Table) -> pa.Table:
     return sums.select([*keys, *names]).rename_columns(names)
 
 
+def genre_tastes(rows: pa.Table, items: pa.Table, users: pa.Table, mu: float) -> pa.Table:
+    """``(user_id, tastes)``: for a block's users, the ``(n, total)`` of residuals in each genre."""
+    prediction = mu
+    for table, key, effect in (items, "item_id", "b_i"), (users, "user_id", "b_u"):
+        prediction = pc.add(prediction, table[effect].take(pc.index_in(rows[key], table[key])))
+    rows = rows.append_column("residual", pc.subtract(rows["rating"], prediction))
+    found, figures = [], [([], "count_all"), ("residual", "sum")]
+    for part in _by_genre(rows, items):
+        sums = part.group_by(["user_id", "genre"], use_threads=False).aggregate(figures)
+        sums = sums.sort_by("user_id").select(["user_id", "genre", "count_all", "residual_sum"])
+        user_ids, user = _numbered(sums["user_id"])
+        _, genres, *taste = (column.combine_chunks() for column in sums.columns)
+        starts = np.searchsorted(user, np.arange(len(user_ids) + 1))
+        taste = pa.StructArray.from_arrays(taste, ["n", "total"])
+        tastes = pa.MapArray.from_arrays(starts, genres, taste)
+        found.append(pa.table({"user_id": user_ids, "tastes": tastes}))
+    return pa.concat_tables(found)
+
+
 def _by_genre(rows: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
     """Each row once for every ``genre`` in its item's ``labels``, some whole users at a time."""
     item = pc.index_in(rows["item_id"], items["item_id"])
