@@ -88,8 +88,12 @@ def user_tastes(model: AdditiveModel, ratings: DataFrame) -> DataFrame:
 
 def with_tastes(rows: DataFrame, tastes: DataFrame) -> DataFrame:
     """Add ``tastes``: for each of a row's ``labels``, its user's entry in :func:`user_tastes`."""
-    relevant = F.transform("labels", lambda genre: F.try_element_at(F.col("tastes"), genre))
-    return lookup(rows, tastes, "user_id").withColumn("tastes", relevant)
+    return lookup(rows, tastes, "user_id").withColumn("tastes", relevant_tastes())
+
+
+def relevant_tastes() -> Column:
+    """Of a user's whole map of ``tastes``, the entry for each of the row's ``labels``."""
+    return F.transform("labels", lambda genre: F.try_element_at(F.col("tastes"), genre))
 
 
 def mean_over_genres(figure: Callable[[Column, Column], Column]) -> Column:

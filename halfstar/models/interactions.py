@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from halfstar.functions.stars import clamp
 from halfstar.models import genres
 from halfstar.models.additive import AdditiveModel
+from halfstar.operators.blocks import UserBlocks
 from halfstar.operators.elapsed import item_age, user_tenure
 from halfstar.operators.regression import fit_quadratic, quadratic
 from halfstar.sources.bundles import Bundle
 from halfstar.sources.scratch import materialize
 
+_INPUTS = ("ts", "item_first_ts", "user_first_ts", "item_n", "user_n", "labels", "tastes")
+
 
 @dataclass(frozen=True)
 class FeatureModel:
@@ -29,7 +32,8 @@ class FeatureModel:
     def fit(cls, ratings: DataFrame, films: DataFrame, penalty: float = 1.0) -> "FeatureModel":
         base = genres.fit_with_labels(ratings, films)
         tastes = materialize(genres.user_tastes(base, ratings))
-        rows = genres.with_tastes(base.residuals(ratings), tastes)
+        rows = base.block_residuals(UserBlocks(ratings, base.n_ratings), _INPUTS, [tastes])
+        rows = rows.withColumn("tastes", genres.relevant_tastes())
         features = _features(base, leave_out_own_rating=True)
         target = F.col("rating") - base.prediction(terms=())
         return cls(base, tastes, fit_quadratic(rows, list(features.values()), target, penalty))
