@@ -133,9 +133,9 @@ def taste_segments(
     hashed to a fixed number of axes. They are then checked, and if need be improved, on the genres
     themselves, until at most one user in a hundred is nearer to another segment's mean.
     """
-    taste = (F.col("total") / (F.col("n") + model.lam)).alias("taste")
-    residuals = genre_residuals(model, ratings, "user_id")
-    tastes = materialize(residuals.select("user_id", "genre", taste))
+    taste = (F.col("sums.total") / (F.col("sums.n") + model.lam)).alias("taste")
+    sums = user_tastes(model, ratings).select("user_id", F.explode("tastes").alias("genre", "sums"))
+    tastes = materialize(sums.select("user_id", "genre", taste))
     users = model.users.select("user_id", F.col("user_n").alias("n_ratings"))
     if tastes.isEmpty():
         return users.withColumns({"segment": F.lit(0).cast("long"), "distance": F.lit(0.0)})
