@@ -9,6 +9,7 @@ ratings towards 0, because its mean cannot be trusted.
 
 A fit takes at most three passes over the ratings however many effects it has: one for items, one
 for users, and one that sums the residuals into small cells from which all context effects follow.
+The last two share one shuffle of a large set, unless a user is too busy to fit a block.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 from halfstar.functions.aggregates import row_count, shrunk_mean
 from halfstar.functions.stars import clamp
 from halfstar.functions.time import rating_hour, rating_year
+from halfstar.models.user_totals import UserTotals
 from halfstar.operators.blocks import UserBlocks
 from halfstar.operators.elapsed import anchor_table, item_age, user_tenure
 from halfstar.operators.grids import single_row
 from halfstar.operators.joins import keys_of, lookup, union_all
 from halfstar.sources.bundles import Bundle
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_together
 
 DEFAULT_LAMBDA = 4.8
 
@@ -267,7 +269,10 @@ def fit(
     items = totals.effects(lam)
     if films is not None:
         items = materialize(items.join(films.select("item_id", "genres"), "item_id", "left"))
-    blocks = UserBlocks(ratings, totals.n_ratings)
+    blocks = _blocks_for(ratings, totals.n_ratings, items, context)
+    if blocks.holds_all_users:
+        users, tables = _fit_in_blocks(blocks, totals.mu, context, lam)
+        return AdditiveModel(totals.mu, totals.n_ratings, float(lam), items, users, tables)
     users = materialize(
         blocks.lookup([items], ["user_id", "rating", "ts", ITEM.name])
         .groupBy("user_id")
@@ -280,8 +285,8 @@ def fit(
     model = AdditiveModel(totals.mu, totals.n_ratings, float(lam), items, users)
     if not context:
         return model
-    residuals = model.block_residuals(blocks, _key_inputs(context))
-    return replace(model, context=_fit_context(residuals, context, lam))
+    cells = materialize(_cells(model.block_residuals(blocks, _key_inputs(context)), context))
+    return replace(model, context=_fit_context(cells, context, lam))
 
 
 def fit_items(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> AdditiveModel:
@@ -324,25 +329,57 @@ def effect_from_cells(
     )
 
 
-def _fit_context(
-    residuals: DataFrame, effects: Sequence[Effect], lam: float
-) -> dict[Effect, DataFrame]:
-    """Fit all context effects from one pass, with a grouping set for each family of cells."""
+def _blocks_for(
+    ratings: DataFrame, n_ratings: int, items: DataFrame, context: Sequence[Effect]
+) -> UserBlocks:
+    """Blocks with just the columns of the ratings and the items that a fit reads."""
+    needed = {"user_id", "item_id", "rating", "ts", ITEM.name, *_key_inputs(context)}
+    rows, items = (table.drop(*set(table.columns) - needed) for table in (ratings, items))
+    return UserBlocks(rows.withColumn("judged", F.lit(False)), n_ratings, [items])
+
+
+def _fit_in_blocks(
+    blocks: UserBlocks, mu: float, context: Sequence[Effect], lam: float
+) -> tuple[DataFrame, dict[Effect, DataFrame]]:
+    """The users' table and those of the context effects, from one shuffle of the ratings."""
+    totals = UserTotals(blocks, mu, lambda items: [items["b_i"].to_numpy()])
+    user_effect = F.col("user_excess")[0] / (F.col("user_n") + float(lam))
+    users = totals.table().withColumn(USER.name, user_effect).drop("user_excess")
+    if not context:
+        return materialize(users), {}
+    rows = totals.attached(["rating", ITEM.name, "user_n", "user_excess", *_key_inputs(context)])
+    rows = rows.withColumn("residual", F.col("rating") - (mu + F.col(ITEM.name) + user_effect))
+    users, cells = materialize_together(users, _cells(rows, context))
+    return users, _fit_context(cells, context, lam)
+
+
+def _families(effects: Sequence[Effect]) -> dict[Effect, tuple[str, ...]]:
+    """For each effect, the keys of the cells from which it is fitted."""
     needs = {effect: {part.key for part in (effect, *effect.net_of)} for effect in effects}
-    family = {
+    return {
         effect: tuple(sorted(max((keys for keys in needs.values() if keys >= need), key=len)))
         for effect, need in needs.items()
     }
-    keys = sorted(set().union(*needs.values()))
+
+
+def _cells(residuals: DataFrame, effects: Sequence[Effect]) -> DataFrame:
+    """The cells of all context effects from one pass, with a grouping set for each family."""
+    families = sorted(set(_families(effects).values()))
+    keys = sorted(set().union(*families))
     grouped_by = F.concat_ws(",", *[F.when(F.grouping(key) == 0, key) for key in keys])
-    cells = materialize(
+    return (
         _with_keys(residuals, effects)
-        .groupingSets(sorted(set(family.values())), *keys)
+        .groupingSets(families, *keys)
         .agg(grouped_by.alias("family"), row_count().alias("n"), F.sum("residual").alias("total"))
     )
+
+
+def _fit_context(
+    cells: DataFrame, effects: Sequence[Effect], lam: float
+) -> dict[Effect, DataFrame]:
     return {
         effect: effect_from_cells(cells.filter(F.col("family") == ",".join(own)), effect, lam)
-        for effect, own in family.items()
+        for effect, own in _families(effects).items()
     }
 
 

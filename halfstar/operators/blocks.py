@@ -107,6 +107,28 @@ class UserBlocks:
             results.append(both.applyInArrow(compute, schema))
         return union_all(results)
 
+    @property
+    def holds_all_users(self) -> bool:
+        """Whether the set is dealt, and none of its users is too busy to fit a block."""
+        return self._whole_users[1] is None
+
+    def stream(
+        self, of_block: Callable[..., Iterator[pa.RecordBatch]], schema: StructType
+    ) -> DataFrame:
+        """What ``of_block`` yields for each block's whole users and its resident tables.
+
+        Several streams in one job share a single shuffle.
+        """
+        if not self.holds_all_users:
+            raise ValueError("some users are in no block")
+        nothing = list(map(_no_rows, [self.rows, *self.resident]))
+
+        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if packed := list(batches):
+                yield from of_block(*parcels.parts(pa.Table.from_batches(packed), nothing))
+
+        return self._whole_users[0].mapInArrow(compute, schema)
+
     @contextmanager
     def kept(self) -> Iterator["UserBlocks"]:
         """Leave the blocks on the executors' disks, so that :meth:`reduce` moves only tables."""

@@ -5,7 +5,7 @@ task, so executors need NumPy and Arrow but not this package.
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MATRIX_CELLS = 1 << 17
 _PAIR_SLOTS = 1 << 21
 _LEAF_MEMBERS = 32
+_ROWS_AT_ONCE = 1 << 14
 
 # A score must be better by more than this share, or every copy of a vector would look promising.
 NOISE = 1e-13
@@ -128,6 +129,46 @@ def _equations(key: str, ids: pa.Array, sums: np.ndarray, rank: int) -> pa.Recor
     return pa.record_batch({key: ids, "gram": gram, "moments": moments})
 
 
+def user_totals(
+    rows: pa.Table,
+    items: pa.Table,
+    mu: float,
+    item_effects: Callable[[pa.Table], Iterable[np.ndarray]],
+    columns: Sequence[str],
+    of: str,
+) -> Iterator[pa.RecordBatch]:
+    """The ``columns`` of a block's warm rows, with the figures of their items and their users.
+
+    They are ``of`` all ``"rows"``, of the ``"judged"`` ones, or of one row for each of ``"users"``.
+    """
+    (user_ids, user), judged = _numbered(rows["user_id"]), rows["judged"].to_numpy()
+    item = pc.index_in(rows["item_id"], items["item_id"]).fill_null(-1).to_numpy()
+    raters, rated = user[~judged], item[~judged]
+    if not len(raters):
+        return
+    deviation = rows["rating"].to_numpy()[~judged] - mu
+    user_n = np.bincount(raters, minlength=len(user_ids))
+    left = (deviation - effects[rated] for effects in item_effects(items))
+    users = pa.table({"user_n": user_n, "user_excess": _lists(_sums(raters, left, len(user_n)))})
+    sources = [(users, user), (items, item), (rows, np.arange(len(rows)))]
+    if "user_first_ts" in columns:
+        side, firsts = 2 * user + judged, np.full(2 * len(user_ids), np.iinfo(np.int64).max)
+        np.minimum.at(firsts, side, rows["ts"].to_numpy())
+        sources.insert(0, (pa.table({"user_first_ts": firsts}), side))
+
+    if of == "users":
+        chosen = np.zeros(len(user_ids), np.intp)
+        chosen[raters] = np.flatnonzero(~judged)
+        chosen = chosen[user_n > 0]
+    else:
+        chosen = np.flatnonzero((item >= 0) & (user_n[user] > 0) & (judged | (of == "rows")))
+    origins = [next(pair for pair in sources if name in pair[0].column_names) for name in columns]
+    for start in range(0, len(chosen), _ROWS_AT_ONCE):
+        own = chosen[start : start + _ROWS_AT_ONCE]
+        found = [table[name].take(places[own]) for name, (table, places) in zip(columns, origins)]
+        yield from pa.table(found, names=columns).to_batches()
+
+
 def refit_users(
     rows: pa.Table, items: pa.Table, scale: float, lam: float, back_to_items: bool
 ) -> pa.Table:

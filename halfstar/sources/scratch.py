@@ -10,9 +10,11 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.session import defaults, is_local
@@ -96,6 +98,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` in one job, so that a shuffle which the tables share runs only once."""
+    names = [str(number) for number in range(len(tables))]
+    named = [table.withColumn("_table", F.lit(name)) for name, table in zip(names, tables)]
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+    stored = Parts(rows.sparkSession, rows.drop("_table").schema)
+    stored.store(rows, F.col("_table"), names)
+    return [stored.read([name]).select(table.columns) for name, table in zip(names, tables)]
+
+
 def outcome_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and free the tables that it stored on the way."""
     folder = scratch_folder(spark, "table")

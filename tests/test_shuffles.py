@@ -6,9 +6,12 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from halfstar.cli import jobs
+from halfstar.models import additive
 from halfstar.operators import blocks
+from halfstar.sources.dataset import Dataset
 from tests.support import assert_same_rows, run_sql, settings, write_tables
 from tests.test_jobs_match_sql import statement
 
@@ -91,3 +94,17 @@ def shuffles_of(spark, folder, monkeypatch):
 def test_factors_are_learned_without_a_row_of_sums_for_each_film_and_block(shuffles_of):
     shuffles = shuffles_of("factor_model", ["user_factors", "item_factors"])
     assert all(shuffle.columns.count("sum") <= 1 for shuffle in carrying(shuffles, "item_id"))
+
+
+def test_each_fit_of_a_refit_deals_its_ratings_once(shuffles_of):
+    shuffles = shuffles_of("refit_drift")
+    assert len(carrying(shuffles, "parcel")) == 2
+    assert not carrying(shuffles, "user_id", "sum")
+
+
+def test_a_fit_counts_a_user_who_is_too_busy_for_a_block(spark, folder, monkeypatch):
+    busy = F.expr("if(row_key % 2 = 0, 0, user_id)")
+    ratings = Dataset(spark, folder).ratings.withColumn("user_id", busy)
+    expected = additive.fit(ratings, additive.FINAL_CONTEXT).levels().toArrow()
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", N_RATINGS // 4)
+    assert_same_rows(additive.fit(ratings, additive.FINAL_CONTEXT).levels().toArrow(), expected)
