@@ -100,6 +100,15 @@ class AdditiveModel:
             rows = lookup(rows.drop(*set(table.columns) - {key}), table, key)
         return self._with_context(rows)
 
+    def attach_stored(self, rows: DataFrame) -> DataFrame:
+        """:meth:`attach` for rows that are cheap to read again, and may be many.
+
+        Many rows move once, packed and by user, so no task gathers those of a popular item.
+        """
+        columns = {*rows.columns, *self.users.columns, *self.items.columns}
+        blocks = UserBlocks(rows, rows.count())
+        return self._with_context(blocks.lookup([self.users, self.items], columns))
+
     def _with_context(self, rows: DataFrame) -> DataFrame:
         rows = _with_keys(rows, self.context)
         for effect, table in self.context.items():

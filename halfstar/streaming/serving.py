@@ -44,7 +44,7 @@ def daily_errors(model: AdditiveModel, feed: DataFrame, outputs: Outputs) -> Str
         error = model.stars(fallback=True) - F.col("rating")
         days = (
             model.narrowed_to(events)
-            .attach(events)
+            .attach_stored(events.select(*PAIR, "rating", "ts"))
             .groupBy(epoch_day(F.col("ts")).alias("epoch_day"))
             .agg(
                 row_count().alias("n_events"),

@@ -108,3 +108,7 @@ def test_a_fit_counts_a_user_who_is_too_busy_for_a_block(spark, folder, monkeypa
     expected = additive.fit(ratings, additive.FINAL_CONTEXT).levels().toArrow()
     monkeypatch.setattr(blocks, "BLOCK_ROWS", N_RATINGS // 4)
     assert_same_rows(additive.fit(ratings, additive.FINAL_CONTEXT).levels().toArrow(), expected)
+
+
+def test_daily_errors_gather_no_events_by_film(shuffles_of):
+    assert not carrying(shuffles_of("stream_daily_rmse"), "item_id", "rating", "b_u")
