@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.aggregates import row_count
 from halfstar.functions.stars import is_usable
 from halfstar.models.additive import ITEM, AdditiveModel
-from halfstar.operators.joins import keys_of, lookup
+from halfstar.operators.blocks import UserBlocks
+from halfstar.operators.joins import keys_of
 from halfstar.sources.outputs import Outputs
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import Table
@@ -42,10 +43,11 @@ class UserEffects:
         events = materialize(events.filter(is_usable()).dropDuplicates(["event_id"]))
         model, user_ids = self.model.narrowed_to(events), keys_of(events, "user_id")
         if self.applied.exists():
-            events = events.join(self.applied.read(user_ids), "event_id", "left_anti")
+            events = materialize(events.join(self.applied.read(user_ids), "event_id", "left_anti"))
         residual = F.col("rating") - model.prediction([ITEM], fallback=True)
-        scored = lookup(events, model.items, "item_id").withColumn("residual", residual)
-        self.applied.upsert(scored.select("event_id", "user_id", "residual"))
+        needed = ["event_id", "user_id", "rating", ITEM.name]
+        scored = UserBlocks(events, events.count()).lookup([model.items], needed)
+        self.applied.upsert(scored.select("event_id", "user_id", residual.alias("residual")))
 
         outdated = (
             self.applied.read(user_ids)

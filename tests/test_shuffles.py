@@ -112,3 +112,8 @@ def test_a_fit_counts_a_user_who_is_too_busy_for_a_block(spark, folder, monkeypa
 
 def test_daily_errors_gather_no_events_by_film(shuffles_of):
     assert not carrying(shuffles_of("stream_daily_rmse"), "item_id", "rating", "b_u")
+
+
+def test_folding_in_gathers_no_events_by_film(shuffles_of):
+    shuffles = carrying(shuffles_of("fold_in_users"), "item_id", "rating")
+    assert not shuffles
