@@ -51,16 +51,18 @@ def pack_by_key(rows: pa.Table, key: str, n_blocks: int, part: int) -> pa.Table:
 
 
 def parcel_of(rows: pa.Table) -> bytes:
+    """Ids and times are stored byte plane by byte plane, because their upper bytes hardly vary."""
+    batch = pa.record_batch([part.combine_chunks() for part in rows.columns], schema=rows.schema)
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-        writer.write_table(rows)
+        writer.write_batch(_transposed(batch, (-1, 8)))
     return sink.getvalue().to_pybytes()
 
 
 def unpack(packed: pa.Table | pa.RecordBatch) -> pa.Table:
     """The rows in one or more parcels."""
-    tables = [pa.ipc.open_stream(parcel.as_py()).read_all() for parcel in packed["parcel"]]
-    return pa.concat_tables(tables).combine_chunks()
+    batches = [_opened(parcel.as_py()) for parcel in packed["parcel"]]
+    return pa.Table.from_batches(batches).combine_chunks()
 
 
 def parts(packed: pa.Table, nothing: Sequence[pa.Table]) -> Iterator[pa.Table]:
@@ -81,7 +83,7 @@ def join(
     for _, block in groupby(packed, itemgetter("block")):
         tables = list(nothing)
         for number, part in groupby(block, itemgetter("part")):
-            unpacked = (batch for row in part for batch in pa.ipc.open_stream(row["parcel"]))
+            unpacked = (_opened(row["parcel"]) for row in part)
             if number < len(tables):
                 tables[number] = pa.Table.from_batches(unpacked).combine_chunks()
             else:
@@ -101,6 +103,22 @@ def _joined(
         yield from pa.table(columns).to_batches()
 
 
+def _opened(parcel: bytes) -> pa.RecordBatch:
+    return _transposed(pa.ipc.open_stream(parcel).read_next_batch(), (8, -1))
+
+
+def _transposed(batch: pa.RecordBatch, shape: tuple[int, int]) -> pa.RecordBatch:
+    """The batch with the bytes of each 64-bit integer column read as ``shape`` and transposed."""
+    columns = list(batch.columns)
+    for number, column in enumerate(columns):
+        if pa.types.is_int64(column.type) and len(column):
+            valid, data = (pa.concat_arrays([column]) if column.offset else column).buffers()
+            planes = np.frombuffer(data, np.uint8, 8 * len(column)).reshape(shape).T.ravel()
+            buffers = [valid, pa.py_buffer(planes)]
+            columns[number] = pa.Array.from_buffers(column.type, len(column), buffers)
+    return pa.record_batch(columns, schema=batch.schema)
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting, size = [], 0
     for batch in filter(len, batches):

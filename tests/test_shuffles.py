@@ -4,13 +4,14 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from halfstar.cli import jobs
 from halfstar.models import additive
-from halfstar.operators import blocks
+from halfstar.operators import blocks, parcels
 from halfstar.sources.dataset import Dataset
 from tests.support import assert_same_rows, run_sql, settings, write_tables
 from tests.test_jobs_match_sql import statement
@@ -117,3 +118,19 @@ def test_daily_errors_gather_no_events_by_film(shuffles_of):
 def test_folding_in_gathers_no_events_by_film(shuffles_of):
     shuffles = carrying(shuffles_of("fold_in_users"), "item_id", "rating")
     assert not shuffles
+
+
+def test_both_models_of_a_promotion_deal_their_ratings_once(shuffles_of):
+    assert len(carrying(shuffles_of("refit_and_promote"), "parcel")) == 2
+
+
+def test_a_parcel_takes_room_only_for_the_bytes_that_vary():
+    times = 1_700_000_000 + np.random.default_rng(1).integers(1 << 24, size=200_000)
+    assert len(parcels.parcel_of(pa.table({"ts": times}))) < 3.3 * len(times)
+
+
+@pytest.mark.parametrize("first", [0, 1, 4, 5])
+def test_a_parcel_keeps_nulls_and_extreme_ids(first):
+    ids = [7, None, -(2**63), 2**63 - 1, -1]
+    rows = pa.table({"id": ids, "ids": [[n] for n in ids], "text": list(map(str, ids))})[first:]
+    assert parcels.unpack(pa.table({"parcel": [parcels.parcel_of(rows)]})).equals(rows)
