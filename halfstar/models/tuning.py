@@ -7,6 +7,7 @@ one more aggregate column. No rating is copied or shuffled once per grid point.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import product
 
 import numpy as np
@@ -28,10 +29,11 @@ from halfstar.models.additive import (
     effect_from_cells,
 )
 from halfstar.models.ladder import FINAL
+from halfstar.models.user_totals import UserTotals
 from halfstar.operators.blocks import UserBlocks
 from halfstar.operators.elapsed import first_times, item_age, user_tenure, with_elapsed_buckets
 from halfstar.operators.grids import complete, for_each
-from halfstar.operators.joins import lookup, stack
+from halfstar.operators.joins import lookup, stack, union_all
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
@@ -42,6 +44,7 @@ WHOLE_LAMBDAS = tuple(range(11))
 BIN_WIDTH_DAYS = (1, 7, 30, 365)
 
 _INTERPOLATION_DEGREE = 16
+_RESIDUAL_INPUTS = ("rating", "item_n", "item_excess", "user_n", "user_excess")
 
 
 def grids_of(**spans: Span) -> dict[str, list[float]]:
@@ -61,22 +64,28 @@ GRIDS = grids_of(wide=WIDE, narrow=NARROW)
 class ShrinkagePath:
     """Item and user effects for many shrinkage values at once.
 
-    ``users`` holds ``user_excess``: for each of ``item_lams``, the sum of ``rating - mu - b_i``.
+    ``stored_users`` stands in for :attr:`users`, where that is read more than once.
     """
 
+    ratings: DataFrame
     totals: ItemTotals
     item_lams: Sequence[float]
-    users: DataFrame
+    stored_users: DataFrame | None = None
 
     @classmethod
     def fit(cls, ratings: DataFrame, item_lams: Sequence[float]) -> "ShrinkagePath":
-        totals = ItemTotals.of(ratings)
-        item_lams = sorted(set(item_lams))
-        excess = array_of(f"sum(deviation - {_item_effect(lam)})" for lam in item_lams)
-        users = (
-            UserBlocks(ratings, totals.n_ratings)
-            .lookup([totals.table], ["user_id", "rating", "ts", "item_n", "item_excess"])
-            .withColumn("deviation", totals.deviation())
+        return cls(ratings, ItemTotals.of(ratings), sorted(set(item_lams)))
+
+    @cached_property
+    def users(self) -> DataFrame:
+        """With ``user_excess``: for each of ``item_lams``, the sum of ``rating - mu - b_i``."""
+        if self.stored_users is not None:
+            return self.stored_users
+        excess = array_of(f"sum(deviation - {_item_effect(lam)})" for lam in self.item_lams)
+        return (
+            UserBlocks(self.ratings, self.totals.n_ratings)
+            .lookup([self.totals.table], ["user_id", "rating", "ts", "item_n", "item_excess"])
+            .withColumn("deviation", self.totals.deviation())
             .groupBy("user_id")
             .agg(
                 row_count().alias("user_n"),
@@ -84,7 +93,32 @@ class ShrinkagePath:
                 excess.alias("user_excess"),
             )
         )
-        return cls(totals, item_lams, users)
+
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """:meth:`attach_warm`, keeping of a row only its ``rating``.
+
+        The rows join their users' fitted ratings in blocks, so no user's array is ever moved.
+        """
+        if (users := self._dealt_with(rows)) is None:
+            return self.attach_warm(rows).select(*_RESIDUAL_INPUTS, "deviation")
+        warm = users.attached(_RESIDUAL_INPUTS, only_judged=True)
+        return warm.withColumn("deviation", self.totals.deviation())
+
+    def _dealt_with(self, judged: DataFrame, timed: bool = False) -> UserTotals | None:
+        """The fitted and the ``judged`` rows in the same blocks, if those hold all their users."""
+        columns, lams = ["user_id", "item_id", "rating", *["ts"] * timed], self.item_lams
+        rows = union_all(
+            side.select(*columns, F.lit(is_judged).alias("judged"))
+            for side, is_judged in ((self.ratings, False), (judged, True))
+        )
+        items = self.totals.table if timed else self.totals.table.drop("item_first_ts")
+        blocks = UserBlocks(rows, self.totals.n_ratings + judged.count(), [items])
+
+        def item_effects(items):
+            excess, n = items["item_excess"].to_numpy(), items["item_n"].to_numpy()
+            return (excess / (n + lam) for lam in lams)
+
+        return UserTotals(blocks, self.totals.mu, item_effects) if blocks.holds_all_users else None
 
     def attach_warm(self, rows: DataFrame) -> DataFrame:
         """The warm rows with all that :meth:`residual` reads.
@@ -172,7 +206,7 @@ def attach_grid(
 ) -> tuple[ShrinkagePath, DataFrame]:
     """A path, and the warm rows with each elapsed-time effect as an array along its values."""
     path = ShrinkagePath.fit(fitting, grid)
-    path, lams = replace(path, users=materialize(path.users)), path.item_lams
+    path, lams = replace(path, stored_users=materialize(path.users)), path.item_lams
     lam = array_of(map(sql_double, lams))[F.col("slot")]
     totals = array_of(f"sum({path.residual(lam, lam)})" for lam in lams)
     cells = materialize(
@@ -219,7 +253,7 @@ def pair_errors(
     """``(lam_item, lam_user, n_rows, rmse)`` of unclamped ``mu + b_i + b_u`` on the warm rows."""
     path = ShrinkagePath.fit(fitting, [item_lam for item_lam, _ in pairs])
     squared_errors = array_of(f"sum(pow({path.residual(*pair)}, 2))" for pair in pairs)
-    sums = path.attach_warm(evaluation).agg(
+    sums = path.judge(evaluation).agg(
         row_count().alias("n_rows"), squared_errors.alias("squared_errors")
     )
     points = [
@@ -321,7 +355,7 @@ def _residual_cells(path: ShrinkagePath, fitting: DataFrame, evaluation: DataFra
     totals = array_of(f"sum(pow({path.residual(lam, lam)}, power))" for lam in path.item_lams)
     rows = stack("role", fitted=fitting, judged=evaluation)
     cells = materialize(
-        replace(path, users=path.users.join(judged_anchors, "user_id", "left"))
+        replace(path, stored_users=path.users.join(judged_anchors, "user_id", "left"))
         .attach_in_blocks(UserBlocks(rows, rows.count()), "role")
         .withColumn("user_first_ts", anchor)
         .withColumns({"item_age": F.when(~judged, item_age()), "user_tenure": user_tenure()})

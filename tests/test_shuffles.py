@@ -134,3 +134,8 @@ def test_a_parcel_keeps_nulls_and_extreme_ids(first):
     ids = [7, None, -(2**63), 2**63 - 1, -1]
     rows = pa.table({"id": ids, "ids": [[n] for n in ids], "text": list(map(str, ids))})[first:]
     assert parcels.unpack(pa.table({"parcel": [parcels.parcel_of(rows)]})).equals(rows)
+
+
+def test_refining_moves_no_grid_of_a_user(shuffles_of):
+    shuffles = shuffles_of("refine_lambda", ["lam"])
+    assert not carrying(shuffles, "user_excess") + carrying(shuffles, "user_id", "sum")
