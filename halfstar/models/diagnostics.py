@@ -53,7 +53,7 @@ def cold_start_errors(model: AdditiveModel, rows: DataFrame) -> DataFrame:
 
 def anchor_errors(model: AdditiveModel, rows: DataFrame) -> DataFrame:
     """``(anchor, n_rows, n_scored, rmse)`` with time counted from the scored rows or training."""
-    warm = model.warm(rows)
+    warm = model.warm(rows.select("user_id", "item_id", "rating", "ts"))
     figures = (
         row_count().alias("n_rows"),
         F.count(model.stars()).alias("n_scored"),
@@ -61,8 +61,8 @@ def anchor_errors(model: AdditiveModel, rows: DataFrame) -> DataFrame:
     )
     return stack(
         "anchor",
-        scored=model.anchored_on(warm).attach(warm).agg(*figures),
-        training=model.attach(warm).agg(*figures),
+        scored=model.anchored_on(warm).attach_stored(warm).agg(*figures),
+        training=model.attach_stored(warm).agg(*figures),
     ).select("anchor", "n_rows", "n_scored", "rmse")
 
 

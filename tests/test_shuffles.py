@@ -139,3 +139,7 @@ def test_a_parcel_keeps_nulls_and_extreme_ids(first):
 def test_refining_moves_no_grid_of_a_user(shuffles_of):
     shuffles = shuffles_of("refine_lambda", ["lam"])
     assert not carrying(shuffles, "user_excess") + carrying(shuffles, "user_id", "sum")
+
+
+def test_comparing_anchors_moves_no_row_with_its_effects(shuffles_of):
+    assert not carrying(shuffles_of("anchor_comparison"), "item_id", "rating", "b_u")
