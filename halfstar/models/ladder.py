@@ -97,13 +97,13 @@ def ladder_errors(
 ) -> DataFrame:
     """:func:`method_errors` of unshrunk methods that share one fit on ``train``."""
     model = fit_methods(train, methods, films)
-    return method_errors(model, model.anchored_on(test).attach(test), methods)
+    return method_errors(model, _attached(model, test), methods)
 
 
 def regularized_error(train: DataFrame, test: DataFrame, lam: float) -> DataFrame:
     """:func:`method_errors` of the regularized method, with the ``lam`` it was fitted at."""
     model = additive.fit(train, FINAL_CONTEXT, lam)
-    errors = method_errors(model, model.anchored_on(test).attach(test), [REGULARIZED])
+    errors = method_errors(model, _attached(model, test), [REGULARIZED])
     return errors.withColumn("lam", F.lit(model.lam))
 
 
@@ -135,3 +135,7 @@ def final_error(model: AdditiveModel, predictions: DataFrame) -> DataFrame:
         F.count("pred").alias("n_scored"),
         rmse(F.col("pred")).alias("rmse"),
     )
+
+
+def _attached(model: AdditiveModel, test: DataFrame) -> DataFrame:
+    return model.anchored_on(test).attach_stored(test.drop("row_key"))

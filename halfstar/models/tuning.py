@@ -104,6 +104,26 @@ class ShrinkagePath:
         warm = users.attached(_RESIDUAL_INPUTS, only_judged=True)
         return warm.withColumn("deviation", self.totals.deviation())
 
+    def attach_both(self, evaluation: DataFrame) -> DataFrame:
+        """:meth:`attach_in_blocks` for the rows of either ``role``, fitted or judged.
+
+        A row's ``user_first_ts`` is taken from the rows of its own role.
+        """
+        if (users := self._dealt_with(evaluation, timed=True)) is not None:
+            columns = [*_RESIDUAL_INPUTS, "judged", "ts", "item_first_ts", "user_first_ts"]
+            role = F.when(F.col("judged"), "judged").otherwise("fitted")
+            added = {"role": role, "deviation": self.totals.deviation()}
+            return users.attached(columns).withColumns(added)
+        judged = F.col("role") == "judged"
+        judged_anchors = first_times(evaluation, "user_id").toDF("user_id", "judged_first_ts")
+        anchor = F.when(judged, F.col("judged_first_ts")).otherwise(F.col("user_first_ts"))
+        rows = stack("role", fitted=self.ratings, judged=evaluation)
+        return (
+            replace(self, stored_users=self.users.join(judged_anchors, "user_id", "left"))
+            .attach_in_blocks(UserBlocks(rows, rows.count()), "role")
+            .withColumn("user_first_ts", anchor)
+        )
+
     def _dealt_with(self, judged: DataFrame, timed: bool = False) -> UserTotals | None:
         """The fitted and the ``judged`` rows in the same blocks, if those hold all their users."""
         columns, lams = ["user_id", "item_id", "rating", *["ts"] * timed], self.item_lams
@@ -153,7 +173,7 @@ def tuning_curves(
     without clamping. A tenure bucket that the fitting set lacks leaves no prediction.
     """
     path = ShrinkagePath.fit(fitting, [lam for grid in grids.values() for lam in grid])
-    cells = _residual_cells(path, fitting, evaluation)
+    cells = _residual_cells(path, evaluation)
     judged = F.col("role") == "judged"
     effects = effect_from_cells(cells.filter(~judged), TENURE, F.col("lam"), variant=["lam"])
 
@@ -343,21 +363,16 @@ def _item_effect(lam: float) -> str:
     return shrunk_sql("item_excess", "item_n", lam)
 
 
-def _residual_cells(path: ShrinkagePath, fitting: DataFrame, evaluation: DataFrame) -> DataFrame:
+def _residual_cells(path: ShrinkagePath, evaluation: DataFrame) -> DataFrame:
     """Per ``role``, ``lam`` and elapsed buckets, the ``total`` of the residuals to a ``power``.
 
-    Fitted rows give plain sums, and judged rows also sums of squares. Both go through one join,
-    because the users' arrays are by far the largest thing to move.
+    Fitted rows give plain sums, and judged rows also sums of squares. Both go through one pass,
+    because the users' arrays would be by far the largest thing to move.
     """
     judged = F.col("role") == "judged"
-    judged_anchors = first_times(evaluation, "user_id").toDF("user_id", "judged_first_ts")
-    anchor = F.when(judged, F.col("judged_first_ts")).otherwise(F.col("user_first_ts"))
     totals = array_of(f"sum(pow({path.residual(lam, lam)}, power))" for lam in path.item_lams)
-    rows = stack("role", fitted=fitting, judged=evaluation)
     cells = materialize(
-        replace(path, stored_users=path.users.join(judged_anchors, "user_id", "left"))
-        .attach_in_blocks(UserBlocks(rows, rows.count()), "role")
-        .withColumn("user_first_ts", anchor)
+        path.attach_both(evaluation)
         .withColumns({"item_age": F.when(~judged, item_age()), "user_tenure": user_tenure()})
         .withColumn("power", F.explode(F.when(judged, F.lit([1, 2])).otherwise(F.lit([1]))))
         .groupBy("role", "power", "item_age", "user_tenure")

@@ -102,6 +102,12 @@ def ticketed_strata(
     return tuple(concurrently(rows.sparkSession, *steps))
 
 
+def without_tickets(ticketed: DataFrame) -> DataFrame:
+    """The rows without the columns that :func:`ticketed_strata` added."""
+    tickets = [name for name in ticketed.columns if name.startswith(_ticket_name(""))]
+    return ticketed.drop(*tickets, "_serial")
+
+
 def is_drawn(
     ticketed: DataFrame, strata: Strata, share: float, stage: str, key: Sequence[str], seed: int
 ) -> Column:

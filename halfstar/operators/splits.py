@@ -16,8 +16,16 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup, novelty
-from halfstar.operators.sampling import SEED, Strata, is_drawn, nested_draw, ticketed_strata
+from halfstar.operators.blocks import UserBlocks
+from halfstar.operators.joins import novelty
+from halfstar.operators.sampling import (
+    SEED,
+    Strata,
+    is_drawn,
+    nested_draw,
+    ticketed_strata,
+    without_tickets,
+)
 from halfstar.sources.scratch import Parts, materialize, scratch_scope
 
 ROW_KEY = ("row_key",)
@@ -139,7 +147,8 @@ def folders_of(name: str, splits: Sequence[Split]) -> list[str]:
 
 
 def _kept_in(rows: DataFrame, folder: str) -> DataFrame:
-    return rows.withColumns({"_folder": F.lit(folder), "_dropped": F.lit(None).cast("string")})
+    labels = {"_folder": F.lit(folder), "_dropped": F.lit(None).cast("string")}
+    return without_tickets(rows).withColumns(labels)
 
 
 def _with_folders(
@@ -155,7 +164,7 @@ def _with_folders(
     No such draw depends on which rows of an earlier one were cold, so the cold rows of all are
     found together at the end.
     """
-    depth, undrawn = F.lit(0), F.lit(True)
+    depth, undrawn, n_rows = F.lit(0), F.lit(True), sum(guess.sizes)
     for split in splits:
         left = rows.filter(undrawn)
         drawn, strata = nested_draw(left, guess, split.share, split.stage, key, seed)
@@ -166,24 +175,27 @@ def _with_folders(
         return labelled
     names = F.lit([name for split in splits for name in (split.eval_name, split.cold_name)])
     folder = names[2 * F.col("_depth") + F.isnotnull("_cold").cast("int")].alias("_folder")
-    drawn = _drawn_rows(rows.withColumn("_depth", depth), len(splits))
+    rows = without_tickets(rows.withColumn("_depth", depth))
+    drawn = _drawn_rows(rows, len(splits), n_rows - sum(guess.sizes))
     dropped = F.col("_cold").alias("_dropped")
-    return labelled.unionByName(drawn.select(*rows.columns, folder, dropped))
+    return labelled.unionByName(drawn.select(*rows.drop("_depth").columns, folder, dropped))
 
 
-def _drawn_rows(rows: DataFrame, n_draws: int) -> DataFrame:
+def _drawn_rows(rows: DataFrame, n_draws: int, n_drawn: int = 0) -> DataFrame:
     """The drawn rows with ``_cold``: why each is cold, or null.
 
     ``_depth`` is how many draws have passed a row over. A row is cold if no row of its user, or
     none of its item, lies deeper. It is matched with the users and items that were drawn
-    completely, which are far fewer than those that were not.
+    completely, which are far fewer than those that were not. If the drawn rows are known to be
+    many, about ``n_drawn``, they are matched in blocks of users.
     """
-    depth, new = F.col("_depth"), {}
+    depth = F.col("_depth")
+    deepest = {key: f"_deepest_{key}" for key in ("item_id", "user_id")}
+    lost = [
+        rows.groupBy(key).agg(F.max(depth).alias(name)).filter(F.col(name) < n_draws)
+        for key, name in deepest.items()
+    ]
     drawn = rows.filter(depth < n_draws)
-    for key in ("item_id", "user_id"):
-        deepest = f"_deepest_{key}"
-        lost = rows.groupBy(key).agg(F.max(depth).alias(deepest)).filter(F.col(deepest) < n_draws)
-        drawn = lookup(drawn, lost, key)
-        new[key] = depth.eqNullSafe(F.col(deepest))
-    new_user, new_item = new["user_id"], new["item_id"]
+    drawn = UserBlocks(drawn, n_drawn).lookup(lost, [*drawn.columns, *deepest.values()])
+    new_item, new_user = (depth.eqNullSafe(F.col(name)) for name in deepest.values())
     return drawn.withColumn("_cold", F.when(new_user | new_item, novelty(new_user, new_item)))

@@ -143,3 +143,9 @@ def test_refining_moves_no_grid_of_a_user(shuffles_of):
 
 def test_comparing_anchors_moves_no_row_with_its_effects(shuffles_of):
     assert not carrying(shuffles_of("anchor_comparison"), "item_id", "rating", "b_u")
+
+
+def test_comparing_methods_moves_no_grid_of_a_user_and_few_ratings_unpacked(shuffles_of):
+    shuffles = shuffles_of("model_comparison")
+    assert not carrying(shuffles, "user_id", "sum")
+    assert sum(own.n_rows for own in carrying(shuffles, "item_id", "rating")) < N_RATINGS / 4
