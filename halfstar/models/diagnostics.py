@@ -90,7 +90,7 @@ def errors_by_support(
     }
     counts = [F.col("item_n").alias("item"), F.col("user_n").alias("user")]
     return (
-        path.attach_warm(evaluation)
+        path.judge(evaluation)
         .withColumns(predictions)
         .unpivot(["rating", *predictions], counts, "kind", "n")
         .groupBy("kind", F.expr("shiftleft(1L, length(bin(n)) - 1)").alias("support"))

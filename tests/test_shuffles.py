@@ -149,3 +149,7 @@ def test_comparing_methods_moves_no_grid_of_a_user_and_few_ratings_unpacked(shuf
     shuffles = shuffles_of("model_comparison")
     assert not carrying(shuffles, "user_id", "sum")
     assert sum(own.n_rows for own in carrying(shuffles, "item_id", "rating")) < N_RATINGS / 4
+
+
+def test_errors_by_support_gather_no_withheld_ratings_by_film(shuffles_of):
+    assert not carrying(shuffles_of("error_by_support"), "item_id", "rating")
