@@ -1,11 +1,14 @@
 """Effects as they were known just before each rating: model inputs without any of the future."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from halfstar.models.additive import DEFAULT_LAMBDA
 from halfstar.operators.history import with_past
-from halfstar.sources.scratch import LoopState
+from halfstar.operators.tallies import Tally
+
+_ADDED = "mu double, n_item long, b_i double, n_user long, b_u double"
 
 
 def with_past_effects(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
@@ -13,16 +16,30 @@ def with_past_effects(ratings: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFr
 
     The item effect is measured against this row's ``mu``. The user effect sums what each earlier
     rating left unexplained at its own time. ``mu`` is null, and an effect is 0, without a past.
+    All ratings must be usable.
     """
-    state, n, total = LoopState(ratings.sparkSession), F.col("past_n"), F.col("past_total")
 
-    def add(rows: DataFrame, key: list[str], value: str, **columns: Column) -> DataFrame:
-        return with_past(rows, key, F.expr(value)).withColumns(columns).drop("past_n", "past_total")
+    def stars(rows: pa.Table) -> np.ndarray:
+        return rows["rating"].to_numpy().astype(float)
+
+    def residual(rows: pa.Table) -> np.ndarray:
+        return stars(rows) - rows["mu"].to_numpy() - rows["b_i"].to_numpy()
+
+    def shrunk(excess: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return np.divide(excess, n + float(lam), out=np.zeros(len(n)), where=n > 0)
+
+    def mean(_: pa.Table, n: np.ndarray, total: np.ndarray) -> dict:
+        return {"mu": total / np.where(n > 0, n, np.nan)}
+
+    def item_effect(rows: pa.Table, n: np.ndarray, total: np.ndarray) -> dict:
+        return {"n_item": n, "b_i": shrunk(total - n * rows["mu"].to_numpy(), n)}
 
-    def shrunk(excess: Column) -> Column:
-        return F.when(n > 0, excess / (n + float(lam))).otherwise(0.0)
+    def user_effect(_: pa.Table, n: np.ndarray, total: np.ndarray) -> dict:
+        return {"n_user": n, "b_u": shrunk(total, n)}
 
-    rows = state.store(add(ratings, [], "rating", mu=F.try_divide(total, n)))
-    item_effect = shrunk(total - n * F.col("mu"))
-    rows = state.store(add(rows, ["item_id"], "rating", n_item=n, b_i=item_effect))
-    return add(rows, ["user_id"], "rating - mu - b_i", n_user=n, b_u=shrunk(total))
+    steps = [
+        Tally(None, stars, mean),
+        Tally("item_id", stars, item_effect),
+        Tally("user_id", residual, user_effect),
+    ]
+    return with_past(ratings, steps, _ADDED)

@@ -15,7 +15,7 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -48,8 +48,7 @@ class UserBlocks:
         """The same number for each core, or 0 for a set that is small enough for plain joins."""
         if self.n_rows <= _NOTABLE_SHARE * BLOCK_ROWS:
             return 0
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return cores * math.ceil(self.n_rows / (cores * BLOCK_ROWS))
+        return block_count(self.rows.sparkSession, self.n_rows)
 
     def lookup(self, tables: Sequence[DataFrame], columns: Collection[str]) -> DataFrame:
         """The named columns of the rows' left join with all ``tables``, whose columns prevail.
@@ -170,6 +169,12 @@ class UserBlocks:
         return _by_user(table, self.n_blocks)
 
 
+def block_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough blocks for the rows, and the same number for each core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(n_rows / (cores * BLOCK_ROWS)), 1)
+
+
 def deal_by_user(rows: DataFrame, n_blocks: int) -> DataFrame:
     """The rows as ``(block, part, parcel)``, with a partition for each block of users."""
     return _dealt([_by_user(rows, n_blocks)], n_blocks)

@@ -1,36 +1,57 @@
-"""Running totals over time that never sort a whole history in one task."""
+"""Running totals over time that move each row once and never sort a whole history in one task.
+
+The rows are dealt, packed, into blocks of time that are about equally full, and stay there. For
+each total, a block sends its sum for a key to that key's task and gets back the sum of the earlier
+blocks. However frequent a key is, it therefore moves as one figure per block.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from halfstar.functions.aggregates import row_count
-from halfstar.operators.joins import lookup
-from halfstar.sources.scratch import materialize
-
-# Three levels of periods cover every 64-bit time. The finest period is 49 days of seconds.
-_PERIOD_BITS, _LEVELS = 22, 3
+from halfstar.operators import parcels, tallies
+from halfstar.operators.blocks import block_count
+from halfstar.operators.joins import union_all
+from halfstar.operators.tallies import Tally
 
 
-def with_past(rows: DataFrame, key: Sequence[str], value: Column) -> DataFrame:
-    """Add ``past_n`` and ``past_total``, over the rows of the same ``key`` with a smaller ``ts``.
+def with_past(rows: DataFrame, steps: Sequence[Tally], added: str) -> DataFrame:
+    """Add each step's columns, which follow from the rows of its key with a smaller ``ts``.
 
-    ``past_total`` sums ``value``; both are 0 without a past. ``rows`` is read twice.
+    A step may read the columns of those before it; ``added`` is the schema of them all. No key
+    or time may be null. ``rows`` is read three times.
     """
-    moments = rows.groupBy(*key, "ts").agg(row_count().alias("n"), F.sum(value).alias("total"))
-    return lookup(rows, _totals_before(moments, key, _LEVELS), [*key, "ts"])
-
-
-def _totals_before(moments: DataFrame, key: Sequence[str], levels: int) -> DataFrame:
-    """What precedes each moment within its period, plus what precedes that period."""
-    moments = materialize(moments.withColumn("period", F.shiftright("ts", _PERIOD_BITS)))
-    peers = Window.partitionBy(*key, "period" if levels > 1 else F.lit(0))
-    earlier = peers.orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    n, total = (F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in ("n", "total"))
-    if levels > 1:
-        periods = moments.groupBy(*key, "period").sum("n", "total").toDF(*key, "ts", "n", "total")
-        before = _totals_before(periods, key, levels - 1).withColumnRenamed("ts", "period")
-        moments = moments.join(before, [*key, "period"])
-        n, total = n + F.col("past_n"), total + F.col("past_total")
-    return moments.select(*key, "ts", n.alias("past_n"), total.alias("past_total"))
+    # Rows with the same time can make a block twice as full as planned.
+    n_blocks = max(block_count(rows.sparkSession, 2 * rows.count()), 2)
+    shares = [number / n_blocks for number in range(1, n_blocks)]
+    cuts = rows.agg(F.percentile_approx("ts", shares, 20 * n_blocks)).first()[0] or []
+
+    def delivered(packed: DataFrame):
+        return packed.repartitionById(n_blocks, "block").groupBy("block")
+
+    salted = rows.withColumn("_salt", F.xxhash64(*rows.columns))
+    dealt = delivered(salted.mapInArrow(lambda own: tallies.deal(own, cuts), parcels.SCHEMA))
+
+    def carried_over(carried: list[DataFrame]) -> DataFrame:
+        due = steps[: len(carried) + 1]
+
+        def sums(own, before):
+            return tallies.block_sums(own, before, due, n_blocks)
+
+        if carried:
+            sent = dealt.cogroup(delivered(union_all(carried))).applyInArrow(sums, parcels.SCHEMA)
+        else:
+            sent = dealt.applyInArrow(lambda own: sums(own, None), parcels.SCHEMA)
+        return delivered(sent).applyInArrow(
+            lambda own: tallies.carry_over(own, cuts), parcels.SCHEMA
+        )
+
+    carried = []
+    for _ in steps:
+        carried.append(carried_over(carried))
+    return dealt.cogroup(delivered(union_all(carried))).applyInArrow(
+        lambda own, before: tallies.tallied(own, before, steps),
+        StructType([*rows.schema.toNullable(), *StructType.fromDDL(added)]),
+    )

@@ -39,4 +39,4 @@ def as_of_effects(
     They are model inputs that leak nothing: later ratings never change a row of ``as_of_effects``.
     """
     rows = with_past_effects(Dataset(spark, data_dir).ratings, lam)
-    return Outputs(spark, output_dir).write("as_of_effects", rows)
+    return Outputs(spark, output_dir).write("as_of_effects", rows, compression="zstd")

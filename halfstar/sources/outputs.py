@@ -33,9 +33,9 @@ class Outputs:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Replace a table and return its stored rows."""
-        table = self.table(name)
+        table = Table(self.spark, self.path(name), compression=compression)
         table.replace(rows)
         log.info("wrote %s", table.path)
         return table.read()

@@ -59,13 +59,21 @@ class Table:
     """A stored table that can be replaced, appended to or, if it has a key, upserted into.
 
     A change may carry the number of the streaming batch that made it. It is then ignored if the
-    table already has that batch, as when a restarted stream delivers it again.
+    table already has that batch, as when a restarted stream delivers it again. Without a
+    ``compression``, its files have the session's.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        compression: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._compression = compression
         self._versions = Versions(spark, path)
         self._own_parts: list[NewFolder] = []
 
@@ -127,7 +135,7 @@ class Table:
         if keep_parts and (folded := previous["parts"][len(kept) :]):
             rows = _combine([*self._read_parts(previous, folded), rows], self.key).hint("rebalance")
         part = NewFolder(self.spark, self.path, "rows")
-        rows.write.parquet(part.path)
+        rows.write.parquet(part.path, compression=self._compression)
         self._versions.add(
             {
                 "schema": rows.schema.jsonValue(),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.cli import jobs
 from halfstar.models import additive
+from halfstar.models.as_of import with_past_effects
 from halfstar.operators import blocks, parcels
 from halfstar.sources.dataset import Dataset
 from tests.support import assert_same_rows, run_sql, settings, write_tables
@@ -153,3 +154,20 @@ def test_comparing_methods_moves_no_grid_of_a_user_and_few_ratings_unpacked(shuf
 
 def test_errors_by_support_gather_no_withheld_ratings_by_film(shuffles_of):
     assert not carrying(shuffles_of("error_by_support"), "item_id", "rating")
+
+
+def test_past_effects_move_no_rating_as_a_row(shuffles_of):
+    assert sum(shuffle.n_rows for shuffle in shuffles_of("as_of_effects")) < N_RATINGS / 4
+
+
+def test_ratings_of_one_crowded_moment_are_spread_and_never_see_each_other(
+    spark, tmp_path, monkeypatch
+):
+    times = [-(2**62), *range(499), *[250] * 1499, 2**62]
+    rows = [(n, n % 7 - 3, n % 11 * 2**40, n % 50 / 10, ts) for n, ts in enumerate(times)]
+    folder = write_tables(tmp_path, ratings=rows)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 400)
+    found = with_past_effects(Dataset(spark, folder).ratings)
+    found = found.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(found.drop_columns("task"), run_sql(statement("as_of_effects"), folder))
+    assert np.bincount(found["task"]).max() <= 400
