@@ -139,7 +139,7 @@ class AdditiveModel:
         """Prepare an unfiltered evaluation set: its warm rows, anchored on themselves."""
         if any(effect.key in (ITEM_AGE.key, TENURE.key) for effect in self.context):
             warm = self.warm(rows)
-            return self.anchored_on(warm).attach(warm)
+            return self.anchored_on(warm).attach_stored(warm)
         return self.attach(rows).filter(is_warm())
 
     def prediction(self, terms: Sequence[Effect] | None = None, fallback: bool = False) -> Column:

@@ -171,3 +171,7 @@ def test_ratings_of_one_crowded_moment_are_spread_and_never_see_each_other(
     found = found.withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(found.drop_columns("task"), run_sql(statement("as_of_effects"), folder))
     assert np.bincount(found["task"]).max() <= 400
+
+
+def test_effect_gains_move_no_row_with_its_effects(shuffles_of):
+    assert not carrying(shuffles_of("effect_significance"), "item_id", "rating", "b_u")
