@@ -132,8 +132,13 @@ class AdditiveModel:
 
     def warm(self, rows: DataFrame) -> DataFrame:
         """The rows whose user and item the model knows, stored for repeated use."""
-        known_item = lookup(rows, self.items, "item_id", "left_semi")
-        return materialize(lookup(known_item, self.users, "user_id", "left_semi"))
+        marks = {"item_id": "_known_item", "user_id": "_known_user"}
+        known = [
+            table.select(key, F.lit(True).alias(mark))
+            for table, (key, mark) in zip((self.items, self.users), marks.items())
+        ]
+        marked = UserBlocks(rows, rows.count()).lookup(known, [*rows.columns, *marks.values()])
+        return materialize(marked.filter("_known_item AND _known_user").select(rows.columns))
 
     def attach_warm(self, rows: DataFrame) -> DataFrame:
         """Prepare an unfiltered evaluation set: its warm rows, anchored on themselves."""

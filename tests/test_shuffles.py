@@ -175,3 +175,7 @@ def test_ratings_of_one_crowded_moment_are_spread_and_never_see_each_other(
 
 def test_effect_gains_move_no_row_with_its_effects(shuffles_of):
     assert not carrying(shuffles_of("effect_significance"), "item_id", "rating", "b_u")
+
+
+def test_blending_finds_the_warm_rows_without_gathering_them_by_film(shuffles_of):
+    assert not carrying(shuffles_of("blend_effect_weights"), "item_id", "rating")
